@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.operators import conform, core, dimensions, facts, kpis
+from quoteflow import config
+from quoteflow.operators import (
+    audit,
+    conform,
+    core,
+    dimensions,
+    facts,
+    gates,
+    kpis,
+    layer_checks,
+    model,
+    rules,
+)
 from quoteflow.plans.context import Context
 
 # ------------------------------------------------------------------ current rows (silver)
@@ -280,7 +292,7 @@ def day_aligned_yoy(spark: SparkSession, path: str) -> DataFrame:
 def open_funnel_trend(spark: SparkSession, path: str) -> DataFrame:
     c = Context(spark, path)
     positions = facts.fact_funnel_position(c.current, c.t.stage_trail, c.t.registry)
-    spine = core.month_spine(c.current, facts.config.SNAPSHOT_START, c.t_date)
+    spine = core.month_spine(c.current, config.SNAPSHOT_START, c.t_date)
     return kpis.open_funnel_trend(positions, spine)
 
 
@@ -289,3 +301,408 @@ def kpi_slice(spark: SparkSession, path: str, cut: str = "seller",
     c = Context(spark, path)
     base = facts.with_canonical_customer(c.scoped_won, c.t.customer_accounts)
     return kpis.kpi_slice(base, cut, period)
+
+
+# ------------------------------------------------------------------ data-quality findings
+
+
+def dq_sentinel_date(spark: SparkSession, path: str) -> DataFrame:
+    return audit.dq_sentinel_date(Context(spark, path).scoped)
+
+
+def dq_closed_before_created(spark: SparkSession, path: str) -> DataFrame:
+    return audit.dq_closed_before_created(Context(spark, path).scoped)
+
+
+def dq_zero_value(spark: SparkSession, path: str) -> DataFrame:
+    return audit.dq_zero_value(Context(spark, path).scoped)
+
+
+def dq_header_vs_items(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    return audit.dq_header_vs_items(c.current, c.t.quote_lines)
+
+
+def dq_duplicate_names(spark: SparkSession, path: str) -> DataFrame:
+    return audit.dq_duplicate_names(Context(spark, path).t.customer_accounts)
+
+
+def dq_address_gaps(spark: SparkSession, path: str) -> DataFrame:
+    return audit.dq_address_gaps(Context(spark, path).t.customer_accounts)
+
+
+def dq_free_text_partner(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    return audit.dq_free_text_partner(c.scoped, c.t.registry)
+
+
+def dq_won_without_steps(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    return audit.dq_won_without_steps(c.scoped, c.t.quote_steps)
+
+
+def dq_follow_up_adherence(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    return audit.dq_follow_up_adherence(c.scoped, c.t.follow_ups, c.t.registry)
+
+
+def dq_out_of_scope(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    return audit.dq_out_of_scope(c.current, c.t.registry)
+
+
+def dq_header_vs_trail(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    return audit.dq_header_vs_trail(c.current, c.t.stage_trail)
+
+
+def dq_commission_rate(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    return audit.dq_commission_rate(c.current, c.t.commissions)
+
+
+def dq_overdue_installments(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    return audit.dq_overdue_installments(c.t.installments, c.t.payments, c.t_date)
+
+
+def dq_text_amounts(spark: SparkSession, path: str) -> DataFrame:
+    return audit.dq_text_amounts(Context(spark, path).t.quote_audit)
+
+
+def dq_won_without_finance(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    return audit.dq_won_without_finance(c.scoped, c.t.receivables, c.t.commissions)
+
+
+def dq_site_work(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    return audit.dq_site_work(c.t.quote_steps, c.t.registry)
+
+
+def dq_catalog(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    t = c.t
+    return audit.dq_catalog(
+        c.current, c.t_instant, t.quote_lines, t.stage_trail, t.quote_steps, t.follow_ups,
+        t.quote_audit, t.installments, t.payments, t.receivables, t.commissions,
+        t.customer_accounts, t.registry,
+    )
+
+
+# ------------------------------------------------------------------ acceptance gate
+
+
+def gate_volumes(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    return gates.gate_volumes(c.scoped, c.t.quote_lines, c.t.quote_audit)
+
+
+def gate_mature_conversion(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    return gates.gate_mature_conversion(c.scoped, c.t_instant)
+
+
+def gate_open_share(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    return gates.gate_open_share(c.scoped, c.t_instant)
+
+
+def gate_active_sellers(spark: SparkSession, path: str) -> DataFrame:
+    return gates.gate_active_sellers(Context(spark, path).scoped)
+
+
+def approx_active_sellers(spark: SparkSession, path: str) -> DataFrame:
+    return gates.approx_active_sellers(Context(spark, path).scoped)
+
+
+def gate_channel_mix(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    return gates.gate_channel_mix(c.scoped, c.t.registry, c.t_instant)
+
+
+def gate_seasonality(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    return gates.gate_seasonality(c.scoped, c.t_instant)
+
+
+def gate_ticket_percentiles(spark: SparkSession, path: str) -> DataFrame:
+    return gates.gate_ticket_percentiles(Context(spark, path).scoped)
+
+
+def approx_ticket_percentiles(spark: SparkSession, path: str) -> DataFrame:
+    return gates.approx_ticket_percentiles(Context(spark, path).scoped)
+
+
+def gate_discount_commission(spark: SparkSession, path: str) -> DataFrame:
+    return gates.gate_discount_commission(Context(spark, path).scoped)
+
+
+def gate_days_to_close(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    return gates.gate_days_to_close(c.scoped, c.t.stage_trail)
+
+
+def gate_repeat_customers(spark: SparkSession, path: str) -> DataFrame:
+    return gates.gate_repeat_customers(Context(spark, path).scoped)
+
+
+def gate_defect_rates(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    return gates.gate_defect_rates(c.scoped, c.t.follow_ups, c.t.quote_steps, c.t_instant)
+
+
+def gate_business_integrity(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    t = c.t
+    return gates.gate_business_integrity(
+        c.current, t.quote_lines, t.stage_trail, t.receivables, t.commissions, c.t_instant
+    )
+
+
+def source_acceptance_gate(spark: SparkSession, path: str) -> DataFrame:
+    """All 46 acceptance metrics judged against their configured ranges."""
+    c = Context(spark, path)
+    t = c.t
+    metrics = gates.source_metrics(
+        c.current, None, t.quote_lines, t.stage_trail, t.quote_steps, t.follow_ups,
+        t.quote_audit, t.receivables, t.commissions, t.registry,
+    )
+    return gates.band_gate(metrics, gates.range_table(c.current, gates.source_ranges()))
+
+
+def band_gate(spark: SparkSession, path: str) -> DataFrame:
+    """Mature conversion per creation year judged against its configured ranges."""
+    c = Context(spark, path)
+    conv = gates.gate_mature_conversion(c.scoped, c.t_instant).select(
+        F.concat(F.lit("conversion_"), F.col("year").cast("string")).alias("check"),
+        F.col("conversion").alias("value"),
+    )
+    ranges = {f"conversion_{y}": v for y, v in config.MATURE_CONVERSION_RANGES.items()}
+    return gates.band_gate(conv, gates.range_table(c.current, ranges))
+
+
+# ------------------------------------------------------------------ layer checks
+
+
+def _silver_lines(c: Context) -> DataFrame:
+    return conform.silver_quote_lines(c.t.quote_lines, c.t.registry)
+
+
+def silver_conservation(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    silver = layer_checks.silver_quotes(c.current, c.t.registry, c.t.stage_trail, c.t.quote_lines)
+    return layer_checks.silver_conservation(c.t.quotes, silver, c.t.quote_lines, _silver_lines(c))
+
+
+def silver_invariants(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    return layer_checks.silver_invariants(
+        c.current, c.t.stage_trail, c.t.commissions, c.t.customer_accounts
+    )
+
+
+def silver_rule_impact(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    t = c.t
+    return layer_checks.silver_rule_impact(
+        c.current, t.registry, t.stage_trail, t.quote_lines, t.quote_steps, t.quote_audit,
+        t.installments, t.payments, t.commissions, t.customer_accounts, t.receivables,
+    )
+
+
+class Gold:
+    """The star schema built lazily from one data folder."""
+
+    def __init__(self, c: Context):
+        self.c = c
+        t = c.t
+        self.fact_quote = fact_quote(c.spark, c.path)
+        self.fact_sale = fact_sale(c.spark, c.path)
+        self.fact_installment = fact_installment(c.spark, c.path)
+        self.fact_quote_item = facts.fact_quote_item(c.current, t.quote_lines, t.registry)
+        self.fact_commission = facts.fact_commission(c.current, t.commissions)
+        self.fact_follow_up = facts.fact_follow_up(c.current, t.follow_ups)
+        self.fact_funnel_position = facts.fact_funnel_position(c.current, t.stage_trail, t.registry)
+        self.dim_calendar = dimensions.dim_calendar(c.t_instant, session_df=c.current)
+        self.dim_customer = dimensions.dim_customer(t.customer_accounts, c.current, t.registry)
+        self.dim_seller = dimensions.dim_seller(t.registry)
+        self.dim_partner = dimensions.dim_partner(t.registry)
+        self.dim_channel = dimensions.dim_channel(t.registry)
+        self.dim_item = dimensions.dim_item(t.registry)
+        lookups = {k: dimensions.lookup_dimension(t.registry, k) for k in dimensions.LOOKUP_KINDS}
+        self.dim_branch = lookups["branch"]
+        self.dim_stage = lookups["stage"]
+        self.dim_loss_reason = lookups["loss_reason"]
+        self.dim_step_status = lookups["step_type"]
+        self.dim_room = lookups["room"]
+        self.dim_payment_method = lookups["payment_method"]
+        self.dim_item_category = lookups["category"]
+        self.dim_value_band = dimensions.value_band_table(c.current)
+        self.dim_sla_band = dimensions.sla_band_table(c.current)
+
+    def dimensions(self) -> dict[str, DataFrame]:
+        return {k: v for k, v in vars(self).items() if k.startswith("dim_")}
+
+    def facts(self) -> dict[str, DataFrame]:
+        return {k: v for k, v in vars(self).items() if k.startswith("fact_")}
+
+
+def gold_reconcile(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    g = Gold(c)
+    return layer_checks.gold_reconcile(
+        c.scoped, c.t.receivables, c.t.installments, c.t.quote_lines, g.fact_quote, g.fact_sale,
+        g.fact_installment, g.fact_quote_item,
+    )
+
+
+def gold_grain(spark: SparkSession, path: str) -> DataFrame:
+    g = Gold(Context(spark, path))
+    return layer_checks.gold_grain(g.fact_quote, g.fact_sale, g.dim_customer, g.dim_calendar)
+
+
+ORPHAN_PAIRS = (
+    ("fact_quote", "sk_created_date", "dim_calendar", "sk_date"),
+    ("fact_quote", "sk_close_date", "dim_calendar", "sk_date"),
+    ("fact_quote", "sk_branch", "dim_branch", "sk"),
+    ("fact_quote", "sk_seller", "dim_seller", "sk_seller"),
+    ("fact_quote", "sk_customer", "dim_customer", "sk_customer"),
+    ("fact_quote", "sk_channel", "dim_channel", "sk_channel"),
+    ("fact_quote", "sk_partner", "dim_partner", "sk_partner"),
+    ("fact_quote", "sk_stage", "dim_stage", "sk"),
+    ("fact_quote", "sk_loss_reason", "dim_loss_reason", "sk"),
+    ("fact_quote", "sk_value_band", "dim_value_band", "sk_value_band"),
+    ("fact_sale", "sk_win_date", "dim_calendar", "sk_date"),
+    ("fact_sale", "sk_payment_method", "dim_payment_method", "sk"),
+    ("fact_commission", "sk_accrual_date", "dim_calendar", "sk_date"),
+    ("fact_commission", "sk_partner", "dim_partner", "sk_partner"),
+    ("fact_funnel_position", "sk_position_date", "dim_calendar", "sk_date"),
+    ("fact_funnel_position", "sk_stage", "dim_stage", "sk"),
+    ("fact_quote_item", "sk_item", "dim_item", "sk_item"),
+    ("fact_quote_item", "sk_room", "dim_room", "sk"),
+    ("fact_installment", "sk_due_date", "dim_calendar", "sk_date"),
+    ("fact_follow_up", "sk_seller", "dim_seller", "sk_seller"),
+)
+
+
+def orphans_of(g: Gold) -> DataFrame:
+    out = None
+    for fact, col, dim, key in ORPHAN_PAIRS:
+        part = layer_checks.orphan_check(getattr(g, fact), fact, col, getattr(g, dim), dim, key)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def gold_orphans(spark: SparkSession, path: str) -> DataFrame:
+    return orphans_of(Gold(Context(spark, path)))
+
+
+def gold_snapshot_coherence(spark: SparkSession, path: str) -> DataFrame:
+    g = Gold(Context(spark, path))
+    return layer_checks.gold_snapshot_coherence(g.fact_quote, g.fact_funnel_position)
+
+
+def gold_gate_checks(g: Gold) -> DataFrame:
+    """All 43 gold checks as ``group, check, value, ok``."""
+    c = g.c
+    rec = layer_checks.gold_reconcile(
+        c.scoped, c.t.receivables, c.t.installments, c.t.quote_lines, g.fact_quote, g.fact_sale,
+        g.fact_installment, g.fact_quote_item,
+    )
+    grain = layer_checks.gold_grain(g.fact_quote, g.fact_sale, g.dim_customer, g.dim_calendar)
+    orph = orphans_of(g)
+    snap = layer_checks.gold_snapshot_coherence(g.fact_quote, g.fact_funnel_position)
+    cal = layer_checks.calendar_coverage(g.dim_calendar)
+    bands = layer_checks.band_contiguity(g.dim_sla_band)
+    conv = layer_checks.gold_conversion_bands(g.fact_quote)
+    return (
+        layer_checks.ok_rows(rec, "reconcile", F.col("check"), F.col("gold_value"))
+        .unionByName(layer_checks.ok_rows(grain, "grain", F.col("table_name"), F.col("extra_rows")))
+        .unionByName(layer_checks.ok_rows(
+            orph, "orphans", F.concat_ws(".", "fact", "column"), F.col("orphans")))
+        .unionByName(layer_checks.ok_rows(snap, "snapshot", F.col("check"), F.col("observed")))
+        .unionByName(layer_checks.ok_rows(cal, "calendar", F.col("check"), F.col("observed")))
+        .unionByName(layer_checks.ok_rows(bands, "bands", F.col("check"), F.col("observed")))
+        .unionByName(layer_checks.ok_rows(conv, "conversion", F.col("check"), F.col("value")))
+    )
+
+
+def gold_gate(spark: SparkSession, path: str) -> DataFrame:
+    return gold_gate_checks(Gold(Context(spark, path)))
+
+
+# ------------------------------------------------------------------ model evaluation
+
+
+def model_inventory(spark: SparkSession, path: str) -> DataFrame:
+    return model.model_inventory(spark, path)
+
+
+def dimension_profile(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    t = c.t
+    return model.dimension_profile(
+        dimensions.dim_customer(t.customer_accounts, c.current, t.registry),
+        dimensions.dim_seller(t.registry),
+        dimensions.dim_partner(t.registry),
+        dimensions.dim_channel(t.registry),
+        dimensions.dim_calendar(c.t_instant, session_df=c.current),
+    )
+
+
+def channel_partner_split(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    return model.channel_partner_split(c.scoped, c.t.registry)
+
+
+def fact_grain_by_year(spark: SparkSession, path: str) -> DataFrame:
+    return model.fact_grain_by_year(Context(spark, path).scoped_won)
+
+
+def position_vs_current(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    return model.position_vs_current(c.scoped, c.t.stage_trail, c.t.registry, c.t_date)
+
+
+def kpi_differential_test(spark: SparkSession, path: str) -> DataFrame:
+    """Ten KPIs from the star schema against the same KPIs from the extracts."""
+    c = Context(spark, path)
+    g = Gold(c)
+    t = c.t
+    gold = model.gold_kpis(g.fact_quote, g.fact_sale, g.fact_commission, g.fact_installment,
+                           g.dim_channel, t.registry)
+    source = model.source_kpis(t.quotes, t.stage_trail, t.commissions, t.receivables,
+                               t.installments, t.registry)
+    return model.keyed_reconcile(gold, source)
+
+
+def calendar_lag_resolution(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    return model.calendar_lag_resolution(dimensions.dim_calendar(c.t_instant, session_df=c.current))
+
+
+# ------------------------------------------------------------------ business rules
+
+
+def point_in_time_state(spark: SparkSession, path: str, instant=None) -> DataFrame:
+    """Quotes rewound to ``instant`` (default: one year before the as-of instant)."""
+    c = Context(spark, path)
+    at = c.t_instant - F.expr("INTERVAL 365 DAYS") if instant is None else F.lit(instant).cast("timestamp_ntz")
+    return rules.point_in_time_state(c.current, c.t.stage_trail, at)
+
+
+def quote_pricing(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    return rules.quote_pricing(c.current, c.t.quote_lines)
+
+
+def installment_schedule(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    return rules.installment_schedule(c.scoped_won, c.t.registry)
+
+
+def commission_accrual(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    t = c.t
+    return rules.commission_accrual(c.scoped_won, t.receivables, t.installments, t.payments)
