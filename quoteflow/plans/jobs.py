@@ -6,6 +6,9 @@ scans into operators; all logic lives in ``quoteflow.operators`` and ``quoteflow
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +25,11 @@ from quoteflow.operators import (
     model,
     rules,
 )
+from quoteflow.plans import layers
 from quoteflow.plans.context import Context
+from quoteflow.session import new_run_dir
+from quoteflow.sources import ingest, publish
+from quoteflow.streaming import current as streaming
 
 # ------------------------------------------------------------------ current rows (silver)
 
@@ -562,33 +569,9 @@ def gold_grain(spark: SparkSession, path: str) -> DataFrame:
     return layer_checks.gold_grain(g.fact_quote, g.fact_sale, g.dim_customer, g.dim_calendar)
 
 
-ORPHAN_PAIRS = (
-    ("fact_quote", "sk_created_date", "dim_calendar", "sk_date"),
-    ("fact_quote", "sk_close_date", "dim_calendar", "sk_date"),
-    ("fact_quote", "sk_branch", "dim_branch", "sk"),
-    ("fact_quote", "sk_seller", "dim_seller", "sk_seller"),
-    ("fact_quote", "sk_customer", "dim_customer", "sk_customer"),
-    ("fact_quote", "sk_channel", "dim_channel", "sk_channel"),
-    ("fact_quote", "sk_partner", "dim_partner", "sk_partner"),
-    ("fact_quote", "sk_stage", "dim_stage", "sk"),
-    ("fact_quote", "sk_loss_reason", "dim_loss_reason", "sk"),
-    ("fact_quote", "sk_value_band", "dim_value_band", "sk_value_band"),
-    ("fact_sale", "sk_win_date", "dim_calendar", "sk_date"),
-    ("fact_sale", "sk_payment_method", "dim_payment_method", "sk"),
-    ("fact_commission", "sk_accrual_date", "dim_calendar", "sk_date"),
-    ("fact_commission", "sk_partner", "dim_partner", "sk_partner"),
-    ("fact_funnel_position", "sk_position_date", "dim_calendar", "sk_date"),
-    ("fact_funnel_position", "sk_stage", "dim_stage", "sk"),
-    ("fact_quote_item", "sk_item", "dim_item", "sk_item"),
-    ("fact_quote_item", "sk_room", "dim_room", "sk"),
-    ("fact_installment", "sk_due_date", "dim_calendar", "sk_date"),
-    ("fact_follow_up", "sk_seller", "dim_seller", "sk_seller"),
-)
-
-
 def orphans_of(g: Gold) -> DataFrame:
     out = None
-    for fact, col, dim, key in ORPHAN_PAIRS:
+    for fact, col, dim, key in layers.ORPHAN_PAIRS:
         part = layer_checks.orphan_check(getattr(g, fact), fact, col, getattr(g, dim), dim, key)
         out = part if out is None else out.unionByName(part)
     return out
@@ -706,3 +689,166 @@ def commission_accrual(spark: SparkSession, path: str) -> DataFrame:
     c = Context(spark, path)
     t = c.t
     return rules.commission_accrual(c.scoped_won, t.receivables, t.installments, t.payments)
+
+
+# ------------------------------------------------------------------ ingestion and sinks
+#
+# Sink jobs write under a fresh folder below the session's work root (see
+# ``quoteflow.session.work_dir``) and return what they read back from storage.
+
+
+def _as_of_id(c: Context) -> str:
+    """Load or run id ``yyyyMMddTHHmmss`` of the as-of instant (one scalar to the driver)."""
+    t = c.current.agg(F.max("created_at")).first()[0]
+    return t.strftime("%Y%m%dT%H%M%S")
+
+
+def _as_of_time(c: Context) -> dt.datetime:
+    return c.current.agg(F.max("created_at")).first()[0]
+
+
+def watermark_delta(spark: SparkSession, path: str, mark: int = 0) -> DataFrame:
+    """Installments changed since ``mark``, up to the highest version present now."""
+    c = Context(spark, path)
+    upper = ingest.highest_version(c.t.installments)
+    return ingest.watermark_delta(c.t.installments, mark, upper)
+
+
+def _split(c: Context):
+    load = ingest.median_load_id(c.t.quotes)
+    return ingest.split_at_load(c.t.quotes, load)
+
+
+def merge_upsert(spark: SparkSession, path: str) -> DataFrame:
+    """Upsert of the later quote loads into the snapshot of the earlier ones."""
+    c = Context(spark, path)
+    target, incoming = _split(c)
+    merged = ingest.merge_upsert(target, incoming, "id")
+    out = new_run_dir(spark, "merge_upsert")
+    merged.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def merge_counts(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    target, incoming = _split(c)
+    received = incoming.select("id").distinct()
+    merged = ingest.merge_upsert(target, incoming, "id")
+    return ingest.merge_counts(merged, received)
+
+
+def staging_incremental_load(spark: SparkSession, path: str) -> DataFrame:
+    """Replays every quote load into an empty staging mirror; one log row per load."""
+    c = Context(spark, path)
+    root = new_run_dir(spark, "staging")
+    mirror, log = ingest.replay_loads(c.t.quotes)
+    mirror.write.mode("overwrite").parquet(os.path.join(root, "quotes", "snapshot=replay"))
+    control = ingest.ControlTables(spark, os.path.join(root, "_control"))
+    log.write.mode("overwrite").parquet(os.path.join(root, "_control", "replay_log"))
+    written = spark.read.parquet(os.path.join(root, "_control", "replay_log"))
+    final = written.agg(F.max("new_mark")).first()[0] or 0
+    control.save_marks({"quotes": int(final)}, "replay")
+    return written
+
+
+def staging_full_reload(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    root = new_run_dir(spark, "staging_reload")
+    return ingest.full_reload(c.t.quotes, root, "quotes", "reload", _as_of_time(c))
+
+
+BRONZE_TABLES = ("quote_lines", "stage_trail", "receivables", "installments", "customer_accounts")
+
+
+def bronze_extract(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    root = new_run_dir(spark, "bronze")
+    tables = {n: c.t.get(n) for n in BRONZE_TABLES}
+    return ingest.bronze_extract(tables, root, _as_of_id(c))
+
+
+def bronze_completeness(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    return ingest.bronze_completeness(c.t.quotes, c.current)
+
+
+def snapshot_write(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    out = os.path.join(new_run_dir(spark, "silver"), "quotes")
+    return publish.snapshot_write(c.current, out, "quotes")
+
+
+def fact_partition_write(spark: SparkSession, path: str) -> DataFrame:
+    out = os.path.join(new_run_dir(spark, "gold"), "fact_quote")
+    return publish.fact_partition_write(fact_quote(spark, path), out)
+
+
+def publish_dimension(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    out = os.path.join(new_run_dir(spark, "served"), "dim_seller")
+    return publish.publish_dimension(dimensions.dim_seller(c.t.registry), out, "dim_seller")
+
+
+def publish_partitions(spark: SparkSession, path: str) -> DataFrame:
+    out = os.path.join(new_run_dir(spark, "served"), "fact_quote")
+    return publish.publish_partitions(fact_quote(spark, path), out)
+
+
+def partition_reconcile(spark: SparkSession, path: str) -> DataFrame:
+    gold = fact_quote(spark, path)
+    out = os.path.join(new_run_dir(spark, "served"), "fact_quote")
+    publish.publish_partitions(gold, out).collect()
+    return publish.partition_reconcile(gold, spark.read.parquet(out))
+
+
+def run_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """Manifest of a bronze extraction at mark 0 of five tables (run id from T)."""
+    c = Context(spark, path)
+    root = new_run_dir(spark, "bronze")
+    run_id = _as_of_id(c)
+    at = _as_of_time(c)
+    res = ingest.bronze_extract({n: c.t.get(n) for n in BRONZE_TABLES}, root, run_id)
+    counts = res.select("table_name", F.col("rows_written").alias("rows"), "new_mark")
+    return publish.run_manifest(counts, "bronze", run_id, at, at, os.path.join(root, "_control"))
+
+
+def column_type_profile(spark: SparkSession, path: str) -> DataFrame:
+    return publish.column_type_profile(Context(spark, path).t.follow_ups)
+
+
+# ------------------------------------------------------------------ streaming
+
+
+def stream_current_quotes(spark: SparkSession, path: str) -> DataFrame:
+    root = new_run_dir(spark, "stream_current")
+    q, log_path = streaming.run_current_quotes(spark, path, root, file_glob="quotes.parquet")
+    return streaming.read_current(log_path, spark)
+
+
+def stream_stage_counts(spark: SparkSession, path: str) -> DataFrame:
+    root = new_run_dir(spark, "stream_stages")
+    q, counts_path = streaming.run_stage_counts(spark, path, root, file_glob="quotes.parquet")
+    return streaming.read_stage_counts(counts_path, spark)
+
+
+# ------------------------------------------------------------------ layers
+
+
+def silver_build(spark: SparkSession, path: str) -> DataFrame:
+    out = os.path.join(new_run_dir(spark, "lake"), "silver")
+    return layers.silver_build(spark, path, out)
+
+
+def gold_build(spark: SparkSession, path: str) -> DataFrame:
+    root = new_run_dir(spark, "lake")
+    silver_root = os.path.join(root, "silver")
+    layers.silver_build(spark, path, silver_root).collect()
+    c = Context(spark, path)
+    return layers.gold_build(spark, silver_root, os.path.join(root, "gold"), _as_of_id(c),
+                             _as_of_time(c))
+
+
+def daily_run(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    root = new_run_dir(spark, "daily")
+    return layers.daily_run(spark, path, root, _as_of_id(c), _as_of_time(c))
