@@ -14,12 +14,14 @@ from quoteflow import config
 from quoteflow.functions import normalize_name, ratio, rounded_ratio
 from quoteflow.operators import conform, core
 
-_ALL = Window.partitionBy()
+def _all() -> Window:
+    """A window over every row of a (small, already grouped) result."""
+    return Window.partitionBy()
 
 
 def _overall(num: str, den: str) -> Column:
     """Ratio of the totals of two count columns over all rows of a grouped result."""
-    return ratio(F.sum(num).over(_ALL), F.sum(den).over(_ALL))
+    return ratio(F.sum(num).over(_all()), F.sum(den).over(_all()))
 
 
 def _year() -> Column:
@@ -146,7 +148,7 @@ def dq_follow_up_adherence(scoped: DataFrame, follow_ups: DataFrame, registry: D
         F.count(F.lit(1)).alias("quotes"),
         core.count_if(~F.col("_has_fu")).alias("without_follow_up"),
     )
-    rate = ratio(F.sum("without_follow_up").over(_ALL), F.sum("quotes").over(_ALL))
+    rate = ratio(F.sum("without_follow_up").over(_all()), F.sum("quotes").over(_all()))
     users = core.registry_kind(registry, "user").select(
         F.col("id").alias("seller_id"), F.col("name").alias("seller_name")
     )
@@ -279,8 +281,8 @@ def dq_site_work(steps: DataFrame, registry: DataFrame) -> DataFrame:
     )
     inst = F.col("activity") == "installation"
     rate = ratio(
-        F.sum(F.when(inst, F.col("with_problem"))).over(_ALL),
-        F.sum(F.when(inst, F.col("finished"))).over(_ALL),
+        F.sum(F.when(inst, F.col("with_problem"))).over(_all()),
+        F.sum(F.when(inst, F.col("finished"))).over(_all()),
     )
     return agg.withColumn("rate", rate)
 

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from quoteflow.operators import conform, core, dimensions, facts, gates, layer_checks
 from quoteflow.sources import ingest, publish
-from quoteflow.sources.tables import SCHEMAS_DDL, Tables, schema_of
+from quoteflow.sources.tables import SCHEMAS_DDL, Tables, column_names, schema_of
 
-QUOTE_COLUMNS = [f.name for f in schema_of("quotes").fields]
+QUOTE_COLUMNS = column_names("quotes")
 
 
 def _quote_rules(t: Tables, current: DataFrame) -> DataFrame:
@@ -74,10 +74,11 @@ def silver_build(spark: SparkSession, path: str, out: str) -> DataFrame:
 
     Returns ``table_name, rows_written``; raises ``GateFailed`` when a check fails.
     """
-    written = None
-    for name, df in silver_tables(spark, path).items():
-        part = publish.snapshot_write(df, os.path.join(out, name), name)
-        written = part if written is None else written.unionByName(part)
+    jobs = {
+        name: (lambda n=name, d=df: publish.snapshot_write(d, os.path.join(out, n), n))
+        for name, df in silver_tables(spark, path).items()
+    }
+    written = publish.write_all(jobs)
     silver = spark.read.parquet(os.path.join(out, "quotes"))
     t = Tables(spark, path)
     checks = layer_checks.silver_conservation(
@@ -98,7 +99,7 @@ class SilverTables(Tables):
             raise AttributeError(name)
         if name not in self._cache:
             df = self.spark.read.parquet(os.path.join(self.base, name))
-            cols = [f.name for f in schema_of(name).fields]
+            cols = column_names(name)
             self._cache[name] = df.select(*cols)
         return self._cache[name]
 
@@ -144,19 +145,21 @@ def gold_tables(spark: SparkSession, silver_root: str) -> dict[str, DataFrame]:
 def gold_build(spark: SparkSession, silver_root: str, out: str, run_id: str,
                started_at: dt.datetime) -> DataFrame:
     """Writes all dimensions and the seven year-partitioned facts, then a manifest."""
-    counts = None
-    for name, df in gold_tables(spark, silver_root).items():
+    def write_one(name: str, df: DataFrame) -> DataFrame:
         if name.startswith("fact_"):
             per_year = publish.fact_partition_write(df, os.path.join(out, name))
-            part = per_year.agg(F.sum("rows").alias("rows")).select(
-                F.lit(name).alias("table_name"), "rows"
-            )
-        else:
-            part = publish.snapshot_write(df, os.path.join(out, name), name).select(
-                "table_name", F.col("rows_written").alias("rows")
+            return per_year.agg(F.sum("rows").alias("rows")).select(
+                F.lit(name).alias("table_name"), F.col("rows").cast("bigint").alias("rows")
             )
-        counts = part if counts is None else counts.unionByName(part)
-    counts = counts.withColumn("new_mark", F.lit(None).cast("bigint"))
+        return publish.snapshot_write(df, os.path.join(out, name), name).select(
+            "table_name", F.col("rows_written").alias("rows")
+        )
+
+    jobs = {
+        name: (lambda n=name, d=df: write_one(n, d))
+        for name, df in gold_tables(spark, silver_root).items()
+    }
+    counts = publish.write_all(jobs).withColumn("new_mark", F.lit(None).cast("bigint"))
     return publish.run_manifest(counts, "gold", run_id, started_at, started_at,
                                 os.path.join(out, "_control"))
 

@@ -9,9 +9,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,15 +20,38 @@ from quoteflow.sources.ingest import ControlTables
 
 
 def snapshot_write(df: DataFrame, path: str, table_name: str) -> DataFrame:
-    """Replaces the table at ``path`` with ``df``; returns ``table_name, rows_written``."""
-    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
+    """Replaces the table at ``path`` with ``df``; returns ``table_name, rows_written``.
+
+    The row count is observed while writing, so the table is not scanned a second time.
+    """
     spark = df.sparkSession
-    n = spark.read.parquet(path).agg(F.count(F.lit(1))).scalar()
-    return spark.range(1).select(F.lit(table_name).alias("table_name"), n.alias("rows_written"))
+    obs = Observation(f"write_{table_name}_{uuid.uuid4().hex[:8]}")
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option(
+        "compression", "zstd"
+    ).parquet(path)
+    n = int(obs.get["rows"])
+    return spark.createDataFrame([(table_name, n)], "table_name string, rows_written bigint")
+
+
+def write_all(jobs: Mapping[str, Callable[[], DataFrame]], parallelism: int = 4) -> DataFrame:
+    """Runs independent write jobs concurrently and unions their reports.
+
+    Each job is a Spark action on its own; submitting them from a few threads lets the
+    scheduler interleave their tasks instead of running many small jobs one by one.
+    """
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        results = list(pool.map(lambda f: f(), jobs.values()))
+    out = results[0]
+    for r in results[1:]:
+        out = out.unionByName(r)
+    return out
 
 
 def fact_partition_write(fact: DataFrame, path: str, partition: str = "year") -> DataFrame:
-    """Rebuilds a fact with one partition per year; returns rows written per year."""
+    """Rebuilds a fact with one partition per year; returns rows written per year.
+
+    The per-year counts are read back from the written folders (row counts only).
+    """
     fact.write.mode("overwrite").option("compression", "zstd").partitionBy(partition).parquet(path)
     written = fact.sparkSession.read.parquet(path)
     return written.groupBy(F.col(partition).cast("int").alias(partition)).agg(

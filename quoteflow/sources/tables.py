@@ -103,6 +103,22 @@ VERSIONED_TABLES = (
 )
 
 
+def column_names(name: str) -> list[str]:
+    """Column names of an extract in declared order (no Spark session needed)."""
+    names, depth, token = [], 0, ""
+    for ch in SCHEMAS_DDL[name] + ",":
+        if ch in "<(":
+            depth += 1
+        elif ch in ">)":
+            depth -= 1
+        if ch == "," and depth == 0:
+            names.append(token.strip().split(" ")[0])
+            token = ""
+        else:
+            token += ch
+    return names
+
+
 def schema_of(name: str) -> StructType:
     """Declared StructType of an extract."""
     return StructType.fromDDL(SCHEMAS_DDL[name])

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.operators import core
-from quoteflow.sources.tables import schema_of
+from quoteflow.sources.tables import column_names, schema_of
 
-QUOTE_COLUMNS = [f.name for f in schema_of("quotes").fields]
+QUOTE_COLUMNS = column_names("quotes")
 
 
 def quote_log_stream(spark: SparkSession, folder: str, file_glob: str = "quotes*.parquet",
