@@ -54,6 +54,24 @@ CASES = {
     "dim_value_band": (jobs.dim_value_band, ref.DIM_VALUE_BAND),
     "fact_commission": (jobs.fact_commission, ref.FACT_COMMISSION),
     "fact_follow_up": (jobs.fact_follow_up, ref.FACT_FOLLOW_UP),
+    "fact_quote": (jobs.fact_quote, ref.FACT_QUOTE),
+    "fact_sale": (jobs.fact_sale, ref.FACT_SALE),
+    "fact_installment": (jobs.fact_installment, ref.FACT_INSTALLMENT),
+    "fact_quote_item": (jobs.fact_quote_item, ref.FACT_QUOTE_ITEM),
+    "silver_customers": (jobs.silver_customers, ref.SILVER_CUSTOMERS),
+    "dim_calendar": (jobs.dim_calendar, ref.DIM_CALENDAR),
+    "kpi_slice": (jobs.kpi_slice, ref.KPI_SLICE),
+    "dq_zero_value": (jobs.dq_zero_value, ref.DQ_ZERO_VALUE),
+    "dq_sentinel_date": (jobs.dq_sentinel_date, ref.DQ_SENTINEL_DATE),
+    "dq_won_without_steps": (jobs.dq_won_without_steps, ref.DQ_WON_WITHOUT_STEPS),
+    "dq_won_without_finance": (jobs.dq_won_without_finance, ref.DQ_WON_WITHOUT_FINANCE),
+    "dq_header_vs_items": (jobs.dq_header_vs_items, ref.DQ_HEADER_VS_ITEMS),
+    "dq_text_amounts": (jobs.dq_text_amounts, ref.DQ_TEXT_AMOUNTS),
+    "gate_active_sellers": (jobs.gate_active_sellers, ref.GATE_ACTIVE_SELLERS),
+    "gate_mature_conversion": (jobs.gate_mature_conversion, ref.GATE_MATURE_CONVERSION),
+    "gate_ticket_percentiles": (jobs.gate_ticket_percentiles, ref.GATE_TICKET_PERCENTILES),
+    "gate_days_to_close": (jobs.gate_days_to_close, ref.GATE_DAYS_TO_CLOSE),
+    "gate_repeat_customers": (jobs.gate_repeat_customers, ref.GATE_REPEAT_CUSTOMERS),
 }
 
 
