@@ -334,12 +334,12 @@ def dq_catalog(current: DataFrame, t, lines, trail, steps, follow_ups, audit, in
         dq_text_amounts(audit).agg(F.sum("value_changes")),
         dq_won_without_finance(scoped, receivables, commissions).agg(F.max("rate")),
     ]
-    out = None
-    for (fid, title), m in zip(FINDING_TITLES, metrics):
-        row = m.select(
+    rows = [
+        m.select(
             F.lit(fid).alias("finding_id"),
             F.lit(title).alias("title"),
             F.coalesce(F.col(m.columns[0]).cast("double"), F.lit(0.0)).alias("value"),
         )
-        out = row if out is None else out.unionByName(row)
-    return out
+        for (fid, title), m in zip(FINDING_TITLES, metrics)
+    ]
+    return core.union_all(rows)

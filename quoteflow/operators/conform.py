@@ -147,15 +147,22 @@ def line_rollup(lines: DataFrame) -> DataFrame:
 
 def with_item_rollup(current: DataFrame, lines: DataFrame) -> DataFrame:
     """Adds the active-line totals, the mismatch flag and the margin to quotes."""
-    roll = line_rollup(lines).withColumnRenamed("quote_id", "id")
+    roll = line_rollup(lines).select(
+        F.col("quote_id").alias("id"),
+        F.col("items_gross").alias("_g"),
+        F.col("items_cost").alias("_c"),
+        F.col("items").alias("_n"),
+    )
     tol = F.lit(config.ITEM_TOLERANCE).cast("decimal(4,2)")
-    return (
-        current.join(roll, "id", "left")
-        .withColumn("items_gross", F.coalesce("items_gross", F.lit(0)).cast("decimal(18,2)"))
-        .withColumn("items_cost", F.coalesce("items_cost", F.lit(0)).cast("decimal(18,2)"))
-        .withColumn("items", F.coalesce("items", F.lit(0)).cast("bigint"))
-        .withColumn("items_mismatch", F.abs(F.col("gross_total") - F.col("items_gross")) > tol)
-        .withColumn("margin", (F.col("net_total") - F.col("items_cost")).cast("decimal(18,2)"))
+    gross = F.coalesce("_g", F.lit(0)).cast("decimal(18,2)")
+    cost = F.coalesce("_c", F.lit(0)).cast("decimal(18,2)")
+    return current.join(roll, "id", "left").select(
+        *[F.col(c) for c in current.columns],
+        gross.alias("items_gross"),
+        cost.alias("items_cost"),
+        F.coalesce("_n", F.lit(0)).cast("bigint").alias("items"),
+        (F.abs(F.col("gross_total") - gross) > tol).alias("items_mismatch"),
+        (F.col("net_total") - cost).cast("decimal(18,2)").alias("margin"),
     )
 
 
@@ -292,16 +299,12 @@ def with_installment_status(
     """Adds first payment, amount paid, overdue flag and days late to installments."""
     paid = payment_rollup(payments).withColumnRenamed("installment_id", "id")
     overdue = (~F.col("is_paid")) & F.col("cancelled_on").isNull() & (F.col("due_on") < t_date)
-    return (
-        installments.join(paid, "id", "left")
-        .withColumn("overdue", F.coalesce(overdue, F.lit(False)))
-        .withColumn(
-            "days_late",
-            F.when(
-                F.col("first_paid_on").isNotNull(),
-                F.greatest(F.datediff("first_paid_on", "due_on"), F.lit(0)),
-            ).cast("int"),
-        )
+    days_late = F.when(
+        F.col("first_paid_on").isNotNull(),
+        F.greatest(F.datediff("first_paid_on", "due_on"), F.lit(0)),
+    ).cast("int")
+    return installments.join(paid, "id", "left").withColumns(
+        {"overdue": F.coalesce(overdue, F.lit(False)), "days_late": days_late}
     )
 
 
@@ -332,19 +335,16 @@ def with_commission_variance(commissions: DataFrame, current: DataFrame) -> Data
         .when(F.col("expected_rate").isNotNull(), F.col("expected_rate"))
         .otherwise(F.lit(0).cast("decimal(5,2)"))
     )
-    return (
-        joined.withColumn(
-            "divergent",
-            F.when(supervisor, F.lit(False)).otherwise(F.col("rate") != F.col("expected_rate")),
-        )
-        .withColumn(
-            "variance",
-            F.round(F.col("amount") - F.col("base") * applied / F.lit(100), 2).cast(
+    return joined.withColumns(
+        {
+            "divergent": F.when(supervisor, F.lit(False)).otherwise(
+                F.col("rate") != F.col("expected_rate")
+            ),
+            "variance": F.round(F.col("amount") - F.col("base") * applied / F.lit(100), 2).cast(
                 "decimal(18,2)"
             ),
-        )
-        .drop(*config.COMMISSION_RATE_COLUMNS.values())
-    )
+        }
+    ).drop(*config.COMMISSION_RATE_COLUMNS.values())
 
 
 def commission_variance(commissions: DataFrame, current: DataFrame) -> DataFrame:

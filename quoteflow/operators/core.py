@@ -89,23 +89,21 @@ def first_closing(trail: DataFrame) -> DataFrame:
 
 def with_close_at(current: DataFrame, trail: DataFrame) -> DataFrame:
     """Adds ``close_at`` (first closing, closed quotes only) and ``days_to_close``."""
-    closing = first_closing(trail).withColumnRenamed("quote_id", "id")
-    return (
-        current.join(closing, "id", "left")
-        .withColumn("close_at", F.when(is_closed(), F.col("close_at")))
-        .withColumn(
-            "days_to_close",
-            F.datediff(F.to_date("close_at"), F.to_date("created_at")).cast("int"),
-        )
+    closing = first_closing(trail).select(F.col("quote_id").alias("id"), F.col("close_at").alias("_first"))
+    close_at = F.when(is_closed(), F.col("_first"))
+    return current.join(closing, "id", "left").select(
+        *[F.col(c) for c in current.columns],
+        close_at.alias("close_at"),
+        F.datediff(F.to_date(close_at), F.to_date("created_at")).cast("int").alias("days_to_close"),
     )
 
 
 def with_win_date(current: DataFrame, trail: DataFrame) -> DataFrame:
     """Adds ``win_date``: the date of the first closing of a won quote, else null."""
-    closing = first_closing(trail).withColumnRenamed("quote_id", "id")
-    return current.join(closing, "id", "left").withColumn(
-        "win_date", F.when(is_won(), F.to_date("close_at"))
-    ).drop("close_at")
+    closing = first_closing(trail).select(F.col("quote_id").alias("id"), F.col("close_at").alias("_first"))
+    return current.join(closing, "id", "left").select(
+        *[F.col(c) for c in current.columns], F.when(is_won(), F.to_date("_first")).alias("win_date")
+    )
 
 
 def last_trail_entry(trail: DataFrame, up_to_date: Column | None = None) -> DataFrame:
@@ -133,8 +131,10 @@ def exists_flag(
     df: DataFrame, key: str, other: DataFrame, other_key: str, name: str
 ) -> DataFrame:
     """Adds boolean ``name``: some ``other`` row has ``other_key`` equal to ``key``."""
-    keys = other.select(F.col(other_key).alias(key)).distinct().withColumn(name, F.lit(True))
-    return df.join(keys, key, "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
+    keys = other.select(F.col(other_key).alias(key), F.lit(True).alias(f"_{name}")).distinct()
+    return df.join(keys, key, "left").select(
+        *[F.col(c) for c in df.columns], F.coalesce(F.col(f"_{name}"), F.lit(False)).alias(name)
+    )
 
 
 def count_children(
@@ -150,9 +150,10 @@ def count_children(
     The children are counted per key before the join, so the join is one-to-one.
     """
     c = child if where is None else child.where(where)
-    counts = c.groupBy(F.col(child_key).alias(key)).agg(F.count(F.lit(1)).alias(name))
-    return df.join(counts, key, "left").withColumn(
-        name, F.coalesce(F.col(name), F.lit(0)).cast("bigint")
+    counts = c.groupBy(F.col(child_key).alias(key)).agg(F.count(F.lit(1)).alias(f"_{name}"))
+    return df.join(counts, key, "left").select(
+        *[F.col(c) for c in df.columns],
+        F.coalesce(F.col(f"_{name}"), F.lit(0)).cast("bigint").alias(name),
     )
 
 
@@ -200,6 +201,21 @@ def month_spine(spark_df: DataFrame, start, t_date: Column) -> DataFrame:
     )
 
 
+def union_all(parts: Sequence[DataFrame]) -> DataFrame:
+    """Unions many DataFrames by name as a balanced tree.
+
+    A left-deep chain of unions is re-analysed at every step, which grows quadratically
+    with the number of parts; a balanced tree keeps plan construction near-linear.
+    """
+    parts = list(parts)
+    while len(parts) > 1:
+        nxt = [parts[i].unionByName(parts[i + 1]) for i in range(0, len(parts) - 1, 2)]
+        if len(parts) % 2:
+            nxt.append(parts[-1])
+        parts = nxt
+    return parts[0]
+
+
 def unpivot_metrics(df: DataFrame, names: Iterable[str], key: str = "metric",
                     value: str = "value") -> DataFrame:
     """Turns a one-row DataFrame of named metrics into (metric, value) rows."""

@@ -27,10 +27,11 @@ def with_canonical_customer(df: DataFrame, customers: DataFrame,
                             customer_col: str = "customer_id") -> DataFrame:
     """Adds ``sk_customer``: the canonical id of the quote's customer (-1 if unknown)."""
     canon = conform.canonical_customers(customers).select(
-        F.col("id").alias(customer_col), F.col("canonical_id").alias("sk_customer")
+        F.col("id").alias(customer_col), F.col("canonical_id").alias("_canonical")
     )
-    return df.join(canon, customer_col, "left").withColumn(
-        "sk_customer", F.coalesce("sk_customer", F.lit(-1).cast("bigint"))
+    return df.join(canon, customer_col, "left").select(
+        *[F.col(c) for c in df.columns],
+        F.coalesce("_canonical", F.lit(-1).cast("bigint")).alias("sk_customer"),
     )
 
 

@@ -265,10 +265,7 @@ def source_metrics(current: DataFrame, t_all, lines, trail, steps, follow_ups, a
         gate_business_integrity(current, lines, trail, receivables, commissions, t).select(
             F.col("metric").alias("check"), F.col("rate").alias("value")),
     ]
-    out = parts[0].select("check", F.col("value").cast("double"))
-    for p in parts[1:]:
-        out = out.unionByName(p.select("check", F.col("value").cast("double")))
-    return out
+    return core.union_all([p.select("check", F.col("value").cast("double")) for p in parts])
 
 
 def source_ranges() -> dict[str, tuple[float, float]]:

@@ -139,14 +139,12 @@ def silver_rule_impact(current, registry, trail, lines, steps, audit, installmen
         ("installments", inst),
         ("commissions", comm),
     ]
-    out = None
-    for table, agg in parts:
-        names = agg.columns
-        rows = agg.unpivot([], names, "rule", "rows").select(
+    return core.union_all([
+        agg.unpivot([], agg.columns, "rule", "rows").select(
             F.lit(table).alias("table_name"), "rule", F.col("rows").cast("bigint")
         )
-        out = rows if out is None else out.unionByName(rows)
-    return out
+        for table, agg in parts
+    ])
 
 
 # ------------------------------------------------------------------ gold
@@ -234,6 +232,41 @@ def orphan_check(fact: DataFrame, fact_name: str, column: str, dim: DataFrame,
     )
 
 
+def orphans_by_fact(facts_by_name: dict[str, DataFrame], dims_by_name: dict[str, DataFrame],
+                    pairs) -> DataFrame:
+    """Orphan rows for every (fact, column, dimension, key) pair, one pass per fact.
+
+    Each fact's key columns are unpivoted to (column, dimension, key) rows and anti-joined
+    once with the keys of all dimensions, so each fact is read once however many keys it
+    has. A null key has no dimension row and counts as an orphan.
+    """
+    spark = next(iter(facts_by_name.values())).sparkSession
+    dim_keys = core.union_all([
+        dims_by_name[dim].select(F.lit(dim).alias("dimension"), F.col(key).cast("bigint").alias("key"))
+        for dim, key in sorted({(d, k) for _, _, d, k in pairs})
+    ]).distinct()
+    by_fact: dict[str, list] = {}
+    for fact, col, dim, _ in pairs:
+        by_fact.setdefault(fact, []).append((col, dim))
+    rows = []
+    for fact, cols in by_fact.items():
+        entries = ", ".join(f"'{c}', '{d}', CAST(`{c}` AS BIGINT)" for c, d in cols)
+        rows.append(
+            facts_by_name[fact].selectExpr(
+                f"'{fact}' AS fact", f"stack({len(cols)}, {entries}) AS (column, dimension, key)"
+            )
+        )
+    keyed = core.union_all(rows)
+    orphan_rows = keyed.join(dim_keys, ["dimension", "key"], "left_anti")
+    counts = orphan_rows.groupBy("fact", "column", "dimension").agg(F.count(F.lit(1)).alias("orphans"))
+    spec = spark.createDataFrame([(f, c, d) for f, c, d, _ in pairs], "fact string, column string, dimension string")
+    return spec.join(counts, ["fact", "column", "dimension"], "left").select(
+        "fact", "column", "dimension",
+        F.coalesce("orphans", F.lit(0)).cast("bigint").alias("orphans"),
+        (F.coalesce("orphans", F.lit(0)) == 0).alias("ok"),
+    )
+
+
 def gold_snapshot_coherence(fact_quote: DataFrame, positions: DataFrame) -> DataFrame:
     last_date = positions.agg(F.max("position_date")).scalar()
     last = positions.where(F.col("position_date") == last_date).agg(

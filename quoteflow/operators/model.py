@@ -24,11 +24,7 @@ def table_inventory(df: DataFrame, name: str) -> DataFrame:
 
 
 def model_inventory(spark: SparkSession, path: str, tables=TABLE_NAMES) -> DataFrame:
-    out = None
-    for name in tables:
-        part = table_inventory(read_table(spark, path, name), name)
-        out = part if out is None else out.unionByName(part)
-    return out
+    return core.union_all([table_inventory(read_table(spark, path, name), name) for name in tables])
 
 
 def dimension_profile(dim_customer, dim_seller, dim_partner, dim_channel, dim_calendar) -> DataFrame:
@@ -148,10 +144,7 @@ def gold_kpis(fact_quote, fact_sale, fact_commission, fact_installment, dim_chan
         _kv(fact_sale, "net_by_seller", F.col("sk_seller"), F.sum("net")),
         _kv(fact_installment, "overdue_by_year", F.col("year"), F.sum("is_overdue")),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return core.union_all(parts)
 
 
 def source_kpis(quotes, trail, commissions, receivables, installments, registry) -> DataFrame:
@@ -193,10 +186,7 @@ def source_kpis(quotes, trail, commissions, receivables, installments, registry)
         _kv(scoped.where(core.is_won()), "net_by_seller", F.col("seller_id"), F.sum("net_total")),
         _kv(inst, "overdue_by_year", F.year("due_on"), overdue),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return core.union_all(parts)
 
 
 def calendar_lag_resolution(dim_calendar: DataFrame, from_year: int | None = None) -> DataFrame:

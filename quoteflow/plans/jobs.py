@@ -519,34 +519,44 @@ def silver_rule_impact(spark: SparkSession, path: str) -> DataFrame:
 
 
 class Gold:
-    """The star schema built lazily from one data folder."""
+    """The star schema built from one data folder.
 
-    def __init__(self, c: Context):
+    With ``reuse`` the tables are cached on first use, so checks that read a fact many
+    times do not rebuild it from the extracts each time. The cache is only a speed-up: a
+    lost block is recomputed from lineage. Production runs read the written gold layer
+    instead (``layers.gold_gate_on``).
+    """
+
+    def __init__(self, c: Context, reuse: bool = False):
         self.c = c
         t = c.t
-        self.fact_quote = fact_quote(c.spark, c.path)
-        self.fact_sale = fact_sale(c.spark, c.path)
-        self.fact_installment = fact_installment(c.spark, c.path)
-        self.fact_quote_item = facts.fact_quote_item(c.current, t.quote_lines, t.registry)
-        self.fact_commission = facts.fact_commission(c.current, t.commissions)
-        self.fact_follow_up = facts.fact_follow_up(c.current, t.follow_ups)
-        self.fact_funnel_position = facts.fact_funnel_position(c.current, t.stage_trail, t.registry)
-        self.dim_calendar = dimensions.dim_calendar(c.t_instant, session_df=c.current)
-        self.dim_customer = dimensions.dim_customer(t.customer_accounts, c.current, t.registry)
-        self.dim_seller = dimensions.dim_seller(t.registry)
-        self.dim_partner = dimensions.dim_partner(t.registry)
-        self.dim_channel = dimensions.dim_channel(t.registry)
-        self.dim_item = dimensions.dim_item(t.registry)
-        lookups = {k: dimensions.lookup_dimension(t.registry, k) for k in dimensions.LOOKUP_KINDS}
-        self.dim_branch = lookups["branch"]
-        self.dim_stage = lookups["stage"]
-        self.dim_loss_reason = lookups["loss_reason"]
-        self.dim_step_status = lookups["step_type"]
-        self.dim_room = lookups["room"]
-        self.dim_payment_method = lookups["payment_method"]
-        self.dim_item_category = lookups["category"]
-        self.dim_value_band = dimensions.value_band_table(c.current)
-        self.dim_sla_band = dimensions.sla_band_table(c.current)
+        tables = {
+            "fact_quote": fact_quote(c.spark, c.path),
+            "fact_sale": fact_sale(c.spark, c.path),
+            "fact_installment": fact_installment(c.spark, c.path),
+            "fact_quote_item": facts.fact_quote_item(c.current, t.quote_lines, t.registry),
+            "fact_commission": facts.fact_commission(c.current, t.commissions),
+            "fact_follow_up": facts.fact_follow_up(c.current, t.follow_ups),
+            "fact_funnel_position": facts.fact_funnel_position(c.current, t.stage_trail, t.registry),
+            "dim_calendar": dimensions.dim_calendar(c.t_instant, session_df=c.current),
+            "dim_customer": dimensions.dim_customer(t.customer_accounts, c.current, t.registry),
+            "dim_seller": dimensions.dim_seller(t.registry),
+            "dim_partner": dimensions.dim_partner(t.registry),
+            "dim_channel": dimensions.dim_channel(t.registry),
+            "dim_item": dimensions.dim_item(t.registry),
+            "dim_value_band": dimensions.value_band_table(c.current),
+            "dim_sla_band": dimensions.sla_band_table(c.current),
+        }
+        lookups = {
+            "dim_branch": "branch", "dim_stage": "stage", "dim_loss_reason": "loss_reason",
+            "dim_step_status": "step_type", "dim_room": "room",
+            "dim_payment_method": "payment_method", "dim_item_category": "category",
+        }
+        stacked = dimensions.lookup_dimensions(t.registry)
+        for name, kind in lookups.items():
+            tables[name] = stacked.where(F.col("dimension") == kind).drop("dimension")
+        for name, df in tables.items():
+            setattr(self, name, df.cache() if reuse else df)
 
     def dimensions(self) -> dict[str, DataFrame]:
         return {k: v for k, v in vars(self).items() if k.startswith("dim_")}
@@ -570,11 +580,13 @@ def gold_grain(spark: SparkSession, path: str) -> DataFrame:
 
 
 def orphans_of(g: Gold) -> DataFrame:
-    out = None
-    for fact, col, dim, key in layers.ORPHAN_PAIRS:
-        part = layer_checks.orphan_check(getattr(g, fact), fact, col, getattr(g, dim), dim, key)
-        out = part if out is None else out.unionByName(part)
-    return out
+    names = {n for pair in layers.ORPHAN_PAIRS for n in (pair[0], pair[2])}
+    tables = {n: getattr(g, n) for n in names}
+    return layer_checks.orphans_by_fact(
+        {n: d for n, d in tables.items() if n.startswith("fact_")},
+        {n: d for n, d in tables.items() if n.startswith("dim_")},
+        layers.ORPHAN_PAIRS,
+    )
 
 
 def gold_orphans(spark: SparkSession, path: str) -> DataFrame:

@@ -185,10 +185,12 @@ def gold_gate_on(spark: SparkSession, silver_root: str, gold_root: str) -> DataF
                                       g.fact_quote, g.fact_sale, g.fact_installment,
                                       g.fact_quote_item)
     grain = layer_checks.gold_grain(g.fact_quote, g.fact_sale, g.dim_customer, g.dim_calendar)
-    orphans = None
-    for fact, col, dim, key in ORPHAN_PAIRS:
-        part = layer_checks.orphan_check(getattr(g, fact), fact, col, getattr(g, dim), dim, key)
-        orphans = part if orphans is None else orphans.unionByName(part)
+    names = {n for pair in ORPHAN_PAIRS for n in (pair[0], pair[2])}
+    orphans = layer_checks.orphans_by_fact(
+        {n: getattr(g, n) for n in names if n.startswith("fact_")},
+        {n: getattr(g, n) for n in names if n.startswith("dim_")},
+        ORPHAN_PAIRS,
+    )
     snap = layer_checks.gold_snapshot_coherence(g.fact_quote, g.fact_funnel_position)
     cal = layer_checks.calendar_coverage(g.dim_calendar)
     bands = layer_checks.band_contiguity(g.dim_sla_band)

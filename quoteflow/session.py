@@ -18,7 +18,7 @@ WORK_DIR_CONF = "spark.quoteflow.workDir"
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "quoteflow") -> SparkSession:
-    """A session with adaptive execution and a UTC session time zone, Spark UI off."""
+    """A session with adaptive execution, a UTC session time zone and the Spark UI off."""
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -30,6 +30,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.parquet.compression.codec", "zstd")
+        # Call-site capture for every Column function is a debugging aid; it doubles the
+        # cost of building plans on the driver.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 
