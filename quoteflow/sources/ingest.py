@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -357,21 +358,22 @@ def full_reload(extract: DataFrame, root: str, table: str, run_id: str,
 
 
 def bronze_append(delta: DataFrame, root: str, table: str, load_id: str,
-                  version: str = "rv") -> tuple[int, int]:
-    """Writes a delta as load ``load_id`` of ``table`` (rows read, rows written).
+                  version: str = "rv", expected: int | None = None) -> tuple[int, int]:
+    """Writes a delta as load ``load_id`` of ``table``; returns (rows read, rows written).
 
     The load is one partition folder; a retry of the same load id replaces it (dynamic
     partition overwrite) instead of adding a second copy. An empty delta writes nothing.
+    Rows read are counted while writing and compared with the Parquet row counts of the
+    written load; a mismatch fails the load.
     """
     spark = delta.sparkSession
+    if expected == 0:
+        return 0, 0
     obs = Observation(f"bronze_{table}_{load_id}")
     data = delta.drop(version).withColumn("load_id", F.lit(load_id)).observe(
         obs, F.count(F.lit(1)).alias("rows")
     )
     path = os.path.join(root, table)
-    read = delta.agg(F.count(F.lit(1))).first()[0]
-    if read == 0:
-        return 0, 0
     (
         data.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -379,27 +381,42 @@ def bronze_append(delta: DataFrame, root: str, table: str, load_id: str,
         .partitionBy("load_id")
         .parquet(path)
     )
-    written = spark.read.parquet(path).where(F.col("load_id") == load_id).count()
-    if written != obs.get["rows"] or written != read:
+    read = int(obs.get["rows"])
+    if read == 0:
+        return 0, 0
+    written = spark.read.parquet(os.path.join(path, f"load_id={load_id}")).count()
+    if written != read or (expected is not None and read != expected):
         raise RuntimeError(f"bronze {table}: read {read} rows but wrote {written}")
-    return int(read), int(written)
+    return read, int(written)
 
 
 def bronze_extract(tables: Mapping[str, DataFrame], root: str, load_id: str,
-                   marks: Mapping[str, int] | None = None, version: str = "rv") -> DataFrame:
-    """Appends each table's rows above its mark as load ``load_id``; marks saved last."""
+                   marks: Mapping[str, int] | None = None, version: str = "rv",
+                   parallelism: int = 4) -> DataFrame:
+    """Appends each table's rows above its mark as load ``load_id``; marks saved last.
+
+    Tables are extracted concurrently; the upper version and the delta size of a table
+    come from one aggregate before its write.
+    """
     marks = dict(marks or {})
     spark = next(iter(tables.values())).sparkSession
-    rows, new_marks = [], {}
-    for name, df in tables.items():
+
+    def one(item):
+        name, df = item
         old = int(marks.get(name, 0))
-        upper = highest_version(df, version)
+        stats = df.where(F.col(version) > F.lit(old)).agg(
+            F.max(version).alias("top"), F.count(F.lit(1)).alias("n")
+        ).first()
+        upper = int(stats["top"]) if stats["top"] is not None else old
         delta = watermark_delta(df, old, upper, version)
-        read, written = bronze_append(delta, root, name, load_id, version)
-        new = upper if read > 0 else old
-        new_marks[name] = new
-        rows.append((name, read, written, old, new))
-    ControlTables(spark, os.path.join(root, "_control")).save_marks(new_marks, load_id)
+        read, written = bronze_append(delta, root, name, load_id, version, expected=int(stats["n"]))
+        return name, read, written, old, (upper if read > 0 else old)
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        rows = list(pool.map(one, tables.items()))
+    ControlTables(spark, os.path.join(root, "_control")).save_marks(
+        {r[0]: r[4] for r in rows}, load_id
+    )
     return spark.createDataFrame(
         rows, "table_name string, rows_read bigint, rows_written bigint, old_mark bigint, new_mark bigint"
     )

@@ -33,7 +33,7 @@ def snapshot_write(df: DataFrame, path: str, table_name: str) -> DataFrame:
     return spark.createDataFrame([(table_name, n)], "table_name string, rows_written bigint")
 
 
-def write_all(jobs: Mapping[str, Callable[[], DataFrame]], parallelism: int = 4) -> DataFrame:
+def write_all(jobs: Mapping[str, Callable[[], DataFrame]], parallelism: int = 8) -> DataFrame:
     """Runs independent write jobs concurrently and unions their reports.
 
     Each job is a Spark action on its own; submitting them from a few threads lets the
