@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quoteflow import config
 from quoteflow.functions import ratio
-from quoteflow.operators import conform, core
+from quoteflow.operators import conform, core, quantiles
 
 # ------------------------------------------------------------------ judging
 
@@ -133,13 +133,8 @@ def gate_seasonality(scoped: DataFrame, t: Column) -> DataFrame:
 
 
 def exact_percentile(values: DataFrame, col: str, p: float) -> Column:
-    """Continuous (interpolated) percentile of ``col`` as a scalar subquery.
-
-    Values are first counted per distinct value, so heavy repeats are combined on the map
-    side, and the percentile is taken over the (value, count) pairs.
-    """
-    counted = values.groupBy(F.col(col).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-    return counted.agg(F.percentile("_v", F.lit(p), F.col("_n"))).scalar()
+    """Continuous (interpolated) percentile of ``col``, exact, as a literal column."""
+    return quantiles.exact_percentile(values, col, p)
 
 
 def gate_ticket_percentiles(scoped: DataFrame) -> DataFrame:
@@ -183,7 +178,7 @@ def gate_days_to_close(scoped: DataFrame, trail: DataFrame) -> DataFrame:
         first_entry, (scoped["id"] == first_entry["id"]) & (scoped["stage_id"] == first_entry["_entered"])
     ).select(
         "stage_id",
-        F.datediff(F.to_date("_at"), F.to_date("created_at")).alias("days"),
+        F.datediff(F.to_date("_at"), F.to_date("created_at")).cast("int").alias("days"),
     )
     won = j.where(F.col("stage_id") == config.WON_STAGE)
     lost = j.where(F.col("stage_id") == config.LOST_STAGE)

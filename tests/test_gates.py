@@ -64,3 +64,25 @@ def test_exact_percentile_interpolates(spark):
         gates.exact_percentile(df, "x", 0.5).alias("m"), gates.exact_percentile(df, "x", 0.9).alias("p")
     ).first()
     assert row["m"] == 3.0 and abs(row["p"] - 4.0) < 1e-12
+
+
+def test_radix_selection_equals_percentile(spark, sf001):
+    from quoteflow.operators import quantiles
+
+    t = Tables(spark, sf001)
+    scoped = core.in_scope(core.current_quotes(t.quotes)).where(F.col("gross_total") > 0)
+    for p in (0.0, 0.25, 0.5, 0.9, 1.0):
+        small = quantiles.exact_percentile_value(scoped, "gross_total", p)
+        radix = quantiles.exact_percentile_value(scoped, "gross_total", p, max_distinct=0)
+        assert abs(small - radix) < 1e-6 * max(1.0, abs(small))
+
+
+def test_radix_selection_with_negatives_and_repeats(spark):
+    from quoteflow.operators import quantiles
+
+    vals = [-5, -5, -1, 0, 0, 0, 3, 7, 7, 7, 7, 1 << 40]
+    df = spark.createDataFrame([(v,) for v in vals], "x bigint")
+    for p in (0.1, 0.5, 0.75, 0.99):
+        a = quantiles.exact_percentile_value(df, "x", p)
+        b = quantiles.exact_percentile_value(df, "x", p, max_distinct=0)
+        assert abs(a - b) < 1e-6 * max(1.0, abs(a)), (p, a, b)
