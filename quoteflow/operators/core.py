@@ -201,6 +201,19 @@ def month_spine(spark_df: DataFrame, start, t_date: Column) -> DataFrame:
     )
 
 
+def one_row_join(*aggs: DataFrame) -> DataFrame:
+    """Puts several one-row aggregates side by side in one plan.
+
+    Each input must be a global aggregate (exactly one row). Joining them on a constant
+    key keeps everything in one query, so shared inputs are computed once, where separate
+    scalar subqueries would each recompute theirs.
+    """
+    out = aggs[0].withColumn("_one", F.lit(1))
+    for a in aggs[1:]:
+        out = out.join(a.withColumn("_one", F.lit(1)), "_one")
+    return out.drop("_one")
+
+
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     """Unions many DataFrames by name as a balanced tree.
 

@@ -156,41 +156,33 @@ def gold_reconcile(scoped: DataFrame, receivables: DataFrame, installments: Data
     """Gold facts against silver: row counts exactly, money sums within 0.5."""
     z = F.lit(0)
     comm = F.coalesce("seller_commission", z) + F.coalesce("partner_commission", z) + F.coalesce("designer_commission", z)
-    s = scoped.agg(
-        F.count(F.lit(1)).alias("quote_rows"),
-        core.count_if(core.is_won()).alias("sale_rows"),
-        F.sum(F.when(core.is_won(), F.col("net_total"))).alias("net_sum"),
-        F.sum("gross_total").alias("gross_sum"),
-        F.sum(comm).alias("commission_sum"),
-    )
+    ids = scoped.select(F.col("id").alias("quote_id"))
     live = (
         installments.where(F.col("cancelled_on").isNull())
         .join(receivables.select(F.col("id").alias("receivable_id"), "quote_id"), "receivable_id")
-        .join(scoped.select(F.col("id").alias("quote_id")), "quote_id")
-    )
-    items = lines.where(F.col("cancelled_at").isNull()).join(
-        scoped.select(F.col("id").alias("quote_id")), "quote_id"
+        .join(ids, "quote_id")
     )
-    silver_vals = s.select(
-        "quote_rows", "sale_rows",
-        live.agg(F.count(F.lit(1))).scalar().alias("installment_rows"),
-        "net_sum", "gross_sum", "commission_sum",
-        items.agg(F.sum("line_total")).scalar().alias("active_item_sum"),
-    )
-    fq = fact_quote.agg(
-        F.count(F.lit(1)).alias("quote_rows"),
-        F.sum("gross").alias("gross_sum"),
-        F.sum(F.col("seller_commission") + F.col("partner_commission") + F.col("designer_commission")).alias("commission_sum"),
+    items = lines.where(F.col("cancelled_at").isNull()).join(ids, "quote_id")
+    silver_vals = core.one_row_join(
+        scoped.agg(
+            F.count(F.lit(1)).alias("quote_rows"),
+            core.count_if(core.is_won()).alias("sale_rows"),
+            F.sum(F.when(core.is_won(), F.col("net_total"))).alias("net_sum"),
+            F.sum("gross_total").alias("gross_sum"),
+            F.sum(comm).alias("commission_sum"),
+        ),
+        live.agg(F.count(F.lit(1)).alias("installment_rows")),
+        items.agg(F.sum("line_total").alias("active_item_sum")),
     )
-    fs = fact_sale.agg(F.count(F.lit(1)).alias("sale_rows"), F.sum("net").alias("net_sum"))
-    gold_vals = fq.select(
-        "quote_rows",
-        fs.select("sale_rows").scalar().alias("sale_rows"),
-        fact_installment.agg(F.count(F.lit(1))).scalar().alias("installment_rows"),
-        fs.select("net_sum").scalar().alias("net_sum"),
-        "gross_sum",
-        "commission_sum",
-        fact_quote_item.where(F.col("is_cancelled") == 0).agg(F.sum("line_total")).scalar().alias("active_item_sum"),
+    gold_vals = core.one_row_join(
+        fact_quote.agg(
+            F.count(F.lit(1)).alias("quote_rows"),
+            F.sum("gross").alias("gross_sum"),
+            F.sum(F.col("seller_commission") + F.col("partner_commission") + F.col("designer_commission")).alias("commission_sum"),
+        ),
+        fact_sale.agg(F.count(F.lit(1)).alias("sale_rows"), F.sum("net").alias("net_sum")),
+        fact_installment.agg(F.count(F.lit(1)).alias("installment_rows")),
+        fact_quote_item.where(F.col("is_cancelled") == 0).agg(F.sum("line_total").alias("active_item_sum")),
     )
     names = ["quote_rows", "sale_rows", "installment_rows", "net_sum", "gross_sum",
              "commission_sum", "active_item_sum"]
@@ -268,22 +260,23 @@ def orphans_by_fact(facts_by_name: dict[str, DataFrame], dims_by_name: dict[str,
 
 
 def gold_snapshot_coherence(fact_quote: DataFrame, positions: DataFrame) -> DataFrame:
-    last_date = positions.agg(F.max("position_date")).scalar()
-    last = positions.where(F.col("position_date") == last_date).agg(
+    per_date = positions.groupBy("position_date").agg(
         F.sum(F.when(F.col("stage_group") == "OPEN", F.col("quotes"))).alias("open_pos"),
         F.sum(F.when(F.col("stage_group") == "WON", F.col("quotes"))).alias("won_pos"),
     )
+    # One row per month end: taking the latest is a sort of a few dozen rows.
+    last = per_date.orderBy(F.col("position_date").desc()).limit(1).select("open_pos", "won_pos")
     fq = fact_quote.agg(
         F.sum("is_open").alias("open_now"),
         F.sum("is_won").alias("won_now"),
         core.count_if((F.col("is_open") == 1) & (F.col("sk_close_date") != -1)).alias("open_key"),
         core.count_if((F.col("is_closed") == 1) & (F.col("sk_close_date") == -1)).alias("closed_key"),
     )
-    r = fq.select(
+    r = core.one_row_join(fq, last).select(
         F.col("open_now").cast("bigint").alias("e1"),
-        F.coalesce(last.select("open_pos").scalar(), F.lit(0)).cast("bigint").alias("o1"),
+        F.coalesce("open_pos", F.lit(0)).cast("bigint").alias("o1"),
         F.col("won_now").cast("bigint").alias("e2"),
-        F.coalesce(last.select("won_pos").scalar(), F.lit(0)).cast("bigint").alias("o2"),
+        F.coalesce("won_pos", F.lit(0)).cast("bigint").alias("o2"),
         F.lit(0).cast("bigint").alias("e3"),
         F.col("open_key").alias("o3"),
         F.lit(0).cast("bigint").alias("e4"),

@@ -864,3 +864,70 @@ def daily_run(spark: SparkSession, path: str) -> DataFrame:
     c = Context(spark, path)
     root = new_run_dir(spark, "daily")
     return layers.daily_run(spark, path, root, _as_of_id(c), _as_of_time(c))
+
+
+# ------------------------------------------------------------------ further units
+
+
+def typed_scan(spark: SparkSession, path: str) -> DataFrame:
+    """The quote extract read under its declared schema (types never inferred)."""
+    return Context(spark, path).t.quotes
+
+
+def multi_load_scan(spark: SparkSession, path: str) -> DataFrame:
+    """The quote log landed as one bronze folder per load, read back as one table."""
+    c = Context(spark, path)
+    root = new_run_dir(spark, "bronze_loads")
+    # Rebalancing by load id gives each load few files; adaptive execution splits a load
+    # that holds a large share of the rows across several tasks.
+    (
+        c.t.quotes.hint("rebalance", "load_id")
+        .write.mode("overwrite")
+        .partitionBy("load_id")
+        .parquet(os.path.join(root, "quotes"))
+    )
+    return ingest.multi_load_scan(spark, root, "quotes")
+
+
+def gold_close_coherence(spark: SparkSession, path: str) -> DataFrame:
+    """Open quotes have close key -1 and closed quotes do not."""
+    g = Gold(Context(spark, path))
+    snap = layer_checks.gold_snapshot_coherence(g.fact_quote, g.fact_funnel_position)
+    return snap.where(F.col("check").isin("open_close_key", "closed_close_key"))
+
+
+def gold_calendar_coverage(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    return layer_checks.calendar_coverage(dimensions.dim_calendar(c.t_instant, session_df=c.current))
+
+
+def gold_band_contiguity(spark: SparkSession, path: str) -> DataFrame:
+    return layer_checks.band_contiguity(dimensions.sla_band_table(Context(spark, path).current))
+
+
+def gold_conversion_bands(spark: SparkSession, path: str) -> DataFrame:
+    """Mature conversion recomputed from the quote fact, judged against its ranges."""
+    return layer_checks.gold_conversion_bands(fact_quote(spark, path))
+
+
+def served_orphans(spark: SparkSession, path: str) -> DataFrame:
+    """Publishes the star schema, then finds orphan keys in the published copy."""
+    c = Context(spark, path)
+    g = Gold(c)
+    root = new_run_dir(spark, "served")
+    names = {n for pair in layers.ORPHAN_PAIRS for n in (pair[0], pair[2])}
+    jobs_ = {}
+    for n in sorted(names):
+        df = getattr(g, n)
+        if n.startswith("fact_"):
+            jobs_[n] = lambda n=n, df=df: publish.fact_partition_write(df, os.path.join(root, n)).select(
+                F.lit(n).alias("table_name"), F.col("rows").alias("rows_written"))
+        else:
+            jobs_[n] = lambda n=n, df=df: publish.snapshot_write(df, os.path.join(root, n), n)
+    publish.write_all(jobs_).collect()
+    served = layers.GoldTables(spark, root)
+    return layer_checks.orphans_by_fact(
+        {n: getattr(served, n) for n in names if n.startswith("fact_")},
+        {n: getattr(served, n) for n in names if n.startswith("dim_")},
+        layers.ORPHAN_PAIRS,
+    )
