@@ -72,6 +72,7 @@ CASES = {
     "gate_ticket_percentiles": (jobs.gate_ticket_percentiles, ref.GATE_TICKET_PERCENTILES),
     "gate_days_to_close": (jobs.gate_days_to_close, ref.GATE_DAYS_TO_CLOSE),
     "gate_repeat_customers": (jobs.gate_repeat_customers, ref.GATE_REPEAT_CUSTOMERS),
+    "dim_customer": (jobs.dim_customer, ref.DIM_CUSTOMER),
 }
 
 
