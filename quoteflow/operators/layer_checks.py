@@ -34,30 +34,33 @@ def silver_quotes(current: DataFrame, registry: DataFrame, trail: DataFrame,
 def silver_conservation(quotes: DataFrame, silver: DataFrame, lines: DataFrame,
                         silver_lines: DataFrame) -> DataFrame:
     """Silver keeps every quote and line of the extract and conserves gross totals."""
-    raw = quotes.agg(F.count_distinct("id").alias("raw_ids"))
-    cur = core.current_quotes(quotes).agg(
-        core.count_if(core.in_scope_condition()).alias("raw_in_scope"),
-        F.sum("gross_total").alias("raw_gross"),
-    )
-    s = silver.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("id").alias("ids"),
-        core.count_if(F.col("in_scope")).alias("in_scope"),
-        F.sum("gross_total").alias("gross"),
+    cur = core.current_quotes(quotes)
+    sums = core.one_row_join(
+        silver.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("id").alias("ids"),
+            core.count_if(F.col("in_scope")).alias("in_scope"),
+            F.sum("gross_total").alias("gross"),
+        ),
+        quotes.agg(F.count_distinct("id").alias("raw_ids")),
+        cur.agg(
+            core.count_if(core.in_scope_condition()).alias("raw_in_scope"),
+            F.sum("gross_total").alias("raw_gross"),
+        ),
+        lines.agg(F.count(F.lit(1)).alias("raw_lines")),
+        silver_lines.agg(F.count(F.lit(1)).alias("silver_lines")),
     )
-    n_lines = lines.agg(F.count(F.lit(1))).scalar()
-    n_silver_lines = silver_lines.agg(F.count(F.lit(1))).scalar()
-    rows = s.select(
+    rows = sums.select(
         F.col("rows").cast("double").alias("unique_quote_id"),
         F.col("rows").cast("double").alias("quote_rows"),
-        n_silver_lines.cast("double").alias("line_rows"),
+        F.col("silver_lines").cast("double").alias("line_rows"),
         F.col("in_scope").cast("double").alias("in_scope"),
         F.col("gross").cast("double").alias("gross_sum"),
         (F.col("rows") == F.col("ids")).alias("ok_unique_quote_id"),
-        (F.col("rows") == raw.scalar()).alias("ok_quote_rows"),
-        (n_silver_lines == n_lines).alias("ok_line_rows"),
-        (F.col("in_scope") == cur.select("raw_in_scope").scalar()).alias("ok_in_scope"),
-        (F.abs(F.col("gross") - cur.select("raw_gross").scalar()) <= F.lit(0.01)).alias("ok_gross_sum"),
+        (F.col("rows") == F.col("raw_ids")).alias("ok_quote_rows"),
+        (F.col("silver_lines") == F.col("raw_lines")).alias("ok_line_rows"),
+        (F.col("in_scope") == F.col("raw_in_scope")).alias("ok_in_scope"),
+        (F.abs(F.col("gross") - F.col("raw_gross")) <= F.lit(0.01)).alias("ok_gross_sum"),
     )
     names = ["unique_quote_id", "quote_rows", "line_rows", "in_scope", "gross_sum"]
     stack = ", ".join(f"'{n}', {n}, ok_{n}" for n in names)
@@ -76,12 +79,10 @@ def silver_invariants(current: DataFrame, trail: DataFrame, commissions: DataFra
     canon = conform.canonical_customers(customers)
     bad = canon.where(F.col("canonical_id").isNull() | (F.col("canonical_id") > F.col("id")))
     orphans = commissions.join(current.select(F.col("id").alias("quote_id")), "quote_id", "left_anti")
-    rows = q.select(
-        "closed_without_date",
-        "open_with_date",
-        "negative_duration",
-        bad.agg(F.count(F.lit(1))).scalar().alias("bad_canonical"),
-        orphans.agg(F.count(F.lit(1))).scalar().alias("orphan_commission"),
+    rows = core.one_row_join(
+        q,
+        bad.agg(F.count(F.lit(1)).alias("bad_canonical")),
+        orphans.agg(F.count(F.lit(1)).alias("orphan_commission")),
     )
     names = ["closed_without_date", "open_with_date", "negative_duration", "bad_canonical",
              "orphan_commission"]
