@@ -511,16 +511,66 @@ def kpi_slice(scoped_won_customer: DataFrame, cut: str = "seller",
     )
 
 
+def _cut_period_pairs(date_col: Column, cuts, periods) -> Column:
+    """Array of (cut, cut_key, period_kind, period) structs, one per cut and period."""
+    return F.array(*[
+        F.struct(
+            F.lit(c).alias("cut"),
+            cut_key(c).cast("bigint").alias("cut_key"),
+            F.lit(p).alias("period_kind"),
+            period_label(date_col, p).alias("period"),
+        )
+        for c in cuts
+        for p in periods
+    ])
+
+
 def kpi_slices(scoped_won_customer: DataFrame, cuts=CUTS, periods=PERIODS) -> DataFrame:
-    """Several cuts and periods at once, stacked with ``cut`` and ``period_kind`` columns."""
-    out = None
-    for c in cuts:
-        for p in periods:
-            part = kpi_slice(scoped_won_customer, c, p).select(
-                F.lit(c).alias("cut"), F.lit(p).alias("period_kind"), "*"
-            )
-            out = part if out is None else out.unionByName(part)
-    return out
+    """Every cut and period of the KPI slice in one pass, stacked with ``cut, period_kind``.
+
+    Each quote fans out to one row per (cut, period) before a single aggregate, so the
+    quotes are read and shuffled once, and partial aggregation combines the fan-out on the
+    map side.
+    """
+    keys = ["cut", "period_kind", "cut_key", "period"]
+    quotes = (
+        scoped_won_customer.select(
+            "stage_id", "gross_total", "net_total",
+            F.inline(_cut_period_pairs(F.to_date("created_at"), cuts, periods)),
+        )
+        .groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("quotes"),
+            core.count_if(core.is_open()).alias("open"),
+            core.count_if(core.is_won()).alias("won"),
+            core.count_if(core.is_lost()).alias("lost"),
+            F.sum("gross_total").alias("gross"),
+            F.sum("net_total").alias("net"),
+        )
+    )
+    sales = (
+        scoped_won_customer.where(core.is_won())
+        .select("net_total", F.inline(_cut_period_pairs(F.col("win_date"), cuts, periods)))
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("sales"), F.sum("net_total").alias("sales_net"))
+    )
+    q, s_ = quotes.alias("q"), sales.alias("s")
+    cond = None
+    for k in keys:
+        c = F.col(f"q.{k}").eqNullSafe(F.col(f"s.{k}"))
+        cond = c if cond is None else cond & c
+    z = F.lit(0)
+    return q.join(s_, cond, "full").select(
+        *[F.coalesce(f"q.{k}", f"s.{k}").alias(k) for k in keys],
+        F.coalesce("quotes", z).cast("bigint").alias("quotes"),
+        F.coalesce("open", z).cast("bigint").alias("open"),
+        F.coalesce("won", z).cast("bigint").alias("won"),
+        F.coalesce("lost", z).cast("bigint").alias("lost"),
+        F.coalesce("gross", z).cast(DEC).alias("gross"),
+        F.coalesce("net", z).cast(DEC).alias("net"),
+        F.coalesce("sales", z).cast("bigint").alias("sales"),
+        F.coalesce("sales_net", z).cast(DEC).alias("sales_net"),
+    )
 
 
 def date_keyed(df: DataFrame, c: str) -> DataFrame:

@@ -303,6 +303,13 @@ def open_funnel_trend(spark: SparkSession, path: str) -> DataFrame:
     return kpis.open_funnel_trend(positions, spine)
 
 
+def kpi_slices(spark: SparkSession, path: str) -> DataFrame:
+    """Every cut (seller, customer, channel, partner) by every period (week, month, year)."""
+    c = Context(spark, path)
+    base = facts.with_canonical_customer(c.scoped_won, c.t.customer_accounts)
+    return kpis.kpi_slices(base)
+
+
 def kpi_slice(spark: SparkSession, path: str, cut: str = "seller",
               period: str = "month") -> DataFrame:
     c = Context(spark, path)

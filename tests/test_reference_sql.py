@@ -90,3 +90,25 @@ def test_matches_reference_sql(spark, name, dataset):
     assert df.columns == cols, f"columns differ: {df.columns} vs {cols}"
     ok, msg = same_rows(df.collect(), expected.fetchall())
     assert ok, msg
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_kpi_slices_equal_each_single_slice(spark, dataset):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from quoteflow.operators import kpis
+    from tests.conftest import data_root
+
+    path = os.path.join(data_root(), dataset)
+    stacked = jobs.kpi_slices(spark, path).cache()
+    for cut in kpis.CUTS:
+        for period in kpis.PERIODS:
+            one = jobs.kpi_slice(spark, path, cut, period)
+            part = stacked.where((F.col("cut") == cut) & (F.col("period_kind") == period)).drop(
+                "cut", "period_kind"
+            )
+            ok, msg = same_rows(part.collect(), one.collect())
+            assert ok, f"{cut}/{period}: {msg}"
+    stacked.unpersist()
