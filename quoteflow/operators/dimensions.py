@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quoteflow import config
 from quoteflow.functions import date_key, value_band
 from quoteflow.operators import conform, core
+from quoteflow.session import literal_table
 
 NOT_INFORMED = "Not informed"
 
@@ -240,7 +241,7 @@ def lookup_dimensions(registry: DataFrame) -> DataFrame:
         for k in LOOKUP_KINDS
         if k not in NO_UNKNOWN_MEMBER
     ]
-    unknown = spark.createDataFrame(members, "dimension string, sk bigint, code string, name string")
+    unknown = literal_table(spark, members, "dimension string, sk bigint, code string, name string")
     return rows.unionByName(unknown, allowMissingColumns=True)
 
 
@@ -262,8 +263,8 @@ def value_band_table(spark_df: DataFrame) -> DataFrame:
         upper = tops[i] if i < len(tops) else None
         rows.append((i, label, lower, upper, i))
     rows.append((-1, "No value", None, None, 9))
-    return spark.createDataFrame(
-        rows, "sk_value_band int, label string, lower string, upper string, band_order int"
+    return literal_table(
+        spark, rows, "sk_value_band int, label string, lower string, upper string, band_order int"
     ).select(
         "sk_value_band",
         "label",
@@ -294,8 +295,8 @@ def sla_band_table(spark_df: DataFrame) -> DataFrame:
     ):
         for i, label in enumerate(labels, start=1):
             rows.append((band_type, i, float(cuts[i - 1]), float(cuts[i]), label))
-    return spark.createDataFrame(
-        rows, "band_type string, band int, lower double, upper double, label string"
+    return literal_table(
+        spark, rows, "band_type string, band int, lower double, upper double, label string"
     )
 
 

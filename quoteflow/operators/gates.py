@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quoteflow import config
 from quoteflow.functions import ratio
 from quoteflow.operators import conform, core, quantiles
+from quoteflow.session import literal_table
 
 # ------------------------------------------------------------------ judging
 
@@ -22,7 +23,7 @@ from quoteflow.operators import conform, core, quantiles
 def range_table(spark_df: DataFrame, ranges: Mapping[str, tuple[float, float]]) -> DataFrame:
     """Accepted inclusive ranges as a DataFrame ``check, min, max``."""
     rows = [(k, float(lo), float(hi)) for k, (lo, hi) in ranges.items()]
-    return spark_df.sparkSession.createDataFrame(rows, "check string, min double, max double")
+    return literal_table(spark_df.sparkSession, rows, "check string, min double, max double")
 
 
 def band_gate(metrics: DataFrame, ranges: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quoteflow import config
 from quoteflow.operators import conform, core, gates
+from quoteflow.session import literal_table
 
 
 def _rows(spark_df: DataFrame, agg: DataFrame, names: list[str], value: str) -> DataFrame:
@@ -252,7 +253,9 @@ def orphans_by_fact(facts_by_name: dict[str, DataFrame], dims_by_name: dict[str,
     keyed = core.union_all(rows)
     orphan_rows = keyed.join(dim_keys, ["dimension", "key"], "left_anti")
     counts = orphan_rows.groupBy("fact", "column", "dimension").agg(F.count(F.lit(1)).alias("orphans"))
-    spec = spark.createDataFrame([(f, c, d) for f, c, d, _ in pairs], "fact string, column string, dimension string")
+    spec = literal_table(
+        spark, [(f, c, d) for f, c, d, _ in pairs], "fact string, column string, dimension string"
+    )
     return spec.join(counts, ["fact", "column", "dimension"], "left").select(
         "fact", "column", "dimension",
         F.coalesce("orphans", F.lit(0)).cast("bigint").alias("orphans"),

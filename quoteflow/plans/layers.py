@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quoteflow.operators import conform, core, dimensions, facts, gates, layer_checks
 from quoteflow.sources import ingest, publish
+from quoteflow.session import literal_table
 from quoteflow.sources.tables import SCHEMAS_DDL, Tables, column_names, schema_of
 
 QUOTE_COLUMNS = column_names("quotes")
@@ -301,4 +302,4 @@ def daily_run(spark: SparkSession, path: str, out: str, run_id: str,
                 raise
             failed = True
             log.append((name, "failed", str(exc)[:500]))
-    return spark.createDataFrame(log, "step string, status string, detail string")
+    return literal_table(spark, log, "step string, status string, detail string")

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "spark.quoteflow.workDir"
 
@@ -37,6 +37,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     )
 
 
+def literal_table(spark: SparkSession, rows, schema: str) -> DataFrame:
+    """A DataFrame of rows listed on the driver (constants, settings, a few counts), in one
+    partition.
+
+    ``createDataFrame`` spreads even a handful of rows over the default parallelism, which
+    turns every job that touches them into that many tasks and output files.
+    """
+    return spark.createDataFrame(rows, schema).coalesce(1)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, set to a private temporary folder only if unset."""
     sc = spark.sparkContext

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteflow.operators import core
+from quoteflow.session import literal_table
 
 LINEAGE_COLUMNS = ("loaded_at", "source_name", "source_rv")
 
@@ -56,7 +57,7 @@ class ControlTables:
 
     def save_marks(self, marks: Mapping[str, int], run_id: str) -> None:
         rows = [(t, int(m), run_id) for t, m in marks.items()]
-        df = self.spark.createDataFrame(rows, "table_name string, mark bigint, run_id string")
+        df = literal_table(self.spark, rows, "table_name string, mark bigint, run_id string")
         self.append("marks", df)
 
 
@@ -319,7 +320,8 @@ class StagingLoader:
             "old_mark": int(mark),
             "new_mark": int(new_mark),
         }
-        log = self.spark.createDataFrame(
+        log = literal_table(
+            self.spark,
             [tuple(entry.values())],
             "table_name string, run_id string, snapshot string, rows_read bigint, "
             "inserted bigint, updated bigint, old_mark bigint, new_mark bigint",
@@ -346,7 +348,8 @@ def full_reload(extract: DataFrame, root: str, table: str, run_id: str,
     new_mark = highest_version(extract, version)
     control = ControlTables(spark, os.path.join(root, "_control"))
     control.save_marks({table: new_mark}, run_id)
-    log = spark.createDataFrame(
+    log = literal_table(
+        spark,
         [(int(got["rows"]), int(got["rows"]), 0, 0, int(new_mark))],
         "rows_read bigint, inserted bigint, updated bigint, old_mark bigint, new_mark bigint",
     )
@@ -417,8 +420,8 @@ def bronze_extract(tables: Mapping[str, DataFrame], root: str, load_id: str,
     ControlTables(spark, os.path.join(root, "_control")).save_marks(
         {r[0]: r[4] for r in rows}, load_id
     )
-    return spark.createDataFrame(
-        rows, "table_name string, rows_read bigint, rows_written bigint, old_mark bigint, new_mark bigint"
+    return literal_table(
+        spark, rows, "table_name string, rows_read bigint, rows_written bigint, old_mark bigint, new_mark bigint"
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quoteflow.session import literal_table
 from quoteflow.sources.ingest import ControlTables
 
 
@@ -30,7 +31,7 @@ def snapshot_write(df: DataFrame, path: str, table_name: str) -> DataFrame:
         "compression", "zstd"
     ).parquet(path)
     n = int(obs.get["rows"])
-    return spark.createDataFrame([(table_name, n)], "table_name string, rows_written bigint")
+    return literal_table(spark, [(table_name, n)], "table_name string, rows_written bigint")
 
 
 def write_all(jobs: Mapping[str, Callable[[], DataFrame]], parallelism: int = 8) -> DataFrame:
@@ -91,7 +92,7 @@ def publish_partitions(fact: DataFrame, path: str, years: Iterable[int] | None =
     if years is None:
         chosen = fact.select(F.col(partition).cast("int").alias(partition)).distinct()
     else:
-        chosen = spark.createDataFrame([(int(y),) for y in years], f"{partition} int")
+        chosen = literal_table(spark, [(int(y),) for y in years], f"{partition} int")
     selected = fact.join(chosen, partition, "left_semi")
     (
         selected.write.mode("overwrite")
@@ -213,7 +214,7 @@ def column_type_profile(df: DataFrame) -> DataFrame:
         (i, f.name, _target_type(f.dataType, longest.get(f.name)))
         for i, f in enumerate(fields, start=1)
     ]
-    return df.sparkSession.createDataFrame(rows, "position int, column_name string, target_type string")
+    return literal_table(df.sparkSession, rows, "position int, column_name string, target_type string")
 
 
 def dimension_paths(root: str, names: Iterable[str]) -> dict[str, str]:
