@@ -342,12 +342,27 @@ def stage_intervals(current_in_scope: DataFrame, trail: DataFrame, t_date: Colum
         idx = F.when(d.isNull(), last + 1).when((idx == last) & (d > t_date), last + 1).otherwise(idx)
         return F.least(F.greatest(idx, F.lit(0)), last + 1)
 
+    # Of a quote's dated rows that first hold in the same position month, all but the last
+    # are superseded before that month's position date and never hold. Keeping the last one
+    # per (quote, month) is a partial aggregate, combined before the shuffle, so the window
+    # below sees at most one dated row per quote and month even for a quote with a huge
+    # trail. Undated rows sort first and pass through unchanged.
+    entry = F.to_date("entered_at")
+    dated = (
+        trail.where(F.col("entered_at").isNotNull())
+        .groupBy("quote_id", first_month_on_or_after(entry).alias("_m"))
+        .agg(F.max(F.struct("entered_at", "id", "stage_id")).alias("_last"))
+        .select("quote_id", "_last.*")
+    )
+    undated = trail.where(F.col("entered_at").isNull()).select(
+        "quote_id", "entered_at", "id", "stage_id"
+    )
     w = Window.partitionBy("quote_id").orderBy("entered_at", "id")
-    rows = trail.select(
+    rows = dated.unionByName(undated).select(
         "quote_id",
         F.col("stage_id").alias("trail_stage"),
-        F.to_date("entered_at").alias("entry_date"),
-        F.lead(F.to_date("entered_at")).over(w).alias("next_date"),
+        entry.alias("entry_date"),
+        F.lead(entry).over(w).alias("next_date"),
     )
     q = current_in_scope.withColumnRenamed("id", "quote_id")
     joined = rows.join(q, "quote_id")

@@ -64,8 +64,7 @@ def _naive_positions(quotes, trail, t_date):
     return out
 
 
-def test_funnel_snapshot_equals_naive_definition(spark):
-    quotes, trail = _quotes_and_trail(spark)
+def _assert_snapshot_matches_naive(spark, quotes, trail):
     registry = spark.createDataFrame(
         [("stage", i, "OPEN" if i <= 5 else ("WON" if i == 6 else "LOST")) for i in range(1, 8)],
         "kind string, id bigint, group_name string",
@@ -83,6 +82,33 @@ def test_funnel_snapshot_equals_naive_definition(spark):
     assert observed == expected
 
 
+def test_funnel_snapshot_equals_naive_definition(spark):
+    quotes, trail = _quotes_and_trail(spark)
+    _assert_snapshot_matches_naive(spark, quotes, trail)
+
+
+def test_funnel_snapshot_with_one_hot_quote(spark):
+    # Made-up data: quote 1 holds most trail rows, with several entries a day, many in the
+    # same month, exact duplicate rows and ties at one instant; quote 2 is small.
+    quotes = spark.createDataFrame(
+        [
+            (1, _ts(0), 1, 10, 1, None, None, D("100.00"), D("90.00"), 1, None, 6),
+            (2, _ts(40), 1, 11, 1, None, None, D("50.00"), D("45.00"), 1, None, 2),
+            (3, _ts(150), 1, 11, 1, None, None, D("10.00"), D("9.00"), 1, None, 1),
+        ],
+        QUOTE,
+    )
+    rows, rid = [], 0
+    for day in range(0, 160, 2):
+        for hour in (1, 9, 9, 17):
+            rid += 1
+            rows.append((rid, 1, 1 + (rid * 5) % 7, _ts(day, hour)))
+    rows += rows[10:14]
+    rows += [(9000, 2, 1, _ts(40)), (9001, 2, 3, _ts(75)), (9002, 2, 2, _ts(75))]
+    trail = spark.createDataFrame(rows, TRAIL)
+    _assert_snapshot_matches_naive(spark, quotes, trail)
+
+
 def test_positions_at_matches_brute_force(spark):
     quotes, trail = _quotes_and_trail(spark)
     scoped = quotes.where("type_id = 1 and cancelled_at is null")
