@@ -68,6 +68,17 @@ def test_merge_upsert_rejects_two_rows_for_one_key(spark):
         ingest.merge_upsert(target, incoming, "id").collect()
 
 
+def test_replay_counts_repeated_copies_once_and_rejects_conflicts(spark):
+    # Made-up extract: key 7 is copied 500 times into one load, next to one other key.
+    copies = [(7, 20, "20240101T020000", 1, "same")] * 500 + [(8, 21, "20240101T020000", 1, None)]
+    mirror, log = ingest.replay_loads(spark.createDataFrame(copies, SCHEMA))
+    assert sorted(r["id"] for r in mirror.collect()) == [7, 8]
+    assert log.first()["inserted"] == 2
+    conflict = copies + [(7, 20, "20240101T020000", 2, "different")]
+    with pytest.raises(PySparkException):
+        ingest.replay_loads(spark.createDataFrame(conflict, SCHEMA))[0].collect()
+
+
 def _sequential(spark, extract, root):
     """Reference behaviour: apply the loads one by one with the staging loader."""
     loader = ingest.StagingLoader(spark, root, "quotes")
