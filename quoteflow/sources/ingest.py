@@ -102,21 +102,14 @@ def _fail_on_duplicate_keys(df: DataFrame, key: str, message: str,
                             scope: Sequence[str] = ()) -> DataFrame:
     """Distinct rows; raises at execution when one key still has two different rows.
 
-    ``scope`` columns (such as the load id) narrow the check to rows sharing them. Both
-    steps are aggregates, combined before their shuffles, so a key repeated in a large
-    share of the rows is counted without gathering its rows in one task; a valid key has
-    one distinct row, which ``first`` returns.
+    ``scope`` columns (such as the load id) narrow the check to rows sharing them. The
+    count window runs after ``distinct``, so on valid input each window partition holds one
+    row however often a key was copied; only input that is about to fail gathers more.
     """
     d = df.distinct()
-    groups = [*scope, key]
-    one = d.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.first(c).alias(c) for c in d.columns if c not in groups],
-    )
-    failing = F.raise_error(F.lit(message)).cast(d.schema[key].dataType)
-    return one.select(
-        *[F.when(F.col("_n") > 1, failing).otherwise(F.col(key)).alias(key) if c == key else c
-          for c in d.columns]
+    n = F.count(F.lit(1)).over(Window.partitionBy(*scope, key))
+    return d.withColumn(
+        key, F.when(n > 1, F.raise_error(F.lit(message)).cast(d.schema[key].dataType)).otherwise(F.col(key))
     )
 
 
