@@ -22,6 +22,10 @@ BASE_INVERSE = pow(BASE, -1, 1 << 64)
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+#: White space and ASCII punctuation, for words compared without their punctuation.
+SPACE_OR_MARK = SPACE.copy()
+SPACE_OR_MARK[[b for b in range(0x21, 0x7F) if not chr(b).isalnum()]] = True
+
 _codes = np.random.default_rng(20210).integers(1, 1 << 63, 256, dtype=np.uint64)
 _codes[ord("A"):ord("Z") + 1] = _codes[ord("a"):ord("z") + 1]
 BYTE_CODES = _codes
@@ -64,20 +68,22 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Begin and end of every word; words never cross rows."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE
+               ) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and end of every word, a run of bytes outside ``gaps``; words never cross rows."""
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
-    inside = ~SPACE[data]
+    inside = ~gaps[data]
     begin, end = inside.copy(), inside.copy()
     begin[1:] &= edge[1:-1] | ~inside[:-1]
     end[:-1] &= edge[1:-1] | ~inside[1:]
     return np.flatnonzero(begin), np.flatnonzero(end) + 1
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE
+                ) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word, and for every row the index of its first word (plus the end)."""
-    begin, end = word_spans(data, offsets)
+    begin, end = word_spans(data, offsets, gaps)
     size = 1 << max(21, int(len(data)).bit_length())
     power, inverse = _powers(size)
     sums = np.zeros(len(data) + 1, np.uint64)
