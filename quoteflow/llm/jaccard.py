@@ -6,8 +6,8 @@ shingle among the first ones of each (the prefix), so only prefixes are matched:
 
 1. Every shared prefix shingle names a leader, the document most of whose own prefix is shared
    (the original of a family of edited copies). Documents similar to a leader form its group.
-2. The matrix holds each group's union of prefix shingles. A document's overlap with a union
-   bounds its overlap with every member; only groups that the bound lets through are opened.
+2. The matrix holds each group's union of prefix shingles. What two unions share bounds what any
+   of their members share; only groups that the bound lets through are opened to each other.
 3. Opened members are bounded one by one, and what remains is compared over whole sets.
 
 Neither step lists the pairs inside a group, and no document or shingle is left out.
@@ -26,7 +26,8 @@ from quoteflow.llm import text as tx
 from quoteflow.llm.graph import components, stored
 
 FREQUENT_SHINGLES = 1 << 20
-FREQUENT_IN_BATCH = 3
+FREQUENT_IN_BATCH = 2
+SENT_IDS = 1_000_000
 FREQUENT_BIT = np.uint64(1 << 62)
 
 
@@ -114,7 +115,9 @@ def _similar(pairs: DataFrame, documents: DataFrame, order, words: int, percent:
                 keep.append(100 * common >= percent * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
+    if wanted.count() <= SENT_IDS:  # else both sides are shuffled
+        wanted = F.broadcast(wanted)
     sets = stored(documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
                   .mapInArrow(build, "id long, shingles binary"), "compared-sets")
     return (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
@@ -171,19 +174,19 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     open_shingles = (grouped.groupBy("s").agg(F.min("g").alias("lo"), F.max("g").alias("hi"))
                      .where("lo < hi").select("s"))
     matrix = stored(grouped.join(open_shingles, "s", "left_semi"), "token-groups")
-    unions = matrix.groupBy("s", "g").agg(F.lit(1).alias("one")).select("s", F.col("g").alias("h"))
-    spans = grouped.groupBy(F.col("g").alias("h")).agg(
-        F.min("n").alias("least_n"), F.max("n").alias("most_n"), F.max(F.expr("n - p")).alias("most_rest"))
-    overlap = (matrix.select("s", "id", "g").join(unions, "s").where("g < h")
-               .groupBy("id", "h").agg(F.count("*").alias("common")))
-    qualifying = (overlap.join(facts, "id").join(spans, "h")
-                  .where(f"100 * most_n >= {percent} * n and 100 * n >= {percent} * least_n")
-                  .where(_possible("n", f"greatest(least_n, {percent} * n / 100)",
-                                   "least(common + greatest(n - p, most_rest), n)", percent))
-                  .select("id", "h"))
+    unions = stored(matrix.groupBy("s", "g").agg(F.lit(1).alias("one")).drop("one"), "token-unions")
+    spans = grouped.groupBy("g").agg(F.min("n").alias("least"), F.max("n").alias("most"),
+                                     F.max(F.expr("n - p")).alias("rest"))
+    overlap = (unions.join(unions.toDF("s", "h"), "s").where("g < h")
+               .groupBy("g", "h").agg(F.count("*").alias("common")))
+    qualifying = (overlap.join(spans, "g").join(spans.toDF("h", "least_h", "most_h", "rest_h"), "h")
+                  .where(f"100 * most >= {percent} * least_h and 100 * most_h >= {percent} * least")
+                  .where(_possible("least", "least_h", "common + greatest(rest, rest_h)", percent))
+                  .select("g", "h"))
     members = matrix.select("s", F.col("id").alias("b"), F.col("g").alias("h"))
-    opened = (matrix.select("s", "id").join(qualifying, "id").join(members, ["s", "h"])
-              .groupBy(F.col("id").alias("a"), "b").agg(F.count("*").alias("common")))
+    opened = (matrix.select("s", "id", "g").join(stored(qualifying, "open-groups"), "g")
+              .join(members, ["s", "h"]).groupBy(F.col("id").alias("a"), "b")
+              .agg(F.count("*").alias("common")))
     rest = _similar(stored(bounded(opened), "member-pairs"), documents, order, words, percent)
 
     linked = components(first.union(rest))
