@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from quoteflow.llm import text as tx
 from quoteflow.llm.graph import components, stored
 
-FREQUENT_SHINGLES = 1 << 20
+FREQUENT_SHINGLES = 1 << 19
+COUNTED_AT_ONCE = 2_000_000
 FREQUENT_IN_BATCH = 2
 SENT_IDS = 1_000_000
 FREQUENT_BIT = np.uint64(1 << 62)
@@ -53,13 +54,16 @@ def frequent_shingles(documents: DataFrame, words: int = 5, keep: int = FREQUENT
     """
     def count(batches):
         for batch in batches:
-            values = [v for _, _, v, _ in _sets(batch.column(0), None, None, words)]
-            if not values:
-                continue
-            found, times = np.unique(np.concatenate(values), return_counts=True)
-            often = times >= FREQUENT_IN_BATCH
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found[often].view(np.int64)), pa.array(times[often])], ["s", "n"])
+            values, size = [], 0
+            for _, end, found, _ in _sets(batch.column(0), None, None, words):
+                values.append(found)
+                size += len(found)
+                if size >= COUNTED_AT_ONCE or end == batch.num_rows:
+                    found, times = np.unique(np.concatenate(values), return_counts=True)
+                    often = times >= FREQUENT_IN_BATCH
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(found[often].view(np.int64)), pa.array(times[often])], ["s", "n"])
+                    values, size = [], 0
 
     top = (documents.select("text").mapInArrow(count, "s long, n long").groupBy("s")
            .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "s").limit(keep).toPandas())

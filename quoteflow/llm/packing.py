@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +24,16 @@ from quoteflow.llm.graph import stored
 TOKENIZER_FILE = "byte_bpe_50k.json"
 WINDOW = 2048
 END_ID = 1
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 
 SPACE_RUN = re.compile(r"\s\s")
 WORD_START = re.compile(r"(?<=\S)(?= \S)")
+#: Inside a word, pieces also end where a letter meets a mark and around a single line end.
+INNER_START = re.compile(r"(?<=[^\W_])(?=[^\w\s])|(?<=\S)(?=\s)|(?<=\S\n)(?=\S)")
 
 
 class WordEncoder:
-    """Token ids of whole texts, each distinct word encoded once while it stays in the cache.
+    """Token ids of whole texts; the first ``CACHED_WORDS`` distinct words are encoded only once.
 
     Byte-level pieces never cross the start of a space that stands alone between two words, so
     a text's ids are the ids of its words in a row.
@@ -42,28 +45,31 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.encode_special_tokens = True
-        self._reset()
-
-    def _reset(self) -> None:
         self.known: dict[str, int] = {}
+        self.parts: dict[str, list[int]] = {}
         self.ids = np.zeros(1 << 20, np.uint32)
         self.starts = np.zeros(1 << 18, np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        if len(self.known) + len(words) > CACHED_WORDS:
-            self._reset()
-        encoded = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
         first = len(self.known)
-        ends = self.starts[first] + np.cumsum(sizes)
-        if first + len(words) + 1 > len(self.starts):
-            self.starts = np.resize(self.starts, 2 * (first + len(words) + 1))
-        if len(ends) and ends[-1] > len(self.ids):
-            self.ids = np.resize(self.ids, 2 * int(ends[-1]))
-        begin = int(self.starts[first])
-        self.ids[begin:begin + int(sizes.sum())] = np.fromiter(
-            (i for e in encoded for i in e), np.uint32, int(sizes.sum()))
-        self.starts[first + 1:first + 1 + len(words)] = ends
+        parts = [[w] if w[1:].isalpha() else INNER_START.split(w) for w in words]
+        new = list({p for own in parts for p in own if p not in self.parts})
+        for begin in range(0, len(new), 10_000):
+            some = new[begin:begin + 10_000]
+            self.parts.update(zip(some, (
+                e.ids for e in self.tokenizer.encode_batch(some, add_special_tokens=False))))
+        encoded = [i for own in parts for p in own for i in self.parts[p]]
+        sizes = np.fromiter((sum(len(self.parts[p]) for p in own) for own in parts), np.int64, len(parts))
+        if len(self.parts) > CACHED_WORDS:
+            for part in new:
+                del self.parts[part]
+        begin, end = int(self.starts[first]), int(self.starts[first]) + len(encoded)
+        if first + len(words) >= len(self.starts):
+            self.starts = np.resize(self.starts, 2 * (first + len(words)))
+        if end > len(self.ids):
+            self.ids = np.resize(self.ids, 2 * end)
+        self.ids[begin:end] = encoded
+        self.starts[first + 1:first + 1 + len(words)] = begin + np.cumsum(sizes)
         self.known.update(zip(words, range(first, first + len(words))))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -78,20 +84,26 @@ class WordEncoder:
                 parts = [head, *[" " + w for w in tail]]
             words += parts
             counts.append(len(parts))
-        distinct = set(words)
-        missing = [w for w in distinct if w not in self.known]
-        if len(self.known) + len(missing) > CACHED_WORDS:
-            missing = list(distinct)
+        missing = list({w for w in words if w not in self.known})
         if missing:
             self._learn(missing)
         at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         sizes = self.starts[at + 1] - self.starts[at]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         inside = np.arange(ends[-1]) + np.repeat(self.starts[at] - ends[:-1], sizes)
+        if len(self.known) > CACHED_WORDS:
+            for word in missing:
+                del self.known[word]
         return self.ids[inside], ends[np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)]
 
 
-def _runs(column: pa.Array, size: int = 1 << 21):
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_path: str) -> WordEncoder:
+    """The encoder of this Python worker, kept for its next tasks."""
+    return WordEncoder(tokenizer_path)
+
+
+def _runs(column: pa.Array, size: int = 1 << 20):
     """Rows of a text column in lists of about ``size`` bytes; nulls become empty texts."""
     column = pc.fill_null(column, "")
     ends = np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -109,7 +121,7 @@ def token_rows(documents: DataFrame, tokenizer_path: str, end_id: int = END_ID)
     ``ids`` holds little-endian unsigned 32-bit numbers.
     """
     def encode(batches):
-        encoder, part, at = WordEncoder(tokenizer_path), TaskContext.get().partitionId(), 0
+        encoder, part, at = _encoder(tokenizer_path), TaskContext.get().partitionId(), 0
         for batch in batches:
             for row, end, texts in _runs(batch.column(1)):
                 ids, starts = encoder.encode(texts)

@@ -123,7 +123,7 @@ def fragments(documents: DataFrame, length: int = LENGTH) -> DataFrame:
             for row, end, data, offsets in tx.pieces(*tx.utf8(batch.column(1))):
                 if len(data) < length:
                     continue
-                power, inverse = tx._powers(1 << max(21, len(data).bit_length()))
+                power, inverse = tx._powers(1 << max(20, len(data).bit_length()))
                 sums = np.zeros(len(data) + 1, np.uint64)
                 np.cumsum((data.astype(np.uint64) + np.uint64(7)) * power[:len(data)], out=sums[1:])
                 starts = np.arange(len(data) - PIECE + 1)

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -84,7 +84,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE
                 ) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word, and for every row the index of its first word (plus the end)."""
     begin, end = word_spans(data, offsets, gaps)
-    size = 1 << max(21, int(len(data)).bit_length())
+    size = 1 << max(20, int(len(data)).bit_length())
     power, inverse = _powers(size)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_CODES[data] * power[:len(data)], out=sums[1:])
