@@ -6,6 +6,8 @@ inside whole-stage code generation; none of them is a Python UDF.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import functools
 import unicodedata
 
@@ -133,3 +135,8 @@ def parse_br_amount(text: Column | str) -> Column:
     t = F.replace(F.replace(_col(text), F.lit("."), F.lit("")), F.lit(","), F.lit("."))
     plain = t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
     return F.when(plain, t.try_cast("decimal(14,2)"))
+
+
+def time_literal(value: dt.datetime) -> Column:
+    """A zoneless timestamp exactly as written, whatever time zone the Python process is in."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -252,39 +252,25 @@ def dq_won_without_finance(scoped: DataFrame, receivables: DataFrame,
     return agg.withColumn("rate", _overall("no_receivable", "wins"))
 
 
-# Site work is read from the post-sale steps: the survey is the final-measurement step and
-# the installation is the assembly step; an installation "with a problem" finished late.
-SURVEY_STEP_NAME = "Final measurement"
-INSTALLATION_STEP_NAME = "Assembly"
+def dq_site_work(surveys: DataFrame, installations: DataFrame) -> DataFrame:
+    """Surveys not carried out and installations with problems.
 
-
-def dq_site_work(steps: DataFrame, registry: DataFrame) -> DataFrame:
-    """Surveys not carried out and installations with problems, with the problem share.
-
-    Rows: (activity, steps, not_done, finished, with_problem, rate); the rate is the problem
-    share of finished installations, repeated on both rows.
+    Rows: (activity, jobs, not_done, finished, with_problem, rate). For surveys the rate is the
+    share not carried out; for installations the share of finished ones that had a problem.
     """
-    types = core.registry_kind(registry, "step_type").select(
-        F.col("id").cast("smallint").alias("step_type_id"), F.col("name").alias("_name")
-    )
-    s = steps.join(types, "step_type_id").where(
-        F.col("_name").isin(SURVEY_STEP_NAME, INSTALLATION_STEP_NAME)
-    )
-    activity = F.when(F.col("_name") == SURVEY_STEP_NAME, "survey").otherwise("installation")
-    finished = F.col("finished_at").isNotNull()
-    problem = finished & (F.to_date("finished_at") > F.col("due_on"))
-    agg = s.groupBy(activity.alias("activity")).agg(
-        F.count(F.lit(1)).alias("steps"),
-        core.count_if(~finished).alias("not_done"),
-        core.count_if(finished).alias("finished"),
+    done, finished = F.col("done_at").isNotNull(), F.col("finished_on").isNotNull()
+    total, none = F.count(F.lit(1)), F.lit(0).cast("bigint")
+    s = surveys.agg(
+        F.lit("survey").alias("activity"), total.alias("jobs"), core.count_if(~done).alias("not_done"),
+        core.count_if(done).alias("finished"), none.alias("with_problem"),
+        ratio(core.count_if(~done), total).alias("rate"))
+    problem = F.coalesce("has_problem", F.lit(False))
+    i = installations.agg(
+        F.lit("installation").alias("activity"), total.alias("jobs"),
+        core.count_if(~finished).alias("not_done"), core.count_if(finished).alias("finished"),
         core.count_if(problem).alias("with_problem"),
-    )
-    inst = F.col("activity") == "installation"
-    rate = ratio(
-        F.sum(F.when(inst, F.col("with_problem"))).over(_all()),
-        F.sum(F.when(inst, F.col("finished"))).over(_all()),
-    )
-    return agg.withColumn("rate", rate)
+        ratio(core.count_if(problem & finished), core.count_if(finished)).alias("rate"))
+    return s.unionByName(i)
 
 
 FINDING_TITLES = (

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quoteflow import config
 from quoteflow.functions import normalize_name, parse_br_amount
+from quoteflow.functions.columns import time_literal
 from quoteflow.operators import core
 
 AMOUNT_FIELDS = ("net_total", "gross_total", "discount_total")
@@ -98,11 +99,11 @@ def silver_addresses(customers: DataFrame) -> DataFrame:
 
 
 def sentinel_close() -> Column:
-    return F.col("closed_at") == F.lit(config.SENTINEL_CLOSE).cast("timestamp_ntz")
+    return F.col("closed_at") == time_literal(config.SENTINEL_CLOSE)
 
 
 def closed_before_created() -> Column:
-    s = F.lit(config.SENTINEL_CLOSE).cast("timestamp_ntz")
+    s = time_literal(config.SENTINEL_CLOSE)
     return (F.col("closed_at") > s) & (F.col("closed_at") < F.col("created_at"))
 
 

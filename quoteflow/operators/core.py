@@ -229,8 +229,20 @@ def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     return parts[0]
 
 
-def unpivot_metrics(df: DataFrame, names: Iterable[str], key: str = "metric",
-                    value: str = "value") -> DataFrame:
-    """Turns a one-row DataFrame of named metrics into (metric, value) rows."""
-    names = list(names)
-    return df.select(*names).unpivot([], names, key, value)
+def version_history(quotes: DataFrame) -> DataFrame:
+    """Every version of every quote in row-version order, with the values before and after.
+
+    Deliveries of one version count once, with the values of the greatest load id. A quote's
+    window holds its distinct versions only.
+    """
+    versions = quotes.groupBy("id", "rv").agg(
+        F.min("load_id").alias("first_load_id"),
+        F.max(F.struct("load_id", "updated_at", "stage_id", "net_total")).alias("v"))
+    w = Window.partitionBy("id").orderBy("rv")
+    upcoming = F.lead("rv").over(w)
+    return versions.select(
+        "id", "rv", F.row_number().over(w).alias("version_no"), "first_load_id",
+        F.col("v.updated_at").alias("valid_from"), F.lead("v.updated_at").over(w).alias("valid_to"),
+        upcoming.isNull().alias("is_current"), F.lag("v.stage_id").over(w).alias("stage_before"),
+        F.col("v.stage_id").alias("stage_id"), F.lag("v.net_total").over(w).alias("net_before"),
+        F.col("v.net_total").alias("net_total"))

@@ -318,6 +318,37 @@ def fact_follow_up(current: DataFrame, follow_ups: DataFrame) -> DataFrame:
     )
 
 
+# ------------------------------------------------------------------------------ site work
+
+
+def _site_quotes(current: DataFrame) -> DataFrame:
+    return core.in_scope(current).select(
+        F.col("id").alias("quote_id"), F.col("branch_id").cast("bigint").alias("sk_branch"),
+        F.col("seller_id").alias("sk_seller"), F.to_date("created_at").alias("_created"))
+
+
+def fact_site_survey(current: DataFrame, surveys: DataFrame) -> DataFrame:
+    """One row per measuring visit of an in-scope quote, double bookings included."""
+    return surveys.join(_site_quotes(current), "quote_id").select(
+        F.year("scheduled_at").cast("int").alias("year"), F.col("id").alias("sk_survey"),
+        F.col("quote_id").alias("sk_quote"), date_key("scheduled_at").alias("sk_scheduled_date"),
+        date_key("done_at").alias("sk_done_date"), "surveyor_id", "sk_branch", "sk_seller",
+        F.datediff(F.to_date("done_at"), "_created").alias("days_to_survey"),
+        _flag(F.col("done_at").isNotNull()).alias("is_done"), _flag(F.col("is_repeat")).alias("is_repeat"))
+
+
+def fact_site_installation(current: DataFrame, installations: DataFrame) -> DataFrame:
+    """One row per installation job of an in-scope quote; a quote may have several."""
+    return installations.join(_site_quotes(current), "quote_id").select(
+        F.year("planned_on").cast("int").alias("year"), F.col("id").alias("sk_installation"),
+        F.col("quote_id").alias("sk_quote"), date_key("planned_on").alias("sk_planned_date"),
+        date_key("started_on").alias("sk_start_date"), date_key("finished_on").alias("sk_finish_date"),
+        date_key("approved_on").alias("sk_approved_date"), "installer_id", "sk_branch", "sk_seller",
+        F.datediff("started_on", "planned_on").alias("start_delay"),
+        _flag(F.col("finished_on").isNotNull()).alias("is_finished"),
+        _flag(F.col("has_problem")).alias("has_problem"), _flag(F.col("approved")).alias("is_approved"))
+
+
 # ------------------------------------------------------------------------------ funnel
 
 

@@ -47,7 +47,7 @@ def assert_gate(checks: DataFrame, name: str = "gate") -> DataFrame:
 
     Only the failing rows (bounded by the number of checks) reach the driver.
     """
-    failed = checks.where(~F.col("ok")).limit(100).collect()
+    failed = checks.where(~F.col("ok")).collect()
     if failed:
         names = ", ".join(str(r["check"]) for r in failed)
         raise GateFailed(f"{name}: {len(failed)} failing check(s): {names}")
@@ -133,18 +133,13 @@ def gate_seasonality(scoped: DataFrame, t: Column) -> DataFrame:
     )
 
 
-def exact_percentile(values: DataFrame, col: str, p: float) -> Column:
-    """Continuous (interpolated) percentile of ``col``, exact, as a literal column."""
-    return quantiles.exact_percentile(values, col, p)
-
-
 def gate_ticket_percentiles(scoped: DataFrame) -> DataFrame:
     gross = scoped.where(F.col("gross_total") > 0).select("gross_total")
     net_won = scoped.where(core.is_won() & (F.col("net_total") > 0)).select("net_total")
     return scoped.sparkSession.range(1).select(
-        exact_percentile(gross, "gross_total", 0.5).alias("gross_median"),
-        exact_percentile(gross, "gross_total", 0.9).alias("gross_p90"),
-        exact_percentile(net_won, "net_total", 0.5).alias("net_median_won"),
+        quantiles.exact_percentile(gross, "gross_total", 0.5).alias("gross_median"),
+        quantiles.exact_percentile(gross, "gross_total", 0.9).alias("gross_p90"),
+        quantiles.exact_percentile(net_won, "net_total", 0.5).alias("net_median_won"),
     )
 
 
@@ -184,8 +179,8 @@ def gate_days_to_close(scoped: DataFrame, trail: DataFrame) -> DataFrame:
     won = j.where(F.col("stage_id") == config.WON_STAGE)
     lost = j.where(F.col("stage_id") == config.LOST_STAGE)
     return scoped.sparkSession.range(1).select(
-        exact_percentile(won, "days", 0.5).alias("won_median_days"),
-        exact_percentile(lost, "days", 0.5).alias("lost_median_days"),
+        quantiles.exact_percentile(won, "days", 0.5).alias("won_median_days"),
+        quantiles.exact_percentile(lost, "days", 0.5).alias("lost_median_days"),
     )
 
 

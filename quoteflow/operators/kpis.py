@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quoteflow import config
 from quoteflow.functions import date_key, partner_key, rounded_ratio, sla_band
-from quoteflow.operators import core, dimensions
+from quoteflow.operators import conform, core, dimensions
 
 DEC = "decimal(18,2)"
 
@@ -573,5 +573,20 @@ def kpi_slices(scoped_won_customer: DataFrame, cuts=CUTS, periods=PERIODS) -> Da
     )
 
 
-def date_keyed(df: DataFrame, c: str) -> DataFrame:
-    return df.withColumn(f"sk_{c}", date_key(c))
+def customer_referrals(customers: DataFrame, scoped: DataFrame) -> DataFrame:
+    """Customers who brought in others, with the quotes and sales of those they referred."""
+    merged = conform.canonical_customers(customers).select("id", "canonical_id")
+    referred = customers.where("referrer_customer_id is not null").select(
+        F.col("id").alias("customer_id"), F.col("referrer_customer_id").alias("id")).join(merged, "id")
+    won = core.is_won()
+    orders = scoped.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("quotes"), core.count_if(won).alias("sales"),
+        F.sum(F.when(won, F.col("net_total"))).alias("net"))
+    totals = referred.join(orders, "customer_id", "left").groupBy("canonical_id").agg(
+        F.count(F.lit(1)).alias("referred_accounts"),
+        F.coalesce(F.sum("quotes"), F.lit(0)).alias("quotes"),
+        F.coalesce(F.sum("sales"), F.lit(0)).alias("sales"),
+        F.coalesce(F.sum("net"), F.lit(0)).cast("decimal(18,2)").alias("net"))
+    names = customers.select(F.col("id").alias("canonical_id"), "name")
+    return totals.join(names, "canonical_id").select(
+        F.col("canonical_id").alias("sk_customer"), "name", "referred_accounts", "quotes", "sales", "net")

@@ -212,20 +212,6 @@ def gold_grain(fact_quote, fact_sale, dim_customer, dim_calendar) -> DataFrame:
     )
 
 
-def orphan_check(fact: DataFrame, fact_name: str, column: str, dim: DataFrame,
-                 dim_name: str, key: str) -> DataFrame:
-    """Fact rows whose key has no dimension row; a null key is an orphan."""
-    keys = dim.select(F.col(key).alias(column)).distinct()
-    orphans = fact.select(column).join(keys, column, "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("orphans")).select(
-        F.lit(fact_name).alias("fact"),
-        F.lit(column).alias("column"),
-        F.lit(dim_name).alias("dimension"),
-        F.col("orphans").cast("bigint"),
-        (F.col("orphans") == 0).alias("ok"),
-    )
-
-
 def orphans_by_fact(facts_by_name: dict[str, DataFrame], dims_by_name: dict[str, DataFrame],
                     pairs) -> DataFrame:
     """Orphan rows for every (fact, column, dimension, key) pair, one pass per fact.
@@ -250,9 +236,11 @@ def orphans_by_fact(facts_by_name: dict[str, DataFrame], dims_by_name: dict[str,
                 f"'{fact}' AS fact", f"stack({len(cols)}, {entries}) AS (column, dimension, key)"
             )
         )
-    keyed = core.union_all(rows)
+    # Only distinct keys with their counts are shuffled, so a key on a third of all rows is cheap.
+    keyed = core.union_all(rows).groupBy("fact", "column", "dimension", "key").agg(
+        F.count(F.lit(1)).alias("rows"))
     orphan_rows = keyed.join(dim_keys, ["dimension", "key"], "left_anti")
-    counts = orphan_rows.groupBy("fact", "column", "dimension").agg(F.count(F.lit(1)).alias("orphans"))
+    counts = orphan_rows.groupBy("fact", "column", "dimension").agg(F.sum("rows").alias("orphans"))
     spec = literal_table(
         spark, [(f, c, d) for f, c, d, _ in pairs], "fact string, column string, dimension string"
     )

@@ -187,18 +187,3 @@ def source_kpis(quotes, trail, commissions, receivables, installments, registry)
         _kv(inst, "overdue_by_year", F.year("due_on"), overdue),
     ]
     return core.union_all(parts)
-
-
-def calendar_lag_resolution(dim_calendar: DataFrame, from_year: int | None = None) -> DataFrame:
-    """Days (from the third calendar year on) whose lag keys do not resolve to a day."""
-    days = dim_calendar.where(F.col("sk_date") > 0)
-    first = days.agg(F.min("year")).scalar() if from_year is None else F.lit(from_year)
-    keys = days.select(F.col("sk_date").alias("_k"))
-    scope = days.where(F.col("year") >= first + 2)
-    j1 = scope.join(keys.withColumnRenamed("_k", "sk_date_1y").withColumn("_r1", F.lit(True)), "sk_date_1y", "left")
-    j2 = j1.join(keys.withColumnRenamed("_k", "sk_date_2y").withColumn("_r2", F.lit(True)), "sk_date_2y", "left")
-    return j2.agg(
-        F.count(F.lit(1)).alias("days"),
-        core.count_if(F.col("_r1").isNull()).alias("unresolved_1y"),
-        core.count_if(F.col("_r2").isNull()).alias("unresolved_2y"),
-    )

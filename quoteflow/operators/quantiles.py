@@ -1,104 +1,41 @@
-"""Exact percentiles that never gather a whole population into one task.
+"""Exact percentiles by bracketing: one lazy, distributed plan for every size and type.
 
-Values are first counted per distinct value (map-side combined, so heavy repeats cost
-nothing). When the distinct values are few (at most ``max_distinct``), Spark's exact
-``percentile`` with a frequency column finishes the job. Beyond that bound the value at a
-given rank is found by radix selection: each value becomes an order-preserving 64-bit key
-and four passes each count the candidates per 16-bit digit (a histogram of at most 65,536
-rows), narrowing the candidates to one key. Every pass is a distributed aggregate; only the
-bounded histograms reach the driver.
+A quantile sketch, merged from all partitions, gives two values that are sure to enclose the
+wanted ranks. Rows outside them are only counted; the few distinct values between them are
+ranked by their counts. Neither the population nor its distinct values are ever gathered.
 """
 
 from __future__ import annotations
 
-import decimal
-import math
-
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-SIGN = -(1 << 63)
-DIGIT_BITS = 16
-LEVELS = 64 // DIGIT_BITS
-
-
-def _scale_of(dtype: T.DataType) -> int:
-    if isinstance(dtype, T.DecimalType):
-        return dtype.scale
-    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        return 0
-    raise TypeError(f"radix selection needs an integer or decimal column, not {dtype.simpleString()}")
-
-
-def _key(col: str, scale: int):
-    unscaled = (F.col(col) * F.lit(10 ** scale)).cast("bigint") if scale else F.col(col).cast("bigint")
-    return unscaled.bitwiseXOR(F.lit(SIGN).cast("bigint"))
-
-
-def _digit(level: int):
-    shift = 64 - DIGIT_BITS * (level + 1)
-    return F.shiftrightunsigned(F.col("_k"), shift).bitwiseAND(F.lit((1 << DIGIT_BITS) - 1))
-
-
-def _select_rank(keyed: DataFrame, rank: int) -> int:
-    """The (signed 64-bit) key holding the 0-based ``rank``, counting multiplicity."""
-    cond = F.lit(True)
-    left = rank
-    prefix = 0
-    for level in range(LEVELS):
-        hist = (
-            keyed.where(cond)
-            .groupBy(_digit(level).alias("d"))
-            .agg(F.sum("_n").alias("c"))
-            .orderBy("d")
-            .collect()
-        )
-        acc = 0
-        for row in hist:
-            if acc + row["c"] > left:
-                chosen = int(row["d"])
-                break
-            acc += row["c"]
-        else:
-            raise ValueError("rank outside the population")
-        left -= acc
-        prefix = (prefix << DIGIT_BITS) | chosen
-        cond = cond & (_digit(level) == F.lit(chosen))
-    return prefix - (1 << 64) if prefix >= (1 << 63) else prefix
-
-
-def exact_percentile_value(values: DataFrame, col: str, p: float,
-                           max_distinct: int = 1_000_000) -> float | None:
-    """Continuous (linearly interpolated) percentile ``p`` of ``col``; None if empty."""
-    dtype = values.schema[col].dataType
-    counted = values.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stats = counted.agg(F.count(F.lit(1)).alias("distinct"), F.sum("_n").alias("n")).first()
-        if not stats["n"]:
-            return None
-        if stats["distinct"] <= max_distinct:
-            v = counted.agg(F.percentile(F.col(col).cast("double"), F.lit(p), F.col("_n"))).first()[0]
-            return None if v is None else float(v)
-        scale = _scale_of(dtype)
-        keyed = counted.select(_key(col, scale).alias("_k"), "_n")
-        h = (stats["n"] - 1) * p
-        lo, hi = math.floor(h), math.ceil(h)
-        unit = decimal.Decimal(1).scaleb(-scale)
-
-        def value_at(rank: int) -> decimal.Decimal:
-            unscaled = _select_rank(keyed, rank) ^ SIGN
-            return decimal.Decimal(unscaled) * unit
-
-        low = value_at(lo)
-        high = low if hi == lo else value_at(hi)
-        return float(low) + (h - lo) * (float(high) - float(low))
-    finally:
-        counted.unpersist()
-
 
-def exact_percentile(values: DataFrame, col: str, p: float, max_distinct: int = 1_000_000):
-    """The exact percentile as a literal column (computed now)."""
-    return F.lit(exact_percentile_value(values, col, p, max_distinct)).cast("double")
+ACCURACY = 10_000
+
+
+def exact_percentile(values: DataFrame, col: str, p: float) -> Column:
+    """Continuous (linearly interpolated) percentile of a numeric column, null if it is empty."""
+    slack = 2 / ACCURACY
+    v = values.select(F.col(col).alias("v")).where("v is not null")
+    enclosing = F.percentile_approx("v", [max(0.0, p - slack), min(1.0, p + slack)], ACCURACY)
+    bracket = v.agg(F.count("*").alias("total"), enclosing.alias("b"),
+                    F.min("v").alias("least"), F.max("v").alias("most"))
+    bracket = bracket.select(
+        "total", (F.col("least") if p <= slack else F.col("b")[0]).alias("low"),
+        (F.col("most") if p >= 1 - slack else F.col("b")[1]).alias("high"))
+    # One row on the right side; a value outside the bracket keeps only its side.
+    inside = F.col("v").between(F.col("low"), F.col("high"))
+    counted = (v.crossJoin(F.broadcast(bracket))
+               .groupBy(F.when(inside, F.col("v")).alias("at"), (F.col("v") < F.col("low")).alias("below"))
+               .agg(F.count("*").alias("n"), F.min("v").alias("v"), F.first("total").alias("total")))
+    upto = F.sum("n").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
+    place = (F.col("total") - 1) * F.lit(p)
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("upto") > rank) & (F.col("upto") - F.col("n") <= rank),
+                            F.col("v").cast("double")))
+
+    ranked = counted.withColumn("upto", upto)
+    return ranked.agg(at(F.floor(place)).alias("a"), at(F.ceil(place)).alias("b"),
+                      F.max(place - F.floor(place)).alias("part")).select(
+        (F.col("a") + F.col("part") * (F.col("b") - F.col("a"))).alias("value")).scalar()

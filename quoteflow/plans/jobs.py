@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +26,10 @@ from quoteflow.operators import (
     model,
     rules,
 )
+from quoteflow.functions.columns import time_literal
 from quoteflow.plans import layers
 from quoteflow.plans.context import Context
-from quoteflow.session import new_run_dir
+from quoteflow.session import literal_table, new_run_dir
 from quoteflow.sources import ingest, publish
 from quoteflow.streaming import current as streaming
 
@@ -150,7 +152,7 @@ def dim_value_band(spark: SparkSession, path: str) -> DataFrame:
 # ------------------------------------------------------------------ facts
 
 
-def fact_quote(spark: SparkSession, path: str) -> DataFrame:
+def build_fact_quote(spark: SparkSession, path: str) -> DataFrame:
     c = Context(spark, path)
     t = c.t
     return facts.fact_quote(
@@ -158,7 +160,7 @@ def fact_quote(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def fact_sale(spark: SparkSession, path: str) -> DataFrame:
+def build_fact_sale(spark: SparkSession, path: str) -> DataFrame:
     c = Context(spark, path)
     t = c.t
     return facts.fact_sale(
@@ -167,22 +169,22 @@ def fact_sale(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def fact_commission(spark: SparkSession, path: str) -> DataFrame:
+def build_fact_commission(spark: SparkSession, path: str) -> DataFrame:
     c = Context(spark, path)
     return facts.fact_commission(c.current, c.t.commissions)
 
 
-def fact_funnel_position(spark: SparkSession, path: str) -> DataFrame:
+def build_fact_funnel_position(spark: SparkSession, path: str) -> DataFrame:
     c = Context(spark, path)
     return facts.fact_funnel_position(c.current, c.t.stage_trail, c.t.registry)
 
 
-def fact_quote_item(spark: SparkSession, path: str) -> DataFrame:
+def build_fact_quote_item(spark: SparkSession, path: str) -> DataFrame:
     c = Context(spark, path)
     return facts.fact_quote_item(c.current, c.t.quote_lines, c.t.registry)
 
 
-def fact_installment(spark: SparkSession, path: str) -> DataFrame:
+def build_fact_installment(spark: SparkSession, path: str) -> DataFrame:
     c = Context(spark, path)
     t = c.t
     return facts.fact_installment(
@@ -190,11 +192,64 @@ def fact_installment(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def fact_follow_up(spark: SparkSession, path: str) -> DataFrame:
+def build_fact_follow_up(spark: SparkSession, path: str) -> DataFrame:
     c = Context(spark, path)
     return facts.fact_follow_up(c.current, c.t.follow_ups)
 
 
+def build_fact_site_survey(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    return facts.fact_site_survey(c.current, c.t.site_surveys)
+
+
+def build_fact_site_installation(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    return facts.fact_site_installation(c.current, c.t.installations)
+
+
+def _written(name: str, fact: DataFrame) -> DataFrame:
+    """The fact as read back after writing it with one partition per year."""
+    out = os.path.join(new_run_dir(fact.sparkSession, "gold"), name)
+    fact.write.option("compression", "zstd").partitionBy("year").parquet(out)
+    return fact.sparkSession.read.schema(fact.schema).parquet(out).select(fact.columns)
+
+
+def fact_quote(spark: SparkSession, path: str) -> DataFrame:
+    return _written("fact_quote", build_fact_quote(spark, path))
+
+
+def fact_sale(spark: SparkSession, path: str) -> DataFrame:
+    return _written("fact_sale", build_fact_sale(spark, path))
+
+
+def fact_commission(spark: SparkSession, path: str) -> DataFrame:
+    return _written("fact_commission", build_fact_commission(spark, path))
+
+
+def fact_funnel_position(spark: SparkSession, path: str) -> DataFrame:
+    return _written("fact_funnel_position", build_fact_funnel_position(spark, path))
+
+
+def fact_quote_item(spark: SparkSession, path: str) -> DataFrame:
+    return _written("fact_quote_item", build_fact_quote_item(spark, path))
+
+
+def fact_installment(spark: SparkSession, path: str) -> DataFrame:
+    return _written("fact_installment", build_fact_installment(spark, path))
+
+
+def fact_follow_up(spark: SparkSession, path: str) -> DataFrame:
+    return _written("fact_follow_up", build_fact_follow_up(spark, path))
+
+
+def fact_site_survey(spark: SparkSession, path: str) -> DataFrame:
+    return _written("fact_site_survey", build_fact_site_survey(spark, path))
+
+
+def fact_site_installation(spark: SparkSession, path: str) -> DataFrame:
+    return _written("fact_site_installation", build_fact_site_installation(spark, path))
+
+
 # ------------------------------------------------------------------ KPIs and reports
 
 
@@ -391,7 +446,7 @@ def dq_won_without_finance(spark: SparkSession, path: str) -> DataFrame:
 
 def dq_site_work(spark: SparkSession, path: str) -> DataFrame:
     c = Context(spark, path)
-    return audit.dq_site_work(c.t.quote_steps, c.t.registry)
+    return audit.dq_site_work(c.t.site_surveys, c.t.installations)
 
 
 def dq_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -538,9 +593,9 @@ class Gold:
         self.c = c
         t = c.t
         tables = {
-            "fact_quote": fact_quote(c.spark, c.path),
-            "fact_sale": fact_sale(c.spark, c.path),
-            "fact_installment": fact_installment(c.spark, c.path),
+            "fact_quote": build_fact_quote(c.spark, c.path),
+            "fact_sale": build_fact_sale(c.spark, c.path),
+            "fact_installment": build_fact_installment(c.spark, c.path),
             "fact_quote_item": facts.fact_quote_item(c.current, t.quote_lines, t.registry),
             "fact_commission": facts.fact_commission(c.current, t.commissions),
             "fact_follow_up": facts.fact_follow_up(c.current, t.follow_ups),
@@ -679,10 +734,6 @@ def kpi_differential_test(spark: SparkSession, path: str) -> DataFrame:
     return model.keyed_reconcile(gold, source)
 
 
-def calendar_lag_resolution(spark: SparkSession, path: str) -> DataFrame:
-    c = Context(spark, path)
-    return model.calendar_lag_resolution(dimensions.dim_calendar(c.t_instant, session_df=c.current))
-
 
 # ------------------------------------------------------------------ business rules
 
@@ -690,7 +741,7 @@ def calendar_lag_resolution(spark: SparkSession, path: str) -> DataFrame:
 def point_in_time_state(spark: SparkSession, path: str, instant=None) -> DataFrame:
     """Quotes rewound to ``instant`` (default: one year before the as-of instant)."""
     c = Context(spark, path)
-    at = c.t_instant - F.expr("INTERVAL 365 DAYS") if instant is None else F.lit(instant).cast("timestamp_ntz")
+    at = c.t_instant - F.expr("INTERVAL 365 DAYS") if instant is None else time_literal(instant)
     return rules.point_in_time_state(c.current, c.t.stage_trail, at)
 
 
@@ -756,24 +807,19 @@ def merge_counts(spark: SparkSession, path: str) -> DataFrame:
     return ingest.merge_counts(merged, received)
 
 
-def staging_incremental_load(spark: SparkSession, path: str) -> DataFrame:
-    """Replays every quote load into an empty staging mirror; one log row per load."""
-    c = Context(spark, path)
-    root = new_run_dir(spark, "staging")
-    mirror, log = ingest.replay_loads(c.t.quotes)
-    mirror.write.mode("overwrite").parquet(os.path.join(root, "quotes", "snapshot=replay"))
-    control = ingest.ControlTables(spark, os.path.join(root, "_control"))
-    log.write.mode("overwrite").parquet(os.path.join(root, "_control", "replay_log"))
-    written = spark.read.parquet(os.path.join(root, "_control", "replay_log"))
-    final = written.agg(F.max("new_mark")).first()[0] or 0
-    control.save_marks({"quotes": int(final)}, "replay")
-    return written
+def staging_incremental_load(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """Mirrors every quote load into staging; one log row per load. A given ``root`` resumes."""
+    loader = ingest.StagingLoader(spark, root or new_run_dir(spark, "staging"), "quotes")
+    return loader.replay(Context(spark, path).t.quotes)
 
 
-def staging_full_reload(spark: SparkSession, path: str) -> DataFrame:
+def staging_full_reload(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """Rebuilds the quote mirror from nothing; returns the log entry."""
     c = Context(spark, path)
-    root = new_run_dir(spark, "staging_reload")
-    return ingest.full_reload(c.t.quotes, root, "quotes", "reload", _as_of_time(c))
+    loader = ingest.StagingLoader(spark, root or new_run_dir(spark, "staging"), "quotes")
+    entry = loader.reload(c.t.quotes, f"reload-{uuid.uuid4().hex[:12]}", _as_of_time(c))
+    names = ("rows_read", "inserted", "updated", "old_mark", "new_mark")
+    return literal_table(spark, [tuple(entry[n] for n in names)], ", ".join(f"{n} bigint" for n in names))
 
 
 BRONZE_TABLES = ("quote_lines", "stage_trail", "receivables", "installments", "customer_accounts")
@@ -799,7 +845,7 @@ def snapshot_write(spark: SparkSession, path: str) -> DataFrame:
 
 def fact_partition_write(spark: SparkSession, path: str) -> DataFrame:
     out = os.path.join(new_run_dir(spark, "gold"), "fact_quote")
-    return publish.fact_partition_write(fact_quote(spark, path), out)
+    return publish.fact_partition_write(build_fact_quote(spark, path), out)
 
 
 def publish_dimension(spark: SparkSession, path: str) -> DataFrame:
@@ -810,11 +856,11 @@ def publish_dimension(spark: SparkSession, path: str) -> DataFrame:
 
 def publish_partitions(spark: SparkSession, path: str) -> DataFrame:
     out = os.path.join(new_run_dir(spark, "served"), "fact_quote")
-    return publish.publish_partitions(fact_quote(spark, path), out)
+    return publish.publish_partitions(build_fact_quote(spark, path), out)
 
 
 def partition_reconcile(spark: SparkSession, path: str) -> DataFrame:
-    gold = fact_quote(spark, path)
+    gold = build_fact_quote(spark, path)
     out = os.path.join(new_run_dir(spark, "served"), "fact_quote")
     publish.publish_partitions(gold, out).collect()
     return publish.partition_reconcile(gold, spark.read.parquet(out))
@@ -903,18 +949,11 @@ def gold_close_coherence(spark: SparkSession, path: str) -> DataFrame:
     return snap.where(F.col("check").isin("open_close_key", "closed_close_key"))
 
 
-def gold_calendar_coverage(spark: SparkSession, path: str) -> DataFrame:
-    c = Context(spark, path)
-    return layer_checks.calendar_coverage(dimensions.dim_calendar(c.t_instant, session_df=c.current))
-
-
-def gold_band_contiguity(spark: SparkSession, path: str) -> DataFrame:
-    return layer_checks.band_contiguity(dimensions.sla_band_table(Context(spark, path).current))
 
 
 def gold_conversion_bands(spark: SparkSession, path: str) -> DataFrame:
     """Mature conversion recomputed from the quote fact, judged against its ranges."""
-    return layer_checks.gold_conversion_bands(fact_quote(spark, path))
+    return layer_checks.gold_conversion_bands(build_fact_quote(spark, path))
 
 
 def served_orphans(spark: SparkSession, path: str) -> DataFrame:
@@ -938,3 +977,12 @@ def served_orphans(spark: SparkSession, path: str) -> DataFrame:
         {n: getattr(served, n) for n in names if n.startswith("dim_")},
         layers.ORPHAN_PAIRS,
     )
+
+
+def quote_version_history(spark: SparkSession, path: str) -> DataFrame:
+    return core.version_history(Context(spark, path).t.quotes)
+
+
+def customer_referrals(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    return kpis.customer_referrals(c.t.customer_accounts, c.scoped)

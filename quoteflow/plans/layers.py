@@ -301,5 +301,5 @@ def daily_run(spark: SparkSession, path: str, out: str, run_id: str,
             if raise_on_failure:
                 raise
             failed = True
-            log.append((name, "failed", str(exc)[:500]))
+            log.append((name, "failed", str(exc)))
     return literal_table(spark, log, "step string, status string, detail string")

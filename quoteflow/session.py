@@ -1,14 +1,12 @@
 """Session helpers: building a session and locating the shared work folder.
 
 Sinks write under the folder the cluster names in ``spark.checkpoint.dir`` (a shared file
-system on a cluster). Only when the session has none, as in local tests, is a private
-temporary folder set as the checkpoint directory.
+system on a cluster), or under the warehouse folder when the session has none.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,11 +46,11 @@ def literal_table(spark: SparkSession, rows, schema: str) -> DataFrame:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a private temporary folder only if unset."""
+    """The session's checkpoint folder; if unset, one in the warehouse, which executors share."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
-        current = tempfile.mkdtemp(prefix="quoteflow-checkpoints-")
+        current = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "quoteflow-checkpoints")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current
     elif not sc.getCheckpointDir():

@@ -16,6 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quoteflow.functions.columns import time_literal
 from quoteflow.operators import core
 from quoteflow.session import literal_table
 
@@ -88,7 +89,7 @@ def next_mark(delta: DataFrame, mark: int, version: str = "rv") -> int:
 def lineage_stamp(df: DataFrame, source_name: str, run_time: dt.datetime | Column,
                   version: str = "rv") -> DataFrame:
     """Adds load time, source name and source version."""
-    t = run_time if isinstance(run_time, Column) else F.lit(run_time).cast("timestamp_ntz")
+    t = run_time if isinstance(run_time, Column) else time_literal(run_time)
     return df.withColumns(
         {
             "loaded_at": t,
@@ -252,11 +253,16 @@ def replay_loads(extract: DataFrame, load_time: Column | None = None,
     return mirror, log
 
 
+LOAD_LOG = ("table_name string, seq bigint, run_id string, snapshot string, rows_read bigint, "
+            "inserted bigint, updated bigint, old_mark bigint, new_mark bigint")
+
+
 class StagingLoader:
-    """Loads one extract at a time into a keyed staging mirror.
+    """Keeps a keyed staging mirror of one versioned table, whatever way it is loaded.
 
-    Each load writes a new snapshot folder, then appends its log row and saves the mark;
-    the current snapshot is the latest one whose mark was saved.
+    Daily loads, a replay of many loads and full reloads share one log. Its last entry names
+    the current snapshot and the mark, and is appended only after that snapshot is written, so
+    a run that stopped half-way has changed nothing and the next one resumes from the mark.
     """
 
     def __init__(self, spark: SparkSession, root: str, table: str, key: str = "id",
@@ -271,92 +277,87 @@ class StagingLoader:
     def snapshot_path(self, run_id: str) -> str:
         return os.path.join(self.root, self.table, f"snapshot={run_id}")
 
-    def current(self) -> DataFrame | None:
+    def last(self) -> dict | None:
+        """The latest log entry: current snapshot, mark and sequence number."""
         log = self.control.read("load_log")
-        if log is None:
-            return None
-        last = log.where(F.col("table_name") == self.table).agg(F.max("snapshot")).first()[0]
-        return None if last is None else self.spark.read.parquet(self.snapshot_path(last))
+        own = None if log is None else log.where(F.col("table_name") == self.table)
+        row = None if own is None else own.orderBy(F.desc("seq")).first()
+        return None if row is None else row.asDict()
+
+    def current(self) -> DataFrame | None:
+        last = self.last()
+        return None if last is None else self.spark.read.parquet(self.snapshot_path(last["snapshot"]))
+
+    def _commit(self, entry: dict, seq: int) -> dict:
+        row = (self.table, seq, *entry.values())
+        self.control.append("load_log", literal_table(self.spark, [row], LOAD_LOG))
+        return {"table_name": self.table} | entry
 
     def load(self, extract: DataFrame, run_id: str, run_time: dt.datetime,
              upper: int | None = None, drop: Sequence[str] = ("load_id",)) -> dict:
         """Applies the rows of ``extract`` above the saved mark; returns the log entry."""
-        mark = self.control.mark(self.table)
+        last = self.last()
+        mark = last["new_mark"] if last else 0
         src = extract.drop(*[c for c in drop if c in extract.columns])
         upper = highest_version(src, self.version) if upper is None else upper
         delta = watermark_delta(src, mark, upper, self.version).distinct()
-        target = self.current()
-        stamped = lineage_stamp(delta, self.table, run_time, self.version)
-        if target is None:
-            target = self.spark.createDataFrame([], stamped.schema)
-        obs = Observation(f"load_{self.table}_{run_id}")
-        merged = merge_upsert(
-            target, stamped, self.key,
-            compare=[c for c in src.columns if c != self.key],
-            keep_on_update=(),
-        )
-        # Rows left alone keep their load time; inserted and updated rows take this run's.
-        merged = merged.observe(
-            obs,
-            F.count(F.lit(1)).alias("rows"),
-            core.count_if(F.col("action") == "insert").alias("inserted"),
-            core.count_if(F.col("action") == "update").alias("updated"),
-        )
-        received = delta.agg(F.count(F.lit(1))).first()[0]
-        if received == 0 and self.current() is not None:
-            counts = {"inserted": 0, "updated": 0}
-            snapshot = self.control.read("load_log").where(
-                F.col("table_name") == self.table).agg(F.max("snapshot")).first()[0]
-        else:
+        received, top = delta.agg(F.count(F.lit(1)), F.max(self.version)).first()
+        entry = {"run_id": run_id, "snapshot": last["snapshot"] if last else run_id,
+                 "rows_read": int(received), "inserted": 0, "updated": 0,
+                 "old_mark": int(mark), "new_mark": max(int(top or 0), int(mark))}
+        if received or last is None:
+            stamped = lineage_stamp(delta, self.table, run_time, self.version)
+            target = self.current()
+            if target is None:
+                target = self.spark.createDataFrame([], stamped.schema)
+            obs = Observation(f"load_{self.table}_{run_id}")
+            # Rows left alone keep their load time; inserted and updated rows take this run's.
+            merged = merge_upsert(
+                target, stamped, self.key, compare=[c for c in src.columns if c != self.key]
+            ).observe(
+                obs,
+                core.count_if(F.col("action") == "insert").alias("inserted"),
+                core.count_if(F.col("action") == "update").alias("updated"),
+            )
             merged.drop("action").write.mode("overwrite").parquet(self.snapshot_path(run_id))
-            counts = obs.get
-            snapshot = run_id
-        new_mark = next_mark(delta, mark, self.version)
-        entry = {
-            "table_name": self.table,
-            "run_id": run_id,
-            "snapshot": snapshot,
-            "rows_read": int(received),
-            "inserted": int(counts["inserted"]),
-            "updated": int(counts["updated"]),
-            "old_mark": int(mark),
-            "new_mark": int(new_mark),
-        }
-        log = literal_table(
-            self.spark,
-            [tuple(entry.values())],
-            "table_name string, run_id string, snapshot string, rows_read bigint, "
-            "inserted bigint, updated bigint, old_mark bigint, new_mark bigint",
-        )
-        self.control.append("load_log", log)
-        self.control.save_marks({self.table: new_mark}, run_id)
-        return entry
-
-
-def full_reload(extract: DataFrame, root: str, table: str, run_id: str,
-                run_time: dt.datetime, key: str = "id", version: str = "rv") -> DataFrame:
-    """Rebuilds a mirror from nothing in a fresh folder: every current row is an insert."""
-    spark = extract.sparkSession
-    current = core.latest_per_key(
-        extract, [key], [F.col(version).desc()] + ([F.col("load_id").desc()] if "load_id" in extract.columns else [])
-    )
-    src = current.drop("load_id") if "load_id" in current.columns else current
-    mirror = lineage_stamp(src, table, run_time, version)
-    obs = Observation(f"reload_{table}_{run_id}")
-    mirror = mirror.observe(obs, F.count(F.lit(1)).alias("rows"), F.max(version).alias("mark"))
-    out = os.path.join(root, table, f"snapshot={run_id}")
-    mirror.write.mode("overwrite").parquet(out)
-    got = obs.get
-    new_mark = highest_version(extract, version)
-    control = ControlTables(spark, os.path.join(root, "_control"))
-    control.save_marks({table: new_mark}, run_id)
-    log = literal_table(
-        spark,
-        [(int(got["rows"]), int(got["rows"]), 0, 0, int(new_mark))],
-        "rows_read bigint, inserted bigint, updated bigint, old_mark bigint, new_mark bigint",
-    )
-    control.append("reload_log", log.withColumn("table_name", F.lit(table)))
-    return log
+            entry |= {"snapshot": run_id, "inserted": int(obs.get["inserted"] or 0),
+                      "updated": int(obs.get["updated"] or 0)}
+        return self._commit(entry, last["seq"] + 1 if last else 1)
+
+    def reload(self, extract: DataFrame, run_id: str, run_time: dt.datetime) -> dict:
+        """Rebuilds the mirror from nothing: every current row is an insert, the mark restarts."""
+        order = [F.col(c).desc() for c in (self.version, "load_id") if c in extract.columns]
+        current = core.latest_per_key(extract, [self.key], order).drop("load_id")
+        obs = Observation(f"reload_{self.table}_{run_id}")
+        lineage_stamp(current, self.table, run_time, self.version).observe(
+            obs, F.count(F.lit(1)).alias("rows"), F.max(self.version).alias("mark")
+        ).write.mode("overwrite").parquet(self.snapshot_path(run_id))
+        rows, last = int(obs.get["rows"]), self.last()
+        return self._commit(
+            {"run_id": run_id, "snapshot": run_id, "rows_read": rows, "inserted": rows, "updated": 0,
+             "old_mark": 0, "new_mark": int(obs.get["mark"] or 0)}, last["seq"] + 1 if last else 1)
+
+    def replay(self, extract: DataFrame) -> DataFrame:
+        """Applies every load of a versioned extract in load order; one log row per load.
+
+        An empty mirror takes all loads in one distributed pass. A mirror that already holds
+        some takes the rest one by one, from its mark on.
+        """
+        last = self.last()
+        if last is None:
+            mirror, log = replay_loads(extract, source_name=self.table, key=self.key, version=self.version)
+            mirror.write.mode("overwrite").parquet(self.snapshot_path("replay"))
+            seq = F.row_number().over(Window.orderBy("load_id")).cast("bigint")  # one row per load
+            self.control.append("load_log", log.select(
+                F.lit(self.table).alias("table_name"), seq.alias("seq"), F.col("load_id").alias("run_id"),
+                F.lit("replay").alias("snapshot"), "rows_read", "inserted", "updated", "old_mark", "new_mark"))
+        else:
+            for (load,) in extract.where(F.col("load_id") > last["run_id"]).select(
+                    "load_id").distinct().orderBy("load_id").toLocalIterator():
+                self.load(extract.where(F.col("load_id") == load), load,
+                          dt.datetime.strptime(load, "%Y%m%dT%H%M%S"))
+        return self.control.read("load_log").where(F.col("table_name") == self.table).select(
+            F.col("run_id").alias("load_id"), "rows_read", "inserted", "updated", "old_mark", "new_mark")
 
 
 # ------------------------------------------------------------------ bronze

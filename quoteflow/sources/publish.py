@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quoteflow.functions.columns import time_literal
 from quoteflow.session import literal_table
 from quoteflow.sources.ingest import ControlTables
 
@@ -85,33 +86,35 @@ def publish_partitions(fact: DataFrame, path: str, years: Iterable[int] | None =
 
     Years with fact rows are written with dynamic partition overwrite; a chosen year without
     fact rows is emptied by a static-partition ``INSERT OVERWRITE`` through a temporary
-    external table over the same folder, so Spark itself clears it. Idempotent.
-    Returns ``year, rows_published`` for the chosen years, read back after the write.
+    external table over the same folder, so Spark itself clears it. Idempotent. Afterwards the
+    published rows of every chosen year are counted and must equal the fact's.
+    Returns ``year, rows_published`` for the chosen years.
     """
     spark = fact.sparkSession
-    if years is None:
-        chosen = fact.select(F.col(partition).cast("int").alias(partition)).distinct()
-    else:
-        chosen = literal_table(spark, [(int(y),) for y in years], f"{partition} int")
-    selected = fact.join(chosen, partition, "left_semi")
-    (
-        selected.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "zstd")
-        .partitionBy(partition)
-        .parquet(path)
-    )
-    if years is not None:
-        present = {r[0] for r in fact.select(F.col(partition).cast("int")).distinct().collect()}
-        empty = [int(y) for y in years if int(y) not in present]
-        if empty:
-            _clear_partitions(spark, fact, path, partition, empty)
-    published = spark.read.parquet(path).groupBy(F.col(partition).cast("int").alias(partition)).agg(
-        F.count(F.lit(1)).alias("rows_published")
-    )
-    return chosen.join(published, partition, "left").select(
-        partition, F.coalesce("rows_published", F.lit(0)).cast("bigint").alias("rows_published")
-    )
+    year = F.col(partition).cast("int").alias(partition)
+    # One row per year reaches the driver.
+    expected = {r[0]: r[1] for r in fact.groupBy(year).count().collect()}
+    chosen = sorted(expected if years is None else {int(y) for y in years})
+    present = [y for y in chosen if y in expected]
+    if present:
+        (
+            fact.where(F.col(partition).isin(present))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("compression", "zstd")
+            .partitionBy(partition)
+            .parquet(path)
+        )
+    empty = [y for y in chosen if y not in expected]
+    if empty:
+        _clear_partitions(spark, fact, path, partition, empty)
+    published = {r[0]: r[1] for r in
+                 spark.read.schema(fact.schema).parquet(path).groupBy(year).count().collect()} if chosen else {}
+    rows = [(y, published.get(y, 0)) for y in chosen]
+    wrong = [y for y, n in rows if n != expected.get(y, 0)]
+    if wrong:
+        raise RuntimeError(f"published rows differ from the fact in {wrong}")
+    return literal_table(spark, rows, f"{partition} int, rows_published bigint")
 
 
 def _clear_partitions(spark: SparkSession, fact: DataFrame, path: str, partition: str,
@@ -125,11 +128,11 @@ def _clear_partitions(spark: SparkSession, fact: DataFrame, path: str, partition
     )
     try:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        cols = ", ".join(f"`{f.name}`" for f in data_cols)
+        nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in data_cols)
         for v in values:
             spark.sql(
                 f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition}` = {int(v)}) "
-                f"SELECT {cols} FROM {name} WHERE false"
+                f"SELECT {nulls} WHERE false"
             )
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
@@ -166,8 +169,8 @@ def run_manifest(counts: DataFrame, layer: str, run_id: str, started_at: dt.date
     rows = counts.select(
         F.lit(layer).alias("layer"),
         F.lit(run_id).alias("run_id"),
-        F.lit(started_at).cast("timestamp_ntz").alias("started_at"),
-        F.lit(ended_at).cast("timestamp_ntz").alias("ended_at"),
+        time_literal(started_at).alias("started_at"),
+        time_literal(ended_at).alias("ended_at"),
         "table_name",
         F.col("rows").cast("bigint").alias("rows"),
         F.col("new_mark").cast("bigint").alias("new_mark"),
@@ -215,7 +218,3 @@ def column_type_profile(df: DataFrame) -> DataFrame:
         for i, f in enumerate(fields, start=1)
     ]
     return literal_table(df.sparkSession, rows, "position int, column_name string, target_type string")
-
-
-def dimension_paths(root: str, names: Iterable[str]) -> dict[str, str]:
-    return {n: os.path.join(root, n) for n in names}

@@ -75,6 +75,15 @@ SCHEMAS_DDL: dict[str, str] = {
         "rate decimal(5,2), base decimal(14,2), amount decimal(14,2), accrual_month string, "
         "calculated_on date, paid_on date, is_paid boolean"
     ),
+    "site_surveys": (
+        "id bigint, quote_id bigint, surveyor_id bigint, scheduled_at timestamp_ntz, "
+        "done_at timestamp_ntz, is_repeat boolean, note string, rv bigint"
+    ),
+    "installations": (
+        "id bigint, quote_id bigint, installer_id bigint, planned_on date, started_on date, "
+        "finished_on date, has_problem boolean, problem_note string, approved boolean, "
+        "approved_on date, rv bigint"
+    ),
     "customer_accounts": (
         "id bigint, person_type string, name string, trade_name string, tax_id string, "
         "email string, phone string, birth_date date, channel_id smallint, "
@@ -92,16 +101,6 @@ SCHEMAS_DDL: dict[str, str] = {
 
 TABLE_NAMES = tuple(SCHEMAS_DDL)
 
-# Tables that carry a row version and can be loaded incrementally.
-VERSIONED_TABLES = (
-    "quotes",
-    "quote_lines",
-    "stage_trail",
-    "receivables",
-    "installments",
-    "customer_accounts",
-)
-
 
 def column_names(name: str) -> list[str]:
     """Column names of an extract in declared order (no Spark session needed)."""

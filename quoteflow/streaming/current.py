@@ -49,8 +49,7 @@ def read_current(log_path: str, spark: SparkSession) -> DataFrame:
 
 
 def run_current_quotes(spark: SparkSession, source_folder: str, out_root: str,
-                       file_glob: str = "quotes*.parquet", available_now: bool = True,
-                       timeout_s: int = 600):
+                       file_glob: str = "quotes*.parquet", available_now: bool = True):
     """Starts (or resumes) the current-quotes stream; returns the query handle.
 
     With ``available_now`` the query processes everything present and stops.
@@ -76,13 +75,12 @@ def run_current_quotes(spark: SparkSession, source_folder: str, out_root: str,
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     q = writer.start()
     if available_now:
-        q.awaitTermination(timeout_s)
+        q.awaitTermination()  # raises what made the stream fail
     return q, log_path
 
 
 def run_stage_counts(spark: SparkSession, source_folder: str, out_root: str,
-                     file_glob: str = "quotes*.parquet", available_now: bool = True,
-                     timeout_s: int = 600):
+                     file_glob: str = "quotes*.parquet", available_now: bool = True):
     """Live count of current quotes per stage, maintained incrementally per micro-batch.
 
     For the ids whose current row changed in a batch, the previous stage loses one and the
@@ -142,7 +140,7 @@ def run_stage_counts(spark: SparkSession, source_folder: str, out_root: str,
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     q = writer.start()
     if available_now:
-        q.awaitTermination(timeout_s)
+        q.awaitTermination()  # raises what made the stream fail
     return q, counts_path
 
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import random
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quoteflow.operators import conform, core, gates, layer_checks
+from quoteflow.operators import conform, core, gates, layer_checks, quantiles
 from quoteflow.sources.tables import Tables
 
 
@@ -51,38 +54,21 @@ def test_gold_grain_catches_duplicate_keys(spark):
     assert got["fact_quote"] == 1 and got["dim_customer"] == 0
 
 
-def test_orphan_check_counts_null_keys(spark):
-    fact = spark.createDataFrame([(1,), (None,), (3,)], "k bigint")
+def test_orphans_count_null_and_missing_keys(spark):
+    fact = spark.createDataFrame([(1,), (None,), (3,), (3,)], "k bigint")
     dim = spark.createDataFrame([(1,), (2,)], "sk bigint")
-    r = layer_checks.orphan_check(fact, "f", "k", dim, "d", "sk").first()
-    assert r["orphans"] == 2 and not r["ok"]
-
-
-def test_exact_percentile_interpolates(spark):
-    df = spark.createDataFrame([(v,) for v in [1.0, 2.0, 3.0, 4.0, 4.0]], "x double")
-    row = spark.range(1).select(
-        gates.exact_percentile(df, "x", 0.5).alias("m"), gates.exact_percentile(df, "x", 0.9).alias("p")
-    ).first()
-    assert row["m"] == 3.0 and abs(row["p"] - 4.0) < 1e-12
-
-
-def test_radix_selection_equals_percentile(spark, sf001):
-    from quoteflow.operators import quantiles
-
-    t = Tables(spark, sf001)
-    scoped = core.in_scope(core.current_quotes(t.quotes)).where(F.col("gross_total") > 0)
-    for p in (0.0, 0.25, 0.5, 0.9, 1.0):
-        small = quantiles.exact_percentile_value(scoped, "gross_total", p)
-        radix = quantiles.exact_percentile_value(scoped, "gross_total", p, max_distinct=0)
-        assert abs(small - radix) < 1e-6 * max(1.0, abs(small))
-
-
-def test_radix_selection_with_negatives_and_repeats(spark):
-    from quoteflow.operators import quantiles
-
-    vals = [-5, -5, -1, 0, 0, 0, 3, 7, 7, 7, 7, 1 << 40]
-    df = spark.createDataFrame([(v,) for v in vals], "x bigint")
-    for p in (0.1, 0.5, 0.75, 0.99):
-        a = quantiles.exact_percentile_value(df, "x", p)
-        b = quantiles.exact_percentile_value(df, "x", p, max_distinct=0)
-        assert abs(a - b) < 1e-6 * max(1.0, abs(a)), (p, a, b)
+    r = layer_checks.orphans_by_fact({"f": fact}, {"d": dim}, [("f", "k", "d", "sk")]).first()
+    assert r["orphans"] == 3 and not r["ok"]
+
+
+@pytest.mark.parametrize("kind", ["double", "int", "decimal(12,2)"])
+def test_exact_percentile_matches_interpolation(spark, kind):
+    rng = random.Random(5)
+    values = [rng.choice([7, rng.randrange(100_000)]) for _ in range(30_000)]
+    df = spark.createDataFrame([(v,) for v in values], "x long").select(F.col("x").cast(kind))
+    few = df.sparkSession.createDataFrame([(1.0,), (2.0,), (None,), (3.0,), (4.0,), (4.0,)], "x double")
+    for data, own in ((df, values), (few, [1, 2, 3, 4, 4])):
+        for p in (0.0, 0.5, 0.9, 1.0):
+            got = spark.range(1).select(quantiles.exact_percentile(data, "x", p)).first()[0]
+            assert got == pytest.approx(np.percentile(own, 100 * p))
+    assert spark.range(1).select(quantiles.exact_percentile(few.limit(0), "x", 0.5)).first()[0] is None

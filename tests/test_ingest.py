@@ -150,3 +150,29 @@ def test_bronze_completeness_shows_missing_keys(spark):
     staging = spark.createDataFrame([(1,), (2,), (3,)], "id bigint")
     r = ingest.bronze_completeness(log, staging).first()
     assert r["ok"] and r["bronze_ids"] < r["staging_rows"]
+
+
+def test_load_after_reload_keeps_all_other_rows(spark, scratch_dir):
+    loader = ingest.StagingLoader(spark, scratch_dir, "quotes")
+    rows = spark.createDataFrame([(i, i, "20240101T020000", 1, "n") for i in range(1, 121)], SCHEMA)
+    first = loader.reload(rows, "reload-1", dt.datetime(2024, 1, 2))
+    assert (first["inserted"], first["new_mark"]) == (120, 120)
+    changed = spark.createDataFrame([(5, 200, "20240103T020000", 2, "new")], SCHEMA)
+    second = loader.load(changed, "20240103T020000", dt.datetime(2024, 1, 3))
+    assert (second["rows_read"], second["updated"], second["old_mark"]) == (1, 1, 120)
+    assert loader.current().count() == 120
+    again = loader.reload(rows, "reload-2", dt.datetime(2024, 1, 4))
+    assert again["new_mark"] == 120 and loader.last()["snapshot"] == "reload-2"
+
+
+def test_stopped_replay_resumes_from_its_mark(spark, scratch_dir):
+    extract = _loads(spark)
+    loader = ingest.StagingLoader(spark, scratch_dir, "quotes")
+    loads = sorted(r[0] for r in extract.select("load_id").distinct().collect())
+    loader.replay(extract.where(F.col("load_id") <= loads[1]))
+    log = loader.replay(extract)
+    expected = ingest.replay_loads(extract)
+    assert sorted(map(tuple, log.collect())) == sorted(map(tuple, expected[1].collect()))
+    cols = ["id", "rv", "stage", "note", "source_rv"]
+    assert sorted(map(tuple, loader.current().select(cols).collect())) == sorted(
+        map(tuple, expected[0].select(cols).collect()))

@@ -31,8 +31,6 @@ CASES = {
     "loss_reasons": (jobs.loss_reasons, ref.LOSS_REASONS),
     "comparable_ytd": (jobs.comparable_ytd, ref.COMPARABLE_YTD),
     "day_aligned_yoy": (jobs.day_aligned_yoy, ref.DAY_ALIGNED_YOY),
-    "fact_funnel_position": (jobs.fact_funnel_position, ref.FACT_FUNNEL_POSITION),
-    "open_funnel_trend": (jobs.open_funnel_trend, ref.OPEN_FUNNEL_TREND),
     "quote_scope_flags": (jobs.quote_scope_flags, ref.QUOTE_SCOPE_FLAGS),
     "close_date_from_trail": (jobs.close_date_from_trail, ref.CLOSE_DATE_FROM_TRAIL),
     "item_rollup": (jobs.item_rollup, ref.ITEM_ROLLUP),
