@@ -111,10 +111,10 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def fragments(documents: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Fragments of all texts: ``piece, print, doc_id, at, size, inner``.
+    """Fragments of all texts: ``piece, print, doc_id, at, size, mark``.
 
     ``piece`` is the smallest piece they are filed under, ``print`` a hash of the bytes, and
-    ``inner`` says that the piece occurs twice, so the fragment may repeat itself.
+    ``mark`` the place of the piece, -1 if it occurs twice and the fragment may repeat itself.
     """
     width = length - PIECE + 1
 
@@ -147,19 +147,61 @@ def fragments(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                 spans = size - PIECE + 1
                 inside = np.arange(spans.sum()) + np.repeat(begin - np.cumsum(spans) + spans, spans)
                 same = pieces[inside] == np.repeat(smallest[begin], spans)
-                inner = np.add.reduceat(same.astype(np.int64), np.cumsum(spans) - spans) > 1
+                hits, base = np.flatnonzero(same), np.cumsum(spans) - spans
+                times = np.add.reduceat(same.astype(np.int64), base)
+                mark = np.where(times > 1, -1, hits[np.cumsum(times) - times] - base)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(smallest[begin].view(np.int64)), pa.array(prints.view(np.int64)),
                     batch.column(0).take(pa.array(row + doc[begin])),
                     pa.array((begin - offsets[doc[begin]]).astype(np.int64)), pa.array(size.astype(np.int32)),
-                    pa.array(inner)], ["piece", "print", "doc_id", "at", "size", "inner"])
+                    pa.array(mark.astype(np.int32))], ["piece", "print", "doc_id", "at", "size", "mark"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        cut, "piece long, print long, doc_id long, at long, size int, inner boolean")
+        cut, "piece long, print long, doc_id long, at long, size int, mark int")
+
+
+def _narrowed(rows: list[tuple], length: int) -> tuple[list[tuple], list[tuple]]:
+    """The parts of fragments that can hold a repeat, each distinct one once, and later copies.
+
+    Equal strings hold the piece at the same place. Whatever place that is, they agree on one of
+    a few slices around the piece that are hardly shorter than the string, so bytes that no
+    slice shared with another fragment covers need no sorting. Fragments with the piece in two
+    places, or with others of their group in other tasks, are kept whole.
+    """
+    step, rest = 4, length - PIECE
+    whole = {r[0] for r in rows if r[1] or r[4] < 0}
+    slices: dict[tuple, int] = {}
+    for piece, _, _, _, mark, data in rows:
+        if piece not in whole:
+            for g in range(0, min(mark, rest) + 1, step):
+                end = mark + PIECE + max(0, rest - g - step + 1)
+                if end <= len(data):
+                    key = (piece, g, data[mark - g:end])
+                    slices[key] = slices.get(key, 0) + 1
+    kept, copies, first = [], [], {}
+    for piece, spread, doc, at, mark, data in sorted(rows, key=lambda r: (r[2], r[3])):
+        if piece not in whole:
+            shared = [g for g in range(0, min(mark, rest) + 1, step) if slices.get(
+                (piece, g, data[mark - g:mark + PIECE + max(0, rest - g - step + 1)]), 0) > 1]
+            if not shared:
+                continue
+            low = max(0, mark - shared[-1] - step + 1)
+            data, at = data[low:mark + PIECE + rest - shared[0]], at + low
+            if len(data) < length:
+                continue
+            if (piece, data) in first:
+                copies.append((doc, at, at + len(data)))
+                continue
+        first[piece, data] = None
+        kept.append((piece, spread, doc, at, data))
+    kinds: dict[int, int] = {}
+    for row in kept:
+        kinds[row[0]] = kinds.get(row[0], 0) + 1
+    return [row for row in kept if kinds[row[0]] > 1 or row[0] in whole], copies
 
 
 def _repeats(batches, length: int):
-    """Strings in sorted fragments that start earlier in another or the same fragment.
+    """Byte ranges of strings that start earlier in another or the same fragment.
 
     Fragments arrive ordered by group; groups are sorted many at a time. For groups spread over
     several tasks, the first start of every string is returned as well, with its hash.
@@ -167,22 +209,30 @@ def _repeats(batches, length: int):
     held: list[tuple] = []
 
     def finish(rows):
+        rows, found = _narrowed(rows, length)
+        later, firsts, run, last = [], [], [], None
         order = suffix_array([r[4] for r in rows])
-        found, run, last = [], [], None
         for owner, start in [*((o, s) for o, s in order if len(rows[o][4]) - s >= length), (-1, 0)]:
             own = rows[owner][4][start:start + length] if owner >= 0 else None
             if own != last:
                 if run:
-                    starts = sorted((rows[o][2], rows[o][3] + s, rows[o][1]) for o, s in run)
-                    doc, at, spread = starts[0]
-                    found += [(d, p, None) for d, p, _ in starts[1:] if (d, p) != (doc, at)]
-                    if spread:
-                        found.append((doc, at, hashlib.blake2b(last, digest_size=16).digest()))
+                    starts = sorted({(rows[o][2], rows[o][3] + s) for o, s in run})
+                    later += starts[1:]
+                    if rows[run[0][0]][1]:
+                        firsts.append((*starts[0], hashlib.blake2b(last, digest_size=16).digest()))
                 run, last = [], own
             run.append((owner, start))
-        doc, at, print_ = zip(*found) if found else ((), (), ())
-        return pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), pa.array(at, pa.int64()),
-                                           pa.array(print_, pa.binary())], ["doc_id", "at", "string"])
+        ranges: list[list[int]] = []
+        for doc, at in sorted(later):
+            if ranges and ranges[-1][0] == doc and ranges[-1][2] >= at:
+                ranges[-1][2] = at + length
+            else:
+                ranges.append([doc, at, at + length])
+        out = [*((*r, None) for r in [*found, *ranges]), *((d, p, p + length, h) for d, p, h in firsts)]
+        columns = list(zip(*out)) or [()] * 4
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                          ["doc_id", "begin", "end", "string"])
 
     for batch in batches:
         for row in zip(*(c.to_pylist() for c in batch.columns)):
@@ -197,45 +247,46 @@ def _repeats(batches, length: int):
 def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """Byte ranges to remove, possibly overlapping: ``doc_id, begin, end``."""
     rows = stored(fragments(documents, length), "fragments")
-    variants = rows.groupBy("piece", "print").agg(
+    shared = rows.groupBy("piece").agg(F.count("*").alias("n"), F.min("mark").alias("mark"))
+    rows = stored(rows.join(shared.where("n > 1 or mark < 0").select("piece"), "piece", "left_semi"),
+                  "shared-fragments")
+    variants = stored(rows.groupBy("piece", "print").agg(
         F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"),
-        F.first("size").alias("size"), F.first("inner").alias("inner"))
-    variants = stored(variants, "fragment-variants")
+        F.first("size").alias("size"), F.first("mark").alias("mark")), "fragment-variants")
     copied = variants.where("n > 1").select("piece", "print", "first")
     copies = (rows.join(copied, ["piece", "print"]).where("struct(doc_id, at) <> first")
               .select("doc_id", F.col("at").alias("begin"), (F.col("at") + F.col("size")).alias("end")))
 
-    groups = variants.groupBy("piece").agg(F.count("*").alias("kinds"), F.max("inner").alias("any_inner"))
-    groups = groups.where("kinds > 1 or any_inner").withColumn(
-        "parts", F.ceil(F.col("kinds") / (4 * SORTED_FRAGMENTS)))
+    groups = variants.groupBy("piece").agg(F.count("*").alias("kinds"), F.min("mark").alias("least"))
+    groups = groups.where("kinds > 1 or least < 0").select(
+        "piece", F.ceil(F.col("kinds") / (4 * SORTED_FRAGMENTS)).alias("parts"))
     wanted = (variants.join(groups, "piece").select(
-        "piece", "parts", F.col("first.doc_id").alias("doc_id"), F.col("first.at").alias("at"), "size")
-        .groupBy("doc_id").agg(F.collect_list(F.struct("piece", "parts", "at", "size")).alias("parts")))
+        "piece", "parts", F.col("first.doc_id").alias("doc_id"), F.col("first.at").alias("at"), "size", "mark")
+        .groupBy("doc_id").agg(F.collect_list(F.struct("piece", "parts", "at", "size", "mark")).alias("cuts")))
 
     def take(batches):
         for batch in batches:
             for k in range(0, batch.num_rows, 64):
                 part = batch.slice(k, 64)
-                out = [(f["piece"], f["parts"], doc, f["at"], data[f["at"]:f["at"] + f["size"]])
+                out = [(f["piece"], f["parts"], doc, f["at"], f["mark"], data[f["at"]:f["at"] + f["size"]])
                        for doc, text, found in zip(*(c.to_pylist() for c in part.columns))
                        for data in [(text or "").encode()] for f in found]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)],
-                                                 ["piece", "parts", "doc_id", "at", "bytes"])
+                                                 ["piece", "parts", "doc_id", "at", "mark", "bytes"])
 
     texts = (documents.select("doc_id", "text").join(wanted, "doc_id")
-             .mapInArrow(take, "piece long, parts long, doc_id long, at long, bytes binary"))
+             .mapInArrow(take, "piece long, parts long, doc_id long, at long, mark long, bytes binary"))
     salt = F.pmod(F.xxhash64("doc_id", "at"), "parts")
-    sorted_in = (texts.select("piece", (F.col("parts") > 1).alias("spread"), "doc_id", "at", "bytes",
-                              salt.alias("salt"))
-                 .repartition("piece", "salt").sortWithinPartitions("piece", "salt").drop("salt"))
-    found = stored(sorted_in.mapInArrow(lambda b: _repeats(b, length),
-                                        "doc_id long, at long, string binary"), "repeats")
+    together = (texts.select("piece", (F.col("parts") > 1).alias("spread"), "doc_id", "at", "mark", "bytes",
+                             salt.alias("salt"))
+                .repartition("piece", "salt").sortWithinPartitions("piece", "salt").drop("salt"))
+    found = stored(together.mapInArrow(lambda b: _repeats(b, length),
+                                       "doc_id long, begin long, end long, string binary"), "repeats")
     spread = found.where("string is not null")
-    firsts = spread.groupBy("string").agg(F.min(F.struct("doc_id", "at")).alias("first"))
-    later = spread.join(firsts, "string").where("struct(doc_id, at) <> first").select("doc_id", "at")
-    strings = found.where("string is null").select("doc_id", "at").union(later).select(
-        "doc_id", F.col("at").alias("begin"), (F.col("at") + length).alias("end"))
-    return copies.union(strings)
+    firsts = spread.groupBy("string").agg(F.min(F.struct("doc_id", "begin")).alias("first"))
+    later = spread.join(firsts, "string").where("struct(doc_id, begin) <> first")
+    spans = [x.select("doc_id", "begin", "end") for x in (found.where("string is null"), later)]
+    return copies.union(spans[0]).union(spans[1])
 
 
 def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
