@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteflow.llm.graph import stored
+from quoteflow.llm.text import whole_texts
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 WINDOW = 2048
@@ -135,7 +136,7 @@ def token_rows(documents: DataFrame, tokenizer_path: str, end_id: int = END_ID)
                     ["doc_id", "part", "at", "ids"])
                 at += int(starts[-1])
 
-    return documents.select("doc_id", "text").mapInArrow(
+    return whole_texts(documents, "doc_id", "text").mapInArrow(
         encode, "doc_id long, part long, at long, ids binary")
 
 

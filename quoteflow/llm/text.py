@@ -14,8 +14,10 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 PIECE_BYTES = 1 << 20
+BATCH_BYTES = 1 << 23
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -31,6 +33,15 @@ _codes[ord("A"):ord("Z") + 1] = _codes[ord("a"):ord("z") + 1]
 BYTE_CODES = _codes
 
 
+def whole_texts(table: DataFrame, *columns: str) -> DataFrame:
+    """Columns of a table of texts, sent to Python in batches of bounded bytes.
+
+    A batch of ten thousand long texts would not fit beside an executor's other work.
+    """
+    table.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return table.select(*columns)
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string column and the offsets of its rows; a null is an empty text."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
