@@ -8,13 +8,14 @@ window. Only the last window can be short, so padding is below one window for th
 
 from __future__ import annotations
 
+import base64
 import os
-import re
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,86 +23,20 @@ from pyspark.sql import functions as F
 from quoteflow.llm.graph import stored
 from quoteflow.llm.text import whole_texts
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
+TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 WINDOW = 2048
 END_ID = 1
-CACHED_WORDS = 150_000
 
-SPACE_RUN = re.compile(r"\s\s")
-WORD_START = re.compile(r"(?<=\S)(?= \S)")
-#: Inside a word, pieces also end where a letter meets a mark and around a single line end.
-INNER_START = re.compile(r"(?<=[^\W_])(?=[^\w\s])|(?<=\S)(?=\s)|(?<=\S\n)(?=\S)")
-
-
-class WordEncoder:
-    """Token ids of whole texts; the first ``CACHED_WORDS`` distinct words are encoded only once.
-
-    Byte-level pieces never cross the start of a space that stands alone between two words, so
-    a text's ids are the ids of its words in a row.
-    """
-
-    def __init__(self, tokenizer_path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, int] = {}
-        self.parts: dict[str, list[int]] = {}
-        self.ids = np.zeros(1 << 20, np.uint32)
-        self.starts = np.zeros(1 << 18, np.int64)
-
-    def _learn(self, words: list[str]) -> None:
-        first = len(self.known)
-        parts = [[w] if w[1:].isalpha() else INNER_START.split(w) for w in words]
-        new = list({p for own in parts for p in own if p not in self.parts})
-        for begin in range(0, len(new), 10_000):
-            some = new[begin:begin + 10_000]
-            self.parts.update(zip(some, (
-                e.ids for e in self.tokenizer.encode_batch(some, add_special_tokens=False))))
-        encoded = [i for own in parts for p in own for i in self.parts[p]]
-        sizes = np.fromiter((sum(len(self.parts[p]) for p in own) for own in parts), np.int64, len(parts))
-        if len(self.parts) > CACHED_WORDS:
-            for part in new:
-                del self.parts[part]
-        begin, end = int(self.starts[first]), int(self.starts[first]) + len(encoded)
-        if first + len(words) >= len(self.starts):
-            self.starts = np.resize(self.starts, 2 * (first + len(words)))
-        if end > len(self.ids):
-            self.ids = np.resize(self.ids, 2 * end)
-        self.ids[begin:end] = encoded
-        self.starts[first + 1:first + 1 + len(words)] = begin + np.cumsum(sizes)
-        self.known.update(zip(words, range(first, first + len(words))))
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, and where each text's begin (plus the end)."""
-        words: list[str] = []
-        counts = []
-        for text in texts:
-            if SPACE_RUN.search(text):
-                parts = WORD_START.split(text)
-            else:
-                head, *tail = text.split(" ")
-                parts = [head, *[" " + w for w in tail]]
-            words += parts
-            counts.append(len(parts))
-        missing = list({w for w in words if w not in self.known})
-        if missing:
-            self._learn(missing)
-        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        sizes = self.starts[at + 1] - self.starts[at]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        inside = np.arange(ends[-1]) + np.repeat(self.starts[at] - ends[:-1], sizes)
-        if len(self.known) > CACHED_WORDS:
-            for word in missing:
-                del self.known[word]
-        return self.ids[inside], ends[np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)]
+#: How the vocabulary splits texts before merging bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_path: str) -> WordEncoder:
-    """The encoder of this Python worker, kept for its next tasks."""
-    return WordEncoder(tokenizer_path)
+def _encoding(tokenizer_path: str) -> tiktoken.Encoding:
+    """The encoding of a rank file, kept by a Python worker for its next tasks."""
+    with open(tokenizer_path, "rb") as lines:
+        ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 def _runs(column: pa.Array, size: int = 1 << 20):
@@ -122,12 +57,12 @@ def token_rows(documents: DataFrame, tokenizer_path: str, end_id: int = END_ID)
     ``ids`` holds little-endian unsigned 32-bit numbers.
     """
     def encode(batches):
-        encoder, part, at = _encoder(tokenizer_path), TaskContext.get().partitionId(), 0
+        encoding, part, at = _encoding(tokenizer_path), TaskContext.get().partitionId(), 0
         for batch in batches:
             for row, end, texts in _runs(batch.column(1)):
-                ids, starts = encoder.encode(texts)
-                ids = np.insert(ids, starts[1:], end_id).astype("<u4")
-                starts = starts + np.arange(len(starts))
+                ids = [np.append(encoding.encode_to_numpy(t, disallowed_special=()), end_id) for t in texts]
+                starts = np.concatenate([[0], np.cumsum([len(i) for i in ids])])
+                ids = np.concatenate(ids).astype("<u4")
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(row, end - row), pa.array(np.full(end - row, part)),
                     pa.array(at + starts[:-1]),

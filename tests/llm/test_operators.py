@@ -111,8 +111,9 @@ def test_repeats_equal_brute_force(docs, empty, monkeypatch):
 def test_packing_round_trip(docs, empty):
     from tokenizers import Tokenizer
 
-    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
-    tokenizer = Tokenizer.from_file(path)
+    folder = os.environ["TOKENIZER_DIR"]
+    path = os.path.join(folder, packing.TOKENIZER_FILE)
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     pieces = packing.pack_documents(docs, path, window=64).toPandas().sort_values(["sequence_id", "offset"])
     sizes = pieces.groupby("sequence_id")["length"].sum()
     assert (sizes.iloc[:-1] == 64).all() and (pieces["length"] > 0).all()
