@@ -146,7 +146,7 @@ def _matchers(documents: DataFrame, benchmark: DataFrame) -> Iterator[Matcher]:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(seeds.view(np.int64)), pa.array(times)], ["seed", "n"])
 
-        counts = (tx.whole_texts(documents, "text").mapInArrow(count, "seed long, n long")
+        counts = (tx.bounded_batches(documents, "text").mapInArrow(count, "seed long, n long")
                   .groupBy("seed").agg(F.sum("n").alias("n")).toPandas())
         matcher.keep_rare(counts["seed"].to_numpy(np.int64).view(np.uint64), counts["n"].to_numpy(np.int64))
         yield matcher
@@ -171,7 +171,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, least_score: float
                     pa.array(found["item"].to_numpy(np.int64)), pa.array(found["score"].to_numpy(float)),
                     pa.array(found["start"].to_numpy(np.int64)), pa.array(found["end"].to_numpy(np.int64))],
                     ["doc_id", "item_id", "score", "start_word", "end_word"])
-        return tx.whole_texts(documents, "doc_id", "text").mapInArrow(find, schema)
+        return tx.bounded_batches(documents, "doc_id", "text").mapInArrow(find, schema)
 
     found = [scan(matcher) for matcher in _matchers(documents, benchmark)]
     return reduce(DataFrame.union, found) if found else documents.sparkSession.createDataFrame([], schema)

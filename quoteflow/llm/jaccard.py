@@ -65,7 +65,7 @@ def frequent_shingles(documents: DataFrame, words: int = 5, keep: int = FREQUENT
                         [pa.array(found[often].view(np.int64)), pa.array(times[often])], ["s", "n"])
                     values, size = [], 0
 
-    top = (tx.whole_texts(documents, "text").mapInArrow(count, "s long, n long").groupBy("s")
+    top = (tx.bounded_batches(documents, "text").mapInArrow(count, "s long, n long").groupBy("s")
            .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "s").limit(keep).toPandas())
     shingles = top["s"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(shingles)
@@ -94,7 +94,7 @@ def _prefixes(documents: DataFrame, order, words: int, percent: int) -> DataFram
                                              pa.array(values[inside].view(np.int64)))],
                     ["doc_id", "n", "set_key", "prefix"])
 
-    return tx.whole_texts(documents, "doc_id", "text").mapInArrow(build, schema)
+    return tx.bounded_batches(documents, "doc_id", "text").mapInArrow(build, schema)
 
 
 def _similar(pairs: DataFrame, documents: DataFrame, order, words: int, percent: int) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quoteflow.llm.text import whole_texts
+from quoteflow.llm.text import bounded_batches
 
 PROFILE_SIZE = 400
 UNKNOWN = "und"
@@ -122,7 +122,7 @@ def identify(documents: DataFrame, profiles: pd.DataFrame, size: int = PROFILE_S
         return pd.DataFrame(out, columns=["lang_pred", "score"])
 
     rest = [c for c in documents.columns if c.lower() not in ("lang_pred", "score")]
-    return (whole_texts(documents, *rest).withColumn("found_language", nearest("text"))
+    return (bounded_batches(documents, *rest).withColumn("found_language", nearest("text"))
             .select(*rest, "found_language.lang_pred", "found_language.score"))
 
 

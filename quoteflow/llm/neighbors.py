@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.llm.graph import components, stored
+from quoteflow.llm.text import bounded_batches
 
 SAMPLE_ROWS = 20_000
-CELL_ROWS = 2_000
+CELL_ROWS = 20_000
 MOST_CELLS = 4_096
-BLOCK_ROWS = 1_024
+BLOCK_ROWS = 512
 
 
 def fit_cells(vectors: np.ndarray, cells: int, rounds: int = 12, seed: int = 7) -> np.ndarray:
@@ -67,7 +68,7 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.93, column: str = "emb
     vectors of different length. Centroids are fitted on at most ``sample_rows`` vectors; they
     decide where vectors are compared, not which links are found.
     """
-    spark = vectors.sparkSession
+    vectors = bounded_batches(vectors, *dict.fromkeys(["vec_id", column, label]))  # blocks are large, batches small
     members = stored(_usable(vectors, column, label)
                      .withColumn("kind", F.concat_ws(":", "label", F.octet_length("unit"))), "units")
     classes = stored(members.groupBy("kind", "unit").agg(

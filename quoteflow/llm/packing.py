@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteflow.llm.graph import stored
-from quoteflow.llm.text import whole_texts
+from quoteflow.llm.text import bounded_batches
 
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 WINDOW = 2048
@@ -71,7 +71,7 @@ def token_rows(documents: DataFrame, tokenizer_path: str, end_id: int = END_ID)
                     ["doc_id", "part", "at", "ids"])
                 at += int(starts[-1])
 
-    return whole_texts(documents, "doc_id", "text").mapInArrow(
+    return bounded_batches(documents, "doc_id", "text").mapInArrow(
         encode, "doc_id long, part long, at long, ids binary")
 
 

@@ -190,7 +190,7 @@ def word_counts(documents: DataFrame) -> DataFrame:
                 found, times = np.unique(words, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["word", "n"])
 
-    return (tx.whole_texts(documents, "text").mapInArrow(count, "word long, n long")
+    return (tx.bounded_batches(documents, "text").mapInArrow(count, "word long, n long")
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
@@ -264,7 +264,7 @@ def train_model(training: DataFrame, lexicon: Lexicon) -> RecurrentModel:
             yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([total.tobytes()], pa.binary())], ["n", "w"])
 
     share = training.where(F.pmod(F.xxhash64(F.col("doc_id"), F.lit(2)), F.lit(TRAINED_SHARE)) == 0)
-    copies = tx.whole_texts(share, "text").mapInArrow(carry_on, "n long, w binary")
+    copies = tx.bounded_batches(share, "text").mapInArrow(carry_on, "n long, w binary")
     groups = max(1, int(copies.rdd.getNumPartitions() ** 0.5))
     seen, total = 0, 0.0
     for row in copies.repartition(groups).mapInArrow(add, "n long, w binary").toLocalIterator():
@@ -325,7 +325,7 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
             yield table.append_column("model", pa.array(scores[at:at + table.num_rows]))
             at += table.num_rows
 
-    rows = stored(tx.whole_texts(documents, "doc_id", "text").mapInArrow(
+    rows = stored(tx.bounded_batches(documents, "doc_id", "text").mapInArrow(
         score, "doc_id long, n_tokens long, n_known long, logs double, other_logs double, "
                "others double, rare array<long>, model double"), "scores")
     rare = (rows.select("doc_id", F.explode("rare").alias("word")).groupBy("doc_id", "word")

@@ -156,7 +156,7 @@ def fragments(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                     pa.array((begin - offsets[doc[begin]]).astype(np.int64)), pa.array(size.astype(np.int32)),
                     pa.array(mark.astype(np.int32))], ["piece", "print", "doc_id", "at", "size", "mark"])
 
-    return tx.whole_texts(documents, "doc_id", "text").mapInArrow(
+    return tx.bounded_batches(documents, "doc_id", "text").mapInArrow(
         cut, "piece long, print long, doc_id long, at long, size int, mark int")
 
 

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.llm.text import whole_texts
+from quoteflow.llm.text import bounded_batches
 
 #: Given names by script and gender; a name is exchanged for another of its own list.
 GIVEN_NAMES = {
@@ -166,7 +166,7 @@ def with_surrogates(documents: DataFrame, key: str) -> DataFrame:
         return pd.DataFrame([(None, 0) if t is None else own.replace(t) for t in texts], columns=["text", "n"])
 
     names = [c for c in documents.columns if c.lower() != "n_entities"]
-    return (whole_texts(documents, *names).withColumn("changed_text", change("text"))
+    return (bounded_batches(documents, *names).withColumn("changed_text", change("text"))
             .select(*(F.col("changed_text.text") if c == "text" else F.col(c) for c in names),
                     F.col("changed_text.n").alias("n_entities")))
 

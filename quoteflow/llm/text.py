@@ -33,8 +33,8 @@ _codes[ord("A"):ord("Z") + 1] = _codes[ord("a"):ord("z") + 1]
 BYTE_CODES = _codes
 
 
-def whole_texts(table: DataFrame, *columns: str) -> DataFrame:
-    """Columns of a table of texts, sent to Python in batches of bounded bytes.
+def bounded_batches(table: DataFrame, *columns: str) -> DataFrame:
+    """Columns of a table of long values, sent to Python in batches of bounded bytes.
 
     A batch of ten thousand long texts would not fit beside an executor's other work.
     """
