@@ -25,9 +25,11 @@ def exact_percentile(values: DataFrame, col: str, p: float) -> Column:
         (F.col("most") if p >= 1 - slack else F.col("b")[1]).alias("high"))
     # One row on the right side; a value outside the bracket keeps only its side.
     inside = F.col("v").between(F.col("low"), F.col("high"))
+    # Interpolation may need one value beyond the bracket: the nearest on that side.
+    edge = F.when(F.first(F.col("v") < F.col("low")), F.max("v")).otherwise(F.min("v"))
     counted = (v.crossJoin(F.broadcast(bracket))
                .groupBy(F.when(inside, F.col("v")).alias("at"), (F.col("v") < F.col("low")).alias("below"))
-               .agg(F.count("*").alias("n"), F.min("v").alias("v"), F.first("total").alias("total")))
+               .agg(F.count("*").alias("n"), edge.alias("v"), F.first("total").alias("total")))
     upto = F.sum("n").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
     place = (F.col("total") - 1) * F.lit(p)
 

@@ -67,7 +67,8 @@ def test_exact_percentile_matches_interpolation(spark, kind):
     values = [rng.choice([7, rng.randrange(100_000)]) for _ in range(30_000)]
     df = spark.createDataFrame([(v,) for v in values], "x long").select(F.col("x").cast(kind))
     few = df.sparkSession.createDataFrame([(1.0,), (2.0,), (None,), (3.0,), (4.0,), (4.0,)], "x double")
-    for data, own in ((df, values), (few, [1, 2, 3, 4, 4])):
+    odd = df.sparkSession.range(1093).select((F.col("id") * 3).cast(kind).alias("x"))
+    for data, own in ((df, values), (few, [1, 2, 3, 4, 4]), (odd, range(0, 3279, 3))):
         for p in (0.0, 0.5, 0.9, 1.0):
             got = spark.range(1).select(quantiles.exact_percentile(data, "x", p)).first()[0]
             assert got == pytest.approx(np.percentile(own, 100 * p))
