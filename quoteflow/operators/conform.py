@@ -56,16 +56,7 @@ def primary_address(addresses: Column) -> Column:
 
 def silver_customers(customers: DataFrame) -> DataFrame:
     """Conformed customers: name key, canonical id, duplicate flag and primary geography."""
-    canon = canonical_customers(customers)
-    geo = customers.select(
-        "id", primary_address(F.col("addresses")).alias("_a")
-    ).select(
-        "id",
-        F.col("_a.district").alias("district"),
-        F.col("_a.city").alias("city"),
-        F.col("_a.state").alias("state"),
-    )
-    return canon.join(geo, "id").select(
+    return with_customer_rules(customers).select(
         "id",
         "normalized_name",
         "canonical_id",
@@ -73,7 +64,24 @@ def silver_customers(customers: DataFrame) -> DataFrame:
         "district",
         "city",
         "state",
-        F.col("district").isNull().alias("missing_district"),
+        "missing_district",
+    )
+
+
+def with_customer_rules(customers: DataFrame) -> DataFrame:
+    """Adds the name key, canonical id, duplicate flag and primary geography to customers."""
+    named = customers.withColumns({"normalized_name": normalize_name("name"),
+                                   "_a": primary_address(F.col("addresses"))})
+    canon = named.groupBy("normalized_name").agg(F.min("id").alias("canonical_id"))
+    return named.join(canon, "normalized_name", "left").select(
+        *customers.columns,
+        "normalized_name",
+        "canonical_id",
+        (F.col("canonical_id") != F.col("id")).alias("is_duplicate"),
+        F.col("_a.district").alias("district"),
+        F.col("_a.city").alias("city"),
+        F.col("_a.state").alias("state"),
+        F.col("_a.district").isNull().alias("missing_district"),
     )
 
 
@@ -206,6 +214,11 @@ def revision_count(current: DataFrame, audit: DataFrame) -> DataFrame:
 
 def current_step(current: DataFrame, steps: DataFrame, registry: DataFrame) -> DataFrame:
     """Name of the newest live post-sale step, and wins that have none."""
+    return with_current_step(current.select("id", "stage_id"), steps, registry).drop("stage_id")
+
+
+def with_current_step(current: DataFrame, steps: DataFrame, registry: DataFrame) -> DataFrame:
+    """Adds ``step_status`` and ``won_without_steps`` to quotes."""
     newest = (
         steps.where(F.col("cancelled_at").isNull())
         .groupBy(F.col("quote_id").alias("id"))
@@ -218,8 +231,8 @@ def current_step(current: DataFrame, steps: DataFrame, registry: DataFrame) -> D
     named = newest.join(types, "step_type_id", "left").select(
         "id", F.lit(True).alias("_has"), "_name"
     )
-    return current.select("id", "stage_id").join(named, "id", "left").select(
-        "id",
+    return current.join(named, "id", "left").select(
+        *[F.col(c) for c in current.columns],
         F.when(F.col("_has"), F.coalesce("_name", F.lit("NOT DEFINED")))
         .otherwise(F.lit("NOT DEFINED"))
         .alias("step_status"),
@@ -245,12 +258,16 @@ def catalog_items(registry: DataFrame) -> DataFrame:
 
 def silver_quote_lines(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """Lines with a known catalogue item, with cancelled flag, category and margin."""
+    return with_line_rules(lines, registry).select("id", "quote_id", "cancelled", "category_id", "margin")
+
+
+def with_line_rules(lines: DataFrame, registry: DataFrame) -> DataFrame:
+    """Adds cancelled flag, category and margin to the lines with a known catalogue item."""
     items = catalog_items(registry).select(
         F.col("id").alias("catalog_item_id"), F.col("parent_id").alias("category_id")
     )
     return lines.join(items, "catalog_item_id").select(
-        "id",
-        "quote_id",
+        *[F.col(c) for c in lines.columns],
         F.col("cancelled_at").isNotNull().alias("cancelled"),
         "category_id",
         (F.col("line_total") - F.coalesce(F.col("line_cost"), F.lit(0)))
@@ -261,25 +278,39 @@ def silver_quote_lines(lines: DataFrame, registry: DataFrame) -> DataFrame:
 
 def late_steps(steps: DataFrame, registry: DataFrame, t_date: Column) -> DataFrame:
     """Steps finished after their deadline, or still open with the deadline before T."""
+    known = with_step_rules(steps, registry, t_date).where("known_step")
+    return known.select("id", "step_name", "step_order", "late")
+
+
+def with_step_rules(steps: DataFrame, registry: DataFrame, t_date: Column) -> DataFrame:
+    """Adds the step type's name and order, whether it is registered, and the late flag."""
     types = core.registry_kind(registry, "step_type").select(
         F.col("id").cast("smallint").alias("step_type_id"),
         F.col("name").alias("step_name"),
         F.col("sort_order").alias("step_order"),
+        F.lit(True).alias("_known"),
     )
     late = F.col("cancelled_at").isNull() & (
         (F.col("finished_at").isNotNull() & (F.to_date("finished_at") > F.col("due_on")))
         | (F.col("finished_at").isNull() & (F.col("due_on") < t_date))
     )
-    return steps.join(types, "step_type_id").select(
-        "id", "step_name", "step_order", F.coalesce(late, F.lit(False)).alias("late")
+    return steps.join(types, "step_type_id", "left").select(
+        *[F.col(c) for c in steps.columns], "step_name", "step_order",
+        F.coalesce("_known", F.lit(False)).alias("known_step"),
+        F.coalesce(late, F.lit(False)).alias("late"),
     )
 
 
 def audit_amounts(audit: DataFrame) -> DataFrame:
     """Old and new amounts parsed from the text of money-field audit rows."""
+    return with_audit_amounts(audit).select("id", "old_amount", "new_amount")
+
+
+def with_audit_amounts(audit: DataFrame) -> DataFrame:
+    """Adds ``old_amount`` and ``new_amount`` to audit rows; null outside the money fields."""
     money = F.col("field").isin(*AMOUNT_FIELDS)
     return audit.select(
-        "id",
+        *[F.col(c) for c in audit.columns],
         F.when(money, parse_br_amount("old_value")).alias("old_amount"),
         F.when(money, parse_br_amount("new_value")).alias("new_amount"),
     )

@@ -26,7 +26,13 @@ def _key(c: str) -> Column:
 def with_canonical_customer(df: DataFrame, customers: DataFrame,
                             customer_col: str = "customer_id") -> DataFrame:
     """Adds ``sk_customer``: the canonical id of the quote's customer (-1 if unknown)."""
-    canon = conform.canonical_customers(customers).select(
+    return with_customer_key(df, conform.canonical_customers(customers), customer_col)
+
+
+def with_customer_key(df: DataFrame, canonical: DataFrame,
+                      customer_col: str = "customer_id") -> DataFrame:
+    """Adds ``sk_customer`` from customers whose ``canonical_id`` is known already."""
+    canon = canonical.select(
         F.col("id").alias(customer_col), F.col("canonical_id").alias("_canonical")
     )
     return df.join(canon, customer_col, "left").select(
@@ -52,7 +58,11 @@ def fact_quote(
     q = conform.with_item_rollup(q, lines)
     q = core.count_children(q, "id", follow_ups, "quote_id", "follow_ups")
     q = core.count_children(q, "id", audit, "quote_id", "revisions", where=conform.revision_filter())
-    q = with_canonical_customer(q, customers)
+    return quote_fact(with_canonical_customer(q, customers))
+
+
+def quote_fact(q: DataFrame) -> DataFrame:
+    """The quote fact from in-scope quotes that hold their conformed columns and ``sk_customer``."""
     # First in-scope quote of each canonical customer by (created_at, id): an aggregate
     # joined back, so one customer with very many quotes is combined on the map side.
     first = q.groupBy("sk_customer").agg(F.min(F.struct("created_at", "id")).alias("_first"))
@@ -101,11 +111,11 @@ def fact_quote(
 # ------------------------------------------------------------------------------ sale
 
 
-def sale_collections(
-    receivables: DataFrame, installments: DataFrame, payments: DataFrame, t_date: Column
-) -> DataFrame:
-    """Per quote, over live receivables: first payment, received, installments, overdue."""
-    inst = conform.with_installment_status(installments, payments, t_date)
+def sale_collections(receivables: DataFrame, inst: DataFrame) -> DataFrame:
+    """Per quote, over live receivables: first payment, received, installments, overdue.
+
+    ``inst`` holds the installments with their payment status.
+    """
     live = receivables.where(F.col("cancelled_on").isNull()).select(
         F.col("id").alias("receivable_id"), "quote_id"
     )
@@ -137,7 +147,13 @@ def fact_sale(
     q = conform.with_item_rollup(q, lines)
     q = with_canonical_customer(q, customers)
     q = core.exists_flag(q, "id", receivables, "quote_id", "_has_receivable")
-    q = q.join(sale_collections(receivables, installments, payments, t_date), "id", "left")
+    q = q.withColumn("won_without_receivable", ~F.col("_has_receivable"))
+    return sale_fact(q, receivables, conform.with_installment_status(installments, payments, t_date))
+
+
+def sale_fact(q: DataFrame, receivables: DataFrame, inst: DataFrame) -> DataFrame:
+    """The sale fact from won in-scope quotes and installments that hold their conformed columns."""
+    q = q.join(sale_collections(receivables, inst), "id", "left")
     zero = F.lit(0)
     total_commission = (
         F.coalesce("seller_commission", zero)
@@ -164,7 +180,7 @@ def fact_sale(
         F.coalesce("amount_received", zero).cast("decimal(18,2)").alias("amount_received"),
         F.coalesce("installments", zero).cast("bigint").alias("installments"),
         F.coalesce("overdue_installments", zero).cast("bigint").alias("overdue_installments"),
-        _flag(~F.col("_has_receivable")).alias("no_receivable"),
+        _flag(F.col("won_without_receivable")).alias("no_receivable"),
         _flag(F.col("gross_total") == 0).alias("is_zero_value"),
         _flag(F.col("partner_id").isNotNull()).alias("has_partner"),
     )
@@ -176,7 +192,11 @@ def fact_sale(
 def fact_commission(current: DataFrame, commissions: DataFrame) -> DataFrame:
     """One row per commission of an in-scope quote, by accrual year."""
     scoped = core.in_scope(current)
-    c = conform.with_commission_variance(commissions, scoped)
+    return commission_fact(conform.with_commission_variance(commissions, scoped))
+
+
+def commission_fact(c: DataFrame) -> DataFrame:
+    """The commission fact from in-scope commissions with their expected rate and variance."""
     supervisor = F.col("kind") == config.SUPERVISOR_KIND
     divergent = (~supervisor) & F.col("expected_rate").isNotNull() & (
         F.col("rate") != F.col("expected_rate")
@@ -207,7 +227,15 @@ def fact_commission(current: DataFrame, commissions: DataFrame) -> DataFrame:
 
 def fact_quote_item(current: DataFrame, lines: DataFrame, registry: DataFrame) -> DataFrame:
     """Every line of an in-scope quote with a known catalogue item, cancelled ones flagged."""
-    quotes = core.in_scope(current).select(
+    items = conform.catalog_items(registry).select(
+        F.col("id").alias("catalog_item_id"), F.col("parent_id").alias("category_id")
+    )
+    return quote_item_fact(core.in_scope(current), lines.join(items, "catalog_item_id"))
+
+
+def quote_item_fact(scoped: DataFrame, lines: DataFrame) -> DataFrame:
+    """The line fact from in-scope quotes and lines that hold their ``category_id``."""
+    quotes = scoped.select(
         F.col("id").alias("quote_id"),
         F.col("created_at").alias("_created"),
         "branch_id",
@@ -215,20 +243,16 @@ def fact_quote_item(current: DataFrame, lines: DataFrame, registry: DataFrame) -
         "channel_id",
         "stage_id",
     )
-    items = conform.catalog_items(registry).select(
-        F.col("id").alias("catalog_item_id"), F.col("parent_id").alias("sk_category")
-    )
     cost = F.coalesce(F.col("line_cost"), F.lit(0)).cast("decimal(14,2)")
     return (
         lines.join(quotes, "quote_id")
-        .join(items, "catalog_item_id")
         .select(
             F.year("_created").cast("int").alias("year"),
             F.col("id").alias("sk_quote_item"),
             F.col("quote_id").alias("sk_quote"),
             date_key("_created").alias("sk_created_date"),
             F.col("catalog_item_id").alias("sk_item"),
-            "sk_category",
+            F.col("category_id").alias("sk_category"),
             _key("room_id").alias("sk_room"),
             F.col("branch_id").cast("bigint").alias("sk_branch"),
             F.col("seller_id").alias("sk_seller"),
@@ -258,22 +282,23 @@ def fact_installment(
     """Every live installment of an in-scope quote, by due year."""
     t_date = core.as_of_date(current)
     quotes = with_canonical_customer(
-        core.in_scope(current).select(
-            F.col("id").alias("quote_id"), "customer_id", "seller_id", "branch_id"
-        ),
-        customers,
+        core.in_scope(current).select("id", "customer_id", "seller_id", "branch_id"), customers
     )
+    return installment_fact(quotes, receivables,
+                            conform.with_installment_status(installments, payments, t_date))
+
+
+def installment_fact(quotes: DataFrame, receivables: DataFrame, inst: DataFrame) -> DataFrame:
+    """The installment fact from in-scope quotes with ``sk_customer`` and installments with status."""
+    quotes = quotes.select(F.col("id").alias("quote_id"), "sk_customer", "seller_id", "branch_id")
     recv = receivables.select(
         F.col("id").alias("receivable_id"),
         "quote_id",
         F.col("payment_method_id").alias("_method"),
         "installment_count",
     )
-    inst = conform.with_installment_status(
-        installments.where(F.col("cancelled_on").isNull()), payments, t_date
-    )
     return (
-        inst.join(recv, "receivable_id")
+        inst.where(F.col("cancelled_on").isNull()).join(recv, "receivable_id")
         .join(quotes, "quote_id")
         .select(
             F.year("due_on").cast("int").alias("year"),

@@ -901,18 +901,42 @@ def stream_stage_counts(spark: SparkSession, path: str) -> DataFrame:
 
 def silver_build(spark: SparkSession, path: str) -> DataFrame:
     out = os.path.join(new_run_dir(spark, "lake"), "silver")
-    return layers.silver_build(spark, path, out)
+    return layers.silver_build(Context(spark, path).t, out)
 
 
 def gold_build(spark: SparkSession, path: str) -> DataFrame:
-    root = new_run_dir(spark, "lake")
+    return _gold_in(spark, path, new_run_dir(spark, "lake"))
+
+
+def _gold_in(spark: SparkSession, path: str, root: str) -> DataFrame:
     silver_root = os.path.join(root, "silver")
-    layers.silver_build(spark, path, silver_root).collect()
     c = Context(spark, path)
+    layers.silver_build(c.t, silver_root)
     return layers.gold_build(spark, silver_root, os.path.join(root, "gold"), _as_of_id(c),
                              _as_of_time(c))
 
 
+def publish_star_schema(spark: SparkSession, path: str) -> DataFrame:
+    """Builds the star schema, publishes all of it and reconciles the copy with gold."""
+    root = new_run_dir(spark, "lake")
+    built = _gold_in(spark, path, root)
+    names = [r[0] for r in built.select("table_name").collect()]  # one per gold table
+    return layers.publish_star_schema(spark, os.path.join(root, "gold"), os.path.join(root, "served"),
+                                      names, _as_of_id(Context(spark, path)))
+
+
+def staging_load_all(spark: SparkSession, path: str) -> DataFrame:
+    """Mirrors all versioned tables in two runs: the source half-way through its versions, then now."""
+    c, root = Context(spark, path), new_run_dir(spark, "staging")
+    middle = {n: c.t.get(n).agg(F.floor((F.min("rv") + F.max("rv")) / 2)).first()[0] or 0
+              for n in layers.VERSIONED}
+    columns = ("table_name", "rows_read", "inserted", "updated", "old_mark", "new_mark")
+    rows = [(run, *(e[k] for k in columns)) for run, upto in ((1, middle), (2, None))
+            for e in layers.ingest_tables(c.t, root, f"run{run}", _as_of_time(c), upto)]
+    return literal_table(spark, rows, "run int, table_name string, rows_read bigint, inserted bigint, "
+                                      "updated bigint, old_mark bigint, new_mark bigint")
+
+
 def daily_run(spark: SparkSession, path: str) -> DataFrame:
     c = Context(spark, path)
     root = new_run_dir(spark, "daily")

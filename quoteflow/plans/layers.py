@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,42 +25,33 @@ QUOTE_COLUMNS = column_names("quotes")
 
 def _quote_rules(t: Tables, current: DataFrame) -> DataFrame:
     q = layer_checks.silver_quotes(current, t.registry, t.stage_trail, t.quote_lines)
-    for extra in (
-        conform.free_text_partner(current),
-        conform.follow_up_count(current, t.follow_ups),
-        conform.revision_count(current, t.quote_audit),
-        conform.current_step(current, t.quote_steps, t.registry),
-        conform.won_without_receivable(current, t.receivables),
-    ):
-        q = q.join(extra, "id", "left")
+    q = core.count_children(q, "id", t.follow_ups, "quote_id", "follow_ups")
+    q = core.count_children(q, "id", t.quote_audit, "quote_id", "revisions",
+                            where=conform.revision_filter())
+    q = conform.with_current_step(q, t.quote_steps, t.registry)
+    q = core.exists_flag(q, "id", t.receivables, "quote_id", "_has_receivable")
     return q.withColumns(
         {
+            "partner_text": conform.partner_text(),
+            "won_without_receivable": core.is_won() & ~F.col("_has_receivable"),
             "sentinel_close": conform.sentinel_close(),
             "closed_before_created": conform.closed_before_created(),
             "zero_value": F.col("gross_total") == 0,
         }
-    )
+    ).drop("_has_receivable")
 
 
-def silver_tables(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+def silver_tables(t: Tables) -> dict[str, DataFrame]:
     """Every silver table as a DataFrame (not yet written)."""
-    t = Tables(spark, path)
     current = core.current_quotes(t.quotes)
     t_date = core.as_of_date(current)
-    customers = t.customer_accounts.join(conform.silver_customers(t.customer_accounts), "id")
-    steps = t.quote_steps.join(
-        conform.late_steps(t.quote_steps, t.registry, t_date), "id", "left"
-    )
-    lines = t.quote_lines.join(
-        conform.silver_quote_lines(t.quote_lines, t.registry).drop("quote_id"), "id"
-    )
     return {
         "quotes": _quote_rules(t, current),
-        "customer_accounts": customers,
+        "customer_accounts": conform.with_customer_rules(t.customer_accounts),
         "addresses": conform.silver_addresses(t.customer_accounts),
-        "quote_lines": lines,
-        "quote_steps": steps,
-        "quote_audit": t.quote_audit.join(conform.audit_amounts(t.quote_audit), "id"),
+        "quote_lines": conform.with_line_rules(t.quote_lines, t.registry),
+        "quote_steps": conform.with_step_rules(t.quote_steps, t.registry, t_date),
+        "quote_audit": conform.with_audit_amounts(t.quote_audit),
         "installments": conform.with_installment_status(t.installments, t.payments, t_date),
         "commissions": conform.with_commission_variance(t.commissions, current),
         "stage_trail": t.stage_trail,
@@ -70,18 +62,18 @@ def silver_tables(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     }
 
 
-def silver_build(spark: SparkSession, path: str, out: str) -> DataFrame:
+def silver_build(t: Tables, out: str) -> DataFrame:
     """Writes every silver table, then runs the blocking silver checks.
 
     Returns ``table_name, rows_written``; raises ``GateFailed`` when a check fails.
     """
+    spark = t.spark
     jobs = {
         name: (lambda n=name, d=df: publish.snapshot_write(d, os.path.join(out, n), n))
-        for name, df in silver_tables(spark, path).items()
+        for name, df in silver_tables(t).items()
     }
     written = publish.write_all(jobs)
     silver = spark.read.parquet(os.path.join(out, "quotes"))
-    t = Tables(spark, path)
     checks = layer_checks.silver_conservation(
         t.quotes, silver, t.quote_lines, spark.read.parquet(os.path.join(out, "quote_lines"))
     )
@@ -92,6 +84,47 @@ def silver_build(spark: SparkSession, path: str, out: str) -> DataFrame:
     return written
 
 
+#: Tables with row versions, parents before their children.
+VERSIONED = ("customer_accounts", "quotes", "quote_lines", "stage_trail", "receivables",
+             "installments", "site_surveys", "installations")
+
+
+def ingest_tables(t: Tables, root: str, run_id: str, run_time: dt.datetime,
+                  upto: Mapping[str, int] | None = None) -> list[dict]:
+    """Loads every versioned table into its staging mirror; returns one log entry per table.
+
+    ``upto`` names a version per table: the source is then taken as it stood at that version.
+    """
+    entries = []
+    for name in VERSIONED:
+        source = t.get(name)
+        if upto is not None:
+            source = source.where(F.col("rv") <= upto[name])
+        order = [F.col(c).desc() for c in ("rv", "load_id") if c in source.columns]
+        latest = core.latest_per_key(source, ["id"], order)
+        entries.append(ingest.StagingLoader(t.spark, root, name).load(latest, run_id, run_time))
+    return entries
+
+
+class BronzeTables(Tables):
+    """The extracts, with every versioned table taken from its bronze loads: one row per id."""
+
+    def __init__(self, spark: SparkSession, base: str, bronze_root: str):
+        super().__init__(spark, base)
+        self.bronze_root = bronze_root
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in VERSIONED:
+            return super().__getattr__(name)
+        if name not in self._cache:
+            if ingest.ControlTables(self.spark, self.bronze_root).read(name) is None:
+                return self.spark.createDataFrame([], schema_of(name))  # no row was ever loaded
+            loads = ingest.multi_load_scan(self.spark, self.bronze_root, name)
+            latest = core.latest_per_key(loads, ["id"], [F.col("load_id").desc()])
+            self._cache[name] = latest.withColumn("rv", F.col("source_rv")).select(*column_names(name))
+        return self._cache[name]
+
+
 class SilverTables(Tables):
     """Typed-enough scans of a written silver folder, shaped like the extracts."""
 
@@ -104,12 +137,21 @@ class SilverTables(Tables):
             self._cache[name] = df.select(*cols)
         return self._cache[name]
 
+    def conformed(self, name: str) -> DataFrame:
+        """A silver table with all columns that its rules added."""
+        return self.spark.read.parquet(os.path.join(self.base, name))
+
 
 def gold_tables(spark: SparkSession, silver_root: str) -> dict[str, DataFrame]:
     """Every dimension and fact, built from a written silver folder."""
     s = SilverTables(spark, silver_root)
     current = s.quotes
     t_instant = core.as_of(current)
+    customers = s.conformed("customer_accounts")
+    scoped = facts.with_customer_key(core.in_scope(s.conformed("quotes")), customers)
+    installments = s.conformed("installments")
+    commissions = s.conformed("commissions").join(
+        scoped.select(F.col("id").alias("quote_id")), "quote_id", "left_semi")
     lookups = {k: dimensions.lookup_dimension(s.registry, k) for k in dimensions.LOOKUP_KINDS}
     dims = {
         "dim_calendar": dimensions.dim_calendar(t_instant, session_df=current),
@@ -129,15 +171,12 @@ def gold_tables(spark: SparkSession, silver_root: str) -> dict[str, DataFrame]:
         "dim_sla_band": dimensions.sla_band_table(current),
     }
     fcts = {
-        "fact_quote": facts.fact_quote(current, s.stage_trail, s.quote_lines, s.follow_ups,
-                                       s.quote_audit, s.customer_accounts),
-        "fact_sale": facts.fact_sale(current, s.stage_trail, s.quote_lines, s.receivables,
-                                     s.installments, s.payments, s.customer_accounts),
-        "fact_commission": facts.fact_commission(current, s.commissions),
+        "fact_quote": facts.quote_fact(scoped),
+        "fact_sale": facts.sale_fact(scoped.where(core.is_won()), s.receivables, installments),
+        "fact_commission": facts.commission_fact(commissions),
         "fact_funnel_position": facts.fact_funnel_position(current, s.stage_trail, s.registry),
-        "fact_quote_item": facts.fact_quote_item(current, s.quote_lines, s.registry),
-        "fact_installment": facts.fact_installment(current, s.receivables, s.installments,
-                                                   s.payments, s.customer_accounts),
+        "fact_quote_item": facts.quote_item_fact(scoped, s.conformed("quote_lines")),
+        "fact_installment": facts.installment_fact(scoped, s.receivables, installments),
         "fact_follow_up": facts.fact_follow_up(current, s.follow_ups),
     }
     return dims | fcts
@@ -208,6 +247,48 @@ def gold_gate_on(spark: SparkSession, silver_root: str, gold_root: str) -> DataF
     )
 
 
+def publish_star_schema(spark: SparkSession, gold_root: str, out: str, names: list[str],
+                        run_id: str) -> DataFrame:
+    """Publishes gold tables and compares the published rows with gold.
+
+    Dimensions are replaced in full and facts year by year, so publishing twice leaves the same
+    copy. Returns ``table_name, year, gold_rows, published_rows, ok``, one row per dimension and
+    per year of a fact. These rows are logged first; any difference then fails the run.
+    """
+    gold, published = GoldTables(spark, gold_root), GoldTables(spark, out)
+
+    def write(name: str) -> None:
+        writer = getattr(gold, name).write.mode("overwrite").option("compression", "zstd")
+        if name.startswith("fact_"):
+            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy("year")
+        writer.parquet(os.path.join(out, name))
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(write, names))
+
+    def counted(tables: GoldTables, *columns: str) -> list[DataFrame]:
+        return [getattr(tables, n).select(
+            F.lit(n).alias("table_name"),
+            (F.col("year") if n.startswith("fact_") else F.lit(None)).cast("int").alias("year"),
+            *(F.lit(int(c == columns[0])).alias(c) for c in ("gold_rows", "published_rows")),
+        ).groupBy("table_name", "year").agg(
+            F.sum("gold_rows").alias("gold_rows"), F.sum("published_rows").alias("published_rows"))
+            for n in names]
+
+    both = core.union_all(counted(gold, "gold_rows") + counted(published, "published_rows"))
+    report = both.groupBy("table_name", "year").agg(
+        F.sum("gold_rows").alias("gold_rows"), F.sum("published_rows").alias("published_rows"))
+    rows = [(*r, r["gold_rows"] == r["published_rows"]) for r in report.collect()]  # per table and year
+    result = literal_table(spark, rows, "table_name string, year int, gold_rows bigint, "
+                                        "published_rows bigint, ok boolean")
+    ingest.ControlTables(spark, os.path.join(out, "_control")).append(
+        "published", result.withColumn("run_id", F.lit(run_id)))
+    wrong = [(r[0], r[1]) for r in rows if not r[-1]]
+    if wrong:
+        raise RuntimeError(f"published rows differ from gold in {wrong}")
+    return result
+
+
 ORPHAN_PAIRS = (
     ("fact_quote", "sk_created_date", "dim_calendar", "sk_date"),
     ("fact_quote", "sk_close_date", "dim_calendar", "sk_date"),
@@ -248,22 +329,21 @@ def daily_run(spark: SparkSession, path: str, out: str, run_id: str,
     served_root = os.path.join(out, "served")
 
     def ingest_step() -> str:
-        loader = ingest.StagingLoader(spark, staging_root, "quotes")
-        # The source as it stands now: the current version of every quote.
-        e = loader.load(core.current_quotes(t.quotes), run_id, run_time)
-        return f"read {e['rows_read']}, inserted {e['inserted']}, updated {e['updated']}"
+        done = ingest_tables(t, staging_root, run_id, run_time)
+        read, new, changed = (sum(e[k] for e in done) for k in ("rows_read", "inserted", "updated"))
+        return f"read {read}, inserted {new}, updated {changed}"
 
     def bronze_step() -> str:
-        names = ["quotes", "quote_lines", "stage_trail", "receivables", "installments",
-                 "customer_accounts"]
         control = ingest.ControlTables(spark, os.path.join(bronze_root, "_control"))
-        marks = {n: control.mark(n) for n in names}
-        res = ingest.bronze_extract({n: t.get(n) for n in names}, bronze_root, run_id, marks)
+        marks = {n: control.mark(n) for n in VERSIONED}
+        res = ingest.bronze_extract(
+            {n: ingest.StagingLoader(spark, staging_root, n).current() for n in VERSIONED},
+            bronze_root, run_id, marks)
         total = res.agg(F.sum("rows_written")).first()[0]
         return f"wrote {total} rows"
 
     def silver_step() -> str:
-        w = silver_build(spark, path, silver_root)
+        w = silver_build(BronzeTables(spark, path, bronze_root), silver_root)
         return f"{w.count()} tables"
 
     def gold_step() -> str:
@@ -276,11 +356,9 @@ def daily_run(spark: SparkSession, path: str, out: str, run_id: str,
         return "all checks passed"
 
     def publish_step() -> str:
-        g = GoldTables(spark, gold_root)
-        res = publish.publish_partitions(g.fact_quote, os.path.join(served_root, "fact_quote"))
-        rec = publish.partition_reconcile(g.fact_quote, spark.read.parquet(os.path.join(served_root, "fact_quote")))
-        gates.assert_gate(rec.withColumn("check", F.col("year").cast("string")), "publish")
-        return f"{res.count()} years"
+        names = list(gold_tables(spark, silver_root))
+        publish_star_schema(spark, gold_root, served_root, names, run_id)
+        return f"{len(names)} tables"
 
     steps: list[tuple[str, Callable[[], str]]] = [
         ("ingest", ingest_step),
