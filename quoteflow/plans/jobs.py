@@ -20,6 +20,7 @@ from quoteflow.operators import (
     core,
     dimensions,
     facts,
+    families,
     gates,
     kpis,
     layer_checks,
@@ -943,6 +944,34 @@ def daily_run(spark: SparkSession, path: str) -> DataFrame:
     return layers.daily_run(spark, path, root, _as_of_id(c), _as_of_time(c))
 
 
+def gold_changes(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame:
+    """Quotes whose gold row changed between two days of one warehouse.
+
+    Day one sees the quote versions up to ``upto`` (by default the middle of the version range),
+    day two all of them.
+    """
+    c, root = Context(spark, path), new_run_dir(spark, "days")
+    now = _as_of_time(c)
+    if upto is None:
+        upto = c.t.quotes.agg(F.floor((F.min("rv") + F.max("rv")) / 2)).first()[0]
+    fact, first_day = os.path.join(root, "gold", "fact_quote"), os.path.join(root, "fact_quote_before")
+    for time, limit in ((now - dt.timedelta(days=1), {"quotes": upto}), (now, None)):
+        for _, step in layers.layer_steps(spark, path, root, time.strftime("%Y%m%dT%H%M%S"), time, limit):
+            step()
+        if limit:  # the next day replaces gold
+            spark.read.parquet(fact).select("sk_quote", "sk_stage", "gross", "net").write.parquet(first_day)
+    return layers.quote_changes(spark.read.parquet(first_day), spark.read.parquet(fact))
+
+
+def layer_views(spark: SparkSession, path: str) -> DataFrame:
+    """Late post-sale steps per branch, asked in SQL over the views of a newly built warehouse."""
+    c, root = Context(spark, path), new_run_dir(spark, "views")
+    for _, step in layers.layer_steps(spark, path, root, _as_of_id(c), _as_of_time(c)):
+        step()
+    layers.open_views(spark, path, root)
+    return spark.sql(layers.LATE_STEPS_BY_BRANCH)
+
+
 # ------------------------------------------------------------------ further units
 
 
@@ -1010,3 +1039,7 @@ def quote_version_history(spark: SparkSession, path: str) -> DataFrame:
 def customer_referrals(spark: SparkSession, path: str) -> DataFrame:
     c = Context(spark, path)
     return kpis.customer_referrals(c.t.customer_accounts, c.scoped)
+
+
+def quote_families(spark: SparkSession, path: str) -> DataFrame:
+    return families.quote_families(Context(spark, path).current)

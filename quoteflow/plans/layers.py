@@ -62,10 +62,11 @@ def silver_tables(t: Tables) -> dict[str, DataFrame]:
     }
 
 
-def silver_build(t: Tables, out: str) -> DataFrame:
+def silver_build(t: Tables, out: str, all_quotes: bool = True) -> DataFrame:
     """Writes every silver table, then runs the blocking silver checks.
 
-    Returns ``table_name, rows_written``; raises ``GateFailed`` when a check fails.
+    Returns ``table_name, rows_written``; raises ``GateFailed`` when a check fails. Commissions
+    without a quote are no failure when some quotes are yet to arrive (``all_quotes`` is false).
     """
     spark = t.spark
     jobs = {
@@ -80,6 +81,8 @@ def silver_build(t: Tables, out: str) -> DataFrame:
     gates.assert_gate(checks, "silver conservation")
     current = silver.select(*QUOTE_COLUMNS)
     inv = layer_checks.silver_invariants(current, t.stage_trail, t.commissions, t.customer_accounts)
+    if not all_quotes:
+        inv = inv.where(F.col("check") != "orphan_commission")
     gates.assert_gate(inv, "silver invariants")
     return written
 
@@ -93,12 +96,12 @@ def ingest_tables(t: Tables, root: str, run_id: str, run_time: dt.datetime,
                   upto: Mapping[str, int] | None = None) -> list[dict]:
     """Loads every versioned table into its staging mirror; returns one log entry per table.
 
-    ``upto`` names a version per table: the source is then taken as it stood at that version.
+    ``upto`` names versions by table: such a source is taken as it stood at that version.
     """
     entries = []
     for name in VERSIONED:
         source = t.get(name)
-        if upto is not None:
+        if name in (upto or {}):
             source = source.where(F.col("rv") <= upto[name])
         order = [F.col(c).desc() for c in ("rv", "load_id") if c in source.columns]
         latest = core.latest_per_key(source, ["id"], order)
@@ -313,23 +316,18 @@ ORPHAN_PAIRS = (
 )
 
 
-def daily_run(spark: SparkSession, path: str, out: str, run_id: str,
-              run_time: dt.datetime, raise_on_failure: bool = False) -> DataFrame:
-    """Ingest, bronze, silver, gold, gold gate and publish, in order.
+def layer_steps(spark: SparkSession, path: str, out: str, run_id: str, run_time: dt.datetime,
+                upto: Mapping[str, int] | None = None) -> list[tuple[str, Callable[[], str]]]:
+    """One day's steps from the extracts to gold, in order; each returns what it did.
 
-    Returns one row per step ``(step, status, detail)``. The run stops at the first failing
-    step: later steps are reported as skipped, or the failure is raised when
-    ``raise_on_failure`` is set.
+    ``upto`` limits tables to the versions that had arrived by that day.
     """
     t = Tables(spark, path)
-    staging_root = os.path.join(out, "staging")
-    bronze_root = os.path.join(out, "bronze")
-    silver_root = os.path.join(out, "silver")
-    gold_root = os.path.join(out, "gold")
-    served_root = os.path.join(out, "served")
+    staging_root, bronze_root, silver_root, gold_root = (
+        os.path.join(out, layer) for layer in ("staging", "bronze", "silver", "gold"))
 
     def ingest_step() -> str:
-        done = ingest_tables(t, staging_root, run_id, run_time)
+        done = ingest_tables(t, staging_root, run_id, run_time, upto)
         read, new, changed = (sum(e[k] for e in done) for k in ("rows_read", "inserted", "updated"))
         return f"read {read}, inserted {new}, updated {changed}"
 
@@ -343,13 +341,79 @@ def daily_run(spark: SparkSession, path: str, out: str, run_id: str,
         return f"wrote {total} rows"
 
     def silver_step() -> str:
-        w = silver_build(BronzeTables(spark, path, bronze_root), silver_root)
+        all_quotes = "quotes" not in (upto or {})
+        w = silver_build(BronzeTables(spark, path, bronze_root), silver_root, all_quotes)
         return f"{w.count()} tables"
 
     def gold_step() -> str:
         m = gold_build(spark, silver_root, gold_root, run_id, run_time)
         return f"{m.count()} tables"
 
+    return [("ingest", ingest_step), ("bronze", bronze_step), ("silver", silver_step),
+            ("gold", gold_step)]
+
+
+def open_views(spark: SparkSession, path: str, out: str) -> None:
+    """Opens a built warehouse to SQL: ``b_``, ``s_`` and ``g_`` views of bronze, silver and gold.
+
+    Bronze views hold one current row per key. Views last as long as the session.
+    """
+    bronze = BronzeTables(spark, path, os.path.join(out, "bronze"))
+    for name in VERSIONED:
+        bronze.get(name).createOrReplaceTempView(f"b_{name}")
+    silver_root, gold_root = os.path.join(out, "silver"), os.path.join(out, "gold")
+    silver, gold = SilverTables(spark, silver_root), GoldTables(spark, gold_root)
+    for name in silver_tables(bronze):
+        silver.conformed(name).createOrReplaceTempView(f"s_{name}")
+    for name in gold_tables(spark, silver_root):
+        getattr(gold, name).createOrReplaceTempView(f"g_{name}")
+
+
+#: Late post-sale steps per branch and win year; a sale counts once however many steps it has.
+LATE_STEPS_BY_BRANCH = """
+WITH steps AS (
+  SELECT quote_id, count(*) AS steps, count_if(late) AS late_steps
+  FROM s_quote_steps WHERE cancelled_at IS NULL AND known_step GROUP BY quote_id
+), sales AS (
+  SELECT q.sk_branch, s.year, count(*) AS sales, sum(s.net) AS net,
+         coalesce(sum(p.steps), 0) AS steps, coalesce(sum(p.late_steps), 0) AS late_steps
+  FROM g_fact_sale s JOIN g_fact_quote q ON q.sk_quote = s.sk_quote
+  LEFT JOIN steps p ON p.quote_id = s.sk_quote
+  GROUP BY q.sk_branch, s.year
+)
+SELECT CAST(sk_branch AS smallint) AS branch_id, year, b.code AS branch_code, sales,
+       CAST(net AS decimal(18,2)) AS net, steps, late_steps,
+       CAST(late_steps AS double) / nullif(steps, 0) AS late_share
+FROM sales LEFT JOIN g_dim_branch b ON b.sk = sk_branch
+"""
+
+
+def quote_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Quotes added to, removed from or changed between two states of the quote fact."""
+    def state(fact: DataFrame, day: str) -> DataFrame:
+        return fact.select("sk_quote", F.col("sk_stage").cast("smallint").alias(f"stage_{day}"),
+                           F.col("gross").alias(f"gross_{day}"), F.col("net").alias(f"net_{day}"),
+                           F.lit(True).alias(f"in_{day}"))
+
+    pairs = [(f"{c}_before", f"{c}_after") for c in ("stage", "gross", "net")]
+    change = (F.when(F.col("in_before").isNull(), "added").when(F.col("in_after").isNull(), "removed")
+              .when(~(F.struct(*[a for a, _ in pairs]).eqNullSafe(F.struct(*[b for _, b in pairs]))),
+                    "changed"))
+    return (state(before, "before").join(state(after, "after"), "sk_quote", "full")
+            .select("sk_quote", change.alias("change"), *[c for pair in pairs for c in pair])
+            .where("change is not null"))
+
+
+def daily_run(spark: SparkSession, path: str, out: str, run_id: str,
+              run_time: dt.datetime, raise_on_failure: bool = False) -> DataFrame:
+    """Ingest, bronze, silver, gold, gold gate and publish, in order.
+
+    Returns one row per step ``(step, status, detail)``. The run stops at the first failing
+    step: later steps are reported as skipped, or the failure is raised when
+    ``raise_on_failure`` is set.
+    """
+    silver_root, gold_root = os.path.join(out, "silver"), os.path.join(out, "gold")
+
     def gate_step() -> str:
         checks = gold_gate_on(spark, silver_root, gold_root)
         gates.assert_gate(checks, "gold gate")
@@ -357,17 +421,11 @@ def daily_run(spark: SparkSession, path: str, out: str, run_id: str,
 
     def publish_step() -> str:
         names = list(gold_tables(spark, silver_root))
-        publish_star_schema(spark, gold_root, served_root, names, run_id)
+        publish_star_schema(spark, gold_root, os.path.join(out, "served"), names, run_id)
         return f"{len(names)} tables"
 
-    steps: list[tuple[str, Callable[[], str]]] = [
-        ("ingest", ingest_step),
-        ("bronze", bronze_step),
-        ("silver", silver_step),
-        ("gold", gold_step),
-        ("gold_gate", gate_step),
-        ("publish", publish_step),
-    ]
+    steps = [*layer_steps(spark, path, out, run_id, run_time),
+             ("gold_gate", gate_step), ("publish", publish_step)]
     log, failed = [], False
     for name, fn in steps:
         if failed:
