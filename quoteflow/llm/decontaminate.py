@@ -1,8 +1,12 @@
 """Finding benchmark items inside training documents, edited copies included.
 
-Rare word n-grams of an item are its seeds. Where a document holds one, the words around it are
-aligned with the whole item by Smith-Waterman, so changed, dropped and added words lower the
-score instead of hiding the copy.
+Pairs of neighbouring words of an item are its seeds. Where a document holds enough of them close
+together, the words around them are aligned with the whole item by Smith-Waterman, so changed,
+dropped and added words lower the score instead of hiding the copy.
+
+Every copy that scores enough is aligned. With m matches and e edits the score is m - e, and the
+edits split the matches into at most e + 1 runs, so at least m - e - 1 pairs are intact: one less
+than the score. Leaving out fewer seeds than that leaves some of them, whichever are left out.
 """
 
 from __future__ import annotations
@@ -19,8 +23,9 @@ from pyspark.sql import functions as F
 
 from quoteflow.llm import text as tx
 
-SEED_WORDS = 3
-SEED_SHARE = 0.5
+SEED_WORDS = 2
+LEAST_WORDS = 3
+SEEDS_TOGETHER = 5
 LEAST_SCORE = 0.5
 BLOCK_ITEMS = 20_000
 ALIGNED_AT_ONCE = 2_048
@@ -51,7 +56,7 @@ def align(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarr
 class Matcher:
     """Seeds and words of a block of benchmark items, ready to be looked for in texts."""
 
-    def __init__(self, items: pd.DataFrame):
+    def __init__(self, items: pd.DataFrame, least_score: float = LEAST_SCORE):
         column = pa.array(items["text"], pa.string())
         self.item_ids = items["item_id"].to_numpy(np.int64)
         data, offsets = tx.utf8(column)
@@ -60,7 +65,12 @@ class Matcher:
         sizes = np.diff(starts)
         item = np.repeat(np.arange(len(items)), sizes)
         place = np.arange(len(seeds)) - np.repeat(starts[:-1], sizes)
-        long_enough = np.diff(self.first)[item] >= SEED_WORDS
+        self.sizes, self.least_score = np.diff(self.first), least_score
+        least = np.ceil(self.sizes * least_score - 1e-9).astype(np.int64)
+        self.intact = np.maximum(least - 1, 1)
+        self.together = np.minimum(self.intact, SEEDS_TOGETHER)
+        self.added = np.maximum(self.sizes - least, 0)  # more added words cost too much
+        long_enough = self.sizes[item] >= LEAST_WORDS
         self._keep(seeds[long_enough], item[long_enough], place[long_enough])
 
     def _keep(self, seeds, item, place) -> None:
@@ -69,15 +79,17 @@ class Matcher:
         self.marks = np.zeros(1 << 20, bool)
         self.marks[(self.seeds >> np.uint64(44)).astype(np.int64)] = True
 
-    def keep_rare(self, seeds: np.ndarray, times: np.ndarray, share: float = SEED_SHARE) -> None:
-        """Keep the rarer ``share`` of each item's seeds, given how often seeds occur."""
+    def keep_rare(self, seeds: np.ndarray, times: np.ndarray) -> None:
+        """Leave out each item's most frequent seeds, given how often seeds occur.
+
+        So many stay that every copy still holds ``together`` of them.
+        """
         order = np.argsort(seeds)
         at = np.minimum(np.searchsorted(seeds[order], self.seeds), max(len(seeds) - 1, 0))
         often = (np.where(seeds[order][at] == self.seeds, times[order][at], 0)
                  if len(seeds) else np.zeros(len(self.seeds), np.int64))
-        place = pd.Series(often).groupby(self.item).rank(method="first", pct=True).to_numpy()
-        least = pd.Series(often).groupby(self.item).rank(method="min").to_numpy()
-        keep = (place <= share) | (least <= 4)
+        rank = pd.Series(often).groupby(self.item).rank(method="first").to_numpy()
+        keep = rank <= (self.sizes - 1 - self.intact + self.together)[self.item]
         self._keep(self.seeds[keep], self.item[keep], self.place[keep])
 
     def hits(self, column: pa.Array) -> Iterator[tuple]:
@@ -92,16 +104,28 @@ class Matcher:
             own = np.searchsorted(starts, maybe, "right") - 1
             yield row, words, first, found[maybe], own, maybe - starts[own] + first[own]
 
-    def matches(self, column: pa.Array, least_score: float) -> pd.DataFrame:
+    def _close(self, doc: np.ndarray, item: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The seeds, in order of their place, that begin a stretch with enough seeds for a copy."""
+        pair = doc * len(self.sizes) + item
+        order = np.argsort(pair, kind="stable")
+        pair, at, item = pair[order], at[order], item[order]
+        last = np.arange(len(order)) + self.together[item] - 1
+        inside = last < len(order)
+        last[~inside] = 0
+        return order[inside & (pair[last] == pair) & (at[last] - at <= (self.sizes + self.added)[item])]
+
+    def matches(self, column: pa.Array) -> pd.DataFrame:
         """Aligned copies: ``row, item, score, start, end`` (words of the text, best per item)."""
         out = []
-        sizes = np.diff(self.first)
+        sizes = self.sizes
         for row, words, first, seeds, own, at in self.hits(column):
             lo, hi = (np.searchsorted(self.seeds, seeds, side) for side in ("left", "right"))
             times = hi - lo
             entry = np.repeat(lo, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-            doc, item = np.repeat(own, times), self.item[entry]
-            begin = np.repeat(at, times) - self.place[entry]
+            doc, item, at = np.repeat(own, times), self.item[entry], np.repeat(at, times)
+            begin = at - self.place[entry]
+            close = self._close(doc, item, at)
+            doc, item, begin = doc[close], item[close], begin[close]
             # Seeds that put the item at about the same spot share one alignment.
             spots = pd.DataFrame({"doc": doc, "item": item, "spot": begin // np.maximum(sizes[item] // 4, 1),
                                   "begin": begin}).drop_duplicates(["doc", "item", "spot"])
@@ -109,7 +133,7 @@ class Matcher:
             for k in range(0, len(spots), ALIGNED_AT_ONCE):
                 part = spots.iloc[k:k + ALIGNED_AT_ONCE]
                 size, own_item = part["size"].to_numpy(), part["item"].to_numpy()
-                slack = size // 2 + 2
+                slack = self.added[own_item] + size // 4 + 1
                 low = np.maximum(part["begin"].to_numpy() - slack, first[part["doc"]])
                 high = np.minimum(part["begin"].to_numpy() + size + slack, first[part["doc"].to_numpy() + 1])
                 score, end = align(self._table(self.words, self.first[own_item], size, 0),
@@ -119,7 +143,7 @@ class Matcher:
                     "row": row + part["doc"].to_numpy(), "item": self.item_ids[own_item],
                     "score": score / size, "start": np.maximum(end - size, 0), "end": end}))
         found = pd.concat(out) if out else pd.DataFrame(columns=["row", "item", "score", "start", "end"])
-        found = found[found["score"] >= least_score].sort_values(
+        found = found[found["score"] >= self.least_score].sort_values(
             ["row", "item", "score", "start"], ascending=[True, True, False, True])
         return found.drop_duplicates(["row", "item"])
 
@@ -130,13 +154,13 @@ class Matcher:
         return np.where(inside, words[np.where(inside, low[:, None] + column, 0)], np.uint64(fill))
 
 
-def _matchers(documents: DataFrame, benchmark: DataFrame) -> Iterator[Matcher]:
+def _matchers(documents: DataFrame, benchmark: DataFrame, least_score: float) -> Iterator[Matcher]:
     """A matcher per block of items; seeds are weighed by their counts over all documents."""
     items = benchmark.select("item_id", "text").where("item_id is not null and text is not null")
     blocks = math.ceil(items.count() / BLOCK_ITEMS)
     for block in range(blocks):
         matcher = Matcher(items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
-                          .orderBy("item_id", "text").toPandas())
+                          .orderBy("item_id", "text").toPandas(), least_score)
 
         def count(batches, matcher=matcher):
             for batch in batches:
@@ -156,7 +180,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, least_score: float
     """Documents that hold a benchmark item: ``doc_id, item_id, score, start_word, end_word``.
 
     Takes ``doc_id, text`` and ``item_id, text``; other columns are ignored. The score is the
-    alignment's share of a verbatim copy. Null and empty texts match nothing, nor do items of
+    alignment's share of a verbatim copy; no copy is missed as long as ``least_score`` asks for
+    more than one word of an item. Null and empty texts match nothing, nor do items of
     fewer than three words. A repeated row is reported as often as it occurs; an empty table
     on either side gives no rows. Items are taken in blocks of bounded size.
     """
@@ -165,7 +190,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, least_score: float
     def scan(matcher):
         def find(batches):
             for batch in batches:
-                found = matcher.matches(batch.column(1), least_score)
+                found = matcher.matches(batch.column(1))
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(found["row"].to_numpy(np.int64))),
                     pa.array(found["item"].to_numpy(np.int64)), pa.array(found["score"].to_numpy(float)),
@@ -173,7 +198,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, least_score: float
                     ["doc_id", "item_id", "score", "start_word", "end_word"])
         return tx.bounded_batches(documents, "doc_id", "text").mapInArrow(find, schema)
 
-    found = [scan(matcher) for matcher in _matchers(documents, benchmark)]
+    found = [scan(matcher) for matcher in _matchers(documents, benchmark, least_score)]
     return reduce(DataFrame.union, found) if found else documents.sparkSession.createDataFrame([], schema)
 
 
@@ -185,12 +210,12 @@ def without_items(documents: DataFrame, benchmark: DataFrame, least_score: float
         def clean(batches):
             for batch in batches:
                 keep = np.ones(batch.num_rows, bool)
-                keep[matcher.matches(batch.column(place), least_score)["row"].to_numpy(np.int64)] = False
+                keep[matcher.matches(batch.column(place))["row"].to_numpy(np.int64)] = False
                 yield batch.filter(pa.array(keep))
         return clean
 
     kept = documents
-    for matcher in _matchers(documents, benchmark):
+    for matcher in _matchers(documents, benchmark, least_score):
         kept = kept.mapInArrow(drop(matcher), documents.schema)
     return kept
 

@@ -178,6 +178,34 @@ def test_edited_benchmark_copies_are_found_and_clean_texts_left(spark, docs):
     assert decontaminate.without_items(docs, items).count() == docs.count()
 
 
+def test_every_edited_copy_that_scores_enough_is_found(spark):
+    rng = random.Random(12)
+    item = [f"item{k}" for k in rng.sample(range(900), 40)]
+    fifth = [f"new{k}" if k % 5 == 2 else w for k, w in enumerate(item)]
+    pairs = [w for k in range(0, 40, 2) for w in (*item[k:k + 2], f"new{k}")][:-1]  # no three words intact
+    copies = [fifth, pairs]
+    for k in range(150):
+        share = rng.choice((0.1, 0.2, 0.25))
+        copies.append([x for w in item for x in ([w] if rng.random() > share else
+                                                 rng.choice(([], ["new"], [w, "new"])))])
+    texts = [rng.choices(WORDS, k=30) + c + rng.choices(WORDS, k=30) for c in copies]
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    code = {w: k + 2 for k, w in enumerate(sorted({w for t in [item, *texts] for w in t}))}
+    expected = {}
+    for i, text in enumerate(texts):
+        score = decontaminate.align(*(np.array([[code[w] for w in t]]) for t in (item, text)))[0][0] / 40
+        if score >= 0.5:
+            expected[i] = score
+    assert expected[0] == 0.6 and 1 in expected and 50 < len(expected) < len(texts)
+
+    def found(rows):
+        table = spark.createDataFrame([(i, " ".join(texts[i])) for i in rows], "doc_id long, text string")
+        return {r.doc_id: r.score for r in decontaminate.contaminated(table, items).collect()}
+
+    assert found([0]) == {0: 0.6} and found([0] * 500) == {0: 0.6}  # alone, and its own seeds frequent
+    assert found(range(len(texts))) == expected
+
+
 def test_surrogates_keep_format_and_distinctness(spark):
     text = ("Write to jo.lim34@mail7.example.com or +1 (068) 555-2748 from 97.51.17.173, card 4550829304294745. "
             "Dr. Anna Schmidt met Peter Jones. Later Schmidt left.")
