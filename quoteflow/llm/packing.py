@@ -9,6 +9,7 @@ window. Only the last window can be short, so padding is below one window for th
 from __future__ import annotations
 
 import base64
+import json
 import os
 from functools import lru_cache
 
@@ -33,10 +34,16 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 @lru_cache(maxsize=1)
 def _encoding(tokenizer_path: str) -> tiktoken.Encoding:
-    """The encoding of a rank file, kept by a Python worker for its next tasks."""
+    """The encoding of a rank file, kept by a Python worker for its next tasks.
+
+    The tokens added to the vocabulary, which texts may hold too, are listed in the JSON file of
+    the same name beside it.
+    """
     with open(tokenizer_path, "rb") as lines:
         ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.splitext(tokenizer_path)[0] + ".json", encoding="utf-8") as whole:
+        added = {token["content"]: token["id"] for token in json.load(whole)["added_tokens"]}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def _runs(column: pa.Array, size: int = 1 << 20):
@@ -60,7 +67,7 @@ def token_rows(documents: DataFrame, tokenizer_path: str, end_id: int = END_ID)
         encoding, part, at = _encoding(tokenizer_path), TaskContext.get().partitionId(), 0
         for batch in batches:
             for row, end, texts in _runs(batch.column(1)):
-                ids = [np.append(encoding.encode_to_numpy(t, disallowed_special=()), end_id) for t in texts]
+                ids = [np.append(encoding.encode_to_numpy(t, allowed_special="all"), end_id) for t in texts]
                 starts = np.concatenate([[0], np.cumsum([len(i) for i in ids])])
                 ids = np.concatenate(ids).astype("<u4")
                 yield pa.RecordBatch.from_arrays([

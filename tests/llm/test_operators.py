@@ -125,6 +125,19 @@ def test_packing_round_trip(docs, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_packing_knows_added_tokens_inside_texts(spark):
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    texts = ["a <|endoftext|> b", "<|endoftext|>", "x  <|endoftext|><|endoftext|>\n\n y", "<|endoftext| >", "é<|endoftext|>'s"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = packing.pack_documents(table, os.path.join(folder, packing.TOKENIZER_FILE)).collect()
+    got = {p.doc_id: np.frombuffer(p.ids, "<u4").tolist() for p in pieces}
+    assert got[0] == [64, 220, 50256, 275, 1]
+    assert got == {i: tokenizer.encode(t, add_special_tokens=False).ids + [1] for i, t in enumerate(texts)}
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark, docs, empty):
     kinds = {"aa": "lom dur ekka ponti sarel".split(), "bb": "шув крон дэла мисто".split(), "cc": "quix jaz wopp yxel".split()}
     rng = random.Random(2)
