@@ -25,7 +25,6 @@ CLASSES = 64
 HIDDEN = 24
 COUNTED_WORDS = 1 << 18
 WARM_UP_DOCUMENTS = 1_500
-TRAINED_SHARE = 24
 WINDOW = 32
 STREAMS = 64
 SCORED_AT_ONCE = 1_024
@@ -102,14 +101,17 @@ class RecurrentModel:
                 slope[at] += odds @ self.p["words"][a:b]
         return out, slope
 
-    def train(self, stream: np.ndarray, rate: float = 0.01) -> None:
-        """One pass over a stream of ids, cut into parallel rows and windows."""
-        width = (len(stream) - 1) // STREAMS
+    def train(self, stream: np.ndarray, rate: float = 0.01, rows: int = STREAMS) -> np.ndarray:
+        """One pass over a stream of ids, cut into parallel rows and windows.
+
+        Returns the end of the stream, too short for another word in every row.
+        """
+        width = (len(stream) - 1) // rows
         if width < 1:
-            return
-        words = stream[:width * STREAMS].reshape(STREAMS, width)
-        targets = stream[1:width * STREAMS + 1].reshape(STREAMS, width)
-        state, h = np.zeros((STREAMS, self.hidden), np.float32), self.hidden
+            return stream
+        words = stream[:width * rows].reshape(rows, width)
+        targets = stream[1:width * rows + 1].reshape(rows, width)
+        state, h = np.zeros((rows, self.hidden), np.float32), self.hidden
         for begin in range(0, width, WINDOW):
             span = range(begin, min(begin + WINDOW, width))
             seen, states = [], []
@@ -119,8 +121,8 @@ class RecurrentModel:
                 states.append(state)
             g: dict[str, np.ndarray] = {}
             _, slope = self.predict(np.concatenate(states), targets[:, span.start:span.stop].T.ravel(), g)
-            slope = slope.reshape(len(span), STREAMS, h)
-            g["state"], inputs = np.zeros_like(self.p["state"]), np.zeros((len(span), STREAMS, 3 * h), np.float32)
+            slope = slope.reshape(len(span), rows, h)
+            g["state"], inputs = np.zeros_like(self.p["state"]), np.zeros((len(span), rows, 3 * h), np.float32)
             back = np.zeros_like(state)
             for k in range(len(span) - 1, -1, -1):
                 past, keep, reset, new, mixed = seen[k]
@@ -134,7 +136,8 @@ class RecurrentModel:
                 back = (back * keep + through @ self.p["state"].T) * (words[:, span[k]] != self.end)[:, None]
             g["embed"] = np.zeros_like(self.p["embed"])
             np.add.at(g["embed"], words[:, span.start:span.stop].T.ravel(), inputs.reshape(-1, 3 * h))
-            self._adjust(g, rate / (1 + self.steps / 400), len(span) * STREAMS)
+            self._adjust(g, rate / (1 + self.steps / 400), len(span) * rows)
+        return stream[width * rows:]
 
     def _adjust(self, gradients: dict, rate: float, size: int) -> None:
         self.steps += 1
@@ -226,9 +229,8 @@ class Lexicon:
 def train_model(training: DataFrame, lexicon: Lexicon) -> RecurrentModel:
     """A model started on a bounded sample and carried on by every task on its own documents.
 
-    The start uses at most ``WARM_UP_DOCUMENTS`` texts. Then each task trains a copy on one in
-    ``TRAINED_SHARE`` of its documents, so what is learned from grows with the corpus, and the
-    copies are averaged by the number of words each has seen.
+    The start uses at most ``WARM_UP_DOCUMENTS`` texts. Then each task trains a copy on all of its
+    documents, to their last word, and the copies are averaged by the number of words each has seen.
     """
     def streams(column, keep=None):
         for _, _, words, first in _words(column):
@@ -246,11 +248,12 @@ def train_model(training: DataFrame, lexicon: Lexicon) -> RecurrentModel:
     names = sorted(model.p)
 
     def carry_on(batches):
-        own, seen = model, 0
+        own, seen, rest = model, 0, np.array([lexicon.end])
         for batch in batches:
             for stream in streams(batch.column(0)):
-                own.train(stream, rate=0.003)
-                seen += len(stream)
+                rest = own.train(np.concatenate([rest, stream[1:]]), rate=0.003)
+                seen += len(stream) - 1
+        own.train(rest, rate=0.003, rows=1)
         if seen:
             flat = np.concatenate([own.p[k].ravel() for k in names]).astype(np.float64) * seen
             yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([flat.tobytes()], pa.binary())], ["n", "w"])
@@ -263,8 +266,7 @@ def train_model(training: DataFrame, lexicon: Lexicon) -> RecurrentModel:
         if seen:
             yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([total.tobytes()], pa.binary())], ["n", "w"])
 
-    share = training.where(F.pmod(F.xxhash64(F.col("doc_id"), F.lit(2)), F.lit(TRAINED_SHARE)) == 0)
-    copies = tx.bounded_batches(share, "text").mapInArrow(carry_on, "n long, w binary")
+    copies = tx.bounded_batches(training, "text").mapInArrow(carry_on, "n long, w binary")
     groups = max(1, int(copies.rdd.getNumPartitions() ** 0.5))
     seen, total = 0, 0.0
     for row in copies.repartition(groups).mapInArrow(add, "n long, w binary").toLocalIterator():

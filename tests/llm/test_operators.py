@@ -289,6 +289,21 @@ def test_model_is_a_distribution_and_beats_word_counts(spark, docs):
     assert {(r.train_tokens, r.n_known, r.base_score) for r in nothing} == {(0, 0, 0.0)}
 
 
+def test_model_learns_from_every_training_document(spark, monkeypatch):
+    monkeypatch.setattr(recurrent, "WARM_UP_DOCUMENTS", 0)
+    rows = [(i, " ".join(WORDS[i:i + 9])) for i in range(8)]
+    schema = "doc_id long, text string"
+    top = recurrent.word_counts(spark.createDataFrame(rows, schema)).orderBy("word").toPandas()
+    lexicon = recurrent.Lexicon(top, int(top["n"].sum()), len(top))
+
+    def learned(texts):
+        return recurrent.train_model(spark.createDataFrame(texts, schema).coalesce(1), lexicon).p["embed"]
+
+    whole = learned(rows)
+    for i in (0, 3, 7):
+        assert not np.array_equal(whole, learned(rows[:i] + [(i, "")] + rows[i + 1:]))
+
+
 def test_checksum_of_kept_bytes(docs):
     kept = repeats.without_repeats(docs.where("doc_id = 0")).select(F.sha2("kept", 256)).first()[0]
     assert kept == hashlib.sha256(docs.where("doc_id = 0").first().text.encode()).hexdigest()
