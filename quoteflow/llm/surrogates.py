@@ -20,9 +20,29 @@ from quoteflow.llm.text import bounded_batches
 #: Given names by script and gender; a name is exchanged for another of its own list.
 GIVEN_NAMES = {
     ("latin", "female"): "Anna Maria Laura Julia Emma Sophie Claire Marie Camille Elena Carmen Lucia "
-                         "Sarah Emily Alice Helen Ingrid Petra Sabine Isabel",
+                         "Sarah Emily Alice Helen Ingrid Petra Sabine Isabel "
+                         "Jennifer Mary Patricia Linda Elizabeth Barbara Susan Jessica Karen Lisa Nancy Betty "
+                         "Margaret Sandra Ashley Kimberly Donna Michelle Carol Amanda Melissa Deborah Stephanie "
+                         "Rebecca Sharon Cynthia Kathleen Amy Angela Shirley Brenda Pamela Nicole Samantha "
+                         "Katherine Christine Rachel Olivia Hannah Charlotte Victoria Lauren Megan Jane Kate "
+                         "Ursula Monika Andrea Claudia Susanne Birgit Heike Katrin Anja Silke Gabriele Renate "
+                         "Brigitte Helga Martina Ute Stefanie Kerstin Lena Leonie Johanna Franziska Käthe "
+                         "Nathalie Isabelle Sylvie Catherine Françoise Monique Valérie Sandrine Véronique Céline "
+                         "Chloé Léa Manon Inès Aurélie Élodie Hélène Amélie Juliette Jeanne Nadine "
+                         "Ana María Lucía Isabella Pilar Dolores Teresa Cristina Marta Paula Sofía Raquel Beatriz "
+                         "Rocío Mónica Silvia Patrizia Inés Elisa Alba Nuria Yolanda Rosario Mercedes Sara",
     ("latin", "male"): "John James Peter Paul Thomas Michael David Pierre Louis Antoine Carlos Miguel "
-                       "Pedro Hans Klaus Stefan Martin Robert William Henry",
+                       "Pedro Hans Klaus Stefan Martin Robert William Henry "
+                       "Richard Joseph Charles Christopher Daniel Matthew Anthony Mark Donald Steven Andrew "
+                       "Kenneth Joshua Kevin Brian George Timothy Ronald Edward Jason Jeffrey Ryan Jacob Gary "
+                       "Nicholas Eric Jonathan Stephen Larry Justin Scott Brandon Benjamin Samuel Gregory "
+                       "Alexander Patrick Jack Dennis Jerry Tyler Aaron Adam Nathan Oliver Harry Simon Philip "
+                       "Jürgen Wolfgang Andreas Uwe Günter Werner Manfred Helmut Frank Bernd Dieter Matthias "
+                       "Florian Sebastian Tobias Jan Lukas Felix Maximilian Jonas Markus Karl Heinz Jörg Ralf "
+                       "Jean Philippe Alain Bernard Nicolas Christophe Laurent Frédéric Éric Julien Sébastien "
+                       "François Jacques Gérard André René Marcel Guillaume Mathieu Olivier Lucas Hugo Théo "
+                       "José Antonio Juan Manuel Francisco Javier Luis Ángel Jesús Alejandro Rafael Fernando "
+                       "Pablo Sergio Jorge Alberto Diego Álvaro Raúl Enrique Ramón Vicente Andrés Joaquín Iván",
     ("cyrillic", "female"): "Анна Мария Елена Ольга Наталья Ирина Татьяна Светлана",
     ("cyrillic", "male"): "Иван Пётр Алексей Дмитрий Сергей Николай Михаил Андрей",
     ("greek", "female"): "Μαρία Ελένη Κατερίνα Σοφία Άννα Δήμητρα",
@@ -33,19 +53,27 @@ LETTER_CLASSES = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDF
                   "аеиоуыэюя", "бвгджзклмнпрстфхцчш", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШ",
                   "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ")
 HEX = "0123456789abcdef"
+#: Country codes of phone numbers, which stay.
+COUNTRY = re.compile(r"(?:\+|00)(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
+#: Words that introduce a name, listed or not.
+INTRODUCTIONS = ("name is", "named", "nom est", "appelle", "Name ist", "heiße", "heißt", "nombre es", "llamo", "llama")
 TITLES = "Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Monsieur|Madame|Sr|Sra|Señor|Señora"
 
-_given = "|".join(" ".join(GIVEN_NAMES.values()).split())
+_given = "|".join(sorted(" ".join(GIVEN_NAMES.values()).split(), key=len, reverse=True))
+_introduced = "|".join(f"(?<=\\b{words} )" for words in INTRODUCTIONS)
+_capital = "[A-ZÀ-ÖØ-ÞΑ-ΩА-Я]"
 ENTITY = re.compile(
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
     r"|(?P<secret>(?<![0-9A-Za-z])(?:AKIA[0-9A-Z]{16}|gh[pousr]_\w{30,}|sk-[\w-]{20,}|[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z]))"
     r"|(?P<iban>\b[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?\b)"
     r"|(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))"
     r"|(?P<card>(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-]))"
-    r"|(?P<phone>(?<![\w.+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}(?:[ .-]?\d{2,4}){1,3}(?![\w-]))"
+    r"|(?P<phone>(?<![\w.+])(?:(?:\+|00)[1-9](?:(?:[ ./-]|[ ]?\(|\)[ ]?)?\d){7,14}"
+    r"|0[1-9](?:[ .-]?\d\d){4}|[6-9]\d\d(?:[ .-]\d\d){3}|0\d{2,4}[ /-]\d{5,8}"
+    r"|(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}(?:[ .-]?\d{2,4}){1,3})(?![\w-]))"
     r"|(?P<id>\b\d{3}-\d{2}-\d{4}\b)"
-    rf"|(?P<person>\b(?:(?:{TITLES})\.? (?:(?:{_given}) )?|(?:{_given}) )[A-ZÀ-ÖØ-ÞΑ-ΩА-Я][\w'-]+)")
-MAYBE = re.compile(rf"[@\d]|\b(?:{TITLES}|{_given})\b")
+    rf"|(?P<person>\b(?={_capital})(?:(?:{TITLES})\.? (?:(?:{_given}) )?|(?:{_given})(?:[ -](?:{_given}))? (?:[A-Z]\. )?"
+    rf"|(?:{_introduced}){_capital}[\w'-]+ ){_capital}[\w'-]+)")
 
 
 class Surrogates:
@@ -116,8 +144,8 @@ class Surrogates:
             new = self.permute("".join(body), kind)
             digits = iter(new + str((int(last) - _check_digit("".join(body)) + _check_digit(new)) % 10))
             return re.sub(r"\d", lambda _: next(digits), value)
-        if kind == "phone" and value[0] == "+":
-            country = re.match(r"\+\d+", value)[0] if re.match(r"\+\d{1,3}\D", value) else value[:2]
+        if kind == "phone" and (known := COUNTRY.match(value)):
+            country = known[0]
             return country + self.permute(value[len(country):], kind)
         if kind == "iban":
             return value[:2] + self.permute(value[2:], kind)
@@ -130,8 +158,6 @@ class Surrogates:
 
     def replace(self, text: str) -> tuple[str, int]:
         """The text with all entities replaced, and how many there were."""
-        if not MAYBE.search(text):
-            return text, 0
         surnames = set()
 
         def swap(match: re.Match) -> str:

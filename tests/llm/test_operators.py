@@ -239,6 +239,21 @@ def test_surrogates_keep_format_and_distinctness(spark):
     assert surrogates.Surrogates("other").replace(text)[0] != new
 
 
+@pytest.mark.parametrize("private", [
+    # Made-up people and numbers.
+    "+33 1 23 45 67 89", "06 12 34 56 78", "+12025550123", "+33612345678", "+49 151 12345678", "030/1234567",
+    "612 34 56 78", "+34 612 345 678", "+1 (202) 555-0123", "Jennifer Smith", "Jürgen Müller", "Chloé Lefèvre",
+    "Javier Hernández", "Éric Dupont", "my name is Quorra Zimbel", "ich heiße Torvin Kelbach", "je m'appelle Ysolde Brunet",
+    "me llamo Xiomar Tellez"])
+def test_phones_and_names_of_every_language_are_replaced(private):
+    new, n = surrogates.Surrogates("key").replace(f"so {private}, then")
+    assert n == 1 and new.startswith("so ") and new.endswith(", then") and len(new.split()) == len(private.split()) + 2
+    if private[-1].isdigit():
+        assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"so {private}, then") and private not in new
+    else:
+        assert not set(private.split()[-2:]) & set(re.findall(r"[\w']+", new))
+
+
 def test_archives_round_trip(spark):
     rows = [(1, "http://a.example/x y\n", "<p>é</p>\r\n\r\nend"), (2, None, None), (3, "no scheme", ""),
             (4, "https://b.example/" + "p" * 3000, "<p>é</p>\r\n\r\nend"), (5, "http://a.example/x y\n", "q" * 100_000)]
