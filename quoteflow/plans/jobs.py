@@ -31,7 +31,7 @@ from quoteflow.functions.columns import time_literal
 from quoteflow.plans import layers
 from quoteflow.plans.context import Context
 from quoteflow.session import literal_table, new_run_dir
-from quoteflow.sources import ingest, publish
+from quoteflow.sources import buckets, compaction, ingest, publish
 from quoteflow.streaming import current as streaming
 
 # ------------------------------------------------------------------ current rows (silver)
@@ -794,10 +794,10 @@ def merge_upsert(spark: SparkSession, path: str) -> DataFrame:
     """Upsert of the later quote loads into the snapshot of the earlier ones."""
     c = Context(spark, path)
     target, incoming = _split(c)
-    merged = ingest.merge_upsert(target, incoming, "id")
-    out = new_run_dir(spark, "merge_upsert")
-    merged.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    store = buckets.BucketStore(spark, new_run_dir(spark, "merge_upsert"))
+    ids = c.t.quotes.agg(F.min("id"), F.max("id")).first()
+    snapshot = store.write(target, "before", None, buckets.span_for(*ids))
+    return ingest.merge_into(store, snapshot, incoming, "after")[1]
 
 
 def merge_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -984,15 +984,29 @@ def multi_load_scan(spark: SparkSession, path: str) -> DataFrame:
     """The quote log landed as one bronze folder per load, read back as one table."""
     c = Context(spark, path)
     root = new_run_dir(spark, "bronze_loads")
+    _land_loads(c.t.quotes, root)
+    return ingest.multi_load_scan(spark, root, "quotes")
+
+
+def _land_loads(quotes: DataFrame, root: str) -> None:
+    """Writes the quote log as one bronze folder per load."""
     # Rebalancing by load id gives each load few files; adaptive execution splits a load
     # that holds a large share of the rows across several tasks.
     (
-        c.t.quotes.hint("rebalance", "load_id")
+        quotes.hint("rebalance", "load_id")
         .write.mode("overwrite")
         .partitionBy("load_id")
         .parquet(os.path.join(root, "quotes"))
     )
-    return ingest.multi_load_scan(spark, root, "quotes")
+
+
+def bronze_compaction(spark: SparkSession, path: str, keep_days: int = compaction.KEEP_DAYS) -> DataFrame:
+    """Old quote loads merged into one base; what the base and each later load hold."""
+    root = new_run_dir(spark, "bronze_loads")
+    _land_loads(Context(spark, path).t.quotes, root)
+    log = compaction.CompactedLog(spark, root, "quotes")
+    log.compact(keep_days)
+    return log.parts()
 
 
 def gold_close_coherence(spark: SparkSession, path: str) -> DataFrame:

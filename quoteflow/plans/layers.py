@@ -9,15 +9,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.operators import conform, core, dimensions, facts, gates, layer_checks
-from quoteflow.sources import ingest, publish
-from quoteflow.session import literal_table
+from quoteflow.session import literal_table, new_run_dir
+from quoteflow.sources import capture, ingest, publish
 from quoteflow.sources.tables import SCHEMAS_DDL, Tables, column_names, schema_of
 
 QUOTE_COLUMNS = column_names("quotes")
@@ -98,25 +98,61 @@ def ingest_tables(t: Tables, root: str, run_id: str, run_time: dt.datetime,
 
     ``upto`` names versions by table: such a source is taken as it stood at that version.
     """
-    entries = []
-    for name in VERSIONED:
+    def one(name: str) -> dict:
         source = t.get(name)
         if name in (upto or {}):
             source = source.where(F.col("rv") <= upto[name])
         order = [F.col(c).desc() for c in ("rv", "load_id") if c in source.columns]
         latest = core.latest_per_key(source, ["id"], order)
-        entries.append(ingest.StagingLoader(t.spark, root, name).load(latest, run_id, run_time))
-    return entries
+        return ingest.StagingLoader(t.spark, root, name).load(latest, run_id, run_time)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return list(pool.map(one, VERSIONED))
+
+
+#: Tables without row versions, and what identifies their rows.
+UNVERSIONED = {"quote_steps": ("id",), "follow_ups": ("id",), "quote_audit": ("id",), "payments": ("id",),
+               "commissions": ("id",), "registry": ("id", "kind")}
+
+
+def capture_tables(sources: Mapping[str, DataFrame], staging_root: str, bronze_root: str, run_id: str,
+                   run_time: dt.datetime) -> list[dict]:
+    """Brings staging and bronze up to date with whole deliveries; one log entry per table."""
+    def one(item: tuple[str, DataFrame]) -> dict:
+        name, source = item
+        return capture.SnapshotLoader(source.sparkSession, staging_root, bronze_root, name,
+                                      UNVERSIONED[name]).load(source, run_id, run_time)
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return list(pool.map(one, sources.items()))
+
+
+def capture_snapshots(spark: SparkSession, deliveries: Sequence[Mapping[str, DataFrame]],
+                      root: str | None = None) -> DataFrame:
+    """Captures successive deliveries of the same tables; one row per run and table."""
+    root = root or new_run_dir(spark, "capture")
+    start, rows = dt.datetime(2000, 1, 1), []
+    for run, sources in enumerate(deliveries, 1):
+        for e in capture_tables(sources, os.path.join(root, "staging"), os.path.join(root, "bronze"),
+                                f"run{run:05d}", start + dt.timedelta(days=run)):
+            rows.append((run, e["table_name"], e["rows_read"], e["inserted"], e["updated"], e["deleted"],
+                         e["rows_read"] - e["inserted"] - e["updated"]))
+    return literal_table(spark, rows, "run int, table_name string, rows_seen bigint, inserted bigint, "
+                                      "updated bigint, deleted bigint, unchanged bigint")
 
 
 class BronzeTables(Tables):
-    """The extracts, with every versioned table taken from its bronze loads: one row per id."""
+    """The extracts as bronze holds them: the current row of every key."""
 
-    def __init__(self, spark: SparkSession, base: str, bronze_root: str):
+    def __init__(self, spark: SparkSession, base: str, bronze_root: str, staging_root: str):
         super().__init__(spark, base)
-        self.bronze_root = bronze_root
+        self.bronze_root, self.staging_root = bronze_root, staging_root
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name in UNVERSIONED and name not in self._cache:
+            rows = capture.SnapshotLoader(self.spark, self.staging_root, self.bronze_root, name,
+                                          UNVERSIONED[name]).from_bronze()
+            self._cache[name] = rows.select(*column_names(name))
         if name not in VERSIONED:
             return super().__getattr__(name)
         if name not in self._cache:
@@ -328,6 +364,7 @@ def layer_steps(spark: SparkSession, path: str, out: str, run_id: str, run_time:
 
     def ingest_step() -> str:
         done = ingest_tables(t, staging_root, run_id, run_time, upto)
+        done += capture_tables({n: t.get(n) for n in UNVERSIONED}, staging_root, bronze_root, run_id, run_time)
         read, new, changed = (sum(e[k] for e in done) for k in ("rows_read", "inserted", "updated"))
         return f"read {read}, inserted {new}, updated {changed}"
 
@@ -342,7 +379,7 @@ def layer_steps(spark: SparkSession, path: str, out: str, run_id: str, run_time:
 
     def silver_step() -> str:
         all_quotes = "quotes" not in (upto or {})
-        w = silver_build(BronzeTables(spark, path, bronze_root), silver_root, all_quotes)
+        w = silver_build(BronzeTables(spark, path, bronze_root, staging_root), silver_root, all_quotes)
         return f"{w.count()} tables"
 
     def gold_step() -> str:
@@ -358,8 +395,8 @@ def open_views(spark: SparkSession, path: str, out: str) -> None:
 
     Bronze views hold one current row per key. Views last as long as the session.
     """
-    bronze = BronzeTables(spark, path, os.path.join(out, "bronze"))
-    for name in VERSIONED:
+    bronze = BronzeTables(spark, path, os.path.join(out, "bronze"), os.path.join(out, "staging"))
+    for name in (*VERSIONED, *UNVERSIONED):
         bronze.get(name).createOrReplaceTempView(f"b_{name}")
     silver_root, gold_root = os.path.join(out, "silver"), os.path.join(out, "gold")
     silver, gold = SilverTables(spark, silver_root), GoldTables(spark, gold_root)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from quoteflow.functions.columns import time_literal
 from quoteflow.operators import core
 from quoteflow.session import literal_table
+from quoteflow.sources.buckets import LAYOUT, BucketStore, Layout, span_for
 
 LINEAGE_COLUMNS = ("loaded_at", "source_name", "source_rv")
 
@@ -156,6 +157,18 @@ def merge_upsert(target: DataFrame, incoming: DataFrame, key: str = "id",
     return j.select(*out, "action")
 
 
+def merge_into(store: BucketStore, layout: Layout, incoming: DataFrame, run: str) -> tuple[Layout, DataFrame]:
+    """Upserts into a stored snapshot, reading and writing only the buckets of incoming keys.
+
+    Returns the new layout and all rows with their ``action``. The old layout stays readable.
+    """
+    touched = incoming.agg(F.collect_set(layout.bucket(store.key))).first()[0]  # bucket numbers
+    merged = merge_upsert(store.read(layout, touched), incoming, store.key)
+    after = store.write(merged, run, layout, touched=touched, extra="action")
+    rest = store.read(after, after.parts.keys() - set(touched)).withColumn("action", F.lit("none"))
+    return after, store.read(after, touched, extra="action").unionByName(rest)
+
+
 def merge_counts(merged: DataFrame, received: DataFrame | int) -> DataFrame:
     """Rows received, inserted and updated by a merge."""
     rec = received if isinstance(received, int) else received.agg(F.count(F.lit(1))).scalar()
@@ -253,89 +266,124 @@ def replay_loads(extract: DataFrame, load_time: Column | None = None,
     return mirror, log
 
 
-LOAD_LOG = ("table_name string, seq bigint, run_id string, snapshot string, rows_read bigint, "
-            "inserted bigint, updated bigint, old_mark bigint, new_mark bigint")
+LOAD_LOG = ("generation bigint, seq bigint, run_id string, snapshot string, rows_read bigint, "
+            "inserted bigint, updated bigint, deleted bigint, old_mark bigint, new_mark bigint, "
+            f"layout {LAYOUT}")
 
 
-class StagingLoader:
-    """Keeps a keyed staging mirror of one versioned table, whatever way it is loaded.
+class StagingMirror:
+    """A keyed mirror of one source table below ``root``, with its load log.
 
-    Daily loads, a replay of many loads and full reloads share one log. Its last entry names
-    the current snapshot and the mark, and is appended only after that snapshot is written, so
-    a run that stopped half-way has changed nothing and the next one resumes from the mark.
+    The log's last entry names the mirror's files and the mark. It is appended only after the
+    files are written, so a run that stopped half-way has changed nothing and the next one
+    resumes from the mark. A reload starts a new generation: earlier entries no longer count.
     """
 
-    def __init__(self, spark: SparkSession, root: str, table: str, key: str = "id",
-                 version: str = "rv"):
-        self.spark = spark
-        self.root = root
-        self.table = table
-        self.key = key
-        self.version = version
+    def __init__(self, spark: SparkSession, root: str, table: str, key: str = "id"):
+        self.spark, self.root, self.table, self.key = spark, root, table, key
         self.control = ControlTables(spark, os.path.join(root, "_control"))
+        self.store = BucketStore(spark, os.path.join(root, table), key)
+        self._log_name = os.path.join("load_log", f"table_name={table}")
 
-    def snapshot_path(self, run_id: str) -> str:
-        return os.path.join(self.root, self.table, f"snapshot={run_id}")
+    def log(self) -> DataFrame | None:
+        """Entries since the last reload."""
+        entries = self.control.read(self._log_name)
+        if entries is None:
+            return None
+        return entries.where(F.col("generation") == entries.agg(F.max("generation")).first()[0])
 
     def last(self) -> dict | None:
         """The latest log entry: current snapshot, mark and sequence number."""
-        log = self.control.read("load_log")
-        own = None if log is None else log.where(F.col("table_name") == self.table)
-        row = None if own is None else own.orderBy(F.desc("seq")).first()
-        return None if row is None else row.asDict()
+        log = self.log()
+        row = None if log is None else log.orderBy(F.desc("seq")).first()
+        return None if row is None else row.asDict() | {"layout": Layout(**row["layout"].asDict())}
 
     def current(self) -> DataFrame | None:
         last = self.last()
-        return None if last is None else self.spark.read.parquet(self.snapshot_path(last["snapshot"]))
-
-    def _commit(self, entry: dict, seq: int) -> dict:
-        row = (self.table, seq, *entry.values())
-        self.control.append("load_log", literal_table(self.spark, [row], LOAD_LOG))
+        return None if last is None else self.store.read(last["layout"])
+
+    def _commit(self, last: dict | None, layout: Layout, run_id: str, changed: bool = True,
+                new_generation: bool = False, **counts: int) -> dict:
+        entry = {"run_id": run_id, "snapshot": run_id if changed or not last else last["snapshot"]}
+        entry |= {name: counts.get(name, 0) for name in (
+            "rows_read", "inserted", "updated", "deleted", "old_mark", "new_mark")}
+        generation, seq = (last["generation"], last["seq"] + 1) if last else (1, 1)
+        if new_generation and last:
+            generation, seq = generation + 1, 1
+        row = (generation, seq, *entry.values(), (layout.columns, layout.span, layout.parts))
+        self.control.append(self._log_name, literal_table(self.spark, [row], LOAD_LOG))
         return {"table_name": self.table} | entry
 
+    @staticmethod
+    def _folder(last: dict | None, run_id: str) -> str:
+        """A folder that no committed snapshot uses, and that a retry of the same run reuses."""
+        return f"{run_id}-{last['generation']}-{last['seq']}" if last else run_id
+
+
+class StagingLoader(StagingMirror):
+    """Keeps the mirror of a versioned table, whatever way it is loaded.
+
+    Daily loads, a replay of many loads and full reloads share one log.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, table: str, key: str = "id",
+                 version: str = "rv"):
+        super().__init__(spark, root, table, key)
+        self.version = version
+
     def load(self, extract: DataFrame, run_id: str, run_time: dt.datetime,
              upper: int | None = None, drop: Sequence[str] = ("load_id",)) -> dict:
-        """Applies the rows of ``extract`` above the saved mark; returns the log entry."""
+        """Applies the rows of ``extract`` above the saved mark; returns the log entry.
+
+        Only buckets that hold one of these rows are read and written.
+        """
         last = self.last()
         mark = last["new_mark"] if last else 0
         src = extract.drop(*[c for c in drop if c in extract.columns])
         upper = highest_version(src, self.version) if upper is None else upper
         delta = watermark_delta(src, mark, upper, self.version).distinct()
-        received, top = delta.agg(F.count(F.lit(1)), F.max(self.version)).first()
-        entry = {"run_id": run_id, "snapshot": last["snapshot"] if last else run_id,
-                 "rows_read": int(received), "inserted": 0, "updated": 0,
-                 "old_mark": int(mark), "new_mark": max(int(top or 0), int(mark))}
-        if received or last is None:
-            stamped = lineage_stamp(delta, self.table, run_time, self.version)
-            target = self.current()
-            if target is None:
-                target = self.spark.createDataFrame([], stamped.schema)
-            obs = Observation(f"load_{self.table}_{run_id}")
-            # Rows left alone keep their load time; inserted and updated rows take this run's.
-            merged = merge_upsert(
-                target, stamped, self.key, compare=[c for c in src.columns if c != self.key]
-            ).observe(
-                obs,
-                core.count_if(F.col("action") == "insert").alias("inserted"),
-                core.count_if(F.col("action") == "update").alias("updated"),
-            )
-            merged.drop("action").write.mode("overwrite").parquet(self.snapshot_path(run_id))
-            entry |= {"snapshot": run_id, "inserted": int(obs.get["inserted"] or 0),
-                      "updated": int(obs.get["updated"] or 0)}
-        return self._commit(entry, last["seq"] + 1 if last else 1)
+        stamped = lineage_stamp(delta, self.table, run_time, self.version)
+        stats = [F.count(F.lit(1)), F.max(self.version), F.min(self.key), F.max(self.key)]
+        if last:
+            stats.append(F.collect_set(last["layout"].bucket(self.key)))
+        received, top, low, high, *touched = delta.agg(*stats).first()
+        counts = {"rows_read": int(received), "old_mark": int(mark), "new_mark": max(int(top or 0), int(mark))}
+        if last and not received:
+            return self._commit(last, last["layout"], run_id, changed=False, **counts)
+        if last:
+            target = self.store.read(last["layout"], touched[0])
+        else:
+            target = self.spark.createDataFrame([], stamped.schema)
+        obs = Observation(f"load_{self.table}_{run_id}")
+        # Rows left alone keep their load time; inserted and updated rows take this run's.
+        merged = merge_upsert(
+            target, stamped, self.key, compare=[c for c in src.columns if c != self.key]
+        ).observe(
+            obs,
+            core.count_if(F.col("action") == "insert").alias("inserted"),
+            core.count_if(F.col("action") == "update").alias("updated"),
+        )
+        layout = self.store.write(
+            merged.drop("action"), self._folder(last, run_id), last and last["layout"],
+            span_for(low, high), touched[0] if last else None)
+        counts |= {name: int(obs.get[name] or 0) for name in ("inserted", "updated")}
+        return self._commit(last, layout, run_id, **counts)
 
     def reload(self, extract: DataFrame, run_id: str, run_time: dt.datetime) -> dict:
-        """Rebuilds the mirror from nothing: every current row is an insert, the mark restarts."""
+        """Rebuilds the mirror from nothing: every current row is an insert, mark and log restart."""
+        last = self.last()
         order = [F.col(c).desc() for c in (self.version, "load_id") if c in extract.columns]
         current = core.latest_per_key(extract, [self.key], order).drop("load_id")
         obs = Observation(f"reload_{self.table}_{run_id}")
-        lineage_stamp(current, self.table, run_time, self.version).observe(
-            obs, F.count(F.lit(1)).alias("rows"), F.max(self.version).alias("mark")
-        ).write.mode("overwrite").parquet(self.snapshot_path(run_id))
-        rows, last = int(obs.get["rows"]), self.last()
-        return self._commit(
-            {"run_id": run_id, "snapshot": run_id, "rows_read": rows, "inserted": rows, "updated": 0,
-             "old_mark": 0, "new_mark": int(obs.get["mark"] or 0)}, last["seq"] + 1 if last else 1)
+        stamped = lineage_stamp(current, self.table, run_time, self.version).observe(
+            obs, F.count(F.lit(1)).alias("rows"), F.max(self.version).alias("mark"))
+        layout = self.store.write(stamped, self._folder(last, run_id), None, self._span(extract))
+        rows = int(obs.get["rows"])
+        return self._commit(last, layout, run_id, new_generation=True, rows_read=rows, inserted=rows,
+                            new_mark=int(obs.get["mark"] or 0))
+
+    def _span(self, extract: DataFrame) -> int:
+        return span_for(*extract.agg(F.min(self.key), F.max(self.key)).first())
 
     def replay(self, extract: DataFrame) -> DataFrame:
         """Applies every load of a versioned extract in load order; one log row per load.
@@ -346,18 +394,27 @@ class StagingLoader:
         last = self.last()
         if last is None:
             mirror, log = replay_loads(extract, source_name=self.table, key=self.key, version=self.version)
-            mirror.write.mode("overwrite").parquet(self.snapshot_path("replay"))
+            layout = self.store.write(mirror, "replay", None, self._span(extract))
+            parts = F.map_from_entries(F.lit([]).cast("array<struct<b: bigint, r: string>>"))
+            if layout.parts:
+                parts = F.create_map(*(F.lit(v) for pair in layout.parts.items() for v in pair))
             seq = F.row_number().over(Window.orderBy("load_id")).cast("bigint")  # one row per load
-            self.control.append("load_log", log.select(
-                F.lit(self.table).alias("table_name"), seq.alias("seq"), F.col("load_id").alias("run_id"),
-                F.lit("replay").alias("snapshot"), "rows_read", "inserted", "updated", "old_mark", "new_mark"))
+            self.control.append(self._log_name, log.select(
+                F.lit(1).cast("bigint").alias("generation"), seq.alias("seq"), F.col("load_id").alias("run_id"),
+                F.lit("replay").alias("snapshot"), "rows_read", "inserted", "updated",
+                F.lit(0).cast("bigint").alias("deleted"), "old_mark", "new_mark",
+                F.struct(F.lit(layout.columns).alias("columns"), F.lit(layout.span).cast("bigint").alias("span"),
+                         parts.cast("map<bigint, string>").alias("parts")).alias("layout")))
         else:
             for (load,) in extract.where(F.col("load_id") > last["run_id"]).select(
                     "load_id").distinct().orderBy("load_id").toLocalIterator():
                 self.load(extract.where(F.col("load_id") == load), load,
                           dt.datetime.strptime(load, "%Y%m%dT%H%M%S"))
-        return self.control.read("load_log").where(F.col("table_name") == self.table).select(
-            F.col("run_id").alias("load_id"), "rows_read", "inserted", "updated", "old_mark", "new_mark")
+        names = ("rows_read", "inserted", "updated", "old_mark", "new_mark")
+        log = self.log()
+        if log is None:  # no load at all
+            return self.spark.createDataFrame([], "load_id string, " + ", ".join(f"{n} bigint" for n in names))
+        return log.select(F.col("run_id").alias("load_id"), *names)
 
 
 # ------------------------------------------------------------------ bronze
