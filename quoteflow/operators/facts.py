@@ -139,9 +139,13 @@ def fact_sale(
     installments: DataFrame,
     payments: DataFrame,
     customers: DataFrame,
+    t_date: Column | None = None,
 ) -> DataFrame:
-    """One row per in-scope won quote, by win year, with ratios and collections."""
-    t_date = core.as_of_date(current)
+    """One row per in-scope won quote, by win year, with ratios and collections.
+
+    ``t_date`` defaults to the as-of date of ``current``.
+    """
+    t_date = t_date if t_date is not None else core.as_of_date(current)
     q = core.in_scope(current).where(core.is_won())
     q = core.with_close_at(q, trail)
     q = conform.with_item_rollup(q, lines)
@@ -278,9 +282,13 @@ def fact_installment(
     installments: DataFrame,
     payments: DataFrame,
     customers: DataFrame,
+    t_date: Column | None = None,
 ) -> DataFrame:
-    """Every live installment of an in-scope quote, by due year."""
-    t_date = core.as_of_date(current)
+    """Every live installment of an in-scope quote, by due year.
+
+    ``t_date`` defaults to the as-of date of ``current``.
+    """
+    t_date = t_date if t_date is not None else core.as_of_date(current)
     quotes = with_canonical_customer(
         core.in_scope(current).select("id", "customer_id", "seller_id", "branch_id"), customers
     )
@@ -377,7 +385,21 @@ def fact_site_installation(current: DataFrame, installations: DataFrame) -> Data
 # ------------------------------------------------------------------------------ funnel
 
 
-def _month_index(d: Column, start) -> Column:
+FUNNEL_KEYS = ("sk_branch", "sk_seller", "sk_channel", "sk_partner", "sk_stage")
+
+
+def _funnel_keys() -> list[Column]:
+    """The funnel group of a quote's trail entry."""
+    return [
+        F.col("branch_id").cast("bigint").alias("sk_branch"),
+        F.col("seller_id").alias("sk_seller"),
+        _key("channel_id").alias("sk_channel"),
+        partner_key().alias("sk_partner"),
+        F.col("trail_stage").cast("bigint").alias("sk_stage"),
+    ]
+
+
+def month_index(d: Column, start) -> Column:
     s = F.lit(start).cast("date")
     return (F.year(d) - F.year(s)) * 12 + F.month(d) - F.month(s)
 
@@ -391,10 +413,10 @@ def stage_intervals(current_in_scope: DataFrame, trail: DataFrame, t_date: Colum
     from ``start``; position date of month m is its last day, except that T's month uses T.
     Returns the quote columns plus ``stage_id, m_from, m_to`` with ``m_from < m_to``.
     """
-    last = _month_index(t_date, start)
+    last = month_index(t_date, start)
 
     def first_month_on_or_after(d: Column) -> Column:
-        idx = _month_index(d, start)
+        idx = month_index(d, start)
         idx = F.when(d.isNull(), last + 1).when((idx == last) & (d > t_date), last + 1).otherwise(idx)
         return F.least(F.greatest(idx, F.lit(0)), last + 1)
 
@@ -445,55 +467,58 @@ def fact_funnel_position(current: DataFrame, trail: DataFrame, registry: DataFra
         "gross_total", "net_total",
     )
     iv = stage_intervals(scoped, trail, t_date, start)
-    keys = ["sk_branch", "sk_seller", "sk_channel", "sk_partner", "sk_stage"]
-    base = iv.select(
-        F.col("branch_id").cast("bigint").alias("sk_branch"),
-        F.col("seller_id").alias("sk_seller"),
-        _key("channel_id").alias("sk_channel"),
-        partner_key().alias("sk_partner"),
-        F.col("trail_stage").cast("bigint").alias("sk_stage"),
-        "m_from",
-        "m_to",
-        "gross_total",
-        "net_total",
-    )
-    last = _month_index(t_date, start)
-    plus = base.select(*keys, F.col("m_from").alias("m"), F.lit(1).alias("dq"),
+    base = iv.select(*_funnel_keys(), "m_from", "m_to", "gross_total", "net_total")
+    last = month_index(t_date, start)
+    plus = base.select(*FUNNEL_KEYS, F.col("m_from").alias("m"), F.lit(1).alias("dq"),
                        F.col("gross_total").alias("dg"), F.col("net_total").alias("dn"))
     minus = base.where(F.col("m_to") <= last).select(
-        *keys, F.col("m_to").alias("m"), F.lit(-1).alias("dq"),
+        *FUNNEL_KEYS, F.col("m_to").alias("m"), F.lit(-1).alias("dq"),
         (-F.col("gross_total")).alias("dg"), (-F.col("net_total")).alias("dn"),
     )
-    deltas = plus.unionByName(minus).groupBy(*keys, "m").agg(
+    levels = month_levels(plus.unionByName(minus), last).where(F.col("quotes") > 0)
+    return position_rows(levels, t_date, registry, start)
+
+
+def month_levels(changes: DataFrame, last: Column) -> DataFrame:
+    """Running sums of changes per funnel group, for every month from the first change to ``last``.
+
+    ``changes`` holds the funnel keys, the month ``m`` and the changes ``dq, dg, dn``.
+    """
+    deltas = changes.groupBy(*FUNNEL_KEYS, "m").agg(
         F.sum("dq").alias("dq"), F.sum("dg").alias("dg"), F.sum("dn").alias("dn")
     )
-    w = Window.partitionBy(*keys).orderBy("m")
+    w = Window.partitionBy(*FUNNEL_KEYS).orderBy("m")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     levels = deltas.select(
-        *keys,
+        *FUNNEL_KEYS,
         "m",
         F.sum("dq").over(running).alias("quotes"),
         F.sum("dg").over(running).alias("gross"),
         F.sum("dn").over(running).alias("net"),
         F.coalesce(F.lead("m").over(w), last + 1).alias("m_next"),
-    ).where(F.col("quotes") > 0)
-    spread = levels.select(
-        *keys, "quotes", "gross", "net",
+    ).where((F.col("quotes") != 0) | (F.col("gross") != 0) | (F.col("net") != 0))
+    return levels.select(
+        *FUNNEL_KEYS, "quotes", "gross", "net",
         F.explode(F.sequence(F.col("m"), F.col("m_next") - 1)).alias("m"),
     )
+
+
+def position_rows(levels: DataFrame, t_date: Column, registry: DataFrame,
+                  start=config.SNAPSHOT_START) -> DataFrame:
+    """Rows of the funnel fact from the level of every group and month."""
     month_start = F.add_months(F.lit(start).cast("date"), F.col("m"))
     position_date = F.least(F.last_day(month_start), t_date)
     stages = core.registry_kind(registry, "stage").select(
         F.col("id").alias("sk_stage"), F.col("group_name").alias("stage_group")
     )
     return (
-        spread.withColumn("position_date", position_date)
+        levels.withColumn("position_date", position_date)
         .join(stages, "sk_stage", "left")
         .select(
             F.year("position_date").cast("int").alias("year"),
             date_key("position_date").alias("sk_position_date"),
             "position_date",
-            *keys,
+            *FUNNEL_KEYS,
             "stage_group",
             F.col("quotes").cast("bigint").alias("quotes"),
             F.col("gross").cast("decimal(18,2)").alias("gross"),
@@ -502,6 +527,30 @@ def fact_funnel_position(current: DataFrame, trail: DataFrame, registry: DataFra
     )
 
 
+def stage_changes(scoped: DataFrame, trail: DataFrame) -> DataFrame:
+    """When in-scope quotes enter and leave a funnel group: ``sk_quote``, the group's keys, the
+    date ``changed_on`` and the changes ``dq, dg, dn``.
+
+    Unlike month levels these don't depend on the as-of date, so they can be kept and replaced
+    quote by quote. Of several entries on one day the last one counts.
+    """
+    entry = F.to_date("entered_at")
+    days = trail.groupBy("quote_id", entry.alias("_day")).agg(
+        F.max(F.struct("entered_at", "id", "stage_id")).alias("_last"))
+    held = days.select("quote_id", "_day", F.col("_last.stage_id").alias("trail_stage"),
+                       F.lead("_day").over(Window.partitionBy("quote_id").orderBy("_day")).alias("_next"))
+    q = held.join(scoped.withColumnRenamed("id", "quote_id"), "quote_id").withColumn(
+        "_from", F.greatest("_day", F.to_date("created_at")))
+    q = q.where(F.col("_next").isNull() | (F.col("_from") < F.col("_next")))
+    sides = F.array(F.struct(F.col("_from").alias("changed_on"), F.lit(1).alias("sign")),
+                    F.struct(F.col("_next").alias("changed_on"), F.lit(-1).alias("sign")))
+    return q.select(F.col("quote_id").alias("sk_quote"), *_funnel_keys(), "gross_total", "net_total",
+                    F.inline(sides)).where("changed_on is not null").select(
+        "sk_quote", *FUNNEL_KEYS, "changed_on", F.col("sign").alias("dq"),
+        (F.col("sign") * F.col("gross_total")).cast("decimal(18,2)").alias("dg"),
+        (F.col("sign") * F.col("net_total")).cast("decimal(18,2)").alias("dn"))
+
+
 def positions_at(current_in_scope: DataFrame, trail: DataFrame, d: Column) -> DataFrame:
     """Stage of every in-scope quote at date ``d``: ``id, position_stage``.
 

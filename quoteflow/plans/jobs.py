@@ -855,15 +855,22 @@ def publish_dimension(spark: SparkSession, path: str) -> DataFrame:
     return publish.publish_dimension(dimensions.dim_seller(c.t.registry), out, "dim_seller")
 
 
+def _written_fact_quote(spark: SparkSession, path: str, root: str) -> DataFrame:
+    """The quote fact as gold holds it: built once and read from storage."""
+    gold = os.path.join(root, "gold", "fact_quote")
+    publish.fact_partition_write(build_fact_quote(spark, path), gold)
+    return spark.read.parquet(gold)
+
+
 def publish_partitions(spark: SparkSession, path: str) -> DataFrame:
-    out = os.path.join(new_run_dir(spark, "served"), "fact_quote")
-    return publish.publish_partitions(build_fact_quote(spark, path), out)
+    root = new_run_dir(spark, "served")
+    return publish.publish_partitions(_written_fact_quote(spark, path, root), os.path.join(root, "fact_quote"))
 
 
 def partition_reconcile(spark: SparkSession, path: str) -> DataFrame:
-    gold = build_fact_quote(spark, path)
-    out = os.path.join(new_run_dir(spark, "served"), "fact_quote")
-    publish.publish_partitions(gold, out).collect()
+    root = new_run_dir(spark, "served")
+    gold, out = _written_fact_quote(spark, path, root), os.path.join(root, "fact_quote")
+    publish.publish_partitions(gold, out)
     return publish.partition_reconcile(gold, spark.read.parquet(out))
 
 

@@ -9,14 +9,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quoteflow.functions.columns import time_literal
+from quoteflow.operators import core
 from quoteflow.session import literal_table
 from quoteflow.sources.ingest import ControlTables
 
@@ -80,78 +81,86 @@ def publish_dimension(dim: DataFrame, path: str, table_name: str) -> DataFrame:
     )
 
 
-def publish_partitions(fact: DataFrame, path: str, years: Iterable[int] | None = None,
+def year_digests(fact: DataFrame, partition: str = "year") -> DataFrame:
+    """Rows and a digest of the content per year; the order of rows doesn't matter."""
+    columns = sorted(c for c in fact.columns if c != partition)
+    rows = fact.select(F.col(partition).cast("int").alias(partition), core.fingerprint(columns).alias("f"))
+    sums = (F.sum(F.col("f")[part].cast("decimal(38,0)")).cast("string") for part in "ab")
+    return rows.groupBy(partition).agg(F.count(F.lit(1)).alias("rows"), F.concat_ws(":", *sums).alias("digest"))
+
+
+def _in_years(partition: str, years: Collection[int | None]) -> Column:
+    """Whether a row is of one of the years, the null year included."""
+    known = F.col(partition).isin([y for y in years if y is not None])
+    return F.coalesce(known, F.lit(True)) if None in years else known
+
+
+def publish_partitions(fact: DataFrame, path: str, years: Iterable[int | None] | None = None,
                        partition: str = "year") -> DataFrame:
-    """Replaces exactly the chosen years of a published fact and keeps the others.
+    """Makes the chosen years of a published fact equal to ``fact`` and keeps the others.
 
-    Years with fact rows are written with dynamic partition overwrite; a chosen year without
-    fact rows is emptied by a static-partition ``INSERT OVERWRITE`` through a temporary
-    external table over the same folder, so Spark itself clears it. Idempotent. Afterwards the
-    published rows of every chosen year are counted and must equal the fact's.
-    Returns ``year, rows_published`` for the chosen years.
+    ``fact`` is read several times, so it should come from storage. A year whose published rows
+    are the same already is not written again. Other years are written with dynamic partition
+    overwrite; a chosen year without fact rows is overwritten with an empty one. Afterwards the
+    content of every year written must equal the fact's. The null year counts as a year. Returns ``year, rows_published`` for the chosen years.
     """
     spark = fact.sparkSession
-    year = F.col(partition).cast("int").alias(partition)
-    # One row per year reaches the driver.
-    expected = {r[0]: r[1] for r in fact.groupBy(year).count().collect()}
-    chosen = sorted(expected if years is None else {int(y) for y in years})
-    present = [y for y in chosen if y in expected]
+
+    def content(df: DataFrame | None) -> dict[int | None, tuple[int, str]]:
+        # One row per year reaches the driver.
+        return {} if df is None else {r[0]: (r[1], r[2]) for r in year_digests(df, partition).collect()}
+
+    def published() -> DataFrame | None:
+        if ControlTables(spark, path).read("") is None:
+            return None
+        rows = spark.read.schema(fact.schema).parquet(path)
+        return rows if years is None else rows.where(_in_years(partition, years))
+
+    if years is not None:
+        years = set(years)
+        fact = fact.where(_in_years(partition, years))
+    expected, before = content(fact), content(published())
+    chosen = sorted(expected if years is None else set(years), key=lambda y: (y is not None, y))
+    stale = [y for y in chosen if expected.get(y) != before.get(y)]
+    present = [y for y in stale if y in expected]
     if present:
         (
-            fact.where(F.col(partition).isin(present))
+            fact.where(_in_years(partition, present))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .option("compression", "zstd")
             .partitionBy(partition)
             .parquet(path)
         )
-    empty = [y for y in chosen if y not in expected]
-    if empty:
-        _clear_partitions(spark, fact, path, partition, empty)
-    published = {r[0]: r[1] for r in
-                 spark.read.schema(fact.schema).parquet(path).groupBy(year).count().collect()} if chosen else {}
-    rows = [(y, published.get(y, 0)) for y in chosen]
-    wrong = [y for y, n in rows if n != expected.get(y, 0)]
+    for year in stale:
+        if year not in expected:
+            folder = f"{partition}={'__HIVE_DEFAULT_PARTITION__' if year is None else year}"
+            fact.drop(partition).limit(0).write.mode("overwrite").parquet(os.path.join(path, folder))
+    after = content(published()) if stale else before
+    wrong = [y for y in chosen if after.get(y) != expected.get(y)]
     if wrong:
         raise RuntimeError(f"published rows differ from the fact in {wrong}")
+    rows = [(y, expected.get(y, (0,))[0]) for y in chosen]
     return literal_table(spark, rows, f"{partition} int, rows_published bigint")
 
 
-def _clear_partitions(spark: SparkSession, fact: DataFrame, path: str, partition: str,
-                      values: Sequence[int]) -> None:
-    name = f"quoteflow_publish_{uuid.uuid4().hex[:10]}"
-    data_cols = [f for f in fact.schema.fields if f.name != partition]
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols)
-    spark.sql(
-        f"CREATE TABLE {name} ({ddl}, `{partition}` int) USING parquet "
-        f"PARTITIONED BY (`{partition}`) LOCATION '{path}'"
-    )
-    try:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in data_cols)
-        for v in values:
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition}` = {int(v)}) "
-                f"SELECT {nulls} WHERE false"
-            )
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
 def partition_reconcile(gold: DataFrame, published: DataFrame, partition: str = "year") -> DataFrame:
-    """Rows per year on both sides; a year missing on one side counts 0 there and fails."""
-    g = gold.groupBy(F.col(partition).cast("int").alias(partition)).agg(F.count(F.lit(1)).alias("gold_rows"))
-    p = published.groupBy(F.col(partition).cast("int").alias(partition)).agg(
-        F.count(F.lit(1)).alias("published_rows")
-    )
-    z = F.lit(0).cast("bigint")
-    j = g.join(p, partition, "full")
-    return j.select(
-        partition,
-        F.coalesce("gold_rows", z).alias("gold_rows"),
-        F.coalesce("published_rows", z).alias("published_rows"),
-        (F.coalesce("gold_rows", z) == F.coalesce("published_rows", z)).alias("ok"),
-    )
+    """Rows per year on both sides; fails if a year's rows differ in number or content.
+
+    A year missing on one side counts 0 there.
+    """
+    sides = [year_digests(df, partition).select(
+        F.col(partition).alias(f"{n}_year"), F.col("rows").alias(f"{n}_rows"), F.col("digest").alias(n))
+        for n, df in (("gold", gold), ("published", published))]
+    both = sides[0].join(sides[1], F.col("gold_year").eqNullSafe(F.col("published_year")), "full").select(
+        F.coalesce("gold_year", "published_year"), *(F.coalesce(f"{n}_rows", F.lit(0)) for n in ("gold", "published")),
+        F.col("gold").eqNullSafe(F.col("published")))
+    rows = [tuple(r) for r in both.collect()]  # one per year
+    wrong = [r for r in rows if not r[-1]]
+    if wrong:
+        raise RuntimeError(f"published years differ from gold (year, gold rows, published rows): {wrong}")
+    return literal_table(gold.sparkSession, rows,
+                         f"{partition} int, gold_rows bigint, published_rows bigint, ok boolean")
 
 
 MANIFEST_SCHEMA = (
