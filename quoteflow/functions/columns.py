@@ -11,7 +11,7 @@ import datetime as dt
 import functools
 import unicodedata
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow import config
@@ -110,6 +110,24 @@ def partner_key(partner_id: Column | str = "partner_id", notes: Column | str = "
     )
 
 
+def open_functions(spark: SparkSession) -> None:
+    """Makes the model's keys and bands callable in SQL, for as long as the session lasts.
+
+    ``date_key(date)``, ``value_band(amount)`` and ``partner_key(partner id, free text)`` give what
+    their column helpers give; a partner that is only named as free text has the key -2. Spark
+    expands these functions into the query, so filters and code generation work as usual.
+    """
+    bands = " ".join(f"WHEN amount <= {top} THEN {band}" for band, top in enumerate(config.VALUE_BAND_TOPS, 1))
+    for signature, kind, body in (
+        ("date_key(day DATE)", "INT", "coalesce(year(day) * 10000 + month(day) * 100 + day(day), -1)"),
+        ("value_band(amount DECIMAL(38, 2))", "INT",
+         f"CASE WHEN amount IS NULL OR amount <= 0 THEN -1 {bands} ELSE {len(config.VALUE_BAND_TOPS) + 1} END"),
+        ("partner_key(partner_id BIGINT, free_text STRING)", "BIGINT",
+         "coalesce(partner_id, CASE WHEN free_text IS NOT NULL THEN -2 ELSE -1 END)"),
+    ):
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS {kind} RETURN {body}")
+
+
 def ratio(num: Column, den: Column) -> Column:
     """Unrounded fraction as double; null when the denominator is 0 or null."""
     return F.when(den != 0, num.cast("double") / den.cast("double"))

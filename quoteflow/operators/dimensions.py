@@ -228,7 +228,7 @@ def lookup_dimensions(registry: DataFrame) -> DataFrame:
             F.col("id").alias("sk"),
             "code",
             "name",
-            "group_name",
+            F.when(F.col("kind").isin("stage", "branch"), F.col("group_name")).alias("group_name"),
             F.col("sort_order").cast("int").alias("sort_order"),
             F.when(F.col("kind") == "step_type", F.col("limit_days")).cast("int").alias("limit_days"),
             F.when(F.col("kind").isin("step_type", "category"), F.col("flag")).alias("flag"),

@@ -6,6 +6,8 @@ aggregate over it, so each table is scanned once per gate.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,12 +43,12 @@ def silver_conservation(quotes: DataFrame, silver: DataFrame, lines: DataFrame,
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct("id").alias("ids"),
             core.count_if(F.col("in_scope")).alias("in_scope"),
-            F.sum("gross_total").alias("gross"),
+            core.sum_or_zero("gross_total").alias("gross"),
         ),
         quotes.agg(F.count_distinct("id").alias("raw_ids")),
         cur.agg(
             core.count_if(core.in_scope_condition()).alias("raw_in_scope"),
-            F.sum("gross_total").alias("raw_gross"),
+            core.sum_or_zero("gross_total").alias("raw_gross"),
         ),
         lines.agg(F.count(F.lit(1)).alias("raw_lines")),
         silver_lines.agg(F.count(F.lit(1)).alias("silver_lines")),
@@ -153,11 +155,10 @@ def silver_rule_impact(current, registry, trail, lines, steps, audit, installmen
 
 
 def gold_reconcile(scoped: DataFrame, receivables: DataFrame, installments: DataFrame,
-                   lines: DataFrame, fact_quote: DataFrame, fact_sale: DataFrame,
-                   fact_installment: DataFrame, fact_quote_item: DataFrame) -> DataFrame:
-    """Gold facts against silver: row counts exactly, money sums within 0.5."""
-    z = F.lit(0)
-    comm = F.coalesce("seller_commission", z) + F.coalesce("partner_commission", z) + F.coalesce("designer_commission", z)
+                   lines: DataFrame, commissions: DataFrame, fact_quote: DataFrame, fact_sale: DataFrame,
+                   fact_installment: DataFrame, fact_quote_item: DataFrame,
+                   fact_commission: DataFrame) -> DataFrame:
+    """Gold facts against silver: row counts exactly, money sums within 0.5; an empty sum is 0."""
     ids = scoped.select(F.col("id").alias("quote_id"))
     live = (
         installments.where(F.col("cancelled_on").isNull())
@@ -171,8 +172,8 @@ def gold_reconcile(scoped: DataFrame, receivables: DataFrame, installments: Data
             core.count_if(core.is_won()).alias("sale_rows"),
             F.sum(F.when(core.is_won(), F.col("net_total"))).alias("net_sum"),
             F.sum("gross_total").alias("gross_sum"),
-            F.sum(comm).alias("commission_sum"),
         ),
+        commissions.join(ids, "quote_id").agg(F.sum("amount").alias("commission_sum")),
         live.agg(F.count(F.lit(1)).alias("installment_rows")),
         items.agg(F.sum("line_total").alias("active_item_sum")),
     )
@@ -180,18 +181,19 @@ def gold_reconcile(scoped: DataFrame, receivables: DataFrame, installments: Data
         fact_quote.agg(
             F.count(F.lit(1)).alias("quote_rows"),
             F.sum("gross").alias("gross_sum"),
-            F.sum(F.col("seller_commission") + F.col("partner_commission") + F.col("designer_commission")).alias("commission_sum"),
         ),
+        fact_commission.agg(F.sum("amount").alias("commission_sum")),
         fact_sale.agg(F.count(F.lit(1)).alias("sale_rows"), F.sum("net").alias("net_sum")),
         fact_installment.agg(F.count(F.lit(1)).alias("installment_rows")),
         fact_quote_item.where(F.col("is_cancelled") == 0).agg(F.sum("line_total").alias("active_item_sum")),
     )
     names = ["quote_rows", "sale_rows", "installment_rows", "net_sum", "gross_sum",
              "commission_sum", "active_item_sum"]
-    sv = silver_vals.select(*[F.col(n).cast("double").alias(n) for n in names]).unpivot([], names, "check", "silver_value")
-    gv = gold_vals.select(*[F.col(n).cast("double").alias(n) for n in names]).unpivot([], names, "check", "gold_value")
+    numbers = [F.coalesce(F.col(n).cast("double"), F.lit(0.0)).alias(n) for n in names]
+    sv = silver_vals.select(*numbers).unpivot([], names, "check", "silver_value")
+    gv = gold_vals.select(*numbers).unpivot([], names, "check", "gold_value")
     counts = ["quote_rows", "sale_rows", "installment_rows"]
-    diff = F.abs(F.coalesce("silver_value", F.lit(0.0)) - F.coalesce("gold_value", F.lit(0.0)))
+    diff = F.abs(F.col("silver_value") - F.col("gold_value"))
     ok = F.when(F.col("check").isin(*counts), F.col("silver_value") == F.col("gold_value")).otherwise(diff <= 0.5)
     return sv.join(gv, "check").select("check", "silver_value", "gold_value", F.coalesce(ok, F.lit(False)).alias("ok"))
 
@@ -212,15 +214,39 @@ def gold_grain(fact_quote, fact_sale, dim_customer, dim_calendar) -> DataFrame:
     )
 
 
+#: Keys whose dimension has another name than they have.
+KEY_ROLES = {"designer": "seller", "category": "item_category"}
+
+
+def foreign_keys(facts_by_name: Mapping[str, DataFrame], dims_by_name: Mapping[str, DataFrame]
+                 ) -> list[tuple[str, str, str, str]]:
+    """Every fact column that points at a dimension: ``(fact, column, dimension, key)``.
+
+    Columns are named for where they lead: ``sk_room`` to ``dim_room``, all dates to the calendar.
+    A dimension's key is its first column.
+    """
+    found = []
+    for fact, rows in sorted(facts_by_name.items()):
+        for column in rows.columns:
+            role = column.removeprefix("sk_")
+            dim = "dim_calendar" if role.endswith("date") else f"dim_{KEY_ROLES.get(role, role)}"
+            if role != column and dim in dims_by_name:
+                found.append((fact, column, dim, dims_by_name[dim].columns[0]))
+    return found
+
+
 def orphans_by_fact(facts_by_name: dict[str, DataFrame], dims_by_name: dict[str, DataFrame],
-                    pairs) -> DataFrame:
+                    pairs=None) -> DataFrame:
     """Orphan rows for every (fact, column, dimension, key) pair, one pass per fact.
 
+    ``pairs`` default to all foreign keys.
+
     Each fact's key columns are unpivoted to (column, dimension, key) rows and anti-joined
     once with the keys of all dimensions, so each fact is read once however many keys it
     has. A null key has no dimension row and counts as an orphan.
     """
     spark = next(iter(facts_by_name.values())).sparkSession
+    pairs = pairs or foreign_keys(facts_by_name, dims_by_name)
     dim_keys = core.union_all([
         dims_by_name[dim].select(F.lit(dim).alias("dimension"), F.col(key).cast("bigint").alias("key"))
         for dim, key in sorted({(d, k) for _, _, d, k in pairs})
@@ -291,6 +317,20 @@ def calendar_coverage(dim_calendar: DataFrame, start=config.CALENDAR_START,
     )
 
 
+def lag_resolution(dim_calendar: DataFrame) -> DataFrame:
+    """From the calendar's third year on: days whose keys one or two years back are no day in it."""
+    days = dim_calendar.where(F.col("sk_date") != -1)
+    known = days.select("sk_date").distinct()
+    looked_at = days.where(F.col("year") >= days.agg(F.min("year")).scalar() + 2)
+    for lag in ("1y", "2y"):
+        looked_at = looked_at.join(
+            known.select(F.col("sk_date").alias(f"sk_date_{lag}"), F.lit(True).alias(f"found_{lag}")),
+            f"sk_date_{lag}", "left")
+    return looked_at.agg(
+        F.count(F.lit(1)).alias("days"),
+        *(core.count_if(F.col(f"found_{lag}").isNull()).alias(f"without_{lag}") for lag in ("1y", "2y")))
+
+
 def band_contiguity(bands: DataFrame) -> DataFrame:
     """Every SLA band ends where the next band of its type begins."""
     # The band table holds ten rows; the window runs over that configuration table.

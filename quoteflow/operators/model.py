@@ -132,12 +132,13 @@ def gold_kpis(fact_quote, fact_sale, fact_commission, fact_installment, dim_chan
         F.col("id").alias("sk_stage"), F.col("group_name").alias("_g")
     )
     channels = dim_channel.select("sk_channel", F.col("channel_group").alias("_c"))
+    dated = fact_sale.where(F.col("year").isNotNull())  # a sale without a closing entry has no win year
     parts = [
         _kv(fact_quote, "quotes_by_year", F.col("year"), F.count(F.lit(1))),
         _kv(fact_quote, "gross_by_year", F.col("year"), F.sum("gross")),
-        _kv(fact_sale, "sales_by_year", F.col("year"), F.count(F.lit(1))),
-        _kv(fact_sale, "net_by_year", F.col("year"), F.sum("net")),
-        _kv(fact_sale, "largest_by_year", F.col("year"), F.max("net")),
+        _kv(dated, "sales_by_year", F.col("year"), F.count(F.lit(1))),
+        _kv(dated, "net_by_year", F.col("year"), F.sum("net")),
+        _kv(dated, "largest_by_year", F.col("year"), F.max("net")),
         _kv(fact_commission, "commission_by_year", F.col("year"), F.sum("amount")),
         _kv(fact_quote.join(stages, "sk_stage", "left"), "quotes_by_stage_group", F.col("_g"), F.count(F.lit(1))),
         _kv(fact_quote.join(channels, "sk_channel", "left"), "quotes_by_channel_group", F.col("_c"), F.count(F.lit(1))),

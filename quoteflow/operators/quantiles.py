@@ -20,14 +20,14 @@ def exact_percentile(values: DataFrame, col: str, p: float) -> Column:
     enclosing = F.percentile_approx("v", [max(0.0, p - slack), min(1.0, p + slack)], ACCURACY)
     bracket = v.agg(F.count("*").alias("total"), enclosing.alias("b"),
                     F.min("v").alias("least"), F.max("v").alias("most"))
-    bracket = bracket.select(
+    bracket = bracket.select(F.struct(
         "total", (F.col("least") if p <= slack else F.col("b")[0]).alias("low"),
-        (F.col("most") if p >= 1 - slack else F.col("b")[1]).alias("high"))
-    # One row on the right side; a value outside the bracket keeps only its side.
+        (F.col("most") if p >= 1 - slack else F.col("b")[1]).alias("high"))).scalar()
+    # A value outside the bracket keeps only its side.
     inside = F.col("v").between(F.col("low"), F.col("high"))
     # Interpolation may need one value beyond the bracket: the nearest on that side.
     edge = F.when(F.first(F.col("v") < F.col("low")), F.max("v")).otherwise(F.min("v"))
-    counted = (v.crossJoin(F.broadcast(bracket))
+    counted = (v.select("v", *(bracket[c].alias(c) for c in ("total", "low", "high")))
                .groupBy(F.when(inside, F.col("v")).alias("at"), (F.col("v") < F.col("low")).alias("below"))
                .agg(F.count("*").alias("n"), edge.alias("v"), F.first("total").alias("total")))
     upto = F.sum("n").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0))

@@ -73,7 +73,8 @@ def installment_schedule(scoped_won: DataFrame, registry: DataFrame) -> DataFram
     plans = core.registry_kind(registry, "plan").select(
         F.col("id").cast("smallint").alias("plan_id"), F.col("sort_order").cast("int").alias("n")
     )
-    sales = scoped_won.where(core.is_won() & F.col("win_date").isNotNull()).join(plans, "plan_id")
+    sales = scoped_won.where(core.is_won() & F.col("win_date").isNotNull()).join(
+        plans.where("n > 0"), "plan_id")
     net = F.col("net_total")
     first = F.round(net * _dec(config.DOWN_PAYMENT_PCT) / F.lit(100), 2)
     middle = F.round((net - first) / (F.col("n") - 1), 2)

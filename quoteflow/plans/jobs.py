@@ -27,7 +27,7 @@ from quoteflow.operators import (
     model,
     rules,
 )
-from quoteflow.functions.columns import time_literal
+from quoteflow.functions.columns import open_functions, time_literal
 from quoteflow.plans import layers
 from quoteflow.plans.context import Context
 from quoteflow.session import literal_table, new_run_dir
@@ -632,8 +632,8 @@ def gold_reconcile(spark: SparkSession, path: str) -> DataFrame:
     c = Context(spark, path)
     g = Gold(c)
     return layer_checks.gold_reconcile(
-        c.scoped, c.t.receivables, c.t.installments, c.t.quote_lines, g.fact_quote, g.fact_sale,
-        g.fact_installment, g.fact_quote_item,
+        c.scoped, c.t.receivables, c.t.installments, c.t.quote_lines, c.t.commissions, g.fact_quote,
+        g.fact_sale, g.fact_installment, g.fact_quote_item, g.fact_commission,
     )
 
 
@@ -643,13 +643,7 @@ def gold_grain(spark: SparkSession, path: str) -> DataFrame:
 
 
 def orphans_of(g: Gold) -> DataFrame:
-    names = {n for pair in layers.ORPHAN_PAIRS for n in (pair[0], pair[2])}
-    tables = {n: getattr(g, n) for n in names}
-    return layer_checks.orphans_by_fact(
-        {n: d for n, d in tables.items() if n.startswith("fact_")},
-        {n: d for n, d in tables.items() if n.startswith("dim_")},
-        layers.ORPHAN_PAIRS,
-    )
+    return layer_checks.orphans_by_fact(g.facts(), g.dimensions())
 
 
 def gold_orphans(spark: SparkSession, path: str) -> DataFrame:
@@ -662,11 +656,11 @@ def gold_snapshot_coherence(spark: SparkSession, path: str) -> DataFrame:
 
 
 def gold_gate_checks(g: Gold) -> DataFrame:
-    """All 43 gold checks as ``group, check, value, ok``."""
+    """All gold checks as ``group, check, value, ok``."""
     c = g.c
     rec = layer_checks.gold_reconcile(
-        c.scoped, c.t.receivables, c.t.installments, c.t.quote_lines, g.fact_quote, g.fact_sale,
-        g.fact_installment, g.fact_quote_item,
+        c.scoped, c.t.receivables, c.t.installments, c.t.quote_lines, c.t.commissions, g.fact_quote,
+        g.fact_sale, g.fact_installment, g.fact_quote_item, g.fact_commission,
     )
     grain = layer_checks.gold_grain(g.fact_quote, g.fact_sale, g.dim_customer, g.dim_calendar)
     orph = orphans_of(g)
@@ -694,7 +688,7 @@ def gold_gate(spark: SparkSession, path: str) -> DataFrame:
 
 
 def model_inventory(spark: SparkSession, path: str) -> DataFrame:
-    return model.model_inventory(spark, path)
+    return model.model_inventory(spark, path, layers.EXTRACTS)
 
 
 def dimension_profile(spark: SparkSession, path: str) -> DataFrame:
@@ -742,7 +736,7 @@ def kpi_differential_test(spark: SparkSession, path: str) -> DataFrame:
 def point_in_time_state(spark: SparkSession, path: str, instant=None) -> DataFrame:
     """Quotes rewound to ``instant`` (default: one year before the as-of instant)."""
     c = Context(spark, path)
-    at = c.t_instant - F.expr("INTERVAL 365 DAYS") if instant is None else time_literal(instant)
+    at = c.t_instant - F.expr("INTERVAL 1 YEAR") if instant is None else time_literal(instant)
     return rules.point_in_time_state(c.current, c.t.stage_trail, at)
 
 
@@ -779,10 +773,18 @@ def _as_of_time(c: Context) -> dt.datetime:
 
 
 def watermark_delta(spark: SparkSession, path: str, mark: int = 0) -> DataFrame:
-    """Installments changed since ``mark``, up to the highest version present now."""
-    c = Context(spark, path)
+    """Installments changed since ``mark``, up to the highest version present now.
+
+    They are stored, then the new mark is recorded.
+    """
+    c, root = Context(spark, path), new_run_dir(spark, "delta")
     upper = ingest.highest_version(c.t.installments)
-    return ingest.watermark_delta(c.t.installments, mark, upper)
+    out = os.path.join(root, "installments")
+    ingest.watermark_delta(c.t.installments, mark, upper).write.parquet(out)
+    stored = spark.read.schema(c.t.installments.schema).parquet(out)
+    control = ingest.ControlTables(spark, os.path.join(root, "_control"))
+    control.save_marks({"installments": ingest.next_mark(stored, mark)}, os.path.basename(root))
+    return ingest.watermark_delta(stored, mark, upper)
 
 
 def _split(c: Context):
@@ -1035,10 +1037,9 @@ def served_orphans(spark: SparkSession, path: str) -> DataFrame:
     c = Context(spark, path)
     g = Gold(c)
     root = new_run_dir(spark, "served")
-    names = {n for pair in layers.ORPHAN_PAIRS for n in (pair[0], pair[2])}
+    tables = g.dimensions() | g.facts()
     jobs_ = {}
-    for n in sorted(names):
-        df = getattr(g, n)
+    for n, df in tables.items():
         if n.startswith("fact_"):
             jobs_[n] = lambda n=n, df=df: publish.fact_partition_write(df, os.path.join(root, n)).select(
                 F.lit(n).alias("table_name"), F.col("rows").alias("rows_written"))
@@ -1047,10 +1048,7 @@ def served_orphans(spark: SparkSession, path: str) -> DataFrame:
     publish.write_all(jobs_).collect()
     served = layers.GoldTables(spark, root)
     return layer_checks.orphans_by_fact(
-        {n: getattr(served, n) for n in names if n.startswith("fact_")},
-        {n: getattr(served, n) for n in names if n.startswith("dim_")},
-        layers.ORPHAN_PAIRS,
-    )
+        *({n: getattr(served, n) for n in tables if n.startswith(kind)} for kind in ("fact_", "dim_")))
 
 
 def quote_version_history(spark: SparkSession, path: str) -> DataFrame:
@@ -1064,3 +1062,18 @@ def customer_referrals(spark: SparkSession, path: str) -> DataFrame:
 
 def quote_families(spark: SparkSession, path: str) -> DataFrame:
     return families.quote_families(Context(spark, path).current)
+
+
+def partner_ticket_mix(spark: SparkSession, path: str) -> DataFrame:
+    """Ticket sizes and conversion per partner, asked in SQL with the model's functions.
+
+    In an open warehouse the same statement runs on the view ``s_quotes``.
+    """
+    open_functions(spark)
+    quotes = Context(spark, path).current.withColumn("partner_text", conform.partner_text())
+    return spark.sql(layers.PARTNER_TICKETS, quotes=quotes)
+
+
+def calendar_lag_resolution(spark: SparkSession, path: str) -> DataFrame:
+    """Days of the calendar whose keys one and two years back lead to no day."""
+    return layer_checks.lag_resolution(dim_calendar(spark, path))

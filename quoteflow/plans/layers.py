@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteflow.functions.columns import open_functions
 from quoteflow.operators import conform, core, dimensions, facts, gates, layer_checks
 from quoteflow.session import literal_table, new_run_dir
 from quoteflow.sources import capture, ingest, publish
@@ -115,6 +116,11 @@ UNVERSIONED = {"quote_steps": ("id",), "follow_ups": ("id",), "quote_audit": ("i
                "commissions": ("id",), "registry": ("id", "kind")}
 
 
+#: The extracts that the star schema is built from.
+EXTRACTS = ("quotes", "quote_lines", "stage_trail", "quote_steps", "follow_ups", "quote_audit", "receivables",
+            "installments", "payments", "commissions", "customer_accounts", "registry")
+
+
 def capture_tables(sources: Mapping[str, DataFrame], staging_root: str, bronze_root: str, run_id: str,
                    run_time: dt.datetime) -> list[dict]:
     """Brings staging and bronze up to date with whole deliveries; one log entry per table."""
@@ -256,20 +262,17 @@ class GoldTables:
 
 
 def gold_gate_on(spark: SparkSession, silver_root: str, gold_root: str) -> DataFrame:
-    """The 43 gold checks on written silver and gold folders."""
+    """All gold checks on written silver and gold folders."""
     s = SilverTables(spark, silver_root)
     g = GoldTables(spark, gold_root)
     scoped = core.in_scope(s.quotes)
-    rec = layer_checks.gold_reconcile(scoped, s.receivables, s.installments, s.quote_lines,
+    rec = layer_checks.gold_reconcile(scoped, s.receivables, s.installments, s.quote_lines, s.commissions,
                                       g.fact_quote, g.fact_sale, g.fact_installment,
-                                      g.fact_quote_item)
+                                      g.fact_quote_item, g.fact_commission)
     grain = layer_checks.gold_grain(g.fact_quote, g.fact_sale, g.dim_customer, g.dim_calendar)
-    names = {n for pair in ORPHAN_PAIRS for n in (pair[0], pair[2])}
+    tables = {n: getattr(g, n) for n in gold_tables(spark, silver_root)}
     orphans = layer_checks.orphans_by_fact(
-        {n: getattr(g, n) for n in names if n.startswith("fact_")},
-        {n: getattr(g, n) for n in names if n.startswith("dim_")},
-        ORPHAN_PAIRS,
-    )
+        *({n: d for n, d in tables.items() if n.startswith(kind)} for kind in ("fact_", "dim_")))
     snap = layer_checks.gold_snapshot_coherence(g.fact_quote, g.fact_funnel_position)
     cal = layer_checks.calendar_coverage(g.dim_calendar)
     bands = layer_checks.band_contiguity(g.dim_sla_band)
@@ -328,30 +331,6 @@ def publish_star_schema(spark: SparkSession, gold_root: str, out: str, names: li
     return result
 
 
-ORPHAN_PAIRS = (
-    ("fact_quote", "sk_created_date", "dim_calendar", "sk_date"),
-    ("fact_quote", "sk_close_date", "dim_calendar", "sk_date"),
-    ("fact_quote", "sk_branch", "dim_branch", "sk"),
-    ("fact_quote", "sk_seller", "dim_seller", "sk_seller"),
-    ("fact_quote", "sk_customer", "dim_customer", "sk_customer"),
-    ("fact_quote", "sk_channel", "dim_channel", "sk_channel"),
-    ("fact_quote", "sk_partner", "dim_partner", "sk_partner"),
-    ("fact_quote", "sk_stage", "dim_stage", "sk"),
-    ("fact_quote", "sk_loss_reason", "dim_loss_reason", "sk"),
-    ("fact_quote", "sk_value_band", "dim_value_band", "sk_value_band"),
-    ("fact_sale", "sk_win_date", "dim_calendar", "sk_date"),
-    ("fact_sale", "sk_payment_method", "dim_payment_method", "sk"),
-    ("fact_commission", "sk_accrual_date", "dim_calendar", "sk_date"),
-    ("fact_commission", "sk_partner", "dim_partner", "sk_partner"),
-    ("fact_funnel_position", "sk_position_date", "dim_calendar", "sk_date"),
-    ("fact_funnel_position", "sk_stage", "dim_stage", "sk"),
-    ("fact_quote_item", "sk_item", "dim_item", "sk_item"),
-    ("fact_quote_item", "sk_room", "dim_room", "sk"),
-    ("fact_installment", "sk_due_date", "dim_calendar", "sk_date"),
-    ("fact_follow_up", "sk_seller", "dim_seller", "sk_seller"),
-)
-
-
 def layer_steps(spark: SparkSession, path: str, out: str, run_id: str, run_time: dt.datetime,
                 upto: Mapping[str, int] | None = None) -> list[tuple[str, Callable[[], str]]]:
     """One day's steps from the extracts to gold, in order; each returns what it did.
@@ -393,8 +372,10 @@ def layer_steps(spark: SparkSession, path: str, out: str, run_id: str, run_time:
 def open_views(spark: SparkSession, path: str, out: str) -> None:
     """Opens a built warehouse to SQL: ``b_``, ``s_`` and ``g_`` views of bronze, silver and gold.
 
-    Bronze views hold one current row per key. Views last as long as the session.
+    Bronze views hold one current row per key. The functions ``date_key``, ``value_band`` and
+    ``partner_key`` are opened too. All last as long as the session.
     """
+    open_functions(spark)
     bronze = BronzeTables(spark, path, os.path.join(out, "bronze"), os.path.join(out, "staging"))
     for name in (*VERSIONED, *UNVERSIONED):
         bronze.get(name).createOrReplaceTempView(f"b_{name}")
@@ -425,6 +406,17 @@ FROM sales LEFT JOIN g_dim_branch b ON b.sk = sk_branch
 """
 
 
+#: Ticket sizes that each partner brings, and how they convert.
+PARTNER_TICKETS = """
+SELECT partner_key(partner_id, partner_text) AS sk_partner, value_band(gross_total) AS sk_value_band,
+       count(*) AS quotes, count_if(stage_id IN (6, 7)) AS closed, count_if(stage_id = 6) AS won,
+       CAST(count_if(stage_id = 6) AS double) / nullif(count_if(stage_id IN (6, 7)), 0) AS conversion,
+       CAST(coalesce(sum(net_total) FILTER (WHERE stage_id = 6), 0) AS decimal(18,2)) AS net_won,
+       date_key(max(created_at)) AS last_created_key
+FROM {quotes} WHERE type_id = 1 AND cancelled_at IS NULL GROUP BY ALL
+"""
+
+
 def quote_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Quotes added to, removed from or changed between two states of the quote fact."""
     def state(fact: DataFrame, day: str) -> DataFrame:
