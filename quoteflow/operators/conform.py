@@ -7,13 +7,15 @@ parent's grain before joining, so every join is one-to-one or many-to-one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow import config
 from quoteflow.functions import normalize_name, parse_br_amount
 from quoteflow.functions.columns import time_literal
-from quoteflow.operators import core
+from quoteflow.operators import core, matching
 
 AMOUNT_FIELDS = ("net_total", "gross_total", "discount_total")
 
@@ -54,9 +56,9 @@ def primary_address(addresses: Column) -> Column:
     return F.array_min(keyed)["address"]
 
 
-def silver_customers(customers: DataFrame) -> DataFrame:
+def silver_customers(customers: DataFrame, match_on: Sequence[str] = ()) -> DataFrame:
     """Conformed customers: name key, canonical id, duplicate flag and primary geography."""
-    return with_customer_rules(customers).select(
+    return with_customer_rules(customers, match_on).select(
         "id",
         "normalized_name",
         "canonical_id",
@@ -68,12 +70,19 @@ def silver_customers(customers: DataFrame) -> DataFrame:
     )
 
 
-def with_customer_rules(customers: DataFrame) -> DataFrame:
-    """Adds the name key, canonical id, duplicate flag and primary geography to customers."""
+def with_customer_rules(customers: DataFrame, match_on: Sequence[str] = ()) -> DataFrame:
+    """Adds the name key, canonical id, duplicate flag and primary geography to customers.
+
+    Customers are merged by name alone, or over the columns of ``match_on`` (see ``matching``).
+    """
     named = customers.withColumns({"normalized_name": normalize_name("name"),
                                    "_a": primary_address(F.col("addresses"))})
-    canon = named.groupBy("normalized_name").agg(F.min("id").alias("canonical_id"))
-    return named.join(canon, "normalized_name", "left").select(
+    if match_on:
+        found = matching.matched_accounts(customers, match_on)
+        canon, on = found.select("id", F.col("matched_id").alias("canonical_id")), "id"
+    else:
+        canon, on = named.groupBy("normalized_name").agg(F.min("id").alias("canonical_id")), "normalized_name"
+    return named.join(canon, on, "left").select(
         *customers.columns,
         "normalized_name",
         "canonical_id",

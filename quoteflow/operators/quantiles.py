@@ -41,3 +41,28 @@ def exact_percentile(values: DataFrame, col: str, p: float) -> Column:
     return ranked.agg(at(F.floor(place)).alias("a"), at(F.ceil(place)).alias("b"),
                       F.max(place - F.floor(place)).alias("part")).select(
         (F.col("a") + F.col("part") * (F.col("b") - F.col("a"))).alias("value")).scalar()
+
+
+def exact_medians(values: DataFrame, keys: list[str], col: str) -> DataFrame:
+    """Exact median of a numeric column per group, the mean of the middle two of an even number.
+
+    A sketch per group encloses the middle ranks. Values below are only counted, and only the few
+    distinct values in between are ranked, so no group is gathered however large it is. Groups
+    without a value are absent. Returns the keys and ``median`` as a double.
+    """
+    slack = 2 / ACCURACY
+    v = values.select(*keys, F.col(col).alias("v")).where("v is not null")
+    bounds = v.groupBy(*keys).agg(
+        F.count("*").alias("total"), F.percentile_approx("v", [0.5 - slack, 0.5 + slack], ACCURACY).alias("b"))
+    met = v.join(bounds, keys)
+    below = met.groupBy(*keys).agg(F.sum(F.when(F.col("v") < F.col("b")[0], 1).otherwise(0)).alias("below"))
+    middle = met.where(F.col("v").between(F.col("b")[0], F.col("b")[1])).groupBy(*keys, "v").agg(
+        F.count("*").alias("n"), F.first("total").alias("total"))
+    upto = F.sum("n").over(Window.partitionBy(*keys).orderBy("v")) + F.col("below")
+    ranked = middle.join(below, keys).withColumn("upto", upto)
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("upto") > rank) & (F.col("upto") - F.col("n") <= rank), F.col("v").cast("double")))
+
+    place = (F.col("total") - 1) / 2
+    return ranked.groupBy(*keys).agg(((at(F.floor(place)) + at(F.ceil(place))) / 2).alias("median"))

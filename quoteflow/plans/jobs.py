@@ -21,10 +21,13 @@ from quoteflow.operators import (
     dimensions,
     facts,
     families,
+    finance,
+    funnel,
     gates,
     kpis,
     layer_checks,
     model,
+    rewind,
     rules,
 )
 from quoteflow.functions.columns import open_functions, time_literal
@@ -33,6 +36,7 @@ from quoteflow.plans.context import Context
 from quoteflow.session import literal_table, new_run_dir
 from quoteflow.sources import buckets, compaction, ingest, publish
 from quoteflow.streaming import current as streaming
+from quoteflow.streaming.staging import stream_tables
 
 # ------------------------------------------------------------------ current rows (silver)
 
@@ -1077,3 +1081,51 @@ def partner_ticket_mix(spark: SparkSession, path: str) -> DataFrame:
 def calendar_lag_resolution(spark: SparkSession, path: str) -> DataFrame:
     """Days of the calendar whose keys one and two years back lead to no day."""
     return layer_checks.lag_resolution(dim_calendar(spark, path))
+
+
+def rewind_all_tables(spark: SparkSession, path: str, instant: dt.datetime | None = None) -> DataFrame:
+    """Nine tables written as they stood at ``instant``, and every quote's state then.
+
+    The default is one calendar year before the as-of instant.
+    """
+    c = Context(spark, path)
+    if instant is None:
+        instant = c.current.agg(F.max("created_at") - F.expr("INTERVAL 1 YEAR")).first()[0] or dt.datetime(1900, 1, 1)
+    at, root = time_literal(instant), new_run_dir(spark, "rewound")
+    sources = {name: c.t.get(name) for name in rewind.TABLES} | {"quotes": c.current}
+    tables = rewind.rewind_tables(sources, at)
+    publish.write_all({name: lambda n=name, d=df: publish.snapshot_write(d, os.path.join(root, n), n)
+                       for name, df in tables.items()})
+    stored = {name: spark.read.schema(df.schema).parquet(os.path.join(root, name)) for name, df in tables.items()}
+    return rewind.quote_states(stored, F.to_date(at))
+
+
+def stream_staging(spark: SparkSession, path: str) -> DataFrame:
+    """Staging mirrors of all versioned tables, fed from streams."""
+    return stream_tables(spark, path, new_run_dir(spark, "streamed"), layers.VERSIONED)
+
+
+def overdue_customers(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    t = c.t
+    return finance.overdue_customers(c.scoped, t.receivables, t.installments, t.payments, t.customer_accounts, c.t_date)
+
+
+def commission_settlement(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    return finance.commission_settlement(commission_accrual(spark, path), c.t.commissions, c.t_date)
+
+
+def product_margin(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    return finance.product_margin(c.scoped, c.t.stage_trail, c.t.quote_lines, c.t.registry)
+
+
+def conversion_cohorts(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    return funnel.conversion_cohorts(c.scoped, c.t.stage_trail, c.t_date)
+
+
+def stage_flow(spark: SparkSession, path: str) -> DataFrame:
+    c = Context(spark, path)
+    return funnel.stage_flow(c.scoped, c.t.stage_trail)

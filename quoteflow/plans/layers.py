@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quoteflow.functions.columns import open_functions
 from quoteflow.operators import conform, core, dimensions, facts, gates, layer_checks
 from quoteflow.session import literal_table, new_run_dir
-from quoteflow.sources import capture, ingest, publish
+from quoteflow.sources import capture, compaction, ingest, publish
 from quoteflow.sources.tables import SCHEMAS_DDL, Tables, column_names, schema_of
 
 QUOTE_COLUMNS = column_names("quotes")
@@ -147,6 +147,10 @@ def capture_snapshots(spark: SparkSession, deliveries: Sequence[Mapping[str, Dat
                                       "updated bigint, deleted bigint, unchanged bigint")
 
 
+def _bronze_log(spark: SparkSession, bronze_root: str, name: str) -> compaction.CompactedLog:
+    return compaction.CompactedLog(spark, bronze_root, name, version="source_rv")
+
+
 class BronzeTables(Tables):
     """The extracts as bronze holds them: the current row of every key."""
 
@@ -164,8 +168,7 @@ class BronzeTables(Tables):
         if name not in self._cache:
             if ingest.ControlTables(self.spark, self.bronze_root).read(name) is None:
                 return self.spark.createDataFrame([], schema_of(name))  # no row was ever loaded
-            loads = ingest.multi_load_scan(self.spark, self.bronze_root, name)
-            latest = core.latest_per_key(loads, ["id"], [F.col("load_id").desc()])
+            latest = _bronze_log(self.spark, self.bronze_root, name).current()
             self._cache[name] = latest.withColumn("rv", F.col("source_rv")).select(*column_names(name))
         return self._cache[name]
 
@@ -354,7 +357,9 @@ def layer_steps(spark: SparkSession, path: str, out: str, run_id: str, run_time:
             {n: ingest.StagingLoader(spark, staging_root, n).current() for n in VERSIONED},
             bronze_root, run_id, marks)
         total = res.agg(F.sum("rows_written")).first()[0]
-        return f"wrote {total} rows"
+        merged = [n for n in VERSIONED if control.read(os.path.join("..", n)) is not None
+                  and _bronze_log(spark, bronze_root, n).compact()]
+        return f"wrote {total} rows, merged old loads of {len(merged)} tables"
 
     def silver_step() -> str:
         all_quotes = "quotes" not in (upto or {})

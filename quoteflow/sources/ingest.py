@@ -342,30 +342,33 @@ class StagingLoader(StagingMirror):
         src = extract.drop(*[c for c in drop if c in extract.columns])
         upper = highest_version(src, self.version) if upper is None else upper
         delta = watermark_delta(src, mark, upper, self.version).distinct()
-        stamped = lineage_stamp(delta, self.table, run_time, self.version)
-        stats = [F.count(F.lit(1)), F.max(self.version), F.min(self.key), F.max(self.key)]
-        if last:
-            stats.append(F.collect_set(last["layout"].bucket(self.key)))
-        received, top, low, high, *touched = delta.agg(*stats).first()
+        received, top = delta.agg(F.count(F.lit(1)), F.max(self.version)).first()
         counts = {"rows_read": int(received), "old_mark": int(mark), "new_mark": max(int(top or 0), int(mark))}
         if last and not received:
             return self._commit(last, last["layout"], run_id, changed=False, **counts)
-        if last:
-            target = self.store.read(last["layout"], touched[0])
-        else:
-            target = self.spark.createDataFrame([], stamped.schema)
+        stamped = lineage_stamp(delta, self.table, run_time, self.version)
+        return self._merge(last, stamped, src.columns, run_id, **counts)
+
+    def _touched(self, last: dict, rows: DataFrame) -> list[int]:
+        """Numbers of the buckets that hold the rows' keys."""
+        return rows.agg(F.collect_set(last["layout"].bucket(self.key))).first()[0]
+
+    def _merge(self, last: dict | None, stamped: DataFrame, columns: Sequence[str], run_id: str, **counts: int) -> dict:
+        """Upserts stamped rows into the mirror and logs it; ``columns`` are those of the source."""
+        touched = self._touched(last, stamped) if last else None
+        target = self.store.read(last["layout"], touched) if last else self.spark.createDataFrame([], stamped.schema)
         obs = Observation(f"load_{self.table}_{run_id}")
         # Rows left alone keep their load time; inserted and updated rows take this run's.
         merged = merge_upsert(
-            target, stamped, self.key, compare=[c for c in src.columns if c != self.key]
+            target, stamped, self.key, compare=[c for c in columns if c != self.key]
         ).observe(
             obs,
             core.count_if(F.col("action") == "insert").alias("inserted"),
             core.count_if(F.col("action") == "update").alias("updated"),
         )
-        layout = self.store.write(
-            merged.drop("action"), self._folder(last, run_id), last and last["layout"],
-            span_for(low, high), touched[0] if last else None)
+        span = last["layout"].span if last else self._span(stamped)
+        layout = self.store.write(merged.drop("action"), self._folder(last, run_id), last and last["layout"],
+                                  span, touched)
         counts |= {name: int(obs.get[name] or 0) for name in ("inserted", "updated")}
         return self._commit(last, layout, run_id, **counts)
 

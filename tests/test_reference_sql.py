@@ -71,6 +71,12 @@ CASES = {
     "gate_days_to_close": (jobs.gate_days_to_close, ref.GATE_DAYS_TO_CLOSE),
     "gate_repeat_customers": (jobs.gate_repeat_customers, ref.GATE_REPEAT_CUSTOMERS),
     "dim_customer": (jobs.dim_customer, ref.DIM_CUSTOMER),
+    "overdue_customers": (jobs.overdue_customers, ref.OVERDUE_CUSTOMERS),
+    "product_margin": (jobs.product_margin, ref.PRODUCT_MARGIN),
+    "conversion_cohorts": (jobs.conversion_cohorts, ref.CONVERSION_COHORTS),
+    "stage_flow": (jobs.stage_flow, ref.STAGE_FLOW),
+    "partner_ticket_mix": (jobs.partner_ticket_mix, ref.PARTNER_TICKET_MIX),
+    "rewind_all_tables": (jobs.rewind_all_tables, ref.REWOUND_QUOTES),
 }
 
 
