@@ -42,14 +42,15 @@ def suffix_array(texts: list[bytes]) -> list[tuple[int, int]]:
     group = [0] * total
     for base, text in zip(bases, texts):
         n = len(text)
+        ends = [text[i:] for i in range(n + 1)]  # the last one, empty, is smaller than all others
         for i in range(n - 1, -1, -1):
-            own, j, at = text[i:], i + 1, base + i
-            while j < n and text[j:] > own:
+            own, j, at = ends[i], i + 1, base + i
+            while ends[j] > own:
                 before[base + j] = at
                 j = after[base + j] - base
             after[at] = base + j
-            group[at] = text[i] + 1
-            members[text[i] + 1].append(at)
+            group[at] = first = text[i] + 1
+            members[first].append(at)
     below, above = list(range(-1, 256)), [*range(1, 257), -1]
     now = 256
     while now > 0:
@@ -81,20 +82,18 @@ def suffix_array(texts: list[bytes]) -> list[tuple[int, int]]:
         next_place[g] = place
         place += len(members[g])
         g = above[g]
-    order = [0] * place
-
-    def follow(s: int) -> None:
+    # Behind the ends of all texts come the suffixes as they find their place.
+    ends = [base + len(text) for base, text in zip(bases, texts) if text]
+    order = ends + [-1] * place
+    next_place = [p + len(ends) for p in next_place]
+    for s in order:
         i = s - 1
         while i >= 0 and after[i] == s:
-            order[next_place[group[i]]] = i
-            next_place[group[i]] += 1
+            g = group[i]
+            order[next_place[g]] = i
+            next_place[g] += 1
             i = before[i]
-
-    for base, text in zip(bases, texts):
-        if text:
-            follow(base + len(text))
-    for r in range(place):
-        follow(order[r])
+    order = order[len(ends):]
     owner = np.searchsorted(bases, order, "right") - 1
     return list(zip(owner.tolist(), (np.array(order) - np.array(bases)[owner]).tolist() if place else []))
 
