@@ -12,6 +12,7 @@ import base64
 import json
 import os
 from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +60,7 @@ def _runs(column: pa.Array, size: int = 1 << 20):
 
 
 def token_rows(documents: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
-    """Each document's ids, its partition and its offset there: ``doc_id, part, at, ids``.
+    """Each document's ids, its partition and its offset there: ``doc_id, part, at, size, ids``.
 
     ``ids`` holds little-endian unsigned 32-bit numbers.
     """
@@ -72,28 +73,29 @@ def token_rows(documents: DataFrame, tokenizer_path: str, end_id: int = END_ID)
                 ids = np.concatenate(ids).astype("<u4")
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(row, end - row), pa.array(np.full(end - row, part)),
-                    pa.array(at + starts[:-1]),
+                    pa.array(at + starts[:-1]), pa.array(np.diff(starts)),
                     pa.Array.from_buffers(pa.binary(), end - row, [
                         None, pa.py_buffer((4 * starts).astype(np.int32)), pa.py_buffer(ids)])],
-                    ["doc_id", "part", "at", "ids"])
+                    ["doc_id", "part", "at", "size", "ids"])
                 at += int(starts[-1])
 
     return bounded_batches(documents, "doc_id", "text").mapInArrow(
-        encode, "doc_id long, part long, at long, ids binary")
+        encode, "doc_id long, part long, at long, size long, ids binary")
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str, window: int = WINDOW,
-                   end_id: int = END_ID) -> DataFrame:
+                   end_id: int = END_ID, with_ids: bool = True) -> DataFrame:
     """Pieces of all documents in windows of ``window`` ids, one boundary record per piece.
 
     Takes ``doc_id`` and ``text``; other columns are ignored, a null text is empty and still
     yields its end id, repeated rows are packed each for itself. Returns ``doc_id, start,
-    length, doc_tokens, sequence_id, offset, ids``: the piece holds the document's ids from
-    ``start`` on and lies at ``offset`` of window ``sequence_id``. An empty table gives none.
+    length, doc_tokens, sequence_id, offset, ids_crc32, ids``: the piece holds the document's ids
+    from ``start`` on and lies at ``offset`` of window ``sequence_id``. Boundary records alone, with
+    the checksum of their ids, are much smaller: ``with_ids`` set to false leaves out ``ids``. An
+    empty table gives none.
     """
     rows = stored(token_rows(documents, tokenizer_path, end_id), "tokens")
-    totals = rows.groupBy("part").agg(
-        F.max(F.col("at") + (F.octet_length("ids") / 4).cast("long")).alias("total"))
+    totals = rows.groupBy("part").agg(F.max(F.col("at") + F.col("size")).alias("total"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
 
@@ -109,23 +111,22 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, window: int = WIND
             end = np.minimum((sequence + 1) * window, (at + size)[row])
             start, length = begin - at[row], end - begin
             views = [memoryview(v.as_buffer()) for v in ids]
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0).take(pa.array(row)), *map(pa.array, (
-                    start, length, size[row], sequence, begin - sequence * window)),
-                pa.array([views[r][4 * s:4 * (s + n)] for r, s, n in zip(
-                    row.tolist(), start.tolist(), length.tolist())], pa.binary())],
-                ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
-
+            pieces = [views[r][4 * s:4 * (s + n)] for r, s, n in zip(row.tolist(), start.tolist(), length.tolist())]
+            made = [batch.column(0).take(pa.array(row)), *map(pa.array, (
+                start, length, size[row], sequence, begin - sequence * window, list(map(crc32, pieces))))]
+            if with_ids:
+                made.append(pa.array(pieces, pa.binary()))
+            yield pa.RecordBatch.from_arrays(made, names[:len(made)])
+
+    names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids_crc32", "ids"]
     return (rows.join(F.broadcast(bases), "part")  # one row per task of the first pass
             .select("doc_id", "ids", (F.col("base") + F.col("at")).alias("at"))
-            .mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, "
-                             "sequence_id long, offset long, ids binary"))
+            .mapInArrow(cut, ", ".join(f"{n} long" for n in names[:-1]) + ", ids binary" * with_ids))
 
 
 def packed_pieces(spark: SparkSession, path: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every piece of the whole ``documents`` table with a checksum of its ids."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    pieces = pack_documents(spark.read.parquet(f"{path}/documents.parquet"),
-                            os.path.join(folder, TOKENIZER_FILE))
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
-                         "doc_tokens", "sequence_id", "offset")
+    return pack_documents(spark.read.parquet(f"{path}/documents.parquet"),
+                          os.path.join(folder, TOKENIZER_FILE), with_ids=False).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
