@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import secrets
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -48,32 +49,40 @@ GIVEN_NAMES = {
     ("greek", "female"): "Μαρία Ελένη Κατερίνα Σοφία Άννα Δήμητρα",
     ("greek", "male"): "Γιώργος Νίκος Δημήτρης Κώστας Παύλος Ανδρέας",
 }
+KEY_CONF = "spark.quoteflow.surrogateKey"
+
 #: Letters that may replace each other.
 LETTER_CLASSES = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
                   "аеиоуыэюя", "бвгджзклмнпрстфхцчш", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШ",
                   "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ")
 HEX = "0123456789abcdef"
+BLOCK = 256
 #: Country codes of phone numbers, which stay.
 COUNTRY = re.compile(r"(?:\+|00)(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
 #: Words that introduce a name, listed or not.
 INTRODUCTIONS = ("name is", "named", "nom est", "appelle", "Name ist", "heiße", "heißt", "nombre es", "llamo", "llama")
 TITLES = "Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Monsieur|Madame|Sr|Sra|Señor|Señora"
 
+#: What follows a given name in the name of a place.
+PLACES = "Station|Street|Road|Avenue|Lane|Park|Square|Bridge|Hospital|University|Platz|Straße|Allee|Bahnhof"
+
 _given = "|".join(sorted(" ".join(GIVEN_NAMES.values()).split(), key=len, reverse=True))
 _introduced = "|".join(f"(?<=\\b{words} )" for words in INTRODUCTIONS)
 _capital = "[A-ZÀ-ÖØ-ÞΑ-ΩА-Я]"
 ENTITY = re.compile(
-    r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
+    r"(?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
     r"|(?P<secret>(?<![0-9A-Za-z])(?:AKIA[0-9A-Z]{16}|gh[pousr]_\w{30,}|sk-[\w-]{20,}|[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z]))"
     r"|(?P<iban>\b[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?\b)"
     r"|(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))"
     r"|(?P<card>(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-]))"
-    r"|(?P<phone>(?<![\w.+])(?:(?:\+|00)[1-9](?:(?:[ ./-]|[ ]?\(|\)[ ]?)?\d){7,14}"
+    # Amounts in groups of three digits and rows of years look like phone numbers.
+    r"|(?P<phone>(?<![\w.+])(?!(?:(?:\d{1,2}|[1-5]\d\d)(?:[. ]\d{3})+|(?:1\d|20)\d\d(?: (?:1\d|20)\d\d)+)(?![ .-]?\d))(?:(?:\+|00)[1-9](?:(?:[ ./-]|[ ]?\(|\)[ ]?)?\d){7,14}"
     r"|0[1-9](?:[ .-]?\d\d){4}|[6-9]\d\d(?:[ .-]\d\d){3}|0\d{2,4}[ /-]\d{5,8}"
     r"|(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}(?:[ .-]?\d{2,4}){1,3})(?![\w-]))"
     r"|(?P<id>\b\d{3}-\d{2}-\d{4}\b)"
     rf"|(?P<person>\b(?={_capital})(?:(?:{TITLES})\.? (?:(?:{_given}) )?|(?:{_given})(?:[ -](?:{_given}))? (?:[A-Z]\. )?"
-    rf"|(?:{_introduced}){_capital}[\w'-]+ ){_capital}[\w'-]+)")
+    rf"|(?=[A-ZÀ-ÖØ-Þ]{{2}})(?:{_given.upper()}) (?:[A-Z]\. )?"
+    rf"|(?:{_introduced}){_capital}[\w'-]+ )(?!(?:{PLACES})\b){_capital}[\w'-]+(?: {_capital}[\w'-]+)?)")
 
 
 class Surrogates:
@@ -93,8 +102,12 @@ class Surrogates:
     def permute(self, value: str, kind: str, classes=LETTER_CLASSES) -> str:
         """A permutation of all strings with this pattern of letter classes.
 
-        A Feistel network over two halves read as mixed-radix numbers.
+        A Feistel network over two halves read as mixed-radix numbers. Long strings are taken a
+        block at a time, so the work stays in proportion to their length.
         """
+        if len(value) > BLOCK:
+            return "".join(self.permute(value[i:i + BLOCK], f"{kind}:{i}", classes)
+                           for i in range(0, len(value), BLOCK))
         members = [next((c for c in classes if ch in c), None) for ch in value]
         places = [i for i, c in enumerate(members) if c]
         if not places:
@@ -121,6 +134,8 @@ class Surrogates:
 
     def name(self, word: str) -> str:
         """Another name: listed ones stay in their list, and no other name may land there."""
+        if word.isupper() and word.capitalize() in self.given:
+            return self.given[word.capitalize()].upper()
         if word in self.given:
             return self.given[word]
         word = self.permute(word, "person")
@@ -158,20 +173,22 @@ class Surrogates:
 
     def replace(self, text: str) -> tuple[str, int]:
         """The text with all entities replaced, and how many there were."""
-        surnames = set()
-
-        def swap(match: re.Match) -> str:
-            if match.lastgroup == "person":
-                surnames.add(match[0].rpartition(" ")[2])
-            return self.surrogate(match.lastgroup, match[0])
-
-        out, n = ENTITY.subn(swap, text)
-        if surnames:  # later mentions by surname alone
-            alone = re.compile(r"\b(?:" + "|".join(map(re.escape, sorted(surnames))) + r")\b")
-            made = {self.name(s) for s in surnames}
-            out, more = alone.subn(lambda m: m[0] if m[0] in made else self.name(m[0]), out)
-            n += more
-        return out, n
+        entities = list(ENTITY.finditer(text))
+        names = {w for m in entities if m.lastgroup == "person" for w in m[0].split(" ")
+                 if len(w) > 2 and not re.fullmatch(rf"(?:{TITLES})\.?", w)}
+        # A person met once is known by each of the names alone, before and after.
+        alone = names and re.compile(r"\b(?:" + "|".join(map(re.escape, sorted(names, key=len, reverse=True))) + r")\b")
+        out, n, at = [], len(entities), 0
+        for match in [*entities, None]:
+            between = text[at:match.start() if match else len(text)]
+            if alone:
+                between, more = alone.subn(lambda m: self.name(m[0]), between)
+                n += more
+            out.append(between)
+            if match:
+                out.append(self.surrogate(match.lastgroup, match[0]))
+                at = match.end()
+        return "".join(out), n
 
 
 def _check_digit(body: str) -> int:
@@ -184,7 +201,7 @@ def with_surrogates(documents: DataFrame, key: str) -> DataFrame:
     """The input's columns with personal data in ``text`` replaced, and ``n_entities``.
 
     A null text stays null with 0 entities, a text without personal data is unchanged. Repeated
-    rows are changed alike. An input column named ``n_entities`` is replaced.
+    rows are changed alike; an empty table stays empty. Time grows with the length of a text. An input column named ``n_entities`` is replaced.
     """
     @F.pandas_udf("text string, n long")
     def change(texts: pd.Series) -> pd.DataFrame:
@@ -197,6 +214,15 @@ def with_surrogates(documents: DataFrame, key: str) -> DataFrame:
                     F.col("changed_text.n").alias("n_entities")))
 
 
-def private_documents(spark: SparkSession, path: str, key: str = "quoteflow") -> DataFrame:
+def session_key(spark: SparkSession) -> str:
+    """The secret in ``spark.quoteflow.surrogateKey``; without one, a new secret for each call.
+
+    Who knows the key can undo the replacements, so there is no fixed default.
+    """
+    return spark.conf.get(KEY_CONF, None) or secrets.token_hex(32)
+
+
+def private_documents(spark: SparkSession, path: str, key: str | None = None) -> DataFrame:
     """Every document of the whole table with its personal data replaced."""
-    return with_surrogates(spark.read.parquet(f"{path}/documents.parquet").select("doc_id", "text"), key)
+    documents = spark.read.parquet(f"{path}/documents.parquet").select("doc_id", "text")
+    return with_surrogates(documents, key or session_key(spark))

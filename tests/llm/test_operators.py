@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -322,3 +323,37 @@ def test_model_learns_from_every_training_document(spark, monkeypatch):
 def test_checksum_of_kept_bytes(docs):
     kept = repeats.without_repeats(docs.where("doc_id = 0")).select(F.sha2("kept", 256)).first()[0]
     assert kept == hashlib.sha256(docs.where("doc_id = 0").first().text.encode()).hexdigest()
+
+
+@pytest.mark.parametrize("text, gone", [
+    ("Dr. Anna Schmidt came. Later Anna left.", ["Anna", "Schmidt"]),
+    ("Anna came. It was Anna Schmidt.", ["Anna", "Schmidt"]),
+    ("Señor Javier Hernández López vive. López.", ["Javier", "Hernández", "López"]),
+    ("Signed JOHN SMITH here", ["JOHN", "SMITH"]),
+    ("call 06 12 34 56 78 or +33 1 23 45 67 89", ["12 34", "23 45"]),
+])
+def test_every_mention_of_a_person_is_replaced(text, gone):
+    new, _ = surrogates.Surrogates("key").replace(text)
+    assert len(new) > 5 and not any(part in new for part in gone), new
+
+
+@pytest.mark.parametrize("text", [
+    "12.500.000 euro", "10 000 000 people", "from 1999 2000 2001 on", "at Victoria Station", "100.000.000 a year"])
+def test_amounts_years_and_places_stay(text):
+    assert surrogates.Surrogates("key").replace(text) == (text, 0)
+
+
+def test_unbroken_text_takes_time_in_proportion():
+    own = surrogates.Surrogates("key")
+    for filler in ("a", "0", "A", "a.", "f-", "x@", "1 "):
+        took = []
+        for size in (100_000, 400_000):
+            start = time.process_time()
+            own.replace(filler * (size // len(filler)))
+            took.append(time.process_time() - start)
+        assert took[1] < 12 * took[0] + 0.5, filler
+
+
+def test_keys_are_drawn_unless_set(spark):
+    assert surrogates.session_key(spark) != surrogates.session_key(spark)
+
