@@ -11,7 +11,6 @@ from __future__ import annotations
 import base64
 import json
 import os
-from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -33,9 +32,8 @@ END_ID = 1
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-@lru_cache(maxsize=1)
 def _encoding(tokenizer_path: str) -> tiktoken.Encoding:
-    """The encoding of a rank file, kept by a Python worker for its next tasks.
+    """The encoding of a rank file. A task makes its own, so an idle worker holds none.
 
     The tokens added to the vocabulary, which texts may hold too, are listed in the JSON file of
     the same name beside it.

@@ -14,8 +14,14 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+if TaskContext.get():
+    # In a Python worker, which lives on beside an executor after its tasks. Arrow's own pool would
+    # keep the memory of past batches; the system's gives it back.
+    pa.set_memory_pool(pa.system_memory_pool())
+
 PIECE_BYTES = 1 << 20
 BATCH_BYTES = 1 << 23
 BASE = 0x9E3779B97F4A7C15
