@@ -12,6 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,15 +26,28 @@ CLASSES = 64
 HIDDEN = 24
 COUNTED_WORDS = 1 << 18
 WARM_UP_DOCUMENTS = 1_500
+WARM_UP_CHARACTERS = 20_000
 WINDOW = 32
-STREAMS = 64
+STREAMS = 256
 SCORED_AT_ONCE = 1_024
+#: Sums of exponentials up to this size fit single precision without a shift.
+SAFE_LOGIT = 60
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
+def _softmax(logits: np.ndarray, rows: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Unscaled odds, their sum, and the log-probability of each row's target."""
+    if max(logits.max(), -logits.min()) > SAFE_LOGIT:
+        logits -= logits.max(axis=1, keepdims=True)
+    own = logits[rows, target]
+    odds = np.exp(logits, out=logits)
+    total = odds @ np.ones(odds.shape[1], odds.dtype)
+    return odds, total, own - np.log(total)
+
+
 class RecurrentModel:
     """A GRU over word ids; ids are sorted so that every class is a run of them."""
 
@@ -42,7 +56,7 @@ class RecurrentModel:
         share = np.sqrt(frequencies + 0.5)
         place = np.minimum((np.cumsum(share) - share) / share.sum() * CLASSES, CLASSES - 1).astype(int)
         self.starts = np.append(np.unique(place, return_index=True)[1], len(frequencies))
-        self.of = np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))
+        self.of = np.repeat(np.arange(len(self.starts) - 1, dtype=np.uint16), np.diff(self.starts))
         mass = np.add.reduceat(frequencies + 0.5, self.starts[:-1])
         draw = np.random.default_rng(seed).normal
         shapes = {"embed": (len(frequencies), 3 * hidden), "state": (hidden, 3 * hidden),
@@ -53,24 +67,22 @@ class RecurrentModel:
         self.moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.p.items()}
         self.steps = 0
 
-    def step(self, word: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The next state and the gate values that lead to it; a text's end clears the state."""
+    def step(self, own: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The next state and the gate values that lead to it, from embedded words."""
         h = self.hidden
-        state = state * (word != self.end)[:, None]
-        own, past = self.p["embed"][word], state @ self.p["state"]
+        past = state @ self.p["state"]
         gates = _sigmoid(own[:, :2 * h] + past[:, :2 * h])
         keep, reset = gates[:, :h], gates[:, h:]
         new = np.tanh(own[:, 2 * h:] + reset * past[:, 2 * h:])
-        return new + keep * (state - new), state, keep, reset, new, past[:, 2 * h:]
+        return new + keep * (state - new), keep, reset, new, past[:, 2 * h:]
 
     def predict(self, states: np.ndarray, target: np.ndarray, gradients: dict | None = None):
         """Natural log-probability of each target, and the loss's slope in the states if asked."""
-        logits = states @ self.p["classes"] + self.p["class_bias"]
-        logits -= logits.max(axis=1, keepdims=True)
-        odds = np.exp(logits)
-        total = odds.sum(axis=1)
+        order = np.argsort(self.of[target], kind="stable")  # targets of one class side by side
+        states, target = states[order], target[order]
         own, rows = self.of[target], np.arange(len(target))
-        out = logits[rows, own] - np.log(total)
+        odds, total, found = _softmax(states @ self.p["classes"] + self.p["class_bias"], rows, own)
+        result = found
         slope = None
         if gradients is not None:
             odds /= total[:, None]
@@ -80,28 +92,27 @@ class RecurrentModel:
             gradients["words"] = np.zeros_like(self.p["words"])
             gradients["word_bias"] = np.zeros_like(self.p["word_bias"])
             slope = odds @ self.p["classes"].T
-        order = np.argsort(own, kind="stable")
-        ends = np.searchsorted(own[order], np.arange(len(self.starts)))
-        for c in np.unique(own):
+        ends = np.searchsorted(own, np.arange(len(self.starts)))
+        for c in np.flatnonzero(np.diff(ends)):
             a, b = self.starts[c], self.starts[c + 1]
             if b - a == 1:
                 continue
-            at = order[ends[c]:ends[c + 1]]
-            logits = states[at] @ self.p["words"][a:b].T + self.p["word_bias"][a:b]
-            logits -= logits.max(axis=1, keepdims=True)
-            odds = np.exp(logits)
-            total = odds.sum(axis=1)
-            rows = np.arange(len(at))
-            out[at] += logits[rows, target[at] - a] - np.log(total)
+            at = slice(ends[c], ends[c + 1])
+            rows, word = np.arange(ends[c + 1] - ends[c]), target[at] - a
+            odds, total, found = _softmax(
+                states[at] @ self.p["words"][a:b].T + self.p["word_bias"][a:b], rows, word)
+            result[at] += found
             if gradients is not None:
                 odds /= total[:, None]
-                odds[rows, target[at] - a] -= 1
+                odds[rows, word] -= 1
                 gradients["words"][a:b] = odds.T @ states[at]
                 gradients["word_bias"][a:b] = odds.sum(axis=0)
                 slope[at] += odds @ self.p["words"][a:b]
-        return out, slope
+        back = np.empty_like(order)
+        back[order] = np.arange(len(order))
+        return result[back], None if slope is None else slope[back]
 
-    def train(self, stream: np.ndarray, rate: float = 0.01, rows: int = STREAMS) -> np.ndarray:
+    def train(self, stream: np.ndarray, rate: float = 0.02, rows: int = STREAMS) -> np.ndarray:
         """One pass over a stream of ids, cut into parallel rows and windows.
 
         Returns the end of the stream, too short for another word in every row.
@@ -109,45 +120,53 @@ class RecurrentModel:
         width = (len(stream) - 1) // rows
         if width < 1:
             return stream
-        words = stream[:width * rows].reshape(rows, width)
-        targets = stream[1:width * rows + 1].reshape(rows, width)
+        words = stream[:width * rows].reshape(rows, width).T
+        targets = stream[1:width * rows + 1].reshape(rows, width).T
         state, h = np.zeros((rows, self.hidden), np.float32), self.hidden
         for begin in range(0, width, WINDOW):
-            span = range(begin, min(begin + WINDOW, width))
-            seen, states = [], []
-            for t in span:
-                state, *values = self.step(words[:, t], state)
-                seen.append(values)
-                states.append(state)
+            seen = words[begin:begin + WINDOW]
+            inside = (seen != self.end).astype(np.float32)[:, :, None]  # a text's end clears the state
+            embedded, steps = self.p["embed"][seen], []
+            pasts, states = np.empty((2, *seen.shape, h), np.float32)
+            for t in range(len(seen)):
+                np.multiply(state, inside[t], out=pasts[t])
+                state, *values = self.step(embedded[t], pasts[t])
+                states[t] = state
+                steps.append(values)
             g: dict[str, np.ndarray] = {}
-            _, slope = self.predict(np.concatenate(states), targets[:, span.start:span.stop].T.ravel(), g)
-            slope = slope.reshape(len(span), rows, h)
-            g["state"], inputs = np.zeros_like(self.p["state"]), np.zeros((len(span), rows, 3 * h), np.float32)
+            _, slope = self.predict(states.reshape(-1, h), targets[begin:begin + WINDOW].ravel(), g)
+            slope = slope.reshape(states.shape)
+            inputs, through = np.empty((2, *embedded.shape), np.float32)
             back = np.zeros_like(state)
-            for k in range(len(span) - 1, -1, -1):
-                past, keep, reset, new, mixed = seen[k]
-                back = back + slope[k]
+            for t in range(len(seen) - 1, -1, -1):
+                keep, reset, new, mixed = steps[t]
+                back += slope[t]
                 d_new = back * (1 - keep) * (1 - new * new)
-                d_keep = back * (past - new) * keep * (1 - keep)
-                d_reset = d_new * mixed * reset * (1 - reset)
-                inputs[k] = np.concatenate([d_keep, d_reset, d_new], axis=1)
-                through = np.concatenate([d_keep, d_reset, d_new * reset], axis=1)
-                g["state"] += past.T @ through
-                back = (back * keep + through @ self.p["state"].T) * (words[:, span[k]] != self.end)[:, None]
-            g["embed"] = np.zeros_like(self.p["embed"])
-            np.add.at(g["embed"], words[:, span.start:span.stop].T.ravel(), inputs.reshape(-1, 3 * h))
-            self._adjust(g, rate / (1 + self.steps / 400), len(span) * rows)
+                inputs[t, :, :h] = back * (pasts[t] - new) * keep * (1 - keep)
+                inputs[t, :, h:2 * h] = d_new * mixed * reset * (1 - reset)
+                inputs[t, :, 2 * h:] = d_new
+                through[t, :, :2 * h] = inputs[t, :, :2 * h]
+                through[t, :, 2 * h:] = d_new * reset
+                back = (back * keep + through[t] @ self.p["state"].T) * inside[t]
+            g["state"] = pasts.reshape(-1, h).T @ through.reshape(-1, 3 * h)
+            met, place = np.unique(seen.ravel(), return_inverse=True)
+            g["embed"] = np.stack([np.bincount(place, column, len(met)) for column in
+                                   inputs.reshape(-1, 3 * h).T], axis=1).astype(np.float32)
+            self._adjust(g, {"embed": met}, rate / (1 + self.steps / 400), seen.size)
         return stream[width * rows:]
 
-    def _adjust(self, gradients: dict, rate: float, size: int) -> None:
+    def _adjust(self, gradients: dict, met: dict, rate: float, size: int) -> None:
+        """One step against the gradients; ``met`` names the rows that a partial gradient is for."""
         self.steps += 1
         for k, g in gradients.items():
             g /= size
-            first, second = self.moments[k]
-            first += 0.1 * (g - first)
-            second += 0.01 * (g * g - second)
+            at = met.get(k, slice(None))
+            first, second = (m[at] for m in self.moments[k])
+            first = first + 0.1 * (g - first)
+            second = second + 0.01 * (g * g - second)
+            self.moments[k][0][at], self.moments[k][1][at] = first, second
             scale = rate / (1 - 0.9 ** self.steps)
-            self.p[k] -= scale * first / (np.sqrt(second / (1 - 0.99 ** self.steps)) + 1e-6)
+            self.p[k][at] -= scale * first / (np.sqrt(second / (1 - 0.99 ** self.steps)) + 1e-6)
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural log-probability of each whole text; every text ends with the end id."""
@@ -167,7 +186,7 @@ class RecurrentModel:
                     block[r, :len(piece)] = piece
                 for t in range(min(WINDOW, int(sizes[0]) - begin)):
                     active = int(np.searchsorted(-sizes, -(begin + t), "left"))
-                    state = self.step(before[:active], state[:active])[0]
+                    state = self.step(self.p["embed"][before[:active]], state[:active])[0]
                     before = block[:active, t]
                     states.append(state)
                     targets.append(before)
@@ -229,7 +248,8 @@ class Lexicon:
 def train_model(training: DataFrame, lexicon: Lexicon) -> RecurrentModel:
     """A model started on a bounded sample and carried on by every task on its own documents.
 
-    The start uses at most ``WARM_UP_DOCUMENTS`` texts. Then each task trains a copy on all of its
+    The start uses at most ``WARM_UP_DOCUMENTS`` texts of up to ``WARM_UP_CHARACTERS``, which fit
+    on the driver. Then each task trains a copy on all of its
     documents, to their last word, and the copies are averaged by the number of words each has seen.
     """
     def streams(column, keep=None):
@@ -238,7 +258,8 @@ def train_model(training: DataFrame, lexicon: Lexicon) -> RecurrentModel:
             yield np.concatenate([[lexicon.end], ids])
 
     order = F.xxhash64(F.col("doc_id"), F.lit(1))
-    start = training.orderBy(order, "doc_id").limit(WARM_UP_DOCUMENTS).select("text")
+    start = (training.where(F.length("text") <= WARM_UP_CHARACTERS).orderBy(order, "doc_id")
+             .limit(WARM_UP_DOCUMENTS).select("text"))
     model = RecurrentModel(lexicon.frequencies, lexicon.end)
     texts = pa.array([r["text"] for r in start.toLocalIterator()], pa.string())
     if len(texts):
@@ -295,13 +316,16 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
     model.moments = {}
 
     def score(batches):
+        done = TaskContext.get().partitionId() << 40  # numbers rows, as a doc_id may occur twice
         for batch in batches:
             held, size = [], 0
             for row, end, words, first in _words(batch.column(1)):
                 held.append((row, end, words, first))
                 size += len(words)
                 if size > 500_000 or end == batch.num_rows:
-                    yield from finish(batch, held)
+                    for table in finish(batch, held):
+                        yield table.append_column("row", pa.array(np.arange(done, done + table.num_rows)))
+                        done += table.num_rows
                     held, size = [], 0
 
     def finish(batch, held):
@@ -329,14 +353,14 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
 
     rows = stored(tx.bounded_batches(documents, "doc_id", "text").mapInArrow(
         score, "doc_id long, n_tokens long, n_known long, logs double, other_logs double, "
-               "others double, rare array<long>, model double"), "scores")
-    rare = (rows.select("doc_id", F.explode("rare").alias("word")).groupBy("doc_id", "word")
-            .agg(F.count("*").alias("times")).join(counts, "word", "left").groupBy("doc_id").agg(
+               "others double, rare array<long>, model double, row long"), "scores")
+    rare = (rows.select("row", F.explode("rare").alias("word")).groupBy("row", "word")
+            .agg(F.count("*").alias("times")).join(counts, "word", "left").groupBy("row").agg(
                 F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
                 F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs")))
     all_mass, rest = F.lit(float(total + 0.5 * (distinct + 1))), F.lit(float(lexicon.rest))
     extra = F.coalesce("rare_logs", F.lit(0.0))
-    return rows.drop("rare").join(rare, "doc_id", "left").select(
+    return rows.drop("rare").join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("logs") + extra - F.col("n_tokens") * F.log10(all_mass)).alias("base_score"),

@@ -6,6 +6,7 @@ All texts, pages, vectors and personal data below are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -305,6 +306,20 @@ def test_model_is_a_distribution_and_beats_word_counts(spark, docs):
     assert {(r.train_tokens, r.n_known, r.base_score) for r in nothing} == {(0, 0, 0.0)}
 
 
+def test_word_counts_score_as_their_formula_says(spark, monkeypatch):
+    monkeypatch.setattr(recurrent, "COUNTED_WORDS", 3)  # the other words are joined
+    texts = [(1, "a b A c d"), (2, "a\tb e"), (2, "a\tb e"), (3, None), (4, ""), (5, "f f a"), (6, "G c g")]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    tokens = [(i, [*(t or "").lower().split(), None]) for i, t in texts]
+    counts = Counter(w for i, words in tokens if i < 5 for w in words)
+    total = sum(counts.values())
+    want = sorted((i, len(words), sum(counts[w] > 0 for w in words), total, pytest.approx(sum(
+        math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in words)))
+        for i, words in tokens)
+    got = recurrent.score_documents(table, table.where("doc_id < 5")).orderBy("doc_id").collect()
+    assert [tuple(r)[:5] for r in got] == want and got[1] == got[2]
+
+
 def test_model_learns_from_every_training_document(spark, monkeypatch):
     monkeypatch.setattr(recurrent, "WARM_UP_DOCUMENTS", 0)
     rows = [(i, " ".join(WORDS[i:i + 9])) for i in range(8)]
