@@ -306,6 +306,55 @@ def test_model_is_a_distribution_and_beats_word_counts(spark, docs):
     assert {(r.train_tokens, r.n_known, r.base_score) for r in nothing} == {(0, 0, 0.0)}
 
 
+def _plain_templates(shapes, most):
+    """Templates of one host's ``{shape: (labelled, bad)}`` by plain recursion from the root."""
+    out = {}
+
+    def grow(members, depth, above):
+        below = {}
+        for shape in members:
+            if len(shape) == depth:
+                out[shape] = "/".join(above)
+            else:
+                below.setdefault(shape[depth], []).append(shape)
+        sums = {s: [sum(shapes[m][k] for m in own) for k in (0, 1)] for s, own in below.items()}
+        runs, head = [], None
+        for share, s, n in sorted(((bad + 0.5) / (n + 1), s, n) for s, (n, bad) in sums.items() if n):
+            if head:
+                pooled = (share * (n + 1) + head[0] * (head[1] + 1)) / (n + head[1] + 2)
+                spread = math.sqrt(pooled * (1 - pooled) * (1 / (n + 1) + 1 / (head[1] + 1)))
+            if not head or share - head[0] > urls.SAME_BELOW_Z * spread:
+                runs, head = [*runs, []], (share, n)
+            runs[-1].append(s)
+        runs.append([s for s, (n, _) in sums.items() if not n])
+        if len(below) > most:
+            runs = [list(below)]
+        for run in filter(None, runs):
+            name = "*" if len(below) > most else "|".join(sorted(run))
+            grow([m for s in run for m in below[s]], depth + 1, [*above, name])
+
+    grow(list(shapes), 0, [])
+    return out
+
+
+def test_templates_equal_a_plain_path_tree(spark, monkeypatch):
+    monkeypatch.setattr(urls, "MOST_BRANCHES", 4)
+    rng = random.Random(8)
+    hosts = {}
+    for host in ("a.org", "b.org", ""):
+        shapes = hosts[host] = {("",): (3, 1), ("a",) * 10: (1, 0), ("a",) * 9 + ("b",): (9, 9), ("x" * 3000,): (0, 0)}
+        for _ in range(60):
+            shape = tuple(rng.choice("abcdef"[:rng.randint(2, 6)]) for _ in range(rng.randint(1, 5)))
+            n = rng.choice([0, 2, 40])
+            shapes[shape] = (n, rng.choice([0, n // 2, n]))
+    rows = [(h, list(s), *n) for h, shapes in hosts.items() for s, n in shapes.items()]
+    got = urls.path_templates(spark.createDataFrame(rows, "host string, shape array<string>, n long, bad long"))
+    found = {(r.host, tuple(r["shape"])): r.template for r in got.collect()}
+    assert len(found) == len(rows)
+    for host, shapes in hosts.items():
+        assert {s: found[host, s] for s in shapes} == _plain_templates(shapes, 4)
+
+
 def test_word_counts_score_as_their_formula_says(spark, monkeypatch):
     monkeypatch.setattr(recurrent, "COUNTED_WORDS", 3)  # the other words are joined
     texts = [(1, "a b A c d"), (2, "a\tb e"), (2, "a\tb e"), (3, None), (4, ""), (5, "f f a"), (6, "G c g")]
