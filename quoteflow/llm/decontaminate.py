@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from quoteflow.llm import text as tx
 
 SEED_WORDS = 2
-LEAST_WORDS = 3
 SEEDS_TOGETHER = 5
 LEAST_SCORE = 0.5
 BLOCK_ITEMS = 20_000
@@ -70,8 +69,7 @@ class Matcher:
         self.intact = np.maximum(least - 1, 1)
         self.together = np.minimum(self.intact, SEEDS_TOGETHER)
         self.added = np.maximum(self.sizes - least, 0)  # more added words cost too much
-        long_enough = self.sizes[item] >= LEAST_WORDS
-        self._keep(seeds[long_enough], item[long_enough], place[long_enough])
+        self._keep(seeds, item, place)
 
     def _keep(self, seeds, item, place) -> None:
         order = np.argsort(seeds, kind="stable")
@@ -89,7 +87,7 @@ class Matcher:
         often = (np.where(seeds[order][at] == self.seeds, times[order][at], 0)
                  if len(seeds) else np.zeros(len(self.seeds), np.int64))
         rank = pd.Series(often).groupby(self.item).rank(method="first").to_numpy()
-        keep = rank <= (self.sizes - 1 - self.intact + self.together)[self.item]
+        keep = rank <= np.maximum(self.sizes - 1 - self.intact + self.together, 1)[self.item]
         self._keep(self.seeds[keep], self.item[keep], self.place[keep])
 
     def hits(self, column: pa.Array) -> Iterator[tuple]:
@@ -138,20 +136,26 @@ class Matcher:
                 high = np.minimum(part["begin"].to_numpy() + size + slack, first[part["doc"].to_numpy() + 1])
                 score, end = align(self._table(self.words, self.first[own_item], size, 0),
                                    self._table(words, low, high - low, 1))
-                end = low + end + 1 - first[part["doc"]]
+                enough = np.flatnonzero(score / size >= self.least_score)
+                if not len(enough):
+                    continue
+                own_item, size, end = own_item[enough], size[enough], low[enough] + end[enough] + 1
+                # Read backwards from its end, the same alignment ends where the copy starts.
+                _, back = align(self._table(self.words, self.first[own_item] + size - 1, size, 0, -1),
+                                self._table(words, end - 1, end - low[enough], 1, -1))
+                doc = part["doc"].to_numpy()[enough]
                 out.append(pd.DataFrame({
-                    "row": row + part["doc"].to_numpy(), "item": self.item_ids[own_item],
-                    "score": score / size, "start": np.maximum(end - size, 0), "end": end}))
+                    "row": row + doc, "item": self.item_ids[own_item], "score": score[enough] / size,
+                    "start": end - 1 - back - first[doc], "end": end - first[doc]}))
         found = pd.concat(out) if out else pd.DataFrame(columns=["row", "item", "score", "start", "end"])
-        found = found[found["score"] >= self.least_score].sort_values(
-            ["row", "item", "score", "start"], ascending=[True, True, False, True])
+        found = found.sort_values(["row", "item", "score", "start"], ascending=[True, True, False, True])
         return found.drop_duplicates(["row", "item"])
 
     @staticmethod
-    def _table(words, low, size, fill) -> np.ndarray:
+    def _table(words, low, size, fill, step=1) -> np.ndarray:
         column = np.arange(size.max())
         inside = column < size[:, None]
-        return np.where(inside, words[np.where(inside, low[:, None] + column, 0)], np.uint64(fill))
+        return np.where(inside, words[np.where(inside, low[:, None] + step * column, 0)], np.uint64(fill))
 
 
 def _matchers(documents: DataFrame, benchmark: DataFrame, least_score: float) -> Iterator[Matcher]:
@@ -181,8 +185,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, least_score: float
 
     Takes ``doc_id, text`` and ``item_id, text``; other columns are ignored. The score is the
     alignment's share of a verbatim copy; no copy is missed as long as ``least_score`` asks for
-    more than one word of an item. Null and empty texts match nothing, nor do items of
-    fewer than three words. A repeated row is reported as often as it occurs; an empty table
+    more than one word of an item. Null and empty texts match nothing. An item of
+    two words is found verbatim, one of a single word only as a whole text. A repeated row is reported as often as it occurs; an empty table
     on either side gives no rows. Items are taken in blocks of bounded size.
     """
     schema = "doc_id long, item_id long, score double, start_word long, end_word long"

@@ -306,6 +306,25 @@ def test_model_is_a_distribution_and_beats_word_counts(spark, docs):
     assert {(r.train_tokens, r.n_known, r.base_score) for r in nothing} == {(0, 0, 0.0)}
 
 
+def test_copies_are_reported_from_their_first_to_their_last_word(spark):
+    item = [f"item{i}" for i in range(20)]
+    copies = [item, item[:8] + item[11:], item[:8] + ["new", "words", "here"] + item[8:], item[3:],
+              item[:15] + ["other"] + item[16:]]
+    rows = [(i, " ".join([f"w{k}" for k in range(50)] + copy + ["end"] * i)) for i, copy in enumerate(copies)]
+    found = decontaminate.contaminated(spark.createDataFrame(rows, "doc_id long, text string"),
+                                       spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    assert {r.doc_id: (r.start_word, r.end_word) for r in found.collect()} == {
+        i: (50, 50 + len(copy)) for i, copy in enumerate(copies)}
+
+
+def test_items_of_one_and_two_words(spark):
+    texts = ["we saw Blue Heron, twice", "a heron is blue", "Heron", "", None, "blue"]
+    found = decontaminate.contaminated(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+        spark.createDataFrame([(1, "blue heron"), (2, "heron"), (3, ""), (4, None)], "item_id long, text string"))
+    assert sorted(tuple(r) for r in found.collect()) == [(0, 1, 1.0, 2, 4), (2, 2, 1.0, 0, 1)]
+
+
 def _plain_templates(shapes, most):
     """Templates of one host's ``{shape: (labelled, bad)}`` by plain recursion from the root."""
     out = {}
