@@ -18,13 +18,19 @@ from pyspark.sql import functions as F
 
 from quoteflow.operators import core
 from quoteflow.sources.tables import column_names, schema_of
+from quoteflow.streaming.staging import table_stream
 
 QUOTE_COLUMNS = column_names("quotes")
 
 
-def quote_log_stream(spark: SparkSession, folder: str, file_glob: str = "quotes*.parquet",
+def quote_log_stream(spark: SparkSession, folder: str, file_glob: str | None = "quotes*.parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming scan of quote extract files in ``folder`` under the declared schema."""
+    """Streaming scan of quote extract files in ``folder`` under the declared schema.
+
+    Without a ``file_glob`` it reads the quote extract itself, be it one file or a folder of files.
+    """
+    if file_glob is None:
+        return table_stream(spark, folder, "quotes", max_files_per_trigger)
     reader = spark.readStream.schema(schema_of("quotes")).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -49,7 +55,7 @@ def read_current(log_path: str, spark: SparkSession) -> DataFrame:
 
 
 def run_current_quotes(spark: SparkSession, source_folder: str, out_root: str,
-                       file_glob: str = "quotes*.parquet", available_now: bool = True):
+                       file_glob: str | None = "quotes*.parquet", available_now: bool = True):
     """Starts (or resumes) the current-quotes stream; returns the query handle.
 
     With ``available_now`` the query processes everything present and stops.
@@ -80,7 +86,7 @@ def run_current_quotes(spark: SparkSession, source_folder: str, out_root: str,
 
 
 def run_stage_counts(spark: SparkSession, source_folder: str, out_root: str,
-                     file_glob: str = "quotes*.parquet", available_now: bool = True):
+                     file_glob: str | None = "quotes*.parquet", available_now: bool = True):
     """Live count of current quotes per stage, maintained incrementally per micro-batch.
 
     For the ids whose current row changed in a batch, the previous stage loses one and the

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import functions as F
 
 from quoteflow.operators import core
-from quoteflow.sources.tables import read_table
+from quoteflow.plans import jobs
+from quoteflow.sources.tables import read_table, schema_of, table_path
 from quoteflow.streaming import current as streaming
 
 
@@ -63,3 +64,18 @@ def test_stage_counts_match_batch(spark, odd, scratch_dir):
         for r in core.current_quotes(quotes).groupBy("stage_id").count().collect()
     }
     assert got == want
+
+
+def _versions_in_files(spark, folder):
+    """An extract in three files: every quote twice, in the next stage the second time."""
+    made = {"id": "id % 30", "rv": "id + 1", "load_id": "concat('2024010', id div 30 + 1, 'T000000')",
+            "stage_id": "id % 3 + id div 30"}
+    rows = spark.range(60).select(*(F.expr(made.get(f.name, "null")).cast(f.dataType).alias(f.name)
+                                    for f in schema_of("quotes")))
+    rows.repartition(3).write.parquet(table_path(folder, "quotes"))
+
+
+def test_current_quotes_of_an_extract_in_several_files(spark, scratch_dir):
+    _versions_in_files(spark, scratch_dir)
+    rows = jobs.stream_current_quotes(spark, scratch_dir).select("id", "rv", "stage_id").collect()
+    assert sorted(rows) == [(i, i + 31, i % 3 + 1) for i in range(30)]
