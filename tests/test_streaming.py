@@ -79,3 +79,8 @@ def test_current_quotes_of_an_extract_in_several_files(spark, scratch_dir):
     _versions_in_files(spark, scratch_dir)
     rows = jobs.stream_current_quotes(spark, scratch_dir).select("id", "rv", "stage_id").collect()
     assert sorted(rows) == [(i, i + 31, i % 3 + 1) for i in range(30)]
+
+
+def test_stage_counts_of_an_extract_in_several_files(spark, scratch_dir):
+    _versions_in_files(spark, scratch_dir)
+    assert sorted(jobs.stream_stage_counts(spark, scratch_dir).collect()) == [(1, 10), (2, 10), (3, 10)]
