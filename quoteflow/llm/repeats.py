@@ -13,7 +13,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteflow.llm import text as tx
@@ -243,49 +243,54 @@ def _repeats(batches, length: int):
         yield finish(held)
 
 
+def _shared(rows: DataFrame) -> DataFrame:
+    """Fragments that meet others of their piece or may repeat themselves, sorted out in one shuffle.
+
+    Adds ``copy``, whether the same bytes start earlier, and ``parts``, the number of tasks that the
+    distinct fragments of the piece are spread over; it is null where these need no comparison.
+    """
+    same, piece = Window.partitionBy("piece", "print").orderBy("doc_id", "at"), Window.partitionBy("piece")
+    rows = rows.repartition("piece").select(
+        "*", (F.struct("doc_id", "at") != F.first(F.struct("doc_id", "at")).over(same)).alias("copy"),
+        (F.row_number().over(same) == 1).alias("fresh"))
+    rows = rows.select("*", F.count_if("fresh").over(piece).alias("kinds"), F.min("mark").over(piece).alias("least"))
+    compared = F.col("fresh") & ((F.col("kinds") > 1) | (F.col("least") < 0))
+    return rows.where(compared | F.col("copy")).select(
+        "piece", "doc_id", "at", "size", "mark", "copy",
+        F.when(compared, F.ceil(F.col("kinds") / (4 * SORTED_FRAGMENTS))).alias("parts"))
+
+
 def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """Byte ranges to remove, possibly overlapping: ``doc_id, begin, end``."""
-    rows = stored(fragments(documents, length), "fragments")
-    shared = rows.groupBy("piece").agg(F.count("*").alias("n"), F.min("mark").alias("mark"))
-    rows = stored(rows.join(shared.where("n > 1 or mark < 0").select("piece"), "piece", "left_semi"),
-                  "shared-fragments")
-    variants = stored(rows.groupBy("piece", "print").agg(
-        F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"),
-        F.first("size").alias("size"), F.first("mark").alias("mark")), "fragment-variants")
-    copied = variants.where("n > 1").select("piece", "print", "first")
-    copies = (rows.join(copied, ["piece", "print"]).where("struct(doc_id, at) <> first")
-              .select("doc_id", F.col("at").alias("begin"), (F.col("at") + F.col("size")).alias("end")))
-
-    groups = variants.groupBy("piece").agg(F.count("*").alias("kinds"), F.min("mark").alias("least"))
-    groups = groups.where("kinds > 1 or least < 0").select(
-        "piece", F.ceil(F.col("kinds") / (4 * SORTED_FRAGMENTS)).alias("parts"))
-    wanted = (variants.join(groups, "piece").select(
-        "piece", "parts", F.col("first.doc_id").alias("doc_id"), F.col("first.at").alias("at"), "size", "mark")
-        .groupBy("doc_id").agg(F.collect_list(F.struct("piece", "parts", "at", "size", "mark")).alias("cuts")))
+    rows = stored(_shared(fragments(documents, length)), "shared-fragments")
+    copies = rows.where("copy").select("doc_id", F.col("at").alias("begin"), (F.col("at") + F.col("size")).alias("end"))
+    wanted = rows.where("parts is not null").groupBy("doc_id").agg(
+        F.collect_list(F.struct("piece", "parts", "at", "size", "mark")).alias("cuts"))
 
     def take(batches):
         for batch in batches:
             for k in range(0, batch.num_rows, 64):
                 part = batch.slice(k, 64)
                 out = [(f["piece"], f["parts"], doc, f["at"], f["mark"], data[f["at"]:f["at"] + f["size"]])
-                       for doc, text, found in zip(*(c.to_pylist() for c in part.columns))
+                       for doc, text, found in zip(*(c.to_pylist() for c in part.columns)) if found
                        for data in [(text or "").encode()] for f in found]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)],
-                                                 ["piece", "parts", "doc_id", "at", "mark", "bytes"])
+                if out:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)],
+                                                     ["piece", "parts", "doc_id", "at", "mark", "bytes"])
 
-    texts = (documents.select("doc_id", "text").join(wanted, "doc_id")
+    # A left join, as when the spans are removed: both then read the texts from one shuffle.
+    texts = (documents.select("doc_id", "text").join(wanted, "doc_id", "left")
              .mapInArrow(take, "piece long, parts long, doc_id long, at long, mark long, bytes binary"))
     salt = F.pmod(F.xxhash64("doc_id", "at"), "parts")
     together = (texts.select("piece", (F.col("parts") > 1).alias("spread"), "doc_id", "at", "mark", "bytes",
                              salt.alias("salt"))
                 .repartition("piece", "salt").sortWithinPartitions("piece", "salt").drop("salt"))
-    found = stored(together.mapInArrow(lambda b: _repeats(b, length),
-                                       "doc_id long, begin long, end long, string binary"), "repeats")
-    spread = found.where("string is not null")
-    firsts = spread.groupBy("string").agg(F.min(F.struct("doc_id", "begin")).alias("first"))
-    later = spread.join(firsts, "string").where("struct(doc_id, begin) <> first")
-    spans = [x.select("doc_id", "begin", "end") for x in (found.where("string is null"), later)]
-    return copies.union(spans[0]).union(spans[1])
+    found = together.mapInArrow(lambda b: _repeats(b, length), "doc_id long, begin long, end long, string binary")
+    # Strings with a hash come once from every task of their group; all but the first start are repeats.
+    alone = F.when(F.col("string").isNull(), F.struct("doc_id", "begin"))
+    first = F.min(F.struct("doc_id", "begin")).over(Window.partitionBy("string", alone))
+    later = found.withColumn("first", first).where("string is null or struct(doc_id, begin) <> first")
+    return copies.union(later.select("doc_id", "begin", "end"))
 
 
 def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -325,5 +330,6 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 
 def document_repeats(spark: SparkSession, path: str) -> DataFrame:
     """What remains of every text of the whole ``documents`` table, as a checksum."""
-    return (without_repeats(spark.read.parquet(f"{path}/documents.parquet"))
-            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+    rest = without_repeats(spark.read.parquet(f"{path}/documents.parquet"))
+    return stored(rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")),
+                  "document-repeats")

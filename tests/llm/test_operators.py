@@ -22,6 +22,7 @@ from quoteflow.llm import (
     decontaminate, graph, jaccard, language, neighbors, packing, recurrent, repeats, surrogates, urls,
     warc,
 )
+from quoteflow.session import WORK_DIR_CONF
 
 DOCS = "doc_id long, text string, lang string, n int, component_id string"
 WORDS = [f"{a}{b}" for a in "ba ko mi tu re sol fen gar".split() for b in "ta no li ru s".split()]
@@ -408,6 +409,18 @@ def test_checksum_of_kept_bytes(docs):
     assert kept == hashlib.sha256(docs.where("doc_id = 0").first().text.encode()).hexdigest()
 
 
+def test_texts_without_a_repeat_leave_no_rows_on_storage(spark, tmp_path):
+    rng = random.Random(5)
+    rows = [(i, rng.randbytes(200).hex()) for i in range(40)]
+    spark.conf.set(WORK_DIR_CONF, str(tmp_path))
+    try:
+        assert repeats.repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+    finally:
+        spark.conf.unset(WORK_DIR_CONF)
+    written = [spark.read.parquet(str(folder)).count() for folder in tmp_path.iterdir()]
+    assert written and not any(written)
+
+
 @pytest.mark.parametrize("text, gone", [
     ("Dr. Anna Schmidt came. Later Anna left.", ["Anna", "Schmidt"]),
     ("Anna came. It was Anna Schmidt.", ["Anna", "Schmidt"]),
