@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from quoteflow.session import WORK_DIR_CONF
 from quoteflow.sources import buckets, ingest
 from quoteflow.sources.capture import SnapshotLoader
 
@@ -60,6 +61,16 @@ def test_a_run_that_stops_before_its_log_entry_changes_nothing(spark, scratch_di
     assert _rows(loader.current()) == _rows(loader.from_bronze()) == _rows(second)
 
 
+def test_a_first_delivery_is_not_listed_row_by_row(spark, scratch_dir):
+    spark.conf.set(WORK_DIR_CONF, os.path.join(scratch_dir, "work"))
+    try:
+        rows = spark.createDataFrame([(1, "x", 1, 1), (2, "x", 1, 1)], SCHEMA)
+        assert _counts(_loader(spark, scratch_dir).load(rows, "run1", NOW)) == (2, 2, 0, 0)
+        assert not os.path.exists(os.path.join(scratch_dir, "work"))
+    finally:
+        spark.conf.unset(WORK_DIR_CONF)
+
+
 def test_two_different_rows_with_one_key_are_refused(spark, scratch_dir):
     with pytest.raises(PySparkException):
         _loader(spark, scratch_dir).load(spark.createDataFrame([(1, "x", 1, 1), (1, "x", 1, 2)], SCHEMA), "run", NOW)
