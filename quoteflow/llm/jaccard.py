@@ -8,9 +8,11 @@ shingle among the first ones of each (the prefix), so only prefixes are matched:
    (the original of a family of edited copies). Documents similar to a leader form its group.
 2. The matrix holds each group's union of prefix shingles. What two unions share bounds what any
    of their members share; only groups that the bound lets through are opened to each other.
-3. Opened members are bounded one by one, and what remains is compared over whole sets.
+3. Opened members are bounded one by one, and what remains is compared over whole sets. Members of
+   a large group are not listed for this: a document outside is held against the shingles that many
+   of them share, and meets only members with which it has others in common.
 
-Neither step lists the pairs inside a group, and no document or shingle is left out.
+No step lists the pairs inside a group, and no document or shingle is left out.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ FREQUENT_SHINGLES = 1 << 19
 COUNTED_AT_ONCE = 2_000_000
 FREQUENT_IN_BATCH = 2
 SENT_IDS = 1_000_000
+#: Groups with more members are large; a shingle held by more members of one is common there.
+FEW_MEMBERS = 16
 FREQUENT_BIT = np.uint64(1 << 62)
 
 
@@ -97,6 +101,14 @@ def _prefixes(documents: DataFrame, order, words: int, percent: int) -> DataFram
     return tx.bounded_batches(documents, "doc_id", "text").mapInArrow(build, schema)
 
 
+def _among(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents, ``doc_id`` and ``text``, whose ``doc_id`` is in ``ids``."""
+    wanted = stored(ids.distinct(), "compared")
+    if wanted.count() <= SENT_IDS:  # else both sides are shuffled
+        wanted = F.broadcast(wanted)
+    return documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+
+
 def _similar(pairs: DataFrame, documents: DataFrame, order, words: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose whole sets are similar enough."""
     frequent, rank = order
@@ -119,11 +131,8 @@ def _similar(pairs: DataFrame, documents: DataFrame, order, words: int, percent:
                 keep.append(100 * common >= percent * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
-    if wanted.count() <= SENT_IDS:  # else both sides are shuffled
-        wanted = F.broadcast(wanted)
-    sets = stored(documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-                  .mapInArrow(build, "id long, shingles binary"), "compared-sets")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    sets = stored(_among(documents, ids).mapInArrow(build, "id long, shingles binary"), "compared-sets")
     return (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
             .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
 
@@ -133,6 +142,38 @@ def _possible(n, m, common, percent: int):
     return F.expr(f"({100 + percent}) * ({common}) >= {percent} * ({n} + {m})")
 
 
+def _near_large_groups(asked: DataFrame, members: DataFrame, documents: DataFrame, order, words: int,
+                       percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of documents and members of large groups that may be similar.
+
+    ``asked`` names documents with their set size and the group to hold them against, ``a, n, h``;
+    ``members`` lists these groups, ``h, b, m``. Common shingles of a group count as shared with all
+    its members. Where they are too few, only a member that shares others too can be similar.
+    """
+    frequent, rank = order
+
+    def build(batches):
+        for batch in batches:
+            for row, end, values, starts in _sets(batch.column(1), frequent.value, rank.value, words):
+                ids = np.repeat(batch.column(0).slice(row, end - row).to_numpy(), np.diff(starts))
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(values.view(np.int64))], ["id", "s"])
+
+    ids = asked.select(F.col("a").alias("doc_id")).union(members.select("b"))
+    whole = stored(_among(documents, ids).mapInArrow(build, "id long, s long"), "whole-sets")
+    inside = stored(whole.withColumnRenamed("id", "b").join(members, "b"), "member-shingles")
+    held = inside.groupBy("s", "h").agg(F.count("*").alias("held"))
+    met = stored(whole.withColumnRenamed("id", "a").join(asked, "a").join(held, ["s", "h"]), "met-shingles")
+    common = met.groupBy("a", "n", "h").agg(F.count_if(F.col("held") > FEW_MEMBERS).alias("common"))
+    others = (met.where(F.col("held") <= FEW_MEMBERS).select("a", "h", "s").join(inside, ["s", "h"])
+              .groupBy("a", "h", "b", "m").agg(F.count("*").alias("others")))
+    least = members.groupBy("h").agg(F.min("m").alias("least"))
+    enough = common.join(least, "h").where(_possible("n", "least", "common", percent)).drop("least")
+    return (others.join(common, ["a", "h"]).where(_possible("n", "m", "common + others", percent))
+            .select("a", "b")
+            .union(enough.join(members, "h").where(_possible("n", "m", "common", percent)).select("a", "b"))
+            .distinct())
+
+
 def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a shingle similarity of at least ``percent`` / 100.
 
@@ -179,19 +220,31 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
                      .where("lo < hi").select("s"))
     matrix = stored(grouped.join(open_shingles, "s", "left_semi"), "token-groups")
     unions = stored(matrix.groupBy("s", "g").agg(F.lit(1).alias("one")).drop("one"), "token-unions")
-    spans = grouped.groupBy("g").agg(F.min("n").alias("least"), F.max("n").alias("most"),
-                                     F.max(F.expr("n - p")).alias("rest"))
+    placed = stored(grouped.select("g", "id", "n", "p").distinct(), "placed")
+    spans = placed.groupBy("g").agg(F.min("n").alias("least"), F.max("n").alias("most"),
+                                    F.max(F.expr("n - p")).alias("rest"), F.count("*").alias("size"))
     overlap = (unions.join(unions.toDF("s", "h"), "s").where("g < h")
                .groupBy("g", "h").agg(F.count("*").alias("common")))
-    qualifying = (overlap.join(spans, "g").join(spans.toDF("h", "least_h", "most_h", "rest_h"), "h")
-                  .where(f"100 * most >= {percent} * least_h and 100 * most_h >= {percent} * least")
-                  .where(_possible("least", "least_h", "common + greatest(rest, rest_h)", percent))
-                  .select("g", "h"))
+    met = (overlap.join(spans, "g").join(spans.toDF("h", "least_h", "most_h", "rest_h", "size_h"), "h")
+           .where(f"100 * most >= {percent} * least_h and 100 * most_h >= {percent} * least")
+           .where(_possible("least", "least_h", "common + greatest(rest, rest_h)", percent)))
+    qualifying = stored(met.select(  # the smaller group first
+        F.expr("if(size <= size_h, g, h)").alias("g"), F.expr("if(size <= size_h, h, g)").alias("h"),
+        F.greatest("size", "size_h").alias("size")), "open-groups")
     members = matrix.select("s", F.col("id").alias("b"), F.col("g").alias("h"))
-    opened = (matrix.select("s", "id", "g").join(stored(qualifying, "open-groups"), "g")
+    few = qualifying.where(F.col("size") <= FEW_MEMBERS).select("g", "h")
+    opened = (matrix.select("s", "id", "g").join(few, "g")
               .join(members, ["s", "h"]).groupBy(F.col("id").alias("a"), "b")
               .agg(F.count("*").alias("common")))
-    rest = _similar(stored(bounded(opened), "member-pairs"), documents, order, words, percent)
+    open_pairs = bounded(opened)
+    many = qualifying.where(F.col("size") > FEW_MEMBERS).select("g", "h")
+    if not many.isEmpty():
+        asked = many.join(placed, "g").select(F.col("id").alias("a"), "n", "h")
+        large = many.select("h").distinct().join(placed.select(
+            F.col("g").alias("h"), F.col("id").alias("b"), F.col("n").alias("m")), "h")
+        open_pairs = open_pairs.union(_near_large_groups(
+            stored(asked, "asked"), stored(large, "large-groups"), documents, order, words, percent))
+    rest = _similar(stored(open_pairs, "member-pairs"), documents, order, words, percent)
 
     linked = components(first.union(rest))
     named = classes.select("set_key", "id").join(linked, "id", "left").select(

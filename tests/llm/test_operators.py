@@ -86,6 +86,34 @@ def test_similar_documents_equal_brute_force(docs, empty):
     assert jaccard.similar_documents(empty).count() == 0
 
 
+def test_documents_near_a_large_group_do_not_meet_all_its_members(spark):
+    # Made up for the test: 60 copies of one text with one word changed, and 30 with four.
+    rng, text = random.Random(5), [f"w{k}" for k in range(150)]
+    texts = [text]
+    for k in range(90):
+        words = list(text)
+        for at in range(10 + rng.randrange(20), 150, 35) if k >= 60 else [rng.randrange(150)]:
+            words[at] = f"new{k}-{at}"
+        texts.append(words)
+    sets = {i: {tuple(w[k:k + 5]) for k in range(146)} for i, w in enumerate(texts)}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in jaccard.similar_documents(docs).collect()} == _groups(sets, links)
+
+    order = tuple(spark.sparkContext.broadcast(x) for x in jaccard.frequent_shingles(docs))
+    asked = spark.createDataFrame([(i, 146, 0) for i in range(61, 91)], "a long, n long, h long")
+    members = spark.createDataFrame([(0, i, 146) for i in range(61)], "h long, b long, m long")
+    pairs = {(r.a, r.b) for r in jaccard._near_large_groups(asked, members, docs, order, 5, 80).collect()}
+    assert pairs >= {(b, a) for a, b in links if a < 61 <= b}
+    assert len(pairs) < 100  # of 30 * 61
+
+
+def test_small_groups_and_large_ones_give_the_same_components(docs, monkeypatch):
+    expected = sorted(jaccard.similar_documents(docs, percent=40).collect())
+    monkeypatch.setattr(jaccard, "FEW_MEMBERS", 0)
+    assert sorted(jaccard.similar_documents(docs, percent=40).collect()) == expected
+
+
 def test_suffix_array_sorts_all_suffixes():
     rng = random.Random(1)
     for k in range(200):
