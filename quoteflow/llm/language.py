@@ -121,8 +121,9 @@ def identify(documents: DataFrame, profiles: pd.DataFrame, size: int = PROFILE_S
             out.append((langs[best], 1 - float(totals[best]) / (size * len(own))))
         return pd.DataFrame(out, columns=["lang_pred", "score"])
 
+    once = nearest.asNondeterministic()  # else a filter on the result has it computed twice
     rest = [c for c in documents.columns if c.lower() not in ("lang_pred", "score")]
-    return (bounded_batches(documents, *rest).withColumn("found_language", nearest("text"))
+    return (bounded_batches(documents, *rest).withColumn("found_language", once("text"))
             .select(*rest, "found_language.lang_pred", "found_language.score"))
 
 

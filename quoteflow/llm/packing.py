@@ -22,30 +22,36 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteflow.llm.graph import stored
-from quoteflow.llm.text import bounded_batches
+from quoteflow.llm.text import PIECE_BYTES, bounded_batches
 
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 WINDOW = 2048
+#: Ids go to Python and back, so a batch is held several times at once by a task.
+BATCH_BYTES = 1 << 20
 END_ID = 1
 
 #: How the vocabulary splits texts before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _encoding(tokenizer_path: str) -> tiktoken.Encoding:
-    """The encoding of a rank file. A task makes its own, so an idle worker holds none.
+def added_tokens(tokenizer_path: str) -> dict[str, int]:
+    """Tokens added to the vocabulary of a rank file, which texts may hold too.
 
-    The tokens added to the vocabulary, which texts may hold too, are listed in the JSON file of
-    the same name beside it.
+    They are listed in the JSON file of the same name beside it. It holds the whole vocabulary
+    again and takes much memory to read, so it is read once, not by every task.
     """
+    with open(os.path.splitext(tokenizer_path)[0] + ".json", encoding="utf-8") as whole:
+        return {token["content"]: token["id"] for token in json.load(whole)["added_tokens"]}
+
+
+def _encoding(tokenizer_path: str, added: dict[str, int]) -> tiktoken.Encoding:
+    """The encoding of a rank file. A task makes its own, so an idle worker holds none."""
     with open(tokenizer_path, "rb") as lines:
         ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
-    with open(os.path.splitext(tokenizer_path)[0] + ".json", encoding="utf-8") as whole:
-        added = {token["content"]: token["id"] for token in json.load(whole)["added_tokens"]}
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
-def _runs(column: pa.Array, size: int = 1 << 20):
+def _runs(column: pa.Array, size: int = PIECE_BYTES):
     """Rows of a text column in lists of about ``size`` bytes; nulls become empty texts."""
     column = pc.fill_null(column, "")
     ends = np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -62,8 +68,10 @@ def token_rows(documents: DataFrame, tokenizer_path: str, end_id: int = END_ID)
 
     ``ids`` holds little-endian unsigned 32-bit numbers.
     """
+    added = added_tokens(tokenizer_path)
+
     def encode(batches):
-        encoding, part, at = _encoding(tokenizer_path), TaskContext.get().partitionId(), 0
+        encoding, part, at = _encoding(tokenizer_path, added), TaskContext.get().partitionId(), 0
         for batch in batches:
             for row, end, texts in _runs(batch.column(1)):
                 ids = [np.append(encoding.encode_to_numpy(t, allowed_special="all"), end_id) for t in texts]
@@ -77,7 +85,7 @@ def token_rows(documents: DataFrame, tokenizer_path: str, end_id: int = END_ID)
                     ["doc_id", "part", "at", "size", "ids"])
                 at += int(starts[-1])
 
-    return bounded_batches(documents, "doc_id", "text").mapInArrow(
+    return bounded_batches(documents, "doc_id", "text", size=BATCH_BYTES).mapInArrow(
         encode, "doc_id long, part long, at long, size long, ids binary")
 
 
@@ -117,8 +125,9 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, window: int = WIND
             yield pa.RecordBatch.from_arrays(made, names[:len(made)])
 
     names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids_crc32", "ids"]
-    return (rows.join(F.broadcast(bases), "part")  # one row per task of the first pass
-            .select("doc_id", "ids", (F.col("base") + F.col("at")).alias("at"))
+    placed = (rows.join(F.broadcast(bases), "part")  # one row per task of the first pass
+              .select("doc_id", "ids", (F.col("base") + F.col("at")).alias("at")))
+    return (bounded_batches(placed, *placed.columns, size=BATCH_BYTES)
             .mapInArrow(cut, ", ".join(f"{n} long" for n in names[:-1]) + ", ids binary" * with_ids))
 
 

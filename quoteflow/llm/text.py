@@ -22,7 +22,7 @@ if TaskContext.get():
     # keep the memory of past batches; the system's gives it back.
     pa.set_memory_pool(pa.system_memory_pool())
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18  # its arrays of eight bytes per byte of text stay small beside an executor
 BATCH_BYTES = 1 << 23
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
@@ -39,12 +39,12 @@ _codes[ord("A"):ord("Z") + 1] = _codes[ord("a"):ord("z") + 1]
 BYTE_CODES = _codes
 
 
-def bounded_batches(table: DataFrame, *columns: str) -> DataFrame:
+def bounded_batches(table: DataFrame, *columns: str, size: int = BATCH_BYTES) -> DataFrame:
     """Columns of a table of long values, sent to Python in batches of bounded bytes.
 
     A batch of ten thousand long texts would not fit beside an executor's other work.
     """
-    table.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    table.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
     return table.select(*columns)
 
 
@@ -101,7 +101,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE
                 ) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word, and for every row the index of its first word (plus the end)."""
     begin, end = word_spans(data, offsets, gaps)
-    size = 1 << max(20, int(len(data)).bit_length())
+    size = 1 << max(18, int(len(data)).bit_length())
     power, inverse = _powers(size)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_CODES[data] * power[:len(data)], out=sums[1:])

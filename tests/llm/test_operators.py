@@ -169,6 +169,11 @@ def test_packing_knows_added_tokens_inside_texts(spark):
     assert got == {i: tokenizer.encode(t, add_special_tokens=False).ids + [1] for i, t in enumerate(texts)}
 
 
+def test_a_filter_on_the_score_does_not_compute_languages_twice(docs, capsys):
+    language.identify(docs, language.learn_profiles(docs)).where("score >= 0.2").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark, docs, empty):
     kinds = {"aa": "lom dur ekka ponti sarel".split(), "bb": "шув крон дэла мисто".split(), "cc": "quix jaz wopp yxel".split()}
     rng = random.Random(2)
