@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from quoteflow import config
 from quoteflow.functions import normalize_name
 from quoteflow.operators import core, facts
-from quoteflow.session import literal_table, new_run_dir
+from quoteflow.session import kept, literal_table
 from quoteflow.sources import publish
 from quoteflow.sources.buckets import LAYOUT, BucketStore, Layout, span_for
 from quoteflow.sources.capture import SnapshotLoader
@@ -100,8 +100,8 @@ class GoldRefresh:
             touched, new = None, rows[name]
             if old:
                 touched = affected.agg(F.collect_set(old.bucket("sk_quote"))).first()[0]
-                kept = self.stores[name].read(old, touched).join(affected, "sk_quote", "left_anti")
-                new = kept.unionByName(new)
+                others = self.stores[name].read(old, touched).join(affected, "sk_quote", "left_anti")
+                new = others.unionByName(new)
             return name, self.stores[name].write(new, folder, old, span_for(low, high), touched)
 
         with ThreadPoolExecutor(max_workers=4) as pool:
@@ -131,7 +131,7 @@ class GoldRefresh:
         parts = [changed["quotes"].select("id"), *(changed[n].select("quote_id") for n in CHILDREN),
                  installments.join(receivable, "receivable_id").select("quote_id"),
                  t["quotes"].join(accounts.select(F.col("id").alias("customer_id")), "customer_id", "left_semi").select("id")]
-        direct = _kept(core.union_all([p.toDF("sk_quote") for p in parts]).distinct(), "changed-quotes")
+        direct = kept(core.union_all([p.toDF("sk_quote") for p in parts]).distinct(), "changed-quotes")
 
         # A customer's first quote is the one that doesn't count as a repeat. Old and new first
         # quotes of the customers concerned are computed too.
@@ -144,7 +144,7 @@ class GoldRefresh:
         first_before = old.where("is_repeat = 0").join(customers, "sk_customer", "left_semi").select("sk_quote")
         first_now = keyed.join(customers, "sk_customer", "left_semi").groupBy("sk_customer").agg(
             F.min(F.struct("created_at", "sk_quote")).alias("q")).select("q.sk_quote")
-        return _kept(core.union_all([direct, first_before, first_now]).distinct(), "affected-quotes")
+        return kept(core.union_all([direct, first_before, first_now]).distinct(), "affected-quotes")
 
     def _funnel(self, before: dict | None, changes: Layout, affected: DataFrame | None, as_of: dt.date,
                 registry: DataFrame, folder: str) -> Layout:
@@ -166,7 +166,7 @@ class GoldRefresh:
             now.join(affected, "sk_quote", "left_semi").select(measures),
             then.join(affected, "sk_quote", "left_semi").select(measures).withColumns(
                 {c: -F.col(c) for c in ("dq", "dg", "dn")})])
-        corrections = _kept(facts.month_levels(difference.where(F.col("m") <= full), F.lit(full)), "corrections")
+        corrections = kept(facts.month_levels(difference.where(F.col("m") <= full), F.lit(full)), "corrections")
         first = corrections.agg(F.min("m")).first()[0]
         first = full if first is None else min(first, full)
         touched = [(config.SNAPSHOT_START.year + (config.SNAPSHOT_START.month - 1 + m) // 12) * 100
@@ -217,13 +217,6 @@ class GoldRefresh:
         return rows
 
 
-def _kept(df: DataFrame, name: str) -> DataFrame:
-    """The table written once and read from storage by every later step."""
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _limited(t: Mapping[str, DataFrame], affected: DataFrame | None) -> dict[str, DataFrame]:
     """The source tables with the rows of the affected quotes only."""
     if affected is None:

@@ -60,3 +60,16 @@ def test_answers_stay_the_same_over_compactions(spark, scratch_dir, monkeypatch)
         assert len(log.later_loads()) <= 2
         assert log.parts().agg(F.sum("log_rows"), F.sum("current_rows")).first() == seen.agg(
             F.count("id"), F.count_distinct("id")).first()
+
+
+def test_current_rows_of_a_single_load_are_read_as_they_are(spark, scratch_dir):
+    rows = spark.createDataFrame([(1, 5, "a"), (2, 6, "b")], "id bigint, source_rv bigint, v string")
+    log = CompactedLog(spark, scratch_dir, "quotes", version="source_rv")
+    _land(rows.withColumn("load_id", F.lit("20240101T000000")), scratch_dir)
+    single = log.current(keyed_loads=True)
+    plan = single._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Window" not in plan
+    assert _same(single, log.current())
+    _land(spark.createDataFrame([(2, 7, "c", "20240102T000000")], "id bigint, source_rv bigint, v string, load_id string"),
+          scratch_dir)
+    assert {tuple(r) for r in log.current(keyed_loads=True).select("id", "v").collect()} == {(1, "a"), (2, "c")}

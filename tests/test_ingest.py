@@ -176,3 +176,16 @@ def test_stopped_replay_resumes_from_its_mark(spark, scratch_dir):
     cols = ["id", "rv", "stage", "note", "source_rv"]
     assert sorted(map(tuple, loader.current().select(cols).collect())) == sorted(
         map(tuple, expected[0].select(cols).collect()))
+
+
+def test_a_load_of_several_versions_keeps_the_newest(spark, scratch_dir):
+    loader = ingest.StagingLoader(spark, scratch_dir, "t")
+    rows = [(1, 5, "a", "x"), (1, 6, "a", "y"), (1, 6, "b", "z"), (2, 4, "a", "x")]
+    first, second = (spark.createDataFrame(r, "id bigint, rv bigint, load_id string, v string")
+                     for r in (rows, [*rows, (2, 7, "c", "y"), (2, 8, "c", "z"), (3, 9, "c", "x")]))
+    for extract, run, expected, state in (
+            (first, "day1", (2, 2, 0, 6), {(1, "z"), (2, "x")}),
+            (second, "day2", (2, 1, 1, 9), {(1, "z"), (2, "z"), (3, "x")})):
+        entry = loader.load(extract, run, dt.datetime(2024, 1, 1), newest=True)
+        assert tuple(entry[k] for k in ("rows_read", "inserted", "updated", "new_mark")) == expected
+        assert {tuple(r) for r in loader.current().select("id", "v").collect()} == state
