@@ -38,9 +38,12 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _softmax(logits: np.ndarray, rows: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Unscaled odds, their sum, and the log-probability of each row's target."""
-    if max(logits.max(), -logits.min()) > SAFE_LOGIT:
+def _softmax(logits: np.ndarray, rows: np.ndarray, target: np.ndarray, safe: bool) -> tuple[np.ndarray, ...]:
+    """Unscaled odds, their sum, and the log-probability of each row's target.
+
+    ``safe`` says that no logit can exceed ``SAFE_LOGIT`` either way.
+    """
+    if not safe and max(logits.max(), -logits.min()) > SAFE_LOGIT:
         logits -= logits.max(axis=1, keepdims=True)
     own = logits[rows, target]
     odds = np.exp(logits, out=logits)
@@ -81,7 +84,12 @@ class RecurrentModel:
         order = np.argsort(self.of[target], kind="stable")  # targets of one class side by side
         states, target = states[order], target[order]
         own, rows = self.of[target], np.arange(len(target))
-        odds, total, found = _softmax(states @ self.p["classes"] + self.p["class_bias"], rows, own)
+        # States lie between -1 and 1, so the weights alone bound the logits.
+        safe = [np.max(np.abs(w).sum(axis=axis) + np.abs(b)) < SAFE_LOGIT for w, axis, b in (
+            (self.p["classes"], 0, self.p["class_bias"]), (self.p["words"], 1, self.p["word_bias"]))]
+        logits = states @ self.p["classes"]
+        logits += self.p["class_bias"]
+        odds, total, found = _softmax(logits, rows, own, safe[0])
         result = found
         slope = None
         if gradients is not None:
@@ -99,8 +107,9 @@ class RecurrentModel:
                 continue
             at = slice(ends[c], ends[c + 1])
             rows, word = np.arange(ends[c + 1] - ends[c]), target[at] - a
-            odds, total, found = _softmax(
-                states[at] @ self.p["words"][a:b].T + self.p["word_bias"][a:b], rows, word)
+            logits = states[at] @ self.p["words"][a:b].T
+            logits += self.p["word_bias"][a:b]
+            odds, total, found = _softmax(logits, rows, word, safe[1])
             result[at] += found
             if gradients is not None:
                 odds /= total[:, None]
@@ -149,9 +158,9 @@ class RecurrentModel:
                 through[t, :, 2 * h:] = d_new * reset
                 back = (back * keep + through[t] @ self.p["state"].T) * inside[t]
             g["state"] = pasts.reshape(-1, h).T @ through.reshape(-1, 3 * h)
-            met, place = np.unique(seen.ravel(), return_inverse=True)
-            g["embed"] = np.stack([np.bincount(place, column, len(met)) for column in
-                                   inputs.reshape(-1, 3 * h).T], axis=1).astype(np.float32)
+            order = np.argsort(seen, axis=None, kind="stable")  # a word's places side by side
+            met, first = np.unique(seen.ravel()[order], return_index=True)
+            g["embed"] = np.add.reduceat(inputs.reshape(-1, 3 * h)[order], first, axis=0)
             self._adjust(g, {"embed": met}, rate / (1 + self.steps / 400), seen.size)
         return stream[width * rows:]
 
@@ -162,11 +171,21 @@ class RecurrentModel:
             g /= size
             at = met.get(k, slice(None))
             first, second = (m[at] for m in self.moments[k])
-            first = first + 0.1 * (g - first)
-            second = second + 0.01 * (g * g - second)
-            self.moments[k][0][at], self.moments[k][1][at] = first, second
-            scale = rate / (1 - 0.9 ** self.steps)
-            self.p[k][at] -= scale * first / (np.sqrt(second / (1 - 0.99 ** self.steps)) + 1e-6)
+            change = g - first
+            change *= 0.1
+            first += change
+            np.multiply(g, g, out=change)
+            change -= second
+            change *= 0.01
+            second += change
+            if k in met:  # these rows are copies
+                self.moments[k][0][at], self.moments[k][1][at] = first, second
+            np.divide(second, 1 - 0.99 ** self.steps, out=change)
+            np.sqrt(change, out=change)
+            change += 1e-6
+            np.divide(first, change, out=change)
+            change *= rate / (1 - 0.9 ** self.steps)
+            self.p[k][at] -= change
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural log-probability of each whole text; every text ends with the end id."""
