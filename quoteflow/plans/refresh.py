@@ -186,14 +186,18 @@ class GoldRefresh:
         """Publishes the years of a fact whose rows changed; what changed per year."""
         store, keys = self.stores[name], FACT_KEYS[name]
         now = store.read(layout)
-        old = store.read(before["layouts"][name] if before else layout)
-        then = old if before else old.limit(0)
+        if before is None:  # every row is new
+            rows = [(name, y, 0, n, n, 0, 0, True) for y, n in now.groupBy("year").count().collect()]
+            if rows:
+                publish.publish_partitions(now, os.path.join(self.root, "served", name), {r[1] for r in rows})
+            return rows
+        then = store.read(before["layouts"][name])
         written = None
         if affected is not None:  # buckets that were not written hold the same rows
             previous = before["layouts"][name].parts
             written = {b for b in previous.keys() | layout.parts.keys() if previous.get(b) != layout.parts.get(b)}
         sides = []
-        for side, df, state in (("a", then, before and before["layouts"][name]), ("b", now, layout)):
+        for side, df, state in (("a", then, before["layouts"][name]), ("b", now, layout)):
             part = df if written is None else store.read(state, written)
             if affected is not None and "sk_quote" in part.columns:
                 part = part.join(affected, "sk_quote", "left_semi")

@@ -80,3 +80,12 @@ def test_site_facts_key_missing_dates_as_minus_one(spark):
                        cast(null as date) approved_on""")
     r = facts.fact_site_installation(quote, job).first()
     assert (r["start_delay"], r["is_finished"], r["has_problem"], r["is_approved"]) == (-2, 0, 1, 0)
+
+
+def test_digests_of_years_ignore_order_and_need_no_decimals(spark):
+    rows = [(2023, i, f"v{i}") for i in range(50)] + [(None, 1, None)]
+    a, b, c = (publish.year_digests(spark.createDataFrame(r, "year int, id int, v string").repartition(3))
+               for r in (rows, rows[::-1], [(2023, 0, "other"), *rows[1:]]))
+    assert "decimal" not in a._jdf.queryExecution().executedPlan().toString()
+    first, second, third = ({r["year"]: tuple(r) for r in df.collect()} for df in (a, b, c))
+    assert first == second and first[None] == third[None] and first[2023] != third[2023]
