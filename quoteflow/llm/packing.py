@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+from collections.abc import Iterable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -29,6 +30,7 @@ WINDOW = 2048
 #: Ids go to Python and back, so a batch is held several times at once by a task.
 BATCH_BYTES = 1 << 20
 END_ID = 1
+PIECE = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids_crc32", "ids"]
 
 #: How the vocabulary splits texts before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -89,6 +91,36 @@ def token_rows(documents: DataFrame, tokenizer_path: str, end_id: int = END_ID)
         encode, "doc_id long, part long, at long, size long, ids binary")
 
 
+def cut(batches: Iterable[pa.RecordBatch], window: int, with_ids: bool = True) -> Iterator[pa.RecordBatch]:
+    """Pieces of documents, given as ``doc_id, ids, at``, between the multiples of ``window``.
+
+    The pieces of a batch lie end to end in its own bytes, so they share these under new offsets.
+    Arrow would never release memoryviews made into an array, and a worker would keep all ids.
+    """
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        ids, at = batch.column(1).cast(pa.binary()), batch.column(2).to_numpy()
+        _, offsets, data = ids.buffers()
+        offsets = np.frombuffer(offsets, np.int32)[ids.offset:ids.offset + len(ids) + 1].astype(np.int64)
+        size = np.diff(offsets) // 4
+        first, last = at // window, (at + size - 1) // window
+        made = last - first + 1
+        row = np.repeat(np.arange(len(at)), made)
+        sequence = first[row] + np.arange(len(row)) - np.repeat(np.cumsum(made) - made, made)
+        begin = np.maximum(sequence * window, at[row])
+        end = np.minimum((sequence + 1) * window, (at + size)[row])
+        start = begin - at[row]
+        bounds, whole = np.append(offsets[row] + 4 * start, offsets[-1]), memoryview(data)
+        sums = [crc32(whole[a:b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+        pieces = [batch.column(0).take(pa.array(row)), *map(pa.array, (
+            start, end - begin, size[row], sequence, begin - sequence * window, sums))]
+        if with_ids:
+            pieces.append(pa.Array.from_buffers(pa.binary(), len(row), [
+                None, pa.py_buffer(bounds.astype(np.int32)), data]))
+        yield pa.RecordBatch.from_arrays(pieces, PIECE[:len(pieces)])
+
+
 def pack_documents(documents: DataFrame, tokenizer_path: str, window: int = WINDOW,
                    end_id: int = END_ID, with_ids: bool = True) -> DataFrame:
     """Pieces of all documents in windows of ``window`` ids, one boundary record per piece.
@@ -105,30 +137,11 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, window: int = WIND
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
 
-    def cut(batches):
-        for batch in batches:
-            ids, at = batch.column(1), batch.column(2).to_numpy()
-            size = pc.binary_length(ids).to_numpy(zero_copy_only=False).astype(np.int64) // 4
-            first, last = at // window, (at + size - 1) // window
-            made = last - first + 1
-            row = np.repeat(np.arange(len(at)), made)
-            sequence = first[row] + np.arange(len(row)) - np.repeat(np.cumsum(made) - made, made)
-            begin = np.maximum(sequence * window, at[row])
-            end = np.minimum((sequence + 1) * window, (at + size)[row])
-            start, length = begin - at[row], end - begin
-            views = [memoryview(v.as_buffer()) for v in ids]
-            pieces = [views[r][4 * s:4 * (s + n)] for r, s, n in zip(row.tolist(), start.tolist(), length.tolist())]
-            made = [batch.column(0).take(pa.array(row)), *map(pa.array, (
-                start, length, size[row], sequence, begin - sequence * window, list(map(crc32, pieces))))]
-            if with_ids:
-                made.append(pa.array(pieces, pa.binary()))
-            yield pa.RecordBatch.from_arrays(made, names[:len(made)])
-
-    names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids_crc32", "ids"]
     placed = (rows.join(F.broadcast(bases), "part")  # one row per task of the first pass
               .select("doc_id", "ids", (F.col("base") + F.col("at")).alias("at")))
     return (bounded_batches(placed, *placed.columns, size=BATCH_BYTES)
-            .mapInArrow(cut, ", ".join(f"{n} long" for n in names[:-1]) + ", ids binary" * with_ids))
+            .mapInArrow(lambda batches: cut(batches, window, with_ids),
+                        ", ".join(f"{n} long" for n in PIECE[:-1]) + ", ids binary" * with_ids))
 
 
 def packed_pieces(spark: SparkSession, path: str, tokenizer_dir: str | None = None) -> DataFrame:

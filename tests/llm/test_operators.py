@@ -5,16 +5,19 @@ All texts, pages, vectors and personal data below are made up for the tests.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import math
 import os
 import random
 import re
 import time
+import zlib
 from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -156,6 +159,24 @@ def test_packing_round_trip(docs, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_cutting_keeps_nothing_of_past_batches():
+    ids = [np.arange(n, dtype="<u4").tobytes() for n in (5, 90, 1, 32)]
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array([7, 8, 9, 9]), pa.array(ids), pa.array([30, 35, 125, 126])], ["doc_id", "ids", "at"])
+    pieces = pa.Table.from_batches(packing.cut([batch, batch.slice(1), batch.slice(4)], 32)).to_pylist()
+    assert [(p["doc_id"], p["start"], p["length"], p["sequence_id"], p["offset"]) for p in pieces[:8]] == [
+        (7, 0, 2, 0, 30), (7, 2, 3, 1, 0), (8, 0, 29, 1, 3), (8, 29, 32, 2, 0), (8, 61, 29, 3, 0), (9, 0, 1, 3, 29),
+        (9, 0, 2, 3, 30), (9, 2, 30, 4, 0)]
+    assert pieces[8:] == pieces[2:8] and all(zlib.crc32(p["ids"]) == p["ids_crc32"] for p in pieces)
+    assert b"".join(p["ids"] for p in pieces[:8]) == b"".join(ids)
+    gc.collect()
+    before = len(gc.get_objects())
+    for _ in packing.cut([batch] * 200, 32):
+        pass
+    gc.collect()
+    assert len(gc.get_objects()) < before + 200
+
+
 def test_packing_knows_added_tokens_inside_texts(spark):
     from tokenizers import Tokenizer
 
