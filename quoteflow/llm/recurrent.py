@@ -9,6 +9,8 @@ in windows with the state carried over, from its first word to its end.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -30,6 +32,7 @@ WARM_UP_CHARACTERS = 20_000
 WINDOW = 32
 STREAMS = 256
 SCORED_AT_ONCE = 1_024
+HELD_WORDS = 4_000_000
 #: Sums of exponentials up to this size fit single precision without a shift.
 SAFE_LOGIT = 60
 
@@ -320,6 +323,38 @@ def train_model(training: DataFrame, lexicon: Lexicon) -> RecurrentModel:
     return model
 
 
+def counted_texts(batches: Iterable[pa.RecordBatch], lexicon: Lexicon, size: int = HELD_WORDS
+                  ) -> Iterator[tuple[list[pa.RecordBatch], list[np.ndarray]]]:
+    """Counts of ``doc_id, text`` rows, and their texts as model ids, in groups of about ``size`` words.
+
+    A group spans batches: the model takes a step for every word of its longest text, which costs
+    little more for many texts than for a few.
+    """
+    tables, texts, held = [], [], 0
+    for batch in batches:
+        for row, end, words, first in _words(batch.column(1)):
+            ids, seen = lexicon.look_up(words)
+            doc = np.repeat(np.arange(end - row), np.diff(first))
+            counted = seen >= 0
+            logs = np.where(counted, np.log10(np.maximum(seen, 0) + 0.5), 0)
+            other = ids == lexicon.other
+            sums = [np.bincount(doc, x, end - row) for x in (seen > 0, logs, logs * other, other)]
+            rare = np.concatenate([[0], np.cumsum(~counted)])[first]
+            texts += np.split(ids.astype(np.int32), first[1:-1])
+            tables.append(pa.RecordBatch.from_arrays([
+                batch.column(0).take(pa.array(np.arange(row, end))),  # a slice would keep the batch's texts
+                pa.array(np.diff(first)), pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:]),
+                pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)),
+                                         pa.array(words[~counted].view(np.int64)))],
+                ["doc_id", "n_tokens", "n_known", "logs", "other_logs", "others", "rare"]))
+            held += len(words)
+            if held >= size:
+                yield tables, texts
+                tables, texts, held = [], [], 0
+    if tables:
+        yield tables, texts
+
+
 def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
     """Log10 probabilities of whole texts under word counts and under the recurrent model.
 
@@ -336,39 +371,14 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
 
     def score(batches):
         done = TaskContext.get().partitionId() << 40  # numbers rows, as a doc_id may occur twice
-        for batch in batches:
-            held, size = [], 0
-            for row, end, words, first in _words(batch.column(1)):
-                held.append((row, end, words, first))
-                size += len(words)
-                if size > 500_000 or end == batch.num_rows:
-                    for table in finish(batch, held):
-                        yield table.append_column("row", pa.array(np.arange(done, done + table.num_rows)))
-                        done += table.num_rows
-                    held, size = [], 0
-
-    def finish(batch, held):
-        texts, tables = [], []
-        for row, end, words, first in held:
-            ids, seen = lexicon.look_up(words)
-            doc = np.repeat(np.arange(end - row), np.diff(first))
-            counted = seen >= 0
-            logs = np.where(counted, np.log10(np.maximum(seen, 0) + 0.5), 0)
-            other = ids == lexicon.other
-            sums = [np.bincount(doc, x, end - row) for x in (seen > 0, logs, logs * other, other)]
-            rare = np.concatenate([[0], np.cumsum(~counted)])[first]
-            texts += np.split(ids, first[1:-1])
-            tables.append(pa.RecordBatch.from_arrays([
-                batch.column(0).slice(row, end - row), pa.array(np.diff(first)),
-                pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:]),
-                pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)),
-                                         pa.array(words[~counted].view(np.int64)))],
-                ["doc_id", "n_tokens", "n_known", "logs", "other_logs", "others", "rare"]))
-        scores = model.score(texts) / np.log(10)
-        at = 0
-        for table in tables:
-            yield table.append_column("model", pa.array(scores[at:at + table.num_rows]))
-            at += table.num_rows
+        for tables, texts in counted_texts(batches, lexicon):
+            scores, at = model.score(texts) / np.log(10), 0
+            for table in tables:
+                end = at + table.num_rows
+                yield (table.append_column("model", pa.array(scores[at:end]))
+                       .append_column("row", pa.array(np.arange(done + at, done + end))))
+                at = end
+            done += at
 
     rows = stored(tx.bounded_batches(documents, "doc_id", "text").mapInArrow(
         score, "doc_id long, n_tokens long, n_known long, logs double, other_logs double, "

@@ -443,6 +443,18 @@ def test_word_counts_score_as_their_formula_says(spark, monkeypatch):
     assert [tuple(r)[:5] for r in got] == want and got[1] == got[2]
 
 
+def test_texts_of_many_batches_are_scored_together():
+    words = np.sort(recurrent.tx.word_hashes(*recurrent.tx.utf8(pa.array(["a b"])))[0])
+    lexicon = recurrent.Lexicon(pd.DataFrame({"word": words.view(np.int64), "n": [3, 2]}), 9, 5)
+    batch = pa.RecordBatch.from_arrays([pa.array([1, None, 3]), pa.array(["a b c", None, "b"])], ["doc_id", "text"])
+    (tables, texts), = recurrent.counted_texts([batch] * 4, lexicon)
+    assert [len(t) for t in texts] == [4, 1, 2] * 4 and all(t[-1] == lexicon.end for t in texts)
+    rows = pa.Table.from_batches(tables).to_pylist()
+    assert [(r["doc_id"], r["n_tokens"], r["n_known"], len(r["rare"])) for r in rows] == [
+        (1, 4, 2, 1), (None, 1, 0, 0), (3, 2, 1, 0)] * 4
+    assert [len(t) for _, t in recurrent.counted_texts([batch] * 4, lexicon, size=8)] == [6, 6]
+
+
 def test_model_learns_from_every_training_document(spark, monkeypatch):
     monkeypatch.setattr(recurrent, "WARM_UP_DOCUMENTS", 0)
     rows = [(i, " ".join(WORDS[i:i + 9])) for i in range(8)]
